@@ -31,6 +31,6 @@ def with_load_timestamp(rows: DataFrame, loaded_at: datetime, name: str) -> Data
     return rows.withColumn(name, F.lit(loaded_at.replace(tzinfo=None).isoformat()).cast("timestamp_ntz"))
 
 
-def union_all(parts: Sequence[DataFrame]) -> DataFrame:
-    """All rows of all parts, matching columns by name."""
-    return reduce(DataFrame.unionByName, parts)
+def union_all(parts: Sequence[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of all parts, matching columns by name. With `fill_missing`, a column that a part lacks is null."""
+    return reduce(lambda rows, more: rows.unionByName(more, fill_missing), parts)

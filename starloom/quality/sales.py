@@ -97,7 +97,7 @@ def layer_reconciliation(raw: DataFrame, sales: DataFrame, star: Star) -> DataFr
         F.col("sales_amount").alias("gold_amount"),
         F.when(unmatched, F.col("sales_amount")).alias("unmatched_amount"),
     )
-    layers = bronze.unionByName(silver, allowMissingColumns=True).unionByName(gold, allowMissingColumns=True)
+    layers = union_all([bronze, silver, gold], fill_missing=True)
     compared = ["source_rows", "gold_rows", "bronze_amount", "silver_amount", "gold_amount"]
     months = layers.groupBy(F.trunc("order_date", "month").alias("order_month")).agg(
         *[total(name).alias(name) for name in [*compared, "unmatched_amount"]]
