@@ -1,0 +1,188 @@
+"""The command line: load a warehouse, query it, or run a ready-made query on a folder of extracts."""
+
+from __future__ import annotations
+
+import argparse
+import importlib
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from starloom.jobs.export import export_star, read_star
+from starloom.jobs.loads import LoadError, refresh_warehouse
+from starloom.jobs.warehouse import Warehouse
+from starloom.plans.star import DerivedStar
+from starloom.quality import codes, keys
+from starloom.quality.sales import price_outliers
+from starloom.reports import baskets, customers, orders, products, revenue
+from starloom.session import build_session
+from starloom.sources.feeds import SALES
+
+_PACKAGES = ("jobs", "plans", "quality", "identity", "incremental", "reports", "streaming", "models")
+
+# What `report` can run on a stored warehouse. Each gets the inputs that its parameters name.
+_REPORTS = {
+    report.__name__: report
+    for report in (
+        revenue.revenue_by_country_year,
+        revenue.business_totals,
+        revenue.monthly_sales_trend,
+        revenue.demographic_cube,
+        products.category_rollup,
+        products.product_report,
+        products.product_yearly_change,
+        products.top_products_per_country,
+        products.product_abc_classes,
+        products.margin_by_product_line,
+        customers.customer_report,
+        customers.rfm_scores,
+        customers.cohort_retention,
+        customers.rolling_active_customers,
+        orders.order_summary,
+        orders.customer_order_sequence,
+        orders.shipping_performance,
+        orders.daily_backlog,
+        baskets.products_bought_together,
+        codes.code_value_audit,
+        keys.join_key_audit,
+        keys.orphan_key_audit,
+        keys.crm_erp_coverage,
+        price_outliers,
+    )
+}
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, and return the exit status: 1 if a load failed."""
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("starloom").setLevel(logging.INFO)
+    if arguments.command == "list":
+        for name, query in ready_made_queries().items():
+            print(f"{name}: {inspect.getdoc(query)}")
+        return 0
+    try:
+        return arguments.handler(spark or build_session(arguments.master), arguments) or 0
+    except LoadError:
+        return 1
+
+
+def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of each package's `queries` module, by name."""
+    modules = [importlib.import_module(f"starloom.{package}.queries") for package in _PACKAGES]
+    return {
+        name: query
+        for module in modules
+        for name, query in inspect.getmembers(module, inspect.isfunction)
+        if query.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
+    parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    commands = parser.add_subparsers(dest="command", required=True)
+
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    stored.add_argument("--schema-prefix", default="", help="put before bronze, silver and gold in the catalog")
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
+
+    def add(name: str, handler: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=parents, help=handler.__doc__, description=handler.__doc__)
+        command.set_defaults(handler=handler)
+        return command
+
+    add("create-layers", _create_layers, stored)
+    refresh = add("refresh", _refresh, stored)
+    refresh.add_argument("--source", required=True, help="the folder that holds source_crm and source_erp")
+    refresh.add_argument("--loaded-at", type=datetime.fromisoformat, default=datetime.now(), help="repeat it to resume")
+    add("export", _export, stored)
+    add("log", _log, stored, result)
+    add("superseded", _superseded, stored).add_argument("--keep-versions", type=int, default=2)
+    add("sql", _sql, stored, result).add_argument("statement")
+    report = add("report", _report, stored, result)
+    report.add_argument("name", choices=_REPORTS)
+    report.add_argument("--today", type=date.fromisoformat, default=date.today())
+    report.add_argument("--from-export", action="store_true", help="use the stored star rather than derive it")
+    run = add("run", _run, result)
+    run.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
+    run.add_argument("--extracts", required=True, help="the folder of Parquet extracts")
+    commands.add_parser("list", help="List the ready-made queries.")
+    return parser
+
+
+def _create_layers(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Set up the three layers with empty tables, dropping earlier ones."""
+    _warehouse(spark, arguments).create_layers()
+
+
+def _refresh(spark: SparkSession, arguments: argparse.Namespace) -> int:
+    """Load the source files into bronze, rebuild silver and publish the gold views."""
+    reports = refresh_warehouse(
+        spark, arguments.source, arguments.warehouse, arguments.loaded_at, schema_prefix=arguments.schema_prefix
+    )
+    return 0 if all(report.succeeded for report in reports) else 1
+
+
+def _export(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Store the star schema of the current silver layer."""
+    warehouse = _warehouse(spark, arguments)
+    export_star(warehouse.silver.tables(), warehouse.export)
+
+
+def _log(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Show the rows, seconds and outcome of each load, newest first."""
+    entries = _warehouse(spark, arguments).log.read()
+    _deliver(entries.orderBy(entries.started_utc.desc(), "table_name"), arguments)
+
+
+def _superseded(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Print the data folders that recent versions no longer use. Nothing is deleted."""
+    warehouse = _warehouse(spark, arguments)
+    for store in (warehouse.bronze.store, warehouse.silver.store, warehouse.export):
+        for folder in store.superseded_folders(arguments.keep_versions):
+            print(folder)
+
+
+def _sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run SQL on the bronze, silver and gold schemas."""
+    warehouse = _warehouse(spark, arguments)
+    warehouse.attach()
+    warehouse.publish_gold_views()
+    _deliver(spark.sql(arguments.statement), arguments)
+
+
+def _report(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a report or an audit on the stored layers."""
+    warehouse, report = _warehouse(spark, arguments), _REPORTS[arguments.name]
+    silver = warehouse.silver.tables()
+    inputs = {
+        "bronze": warehouse.bronze.tables(),
+        "silver": silver,
+        "sales": silver[SALES],
+        "star": read_star(warehouse.export) if arguments.from_export else DerivedStar(silver),
+        "today": arguments.today,
+    }
+    wanted = inspect.signature(report).parameters
+    _deliver(report(**{name: value for name, value in inputs.items() if name in wanted}), arguments)
+
+
+def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of Parquet extracts."""
+    _deliver(ready_made_queries()[arguments.name](spark, arguments.extracts), arguments)
+
+
+def _warehouse(spark: SparkSession, arguments: argparse.Namespace) -> Warehouse:
+    return Warehouse(spark, arguments.warehouse, arguments.schema_prefix)
+
+
+def _deliver(result: DataFrame, arguments: argparse.Namespace) -> None:
+    if arguments.output:
+        result.write.parquet(arguments.output)
+    else:
+        result.show(50, truncate=False)

@@ -31,11 +31,6 @@ def has_eight_characters(number: Column) -> Column:
     return _has_eight_digits(number) | number.between(-9_999_999, -1_000_000)
 
 
-def is_impossible_date(number: Column) -> Column:
-    """Whether `int_to_date` fails on this integer."""
-    return has_eight_characters(number) & int_to_date(number, "null").isNull()
-
-
 def null_future_dates(day: Column, as_of: date) -> Column:
     """Blank out dates that are not yet past on `as_of`."""
     return F.when(day < F.lit(as_of), day)
@@ -56,9 +51,7 @@ def _has_eight_digits(number: Column) -> Column:
 
 
 def _calendar_day(number: Column) -> Column:
+    # Spark has no lenient make_date. Going through a timestamp is still twice as fast as parsing text.
     year, month, day = whole_quotient(number, F.lit(10_000)), whole_quotient(number, F.lit(100)) % 100, number % 100
-    # make_date is several times faster than the lenient constructors but raises, so it gets the sure cases only.
-    in_every_month = month.between(1, 12) & day.between(1, 28)
     midnight = [F.lit(0)] * 3
-    lenient = F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")
-    return F.when(in_every_month, F.make_date(year, month, day)).otherwise(lenient)
+    return F.try_make_timestamp_ntz(year, month, day, *midnight).cast("date")

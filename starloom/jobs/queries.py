@@ -10,16 +10,16 @@ from starloom.clock import LOAD_TIME
 from starloom.jobs import export, loads, records
 from starloom.jobs.deliveries import load_deliveries
 from starloom.jobs.quarantine import load_sales_with_quarantine
-from starloom.jobs.warehouse import Warehouse
+from starloom.jobs.warehouse import scratch_warehouse
 from starloom.operators.rows import with_load_timestamp
 from starloom.plans.extracts import silver_of, star_of
-from starloom.scratch import scratch_path
 from starloom.sources import catalog
 from starloom.sources.feeds import (
     CATEGORIES,
     CSV_RECORDS,
     CUSTOMERS,
     DEMOGRAPHICS,
+    FEEDS,
     LOAD_STAMP,
     LOCATIONS,
     PRODUCTS,
@@ -31,30 +31,33 @@ from starloom.sources.feeds import (
 from starloom.sources.snapshots import scratch_tables
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new warehouse that lasts as long as the application. It takes over the session's layer schemas."""
-    return Warehouse(spark, scratch_path(spark, "warehouse"))
-
-
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up the layers and list the columns of their twelve empty tables."""
     warehouse = scratch_warehouse(spark)
     warehouse.create_layers()
-    return warehouse.describe()
+    return warehouse.describe("bronze", "silver")
+
+
+def define_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Define the bronze tables, fill each from its extract, and list the columns and rows that the catalog shows."""
+    warehouse, extracts = scratch_warehouse(spark), read_extracts(spark, data_dir)
+    warehouse.bronze.define_tables()
+    warehouse.bronze.full_refresh({feed: extracts[feed] for feed in FEEDS})
+    return warehouse.describe("bronze")
 
 
 def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the sales into bronze, then replace them with the next extract. Only that extract's rows are left."""
     bronze, extracts = scratch_warehouse(spark).bronze, read_extracts(spark, data_dir)
-    bronze.full_refresh(SALES, extracts[SALES])
-    bronze.full_refresh(SALES, extracts[SALES_DELTA])
+    bronze.full_refresh({SALES: extracts[SALES]})
+    bronze.full_refresh({SALES: extracts[SALES_DELTA]})
     return bronze.tables()[SALES]
 
 
 def scan_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the product versions in bronze and read them back through the catalog."""
     warehouse = scratch_warehouse(spark)
-    warehouse.bronze.full_refresh(PRODUCTS, read_extracts(spark, data_dir)[PRODUCTS])
+    warehouse.bronze.full_refresh({PRODUCTS: read_extracts(spark, data_dir)[PRODUCTS]})
     return warehouse.scan("bronze", PRODUCTS)
 
 
@@ -133,13 +136,14 @@ def publish_gold_views(spark: SparkSession, data_dir: str, loaded_at: datetime =
     warehouse = scratch_warehouse(spark)
     loads.load_silver(warehouse, loaded_at, bronze=read_extracts(spark, data_dir))
     warehouse.publish_gold_views()
+    gold = warehouse.schema("gold")
     return spark.sql(
-        """
+        f"""
         SELECT order_number, order_date, sales_amount, quantity,
                customer_id, country, gender, product_number, category, product_line
-        FROM gold.fact_sales
-        LEFT JOIN gold.dim_customers USING (customer_key)
-        LEFT JOIN gold.dim_products USING (product_key)
+        FROM {gold}.fact_sales
+        LEFT JOIN {gold}.dim_customers USING (customer_key)
+        LEFT JOIN {gold}.dim_products USING (product_key)
         """
     )
 
@@ -154,5 +158,5 @@ def export_star(spark: SparkSession, data_dir: str) -> DataFrame:
 def _reload_silver_table(spark: SparkSession, data_dir: str, feed: str, loaded_at: datetime) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     cleansed = silver_of(spark, data_dir, loaded_at.date())[feed]
-    warehouse.silver.full_refresh(feed, with_load_timestamp(cleansed, loaded_at, LOAD_STAMP))
+    warehouse.silver.full_refresh({feed: with_load_timestamp(cleansed, loaded_at, LOAD_STAMP)})
     return warehouse.silver.tables()[feed].drop(LOAD_STAMP)

@@ -1,4 +1,4 @@
-"""A warehouse: three layers and a load log under one folder."""
+"""A warehouse: three layers, a stored export of the star and a load log, under one folder."""
 
 from __future__ import annotations
 
@@ -9,9 +9,11 @@ from starloom.jobs.load_log import LoadLog
 from starloom.operators.profiling import profile_columns, table_totals
 from starloom.operators.rows import union_all
 from starloom.plans.views import GOLD_VIEWS, publish_gold_views
+from starloom.scratch import is_scratch, scratch_path
 from starloom.session import local_frame
 from starloom.sources.catalog import Layer, create_schema, scan_table
 from starloom.sources.feeds import BRONZE_COLUMNS, FEEDS, SALES, SILVER_COLUMNS
+from starloom.sources.snapshots import TableSet
 
 
 class Warehouse:
@@ -23,14 +25,15 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
         self.spark = spark
         self.root = root
-        self._schema_prefix = schema_prefix
+        self.schema_prefix = schema_prefix
         self.bronze = Layer(spark, f"{root}/bronze", self.schema("bronze"), BRONZE_COLUMNS)
         self.silver = Layer(spark, f"{root}/silver", self.schema("silver"), SILVER_COLUMNS)
+        self.export = TableSet(spark, f"{root}/export")
         self.log = LoadLog(spark, f"{root}/load_log")
 
     def schema(self, layer: str) -> str:
         """A layer's name in the catalog."""
-        return self._schema_prefix + layer
+        return self.schema_prefix + layer
 
     def create_layers(self) -> None:
         """Set up the three schemas and twelve empty tables, dropping earlier ones."""
@@ -68,19 +71,19 @@ class Warehouse:
         profile = profile_columns({feed: self.scan(layer, feed) for feed in FEEDS})
         return profile.select("table_name", "column_name", "row_count", "null_count", "distinct_count", "char_count")
 
-    def describe(self) -> DataFrame:
-        """One row per column of the bronze and silver tables, as the catalog has them."""
+    def describe(self, *layers: str) -> DataFrame:
+        """One row per column of the tables of bronze or silver, as the catalog has them."""
         columns = local_frame(
             self.spark,
             [
                 (layer, feed, name, number, kind)
-                for layer in ("bronze", "silver")
+                for layer in layers
                 for feed in FEEDS
                 for number, (name, kind) in enumerate(self.scan(layer, feed).dtypes, start=1)
             ],
             "layer string, table_name string, column_name string, column_no int, data_type string",
         )
-        return columns.join(self.row_counts("bronze", "silver"), ["layer", "table_name"])
+        return columns.join(self.row_counts(*layers), ["layer", "table_name"])
 
     def control_totals(self) -> DataFrame:
         """Rows, different rows, null cells and sales amount of every table and view, for checking a refresh."""
@@ -97,3 +100,15 @@ class Warehouse:
 
     def _create_gold_schema(self) -> None:
         create_schema(self.spark, self.schema("gold"), f"{self.root}/gold/managed")
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse that lasts as long as the application.
+
+    It takes the plain schema names only where nobody can miss them: in a catalog that is private to the session and
+    has no lasting warehouse attached. Elsewhere its schemas begin with `scratch_`.
+    """
+    is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
+    taken = [layer for layer in ("bronze", "silver", "gold") if spark.catalog.databaseExists(layer)]
+    is_free = is_private and all(is_scratch(spark, spark.catalog.getDatabase(layer).locationUri) for layer in taken)
+    return Warehouse(spark, scratch_path(spark, "warehouse"), "" if is_free else "scratch_")

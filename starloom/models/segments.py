@@ -29,7 +29,8 @@ def customer_segments(sales: DataFrame, today: date, segments: int = 5, seed: in
     points = buyers.withColumn("point", F.array(*[F.log1p(F.greatest(name, F.lit(0))) for name in _MEASURES]))
     points = points.withColumn("raw", array_to_vector("point"))
     points = StandardScaler(inputCol="raw", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # The default solver crashes when there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
 
     centres = model.clusterCenters()
     by_spending = sorted(range(len(centres)), key=lambda cluster: -centres[cluster][-1])

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions import codes
-from starloom.functions.dates import int_to_date, is_impossible_date, null_future_dates
+from starloom.functions.dates import has_eight_characters, int_to_date, null_future_dates
 from starloom.functions.keys import remove_separator, split_composite_key, strip_prefix
 from starloom.functions.measures import default_if_null, overflows, repair_amount, repair_price
 from starloom.operators.history import close_validity_ranges, latest_per_key
@@ -31,6 +31,8 @@ LOCATION_ID_SEPARATOR = "-"
 
 CUSTOMER_NAMES = ("cst_firstname", "cst_lastname")
 
+_REPAIRS = {"sls_sales": repair_amount, "sls_price": repair_price}
+
 
 def cleanse(bronze: Tables, as_of: date) -> Tables:
     """The silver tables that the given bronze tables make on the day `as_of`."""
@@ -88,41 +90,48 @@ def tidy_products(versions: DataFrame) -> DataFrame:
     )
 
 
-def silver_sales(raw: DataFrame, strict: bool = True) -> DataFrame:
+def silver_sales(raw: DataFrame) -> DataFrame:
     """Every sales line with real dates and a repaired amount and price.
 
     Both repairs read the raw values, so a line whose amount and price are both off can stay inconsistent.
-    An impossible date or a 32-bit overflow fails the query; without `strict` it gives a null.
+    An impossible date or a 32-bit overflow fails the query; `screen_sales` sets such lines aside instead.
     """
     measures = raw_measures()
-
-    def as_int(repaired: Column) -> Column:
-        if not strict:
-            return repaired.try_cast("int")
-        failure = F.raise_error(F.format_string("amount %s, quantity %s and price %s overflow 32 bits", *measures))
-        return F.when(overflows(*measures), failure).otherwise(repaired.cast("int"))
-
-    dates = {name: int_to_date(F.col(name), "error" if strict else "null") for name in SALES_DATES}
+    failure = F.raise_error(F.format_string("amount %s, quantity %s and price %s overflow 32 bits", *measures))
+    unless_overflow = F.when(overflows(*measures), failure)
     return raw.withColumns(
-        dates | {"sls_sales": as_int(repair_amount(*measures)), "sls_price": as_int(repair_price(*measures))}
+        {name: int_to_date(F.col(name)) for name in SALES_DATES}
+        | {name: unless_overflow.otherwise(repair(*measures).try_cast("int")) for name, repair in _REPAIRS.items()}
     )
 
 
-def raw_measures() -> tuple[Column, Column, Column]:
-    """A sales line's amount, quantity and price, in the order that the repairs take them."""
-    return F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
-
-
 def screen_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that `silver_sales` can take, cleansed, and the others, raw and with the `reason` it can't."""
+    measures = raw_measures()
+    days = F.struct(*[int_to_date(F.col(name), on_invalid="null").alias(name) for name in SALES_DATES])
+    # Without the generator, Spark would copy the date parsing into the filters. That parses each date twice, and
+    # makes the generated method too long for the JVM to compile.
+    parsed = raw.withColumn("days", F.explode(F.array(days)))
+
+    def is_impossible(name: str) -> Column:
+        return F.isnull(f"days.{name}") & has_eight_characters(F.col(name))
+
     reason = (
-        F.when(is_impossible_date(F.col("sls_order_dt")), "order_date")
-        .when(is_impossible_date(F.col("sls_ship_dt")), "ship_date")
-        .when(is_impossible_date(F.col("sls_due_dt")), "due_date")
-        .when(overflows(*raw_measures()), "overflow")
+        F.when(is_impossible("sls_order_dt"), "order_date")
+        .when(is_impossible("sls_ship_dt"), "ship_date")
+        .when(is_impossible("sls_due_dt"), "due_date")
+        .when(overflows(*measures), "overflow")
     )
-    accepted = silver_sales(raw.where(reason.isNull()), strict=False)
-    return accepted, raw.where(reason.isNotNull()).withColumn("reason", reason)
+    accepted = parsed.where(reason.isNull()).withColumns(
+        {name: F.col(f"days.{name}") for name in SALES_DATES}
+        | {name: repair(*measures).try_cast("int") for name, repair in _REPAIRS.items()}
+    )
+    return accepted.drop("days"), parsed.where(reason.isNotNull()).withColumn("reason", reason).drop("days")
+
+
+def raw_measures() -> tuple[Column, Column, Column]:
+    """A sales line's amount, quantity and price, in the order that the repairs take them."""
+    return F.col("sls_sales"), F.col("sls_quantity"), F.col("sls_price")
 
 
 def silver_demographics(raw: DataFrame, as_of: date) -> DataFrame:

@@ -16,6 +16,11 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_application_folder(spark, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex}"
 
 
+def is_scratch(spark: SparkSession, path: str) -> bool:
+    """Whether a path, or its URI, lies among this application's scratch paths."""
+    return str(_application_folder(spark, _checkpoint_folder(spark))).rpartition("/")[2] in path.split("/")
+
+
 def pin(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once into a scratch table and return a scan of it.
 

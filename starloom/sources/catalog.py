@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.filesystem import SharedPath
 from starloom.sources.feeds import Columns, Tables, ddl
-from starloom.sources.snapshots import Change, Snapshot, StoredTable, TableSet
+from starloom.sources.snapshots import Snapshot, StoredTable, TableSet
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -59,27 +58,20 @@ class Layer:
                 raise ValueError(f"{name} is not an external table, and dropping it could delete data")
         for name in present:
             self.spark.sql(f"DROP TABLE {name}")
-        with self.reload() as change:
+        with self.store.change() as change:
             change.notes.clear()
             for name, columns in self.columns.items():
                 change.create(name, columns)
+        self.register()
 
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """The declared columns of a table, picked from `rows` by name and widened to their types."""
         return rows.select(*self.columns[name]).to(StructType.fromDDL(ddl(self.columns[name])))
 
-    def full_refresh(self, name: str, rows: DataFrame) -> None:
-        """Replace the contents of one table. If that fails, the table keeps its rows."""
-        with self.reload() as change:
-            change.replace(name, self.conform(name, rows))
-
-    @contextmanager
-    def reload(self) -> Iterator[Change]:
-        """Replace several tables together or not at all, then point the catalog at them."""
-        with self.store.change() as change:
-            before = dict(change.tables)
-            yield change
-        self.register([name for name, table in change.tables.items() if table is not before.get(name)])
+    def full_refresh(self, tables: Mapping[str, DataFrame]) -> None:
+        """Replace the contents of some tables together. If that fails, all of them keep their rows."""
+        self.store.replace({name: self.conform(name, rows) for name, rows in tables.items()})
+        self.register(tables)
 
     def register(self, names: Iterable[str] | None = None) -> None:
         """Make the catalog show the newest load, creating the schema and tables where they are missing."""

@@ -139,6 +139,24 @@ class TableSet:
         with self.change() as change:
             side_by_side(self.spark, *[partial(change.replace, name, rows) for name, rows in tables.items()])
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have left in small files. Stop any stream that feeds it first."""
+        with self.change() as change:
+            rows, partition_by = change.read(name), change.tables[name].partition_by
+            change.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+
+    def superseded_folders(self, keep_versions: int = 2) -> list[str]:
+        """The data folders that only versions older than the last `keep_versions` use.
+
+        Nothing here deletes published data. When it is safe to is for the warehouse's retention policy to say.
+        """
+        kept, superseded = set(), set()
+        for age, version in enumerate(range(self.current().version, 0, -1)):
+            tables = self.at(version).tables
+            folders = {f"{self.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders}
+            (kept if age < max(keep_versions, 1) else superseded).update(folders)
+        return sorted(superseded - kept)
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Publish what the block writes when it ends. If it raises, discard the folders that it wrote."""
