@@ -25,6 +25,16 @@ def has_open_quote(text: Column) -> Column:
     return (F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))) % 2 == 1
 
 
+def split_fields(text: Column) -> Column:
+    """The fields of a record whose quotes are all closed, as an array of text."""
+
+    def unquote(field: Column) -> Column:
+        return F.when(field.contains('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")).when(field != "", field)
+
+    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    return F.transform(F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ",")), unquote)
+
+
 def typed_value(field: Column, type_name: str) -> Column:
     """A field's text as a string, int, bigint or date; null if it isn't one."""
     if type_name == "string":
@@ -51,15 +61,7 @@ def parse_record(text: Column, column_names: Column, column_types: Column) -> Co
         checked = _let(F.zip_with(fields, column_types, _canonical), lambda values: check_values(fields, values))
         return F.when(F.size(fields) != F.size(column_types), _verdict("field_count")).otherwise(checked)
 
-    return F.when(has_open_quote(text), _verdict("open_quote")).otherwise(_let(_split_fields(text), check_fields))
-
-
-def _split_fields(text: Column) -> Column:
-    def unquote(field: Column) -> Column:
-        return F.when(field.contains('"'), F.regexp_replace(field, _QUOTED_STRETCH, "$1$2")).when(field != "", field)
-
-    with_quotes = F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.transform(F.when(text.contains('"'), with_quotes).otherwise(F.split(text, ",")), unquote)
+    return F.when(has_open_quote(text), _verdict("open_quote")).otherwise(_let(split_fields(text), check_fields))
 
 
 def _canonical(field: Column, type_name: Column) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.keys import loose_key
-from starloom.operators.components import connected_components, link_to_smallest
+from starloom.operators.components import connected_components, link_to_smallest, replace_by_root
 from starloom.operators.joins import enrich
 from starloom.operators.rows import drop_null_keys
 from starloom.operators.similarity import pairs_within_one_edit
@@ -37,9 +37,9 @@ def customer_identity_groups(raw: DataFrame) -> DataFrame:
     """Each customer id with the group that chains of shared customer numbers, past or present, put it in."""
     numbered = raw.withColumn("number", F.nullif(loose_key(F.col("cst_key")), F.lit("")))
     roots = connected_components(link_to_smallest(numbered, ["number"], "cst_id"))
-    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
 
     ids = drop_null_keys(raw, ["cst_id"]).select("cst_id").distinct()
-    grouped = enrich(ids, roots, "cst_id", "node", ["root"]).withColumn("root", F.coalesce("root", "cst_id"))
-    sized = enrich(grouped, sizes, "root", "root", ["size"], hot=find_hot_keys(roots, "root")).fillna(1, ["size"])
-    return sized.toDF("customer_id", "group_id", "group_size")
+    grouped = replace_by_root(ids.select("cst_id", "cst_id").toDF("customer_id", "group_id"), "group_id", roots)
+    large_groups = {"group_id": find_hot_keys(roots, "root")["root"]}
+    return enrich(grouped, sizes, "group_id", "root", ["group_size"], hot=large_groups).fillna(1, ["group_size"])

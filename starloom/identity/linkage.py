@@ -2,177 +2,82 @@
 
 1. Broken customer numbers are repaired. That ties ERP rows, and CRM records without an id, to their accounts.
 2. Accounts that have ever carried the same number are one person.
-3. Those known duplicates teach which rules on names, birth date and country find the same person, and which find
-   namesakes. Only some duplicates share a number, so this is learning from positive and unlabelled examples
-   (Elkan and Noto, 2008): a rule's precision is how often numbers confirm its links, relative to the strictest rule.
-4. The links of the trusted rules are closed under chains, and each group gets one master record.
-
-A rule links each account to the first one with the same values, never to all of them, so the work stays linear.
+3. Those known duplicates show which rules on names, birth date and country find a person, and which find namesakes.
+4. The links of the trusted rules are followed through chains, and each group gets one master record.
 """
 
 from __future__ import annotations
 
-from functools import cached_property, partial
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.codes import UNKNOWN
-from starloom.identity.duplicates import PLACEHOLDER_BIRTHDATE
-from starloom.operators.components import connected_components, link_to_smallest
+from starloom.identity.profiles import account_profiles, commonest_erp_values, newest_crm_values, source_records
+from starloom.identity.rules import propose_links, score_rules
+from starloom.operators.components import connected_components, link_to_smallest, replace_by_root
 from starloom.operators.joins import enrich
-from starloom.operators.rows import drop_null_keys, union_all
-from starloom.operators.similarity import spelling_variants
+from starloom.operators.rows import drop_null_keys
 from starloom.operators.skew import find_hot_keys
-from starloom.plans.silver import DEMOGRAPHICS_ID_PREFIX, tidy_customers
 from starloom.scratch import pin
 from starloom.session import local_frame, side_by_side
-from starloom.sources.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
-
-STRICT_RULE = "name and birth date"
-TYPO_RULE = "misspelled name and birth date"
-LOOSE_RULES = {
-    "first name, birth date and country": ("first_key", "birthdate", "country"),
-    "last name, birth date and country": ("last_key", "birthdate", "country"),
-    "name and country": ("name_key", "country"),
-}
-RULES = (STRICT_RULE, TYPO_RULE, *LOOSE_RULES)
-
-_CRM_FIELDS = ("customer_number", "first_name", "last_name", "marital_status", "gender")
-_ERP_FIELDS = ("erp_gender", "birthdate", "country")
 
 
 class Linkage:
     """The people behind raw CRM customer records and cleansed ERP demographics and locations.
 
-    A rule is trusted if its estimated precision reaches `min_precision`.
+    Creating it scores the rules. One is trusted if its estimated precision reaches `min_precision`.
     """
 
     def __init__(self, raw: DataFrame, demographics: DataFrame, locations: DataFrame, min_precision: float = 0.85):
-        self._spark = raw.sparkSession
-        self._min_precision = min_precision
-        self._records = pin(_source_records(raw, demographics, locations), "source-records")
+        self._records = pin(source_records(raw, demographics, locations), "source-records")
+        self._known_roots, links = side_by_side(
+            raw.sparkSession,
+            lambda: connected_components(link_to_smallest(self._records, ["customer_number"], "customer_id")),
+            lambda: pin(propose_links(pin(account_profiles(self._records), "accounts")), "proposed-links"),
+        )
+        hot = find_hot_keys(links, "parent")
+        for end in ("node", "parent"):
+            links = replace_by_root(links, end, self._known_roots, hot)
+        self._links = links
+        self._scores = score_rules(links.withColumn("is_confirmed", F.col("node") == F.col("parent")))
+        self._trusted = [score.rule for score in self._scores if score.precision >= min_precision]
 
     def rules(self) -> DataFrame:
-        """What was learned: each rule's links beyond those of stricter rules, how many are confirmed, its verdict."""
-        schema = "rule string, link_count bigint, confirmed_count bigint, precision double, is_trusted boolean"
-        return local_frame(self._spark, self._verdicts, schema)
+        """What was learned: the score of each rule, and whether it is trusted."""
+        return local_frame(
+            self._records.sparkSession,
+            [(*score, score.rule in self._trusted) for score in self._scores],
+            "rule string, link_count bigint, confirmed_count bigint, precision double, is_trusted boolean",
+        )
 
     def masters(self) -> DataFrame:
-        """One row per person. CRM fields take their newest known value, and ERP fields their commonest."""
+        """One row per person, named after their first account or, if only the ERP knows them, their number."""
         return (
             drop_null_keys(self._linked_records, ["master_id"])
             .groupBy("master_id")
-            .agg(F.min("customer_id").alias("first_customer_id"), *_surviving_values(), F.count("*").alias("records"))
+            .agg(*newest_crm_values(), *commonest_erp_values())
             .withColumn("gender", F.coalesce("gender", "erp_gender"))
             .drop("erp_gender")
         )
 
     def crosswalk(self) -> DataFrame:
         """Each id and number that a source uses, with its master record. Records that have neither have no master."""
-        keys = self._linked_records.groupBy("source", "customer_id", "source_number", "master_id")
-        keys = keys.agg(F.count("*").alias("source_records"))
-        masters = self.masters().drop("first_customer_id", "records")
+        by_key = self._linked_records.groupBy("source", "customer_id", "source_number", "master_id")
+        keys, masters = by_key.agg(F.count("*").alias("source_records")), self.masters()
         hot = find_hot_keys(self._linked_records, "master_id")
-        return enrich(keys, masters, "master_id", "master_id", masters.columns[1:], hot=hot)
-
-    @cached_property
-    def _evidence(self) -> tuple[DataFrame, DataFrame]:
-        """The groups that shared numbers make, and each proposed link with its strictest rule and whether they agree."""
-        known, proposed = side_by_side(
-            self._spark,
-            lambda: connected_components(link_to_smallest(self._records, ["customer_number"], "customer_id")),
-            lambda: pin(_propose_links(pin(_accounts(self._records), "accounts")), "proposed-links"),
-        )
-        for end in ("node", "parent"):
-            proposed = enrich(proposed, known, end, "node", ["root"]).withColumn(end, F.coalesce("root", end)).drop("root")
-        return known, proposed
-
-    @cached_property
-    def _verdicts(self) -> list[tuple]:
-        _, proposed = self._evidence
-        counts = proposed.groupBy("rule").agg(F.count("*"), F.count_if(F.col("node") == F.col("parent"))).collect()
-        counts = dict.fromkeys(RULES, (0, 0)) | {RULES[rule]: (links, confirmed) for rule, links, confirmed in counts}
-        # One imagined link of each kind keeps a rule with very few links from looking perfect.
-        rates = {rule: (confirmed + 1) / (links + 2) for rule, (links, confirmed) in counts.items()}
-
-        def verdict(rule: str) -> tuple:
-            precision = min(rates[rule] / rates[STRICT_RULE], 1.0) if counts[rule][1] or rule == STRICT_RULE else 0.0
-            return rule, *counts[rule], precision, precision >= self._min_precision
-
-        return [verdict(rule) for rule in RULES]
+        return enrich(keys, masters, "master_id", "master_id", masters.drop("master_id").columns, hot=hot)
 
     @cached_property
     def _linked_records(self) -> DataFrame:
-        known, proposed = self._evidence
-        trusted = [RULES.index(rule) for rule, *_, is_trusted in self._verdicts if is_trusted]
-        roots = connected_components(known.union(proposed.where(F.col("rule").isin(trusted)).select("node", "parent")))
+        trusted_links = self._links.where(F.col("rule").isin(self._trusted)).select("node", "parent")
+        roots = connected_components(self._known_roots.union(trusted_links))
 
-        hot = find_hot_keys(self._records, "customer_number", "customer_id")
         owners = self._records.groupBy("customer_number").agg(F.min("customer_id").alias("owner"))
-        records = enrich(self._records, owners, "customer_number", "customer_number", ["owner"], hot=hot)
-        records = records.withColumn("account", F.coalesce("customer_id", "owner"))
-        records = enrich(records, roots, "account", "node", ["root"], hot={"account": hot["customer_id"]})
-        by_account = F.concat(F.lit("id:"), F.coalesce("root", "account"))
-        by_number = F.concat(F.lit("number:"), "customer_number")
-        return pin(records.select(*self._records.columns, F.coalesce(by_account, by_number).alias("master_id")), "linked")
-
-
-def repaired_number(number: Column) -> Column:
-    """A customer number without case, padding, dashes or ERP prefixes. Null for a placeholder such as `n/a` or `0`."""
-    bare = F.regexp_replace(F.upper(number), r"[^\p{L}\p{N}]", "")
-    return F.when(number.rlike("[1-9]"), F.regexp_replace(bare, f"^({DEMOGRAPHICS_ID_PREFIX})+", ""))
-
-
-def _source_records(raw: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
-    """The records of all three sources in one layout, with every way of saying "unknown" turned into null."""
-    crm = tidy_customers(raw).toDF("customer_id", "source_number", *_CRM_FIELDS[1:], "saved_on")
-    erp = demographics.select("cid", "gen", F.nullif("bdate", F.lit(PLACEHOLDER_BIRTHDATE)))
-    sources = {
-        CUSTOMERS: crm,
-        DEMOGRAPHICS: erp.toDF("source_number", "erp_gender", "birthdate"),
-        LOCATIONS: locations.select("cid", "cntry").toDF("source_number", "country"),
-    }
-    records = union_all([rows.withColumn("source", F.lit(name)) for name, rows in sources.items()], fill_missing=True)
-    return (
-        records.withColumn("customer_number", repaired_number(F.col("source_number")))
-        .withColumns({name: F.regexp_replace(name, r"(?U)^\s+|\s+$", "") for name in ("first_name", "last_name")})
-        .replace(["", UNKNOWN], [None, None], [*_CRM_FIELDS, "erp_gender", "country"])
-    )
-
-
-def _surviving_values(crm_fields: tuple = _CRM_FIELDS, erp_fields: tuple = _ERP_FIELDS) -> list[Column]:
-    newest = [F.max(F.when(F.isnotnull(name), F.struct("saved_on", name)))[name].alias(name) for name in crm_fields]
-    return [*newest, *[F.mode(name, deterministic=True).alias(name) for name in erp_fields]]
-
-
-def _accounts(records: DataFrame) -> DataFrame:
-    """One row per customer id with the values that the rules compare. Names keep only their letters and digits."""
-    crm = drop_null_keys(records, ["customer_id"]).groupBy("customer_id").agg(*_surviving_values(erp_fields=()))
-    erp = records.where(F.col("source") != CUSTOMERS).groupBy("customer_number").agg(*_surviving_values(crm_fields=()))
-    first, last = [
-        F.nullif(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]", ""), F.lit("")) for name in ("first_name", "last_name")
-    ]
-    return enrich(crm, erp, "customer_number", "customer_number", _ERP_FIELDS).select(
-        "customer_id",
-        first.alias("first_key"),
-        last.alias("last_key"),
-        F.concat(first, F.lit(" "), last).alias("name_key"),
-        "birthdate",
-        F.lower("country").alias("country"),
-    )
-
+        hot = find_hot_keys(self._records, "customer_number")
+        owned = enrich(self._records, owners, "customer_number", "customer_number", ["owner"], hot=hot)
+        owned = owned.withColumn("account", F.coalesce("customer_id", "owner"))
+        owned = replace_by_root(owned, "account", roots, find_hot_keys(owned, "account"))
 
-def _propose_links(accounts: DataFrame) -> DataFrame:
-    """Links from `node` to `parent`, each with the position in `RULES` of the strictest rule that makes it."""
-    spellings = drop_null_keys(accounts, ["birthdate", "name_key"]).groupBy("birthdate", "name_key").agg(F.min("customer_id"))
-    typos = spelling_variants(spellings.toDF("block", "text", "id")).select("id_b", "id_a").toDF("node", "parent")
-    strict, *loose = side_by_side(
-        accounts.sparkSession,
-        *[partial(link_to_smallest, accounts, keys, "customer_id") for keys in [("name_key", "birthdate"), *LOOSE_RULES.values()]],
-    )
-    links = union_all([found.withColumn("rule", F.lit(rule)) for rule, found in enumerate([strict, typos, *loose])])
-    # An account that the strict rule has placed would lend its sure link to every looser rule as well.
-    placed = strict.select("node")
-    marginal = links.where("rule = 0").unionByName(links.where("rule > 0").join(placed, "node", "left_anti"))
-    return marginal.groupBy("node", "parent").agg(F.min("rule").alias("rule"))
+        master_id = F.coalesce(F.concat(F.lit("id:"), "account"), F.concat(F.lit("number:"), "customer_number"))
+        return pin(owned.select(*self._records.columns, master_id.alias("master_id")), "linked-records")

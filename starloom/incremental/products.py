@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from starloom.incremental.partitions import BUCKET, DEFAULT_BUCKETS, partitions_of, with_bucket
 from starloom.operators.history import close_validity_ranges
+from starloom.operators.joins import split_by_key
 from starloom.operators.profiling import fingerprint
-from starloom.operators.rows import drop_null_keys
 from starloom.plans.silver import tidy_products
 from starloom.sources.feeds import BRONZE_COLUMNS, PRODUCTS
 from starloom.sources.snapshots import Change, TableSet
@@ -20,7 +20,8 @@ _RAW = tuple(BRONZE_COLUMNS[PRODUCTS])
 
 def apply_corrections(versions: DataFrame, delta: DataFrame) -> DataFrame:
     """The raw versions after an extract: all of its rows, and the earlier ones whose id it doesn't send again."""
-    return versions.join(_version_ids(delta), "prd_id", "left_anti").unionByName(delta)
+    _, standing = split_by_key(versions, delta, "prd_id")
+    return standing.unionByName(delta)
 
 
 class ProductHistory:
@@ -48,7 +49,7 @@ class ProductHistory:
         if extract in self._store.current().notes["extracts"]:
             return
         with self._store.change() as change:
-            corrected = change.read(PRODUCTS).join(_version_ids(delta), "prd_id", "left_semi")
+            corrected, _ = split_by_key(change.read(PRODUCTS), delta, "prd_id")
             keys = corrected.select("prd_key").union(delta.select("prd_key"))
             _revise(change, keys, lambda versions: apply_corrections(versions, delta))
             change.notes["extracts"] = [*change.notes["extracts"], extract]
@@ -75,17 +76,13 @@ def _revise(change: Change, keys: DataFrame, edit: Callable[[DataFrame], DataFra
     """Replace the raw versions of some products with what `edit` makes of them."""
     buckets = change.notes["buckets"]
     touched = partitions_of(with_bucket(keys, "prd_key", buckets), BUCKET)
-    stored, revised = change.read(PRODUCTS, touched), keys.distinct().toDF("revised_key")
-    is_revised = F.col("prd_key").eqNullSafe(F.col("revised_key"))
-    untouched = stored.join(revised, is_revised, "left_anti")
-    closed_anew = _closed(edit(stored.join(revised, is_revised, "left_semi").select(*_RAW)), buckets)
-    change.replace_partitions(PRODUCTS, untouched.unionByName(closed_anew), touched)
+    # Matching by hash includes the null key. A collision merely closes one more product's ranges to the same dates.
+    hashed = [rows.withColumn("hash", F.xxhash64("prd_key")) for rows in (change.read(PRODUCTS, touched), keys)]
+    revised, untouched = split_by_key(*hashed, "hash")
+    closed_anew = _closed(edit(revised.select(*_RAW)), buckets)
+    change.replace_partitions(PRODUCTS, untouched.drop("hash").unionByName(closed_anew), touched)
 
 
 def _closed(raw: DataFrame, buckets: int) -> DataFrame:
     closed = close_validity_ranges(raw.select(*_RAW), ["prd_key"], "prd_start_dt", "valid_to")
     return with_bucket(closed, "prd_key", buckets)
-
-
-def _version_ids(versions: DataFrame) -> DataFrame:
-    return drop_null_keys(versions, ["prd_id"]).select("prd_id").distinct()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
 from starloom.incremental.partitions import partitions_of
+from starloom.operators.joins import split_by_key
 from starloom.operators.profiling import fingerprint
-from starloom.operators.rows import drop_null_keys, union_all
+from starloom.operators.rows import union_all
 from starloom.plans.silver import screen_sales, silver_sales
 from starloom.scratch import pin
 from starloom.session import side_by_side
@@ -51,14 +52,14 @@ class SalesTable:
             return
         accepted, rejected = screen_sales(raw)
         added = pin(_with_month(accepted), "added")
-        restated = drop_null_keys(added, ["sls_ord_num"]).select("sls_ord_num").distinct()
         with self._store.change() as change:
-            removed = pin(change.read(SALES).join(restated, "sls_ord_num", "left_semi").select(*_SUMMARIZED), "removed")
+            restated, _ = split_by_key(change.read(SALES), added, "sls_ord_num")
+            removed = pin(restated.select(*_SUMMARIZED), "removed")
             months = partitions_of(added.select(MONTH).union(removed.select(MONTH)), MONTH)
-            lines = change.read(SALES, months).join(restated, "sls_ord_num", "left_anti").unionByName(added)
+            _, staying = split_by_key(change.read(SALES, months), added, "sls_ord_num")
             side_by_side(
                 change.spark,
-                lambda: change.replace_partitions(SALES, lines, months),
+                lambda: change.replace_partitions(SALES, staying.unionByName(added), months),
                 lambda: change.append(QUARANTINE, rejected),
                 lambda: _update_summary(change, months, added, removed),
             )

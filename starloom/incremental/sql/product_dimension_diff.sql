@@ -3,8 +3,9 @@ WITH corrected AS $corrected_product_versions, both_loads AS (
     SELECT *, 1 AS load_no FROM $dim_products
     UNION ALL SELECT *, 2 FROM (WITH crm_prd_info AS (FROM corrected) FROM $dim_products)
 ), described AS (
-    SELECT *, (product_id, product_name, category_id, category, subcategory, maintenance, cost, product_line, start_date)
-        AS description
+    SELECT *,
+        (product_id, product_name, category_id, category, subcategory, maintenance, cost, product_line, start_date)
+            AS description
     FROM both_loads
 ), products AS (
     SELECT product_number,

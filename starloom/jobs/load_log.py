@@ -64,7 +64,8 @@ class LoadLog:
 
     def append(self, report: LoadReport) -> None:
         """Add the entries of one load."""
-        rows = [(report.started_utc, *astuple(entry), report.status, report.error_message) for entry in report.entries()]
+        outcome = report.status, report.error_message
+        rows = [(report.started_utc, *astuple(entry), *outcome) for entry in report.entries()]
         local_frame(self._spark, rows, _ENTRY).coalesce(1).write.parquet(f"{self._path}/load_id={report.load_id}")
 
     def read(self) -> DataFrame:

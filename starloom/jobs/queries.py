@@ -26,13 +26,15 @@ from starloom.sources.feeds import (
     QUARANTINE,
     SALES,
     SALES_DELTA,
+    check_extract_columns,
     read_extracts,
 )
 from starloom.sources.snapshots import scratch_tables
 
 
 def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the layers and list the columns of their twelve empty tables."""
+    """Check that the feeds fit the bronze tables, set up the layers, and list the twelve empty tables' columns."""
+    check_extract_columns(spark, data_dir)
     warehouse = scratch_warehouse(spark)
     warehouse.create_layers()
     return warehouse.describe("bronze", "silver")

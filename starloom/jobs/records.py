@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import look_up
 from starloom.functions.csv_fields import parse_record
 from starloom.operators.rows import union_all
-from starloom.sources.csv_files import typed_fields
 from starloom.sources.feeds import BRONZE_COLUMNS, FEED_FILES, FEEDS, QUARANTINE
 from starloom.sources.snapshots import Snapshot
 
@@ -46,13 +45,13 @@ def rejected_records(checked: DataFrame) -> DataFrame:
 def route_records(records: DataFrame) -> dict[str, DataFrame]:
     """The typed rows of each feed, and under `QUARANTINE` the bad records. Each row says where it came from."""
     checked = check_records(records)
-    typed = {
-        feed: checked.where((F.col("file_name") == FEED_FILES[feed]) & F.isnull("reason")).select(
-            *RECORD_ID, *typed_fields(F.col("field_values"), columns)
-        )
-        for feed, columns in BRONZE_COLUMNS.items()
-    }
-    return typed | {QUARANTINE: rejected_records(checked)}
+
+    def typed_rows(feed: str) -> DataFrame:
+        values, columns = F.col("field_values"), enumerate(BRONZE_COLUMNS[feed].items())
+        sound = checked.where((F.col("file_name") == FEED_FILES[feed]) & F.isnull("reason"))
+        return sound.select(*RECORD_ID, *[values[index].cast(kind).alias(name) for index, (name, kind) in columns])
+
+    return {feed: typed_rows(feed) for feed in FEEDS} | {QUARANTINE: rejected_records(checked)}
 
 
 def show_typed_rows(stored: Snapshot) -> DataFrame:

@@ -1,4 +1,4 @@
--- Every cell of the six feeds, as text.
+-- Every cell of the six feeds, as text. What builds on this has no rows for an empty feed, unlike the jobs.
 SELECT 'crm_cust_info' AS table_name, *
 FROM (SELECT COLUMNS(*)::TEXT FROM crm_cust_info) UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
 UNION ALL SELECT 'crm_prd_info', *

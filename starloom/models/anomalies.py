@@ -37,11 +37,12 @@ def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataF
     hot = find_hot_keys(sales, "sls_prd_key", "sls_cust_id")
     orders = _orders(_compare_with_products(drop_null_keys(sales, ["sls_ord_num"]), products, hot))
     countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
-    orders = enrich(orders, countries, "sls_cust_id", "customer_id", ["country"], hot=hot).fillna(UNKNOWN, ["country"])
-    signals = _compare_with_customers(pin(orders, "orders"), hot).select(
+    orders = enrich(orders, countries, "sls_cust_id", "customer_id", ["country"], hot=hot)
+    orders = pin(orders.fillna(UNKNOWN, ["country"]), "orders")
+    signals = _compare_with_habits(orders, find_hot_keys(orders, "sls_cust_id", "country")).select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_cust_id").alias("customer_id"),
-        "order_date",
+        F.col("sls_order_dt").alias("order_date"),
         "line_count",
         "revenue",
         *SIGNALS,
@@ -55,6 +56,7 @@ def _others_mean(all_sum: Column, all_count: Column, own: Column, prior: Column
 
 
 def _compare_with_products(sales: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add each line's `category`, `price_gap` and `quantity_gap`."""
     price, quantity = F.log("sls_price"), F.asinh("sls_quantity")
     norms = sales.groupBy("sls_prd_key").agg(
         F.sum(price).alias("price_sum"),
@@ -66,7 +68,7 @@ def _compare_with_products(sales: DataFrame, products: DataFrame, hot: HotKeys)
     norms = enrich(norms, categories, "sls_prd_key", "product_number", ["category"])
     usual_price = _others_mean(F.col("price_sum"), F.col("prices"), price, prior=price, weight=0)
     usual_quantity = _others_mean(F.col("quantity_sum"), F.col("quantities"), quantity, np.arcsinh(1), _PRIOR_WEIGHT)
-    return enrich(sales, norms, "sls_prd_key", "sls_prd_key", norms.columns[1:], hot=hot).withColumns(
+    return enrich(sales, norms, "sls_prd_key", "sls_prd_key", norms.drop("sls_prd_key").columns, hot=hot).withColumns(
         {
             "category": default_if_null(F.col("category"), UNKNOWN),
             "price_gap": F.zeroifnull(F.abs(price - usual_price)),
@@ -77,59 +79,68 @@ def _compare_with_products(sales: DataFrame, products: DataFrame, hot: HotKeys)
 
 def _orders(lines: DataFrame) -> DataFrame:
     """One row per order. Its `mix` maps each category to its lines, so it can't outgrow the category list."""
-    worst = [F.max(name).alias(name) for name in ("price_gap", "quantity_gap")]
-    customer = F.min("sls_cust_id").alias("sls_cust_id")
-    parts = lines.groupBy("sls_ord_num", "category").agg(
-        customer, F.min("sls_order_dt").alias("day"), F.count("*").alias("lines"), total("sls_sales").alias("amount"), *worst
-    )
-    return parts.groupBy("sls_ord_num").agg(
-        customer,
-        F.min("day").alias("order_date"),
-        F.sum("lines").alias("line_count"),
-        F.sum("amount").alias("revenue"),
-        _as_mix().alias("mix"),
-        *worst,
+    extremes = [
+        F.min("sls_cust_id").alias("sls_cust_id"),
+        F.min("sls_order_dt").alias("sls_order_dt"),
+        F.max("price_gap").alias("price_gap"),
+        F.max("quantity_gap").alias("quantity_gap"),
+    ]
+    return (
+        lines.groupBy("sls_ord_num", "category")
+        .agg(*extremes, F.count("*").alias("lines"), total("sls_sales").alias("amount"))
+        .groupBy("sls_ord_num")
+        .agg(*extremes, F.sum("lines").alias("line_count"), F.sum("amount").alias("revenue"), _mix().alias("mix"))
     )
 
 
-def _as_mix() -> Column:
+def _mix() -> Column:
     return F.map_from_entries(F.collect_list(F.struct("category", "lines")))
 
 
-def _compare_with_customers(orders: DataFrame, hot: HotKeys) -> DataFrame:
-    value, size, line_count = F.asinh("revenue"), F.log("line_count"), F.col("line_count")
-    bought = orders.select("sls_cust_id", F.explode("mix").alias("category", "lines"))
-
-    def taste(*keys: str) -> DataFrame:
-        per_category = bought.groupBy(*keys, "category").agg(F.sum("lines").alias("lines"))
-        return per_category.groupBy(*keys).agg(F.struct(_as_mix().alias("mix"), F.sum("lines").alias("lines")).alias("taste"))
-
+def _compare_with_habits(orders: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add `value_gap`, `size_gap` and `mix_surprise`."""
+    value, size = F.asinh("revenue"), F.log("line_count")
     habits = orders.groupBy("sls_cust_id").agg(
         F.count("*").alias("orders"), F.sum(value).alias("value_sum"), F.sum(size).alias("size_sum")
     )
-    habits = habits.join(taste("sls_cust_id"), "sls_cust_id")
+    habits = habits.join(_tastes(orders, "sls_cust_id"), "sls_cust_id")
     markets = orders.groupBy("country").agg(F.avg(value).alias("market_value"), F.avg(size).alias("market_size"))
-    compared = enrich(orders, habits, "sls_cust_id", "sls_cust_id", habits.columns[1:], hot=hot).join(markets, "country")
-
-    def add_surprise(so_far: Column, entry: Column) -> Column:
-        category, lines = entry["key"], entry["value"]
-        common_share = F.col("common.mix")[category] / F.col("common.lines")
-        elsewhere = F.col("taste.mix")[category] - lines + _PRIOR_WEIGHT * common_share
-        share = F.coalesce(elsewhere / (F.col("taste.lines") - line_count + _PRIOR_WEIGHT), common_share)
-        return so_far - F.log(share) * lines / line_count
+    compared = enrich(orders, habits, "sls_cust_id", "sls_cust_id", habits.drop("sls_cust_id").columns, hot=hot)
+    compared = enrich(compared, markets, "country", "country", ["market_value", "market_size"], hot=hot)
 
     def gap(own: Column, name: str) -> Column:
         return own - _others_mean(F.col(f"{name}_sum"), F.col("orders"), own, F.col(f"market_{name}"), _PRIOR_WEIGHT)
 
-    return compared.withColumn("common", taste().scalar()).withColumns(
-        {
-            "value_gap": gap(value, "value"),
-            "size_gap": gap(size, "size"),
-            "mix_surprise": F.aggregate(F.map_entries("mix"), F.lit(0.0), add_surprise),
-        }
+    return compared.withColumn("common_taste", _tastes(orders).scalar()).withColumns(
+        {"value_gap": gap(value, "value"), "size_gap": gap(size, "size"), "mix_surprise": _mix_surprise()}
     )
 
 
+def _tastes(orders: DataFrame, *keys: str) -> DataFrame:
+    """Per group of orders, a `taste`: its lines in all, and its mix of categories."""
+    return (
+        orders.select(*keys, F.explode("mix").alias("category", "lines"))
+        .groupBy(*keys, "category")
+        .agg(F.sum("lines").alias("lines"))
+        .groupBy(*keys)
+        .agg(F.struct(F.sum("lines").alias("lines"), _mix().alias("mix")).alias("taste"))
+    )
+
+
+def _mix_surprise() -> Column:
+    """The mean negative log probability of an order's lines, by the categories of its customer's other orders."""
+    own, common, line_count = F.col("taste"), F.col("common_taste"), F.col("line_count")
+
+    def add_category(so_far: Column, entry: Column) -> Column:
+        category, lines = entry["key"], entry["value"]
+        common_share = common["mix"][category] / common["lines"]
+        in_other_orders = own["mix"][category] - lines + _PRIOR_WEIGHT * common_share
+        share = F.coalesce(in_other_orders / (own["lines"] - line_count + _PRIOR_WEIGHT), common_share)
+        return so_far - F.log(share) * lines / line_count
+
+    return F.aggregate(F.map_entries("mix"), F.lit(0.0), add_category)
+
+
 def _with_distance(orders: DataFrame) -> DataFrame:
     """Add the score and its main reason. Only the signals' means and covariances leave the executors."""
     means = F.array(*[F.zeroifnull(F.avg(name)) for name in SIGNALS])

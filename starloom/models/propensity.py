@@ -5,11 +5,12 @@ from __future__ import annotations
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, VectorAssembler, VectorSizeHint
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import total
 from starloom.operators.rows import drop_null_keys
 from starloom.plans.star import Star
 from starloom.scratch import pin
@@ -18,6 +19,7 @@ from starloom.scratch import pin
 _HALF_LIVES = (60, 180, 540)
 # Promises of more days than this are all treated alike.
 _LONGEST_PROMISE = 30
+_HASHED_TAGS = 2**13
 
 
 def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 180) -> DataFrame:
@@ -28,7 +30,8 @@ def repeat_purchase_scores(sales: DataFrame, cutoff: date, horizon_days: int = 1
     visits = drop_null_keys(sales, ["sls_cust_id", "sls_order_dt"]).select("sls_cust_id", "sls_order_dt").distinct()
     visits = pin(visits.toDF("customer_id", "day"), "visits")
     training = _buyers_at(visits.where(F.col("day") < cutoff), cutoff - timedelta(horizon_days), horizon_days)
-    scored = _with_score(training, _buyers_at(visits, cutoff, horizon_days), "bought_again")
+    examples = pin(training.select("features", "bought_again", F.lit(1).alias("weight")), "examples")
+    scored = _with_score(examples, _buyers_at(visits, cutoff, horizon_days), "bought_again")
     return scored.select("customer_id", "bought_again", "score")
 
 
@@ -38,29 +41,31 @@ def late_shipment_scores(star: Star, cutoff: date) -> DataFrame:
     The model sees only what is known when an order is placed: the days promised, the month, the customer's country,
     the categories ordered and the order's size.
     """
-    lines = star.lines("country", "category")
-    promised = F.greatest(F.least(F.min(F.datediff("due_date", "order_date")), F.lit(_LONGEST_PROMISE)), F.lit(-1))
-    order_date = F.min("order_date")
-    tags = F.array(_tag("promised", promised), _tag("month", F.month(order_date)), _tag("country", F.min("country")))
-    sizes = [promised.cast("double"), F.log(F.count("*")), F.log(F.greatest(F.max("quantity"), F.lit(1)))]
+    order_date, promised = F.min("order_date"), F.min(F.datediff("due_date", "order_date"))
+    facts = {
+        "promised": F.greatest(F.least(promised, F.lit(_LONGEST_PROMISE)), F.lit(-1)),
+        "month": F.month(order_date),
+        "country": F.min("country"),
+        "lines": F.floor(F.log2(F.count("*"))),
+        "quantity": F.floor(F.log2(F.max("quantity"))),
+    }
+    # The set can't outgrow the category list, however many lines an order has.
+    categories = F.sort_array(F.collect_set(_tag("category", F.col("category"))))
     orders = (
-        drop_null_keys(lines, ["order_number", "order_date", "ship_date", "due_date"])
+        drop_null_keys(star.lines("country", "category"), ["order_number", "order_date", "ship_date", "due_date"])
         .groupBy("order_number")
         .agg(
             order_date.alias("order_date"),
             F.bool_or(F.col("ship_date") > F.col("due_date")).alias("is_late"),
-            # The set can't outgrow the category list, however many lines an order has.
-            F.concat(tags, F.collect_set(_tag("category", F.col("category")))).alias("tags"),
-            F.array(*sizes).alias("sizes"),
+            F.concat(F.array(*[_tag(name, value) for name, value in facts.items()]), categories).alias("tags"),
         )
     )
-    orders = pin(orders, "orders").withColumn("sizes", array_to_vector("sizes"))
-    orders = HashingTF(inputCol="tags", outputCol="flags", numFeatures=4096, binary=True).transform(orders)
-    orders = VectorSizeHint(inputCol="sizes", size=len(sizes), handleInvalid="optimistic").transform(orders)
-    orders = VectorAssembler(inputCols=["sizes", "flags"], outputCol="features").transform(orders)
+    orders, is_past = pin(orders, "orders"), F.col("order_date") < cutoff
 
-    is_past = F.col("order_date") < cutoff
-    scored = _with_score(orders.where(is_past), orders.where(~is_past), "is_late")
+    # Orders with the same tags and outcome train as one weighted example, so training stops growing with the data.
+    examples = pin(orders.where(is_past).groupBy("tags", "is_late").agg(F.count("*").alias("weight")), "examples")
+    hashing = HashingTF(inputCol="tags", outputCol="features", numFeatures=_HASHED_TAGS, binary=True)
+    scored = _with_score(hashing.transform(examples), hashing.transform(orders.where(~is_past)), "is_late")
     return scored.select("order_number", "order_date", "is_late", "score")
 
 
@@ -82,11 +87,11 @@ def _tag(name: str, value: Column) -> Column:
     return F.concat_ws("=", F.lit(name), value)
 
 
-def _with_score(training: DataFrame, rows: DataFrame, outcome: str) -> DataFrame:
-    """Add the `score` of a logistic regression on `features`; a smoothed constant if only one outcome was seen."""
-    training = training.select("features", F.col(outcome).cast("double").alias("label"))
-    examples, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
-    if positives in (0, examples):
-        return rows.withColumn("score", F.lit((positives + 1) / (examples + 2)))
-    model = LogisticRegression(regParam=0.001, maxIter=40, tol=1e-4).fit(training)
+def _with_score(examples: DataFrame, rows: DataFrame, outcome: str) -> DataFrame:
+    """Add the `score` of a logistic regression on weighted examples; a smoothed constant if all have one outcome."""
+    examples = examples.withColumn("label", F.col(outcome).cast("int"))
+    seen, positives = examples.agg(total("weight"), total(F.col("weight") * F.col("label"))).first()
+    if positives in (0, seen):
+        return rows.withColumn("score", F.lit((positives + 1) / (seen + 2)))
+    model = LogisticRegression(weightCol="weight", regParam=0.001, maxIter=40, tol=1e-4).fit(examples)
     return model.transform(rows).withColumn("score", vector_to_array("probability")[1])

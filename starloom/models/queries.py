@@ -43,5 +43,5 @@ def predict_product_category(spark: SparkSession, data_dir: str, cutoff: date =
 
 def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, ranked by how unusual its customer, products, quantities and prices are together."""
-    star = star_of(spark, data_dir)
-    return anomalies.sales_anomaly_scores(sales_of(spark, data_dir), star.product_attributes(), star.customer_attributes())
+    sales, star = sales_of(spark, data_dir), star_of(spark, data_dir)
+    return anomalies.sales_anomaly_scores(sales, star.product_attributes(), star.customer_attributes())

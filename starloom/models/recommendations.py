@@ -17,7 +17,6 @@ from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import drop_null_keys, union_all
 from starloom.operators.skew import find_hot_keys
 from starloom.scratch import pin
-from starloom.session import side_by_side
 
 # How many purchases apart two products still count as bought in succession.
 _REACH = 4
@@ -27,44 +26,52 @@ _RELATIVES = 10
 _SHRINKAGE = 20
 # A longer purchase history is learned from as several of about this length.
 _RUN_LENGTH = 1_000
+# The best sellers whose lookups are salted.
+_HOT_ITEMS = 50
 
 
 def product_recommendations(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For everyone who bought before `cutoff`, the `count` best products that they hadn't, or all that remain."""
+    products, owned = _numbered_purchases(sales.where(F.col("sls_order_dt") < cutoff))
+    # Items are numbered by popularity, so the hot ones are known without looking.
+    hot = {"item": list(range(1, _HOT_ITEMS + 1))}
+
+    votes = enrich(owned, _relatives(owned, products), "item", "item", ["relative", "weight"], hot=hot)
+    votes = drop_null_keys(votes, ["relative"]).select("customer_id", F.col("relative").alias("item"), "weight")
+    vetoes = owned.select("customer_id", "item", F.lit(float("-inf")).alias("weight"))
+    list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
+    lists = (
+        union_all([votes, _popular_votes(owned, products, count), vetoes])
+        .groupBy("customer_id", "item")
+        # Sums of doubles vary in their last digits with the order of the terms, which must not decide a tie.
+        .agg(F.round(F.sum("weight"), 12).alias("score"))
+        .where("score >= 0")
+        .withColumn("list_rank", list_rank)
+        .where(F.col("list_rank") <= count)
+    )
+    named = enrich(lists, products, "item", "item", ["product_number"], hot=hot)
+    return drop_null_keys(named, ["product_number"]).select("customer_id", "list_rank", "product_number", "score")
+
+
+def _numbered_purchases(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The products and who owns them.
+
+    Each product has its `buyers`, and as `item` its place among the best sellers. Each (customer, item) has the
+    `day` of the first purchase, and as `history` the number of items that the customer owns.
+    """
     purchases = (
         drop_null_keys(sales, ["sls_cust_id", "sls_prd_key"])
-        .where(F.col("sls_order_dt") < cutoff)
         .groupBy(F.col("sls_cust_id").alias("customer_id"), F.col("sls_prd_key").alias("product_number"))
         .agg(F.min("sls_order_dt").alias("day"))
     )
     purchases = pin(purchases, "purchases")
-    # A product's `item` is its place among the best sellers.
-    popularity = purchases.groupBy("product_number").agg((-F.count("*")).alias("fewest_first"))
-    products, hot, purchase_count = side_by_side(
-        sales.sparkSession,
-        lambda: assign_surrogate_key(popularity, ["fewest_first", "product_number"], "item"),
-        lambda: find_hot_keys(purchases, "customer_id", "product_number"),
-        purchases.count,
-    )
-    products = products.withColumn("buyers", -F.col("fewest_first"))
+    buyers = purchases.groupBy("product_number").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("rarity"))
+    products = assign_surrogate_key(buyers, ["rarity", "product_number"], "item")
+
+    hot = find_hot_keys(purchases, "customer_id", "product_number")
     history_sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("history"))
     owned = enrich(purchases, products, "product_number", "product_number", ["item"], hot=hot).drop("product_number")
-    owned = pin(enrich(owned, history_sizes, "customer_id", "customer_id", ["history"], hot=hot), "owned")
-
-    best_sellers = products.where(F.col("item") <= count).orderBy("item").select("buyers").collect()
-    popular = {"item": list(range(1, 10 * count))}
-    votes = enrich(owned, _relatives(owned, products), "item", "item", ["relative", "weight"], hot=popular)
-    ballots = [
-        votes.where(F.isnotnull("relative")).select("customer_id", F.col("relative").alias("item"), "weight"),
-        _fallback(owned, [buyers / purchase_count for (buyers,) in best_sellers], count),
-        owned.select("customer_id", "item", F.lit(float("-inf")).alias("weight")),
-    ]
-    # Sums of doubles vary in their last digits with the order of the terms, which must not decide a tie.
-    scores = union_all(ballots).groupBy("customer_id", "item").agg(F.round(F.sum("weight"), 12).alias("score"))
-    list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
-    lists = scores.where("score >= 0").withColumn("list_rank", list_rank).where(F.col("list_rank") <= count)
-    named = enrich(lists, products, "item", "item", ["product_number"], hot=popular).where(F.isnotnull("product_number"))
-    return named.select("customer_id", "list_rank", "product_number", "score")
+    return products, pin(enrich(owned, history_sizes, "customer_id", "customer_id", ["history"], hot=hot), "owned")
 
 
 def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
@@ -87,15 +94,16 @@ def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
     return closest.join(products, "item").select("item", "relative", weight.alias("weight"))
 
 
-def _fallback(owned: DataFrame, best_seller_shares: list[float], count: int) -> DataFrame:
+def _popular_votes(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
     """Votes that make sure each customer's `count` most popular unowned products are among their candidates.
 
     Those lie within the first `count` places, or within `count` after an owned item that itself is near the top.
     Places past the last product sort last, and fall away when items get their names.
     """
-    shares = F.lit(best_seller_shares).cast("array<double>")
+    item, purchase_count = F.col("item"), owned.count()
+    best_sellers = sorted(products.where(item <= count).select(item, "buyers").collect())
+    shares = F.lit([buyers / purchase_count for _, buyers in best_sellers]).cast("array<double>")
     top = owned.select("customer_id").distinct().select("customer_id", F.posexplode(shares).alias("item", "weight"))
-    item = F.col("item")
     runners_up = owned.where(item < F.col("history") + count).select(
         "customer_id", F.explode(F.sequence(item + 1, item + count)).alias("item"), F.lit(0.0).alias("weight")
     )

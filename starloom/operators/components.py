@@ -26,7 +26,8 @@ def link_to_smallest(rows: DataFrame, keys: Sequence[str], node: str) -> DataFra
     key = F.col(keys[0]) if len(keys) == 1 else F.to_json(F.struct(*keys))
     members = drop_null_keys(rows, [*keys, node]).select(key.alias("key"), F.col(node).alias("node"))
     groups = members.groupBy("key").agg(F.min("node").alias("parent"), F.max("node").alias("largest"))
-    linked = enrich(members, groups.where("parent < largest"), "key", "key", ["parent"], hot=find_hot_keys(members, "key"))
+    shared = groups.where("parent < largest")
+    linked = enrich(members, shared, "key", "key", ["parent"], hot=find_hot_keys(members, "key"))
     return linked.where("parent < node").select("node", "parent")
 
 
@@ -47,6 +48,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = pin(_small_star(_large_star(neighbours, links, hot), hot), "links")
 
 
+def replace_by_root(rows: DataFrame, node: str, roots: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Replace the column `node` with the root that `connected_components` found for it."""
+    return enrich(rows, roots, node, "node", ["root"], hot=hot).withColumn(node, F.coalesce("root", node)).drop("root")
+
+
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.selectExpr("stack(2, node, parent, parent, node) AS (node, neighbour)")
 

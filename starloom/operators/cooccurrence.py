@@ -1,64 +1,98 @@
-"""Exact counts of the item pairs that many baskets share, for baskets of any size."""
+"""Exact counts of the items, and pairs of items, that baskets of any size share."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
 from starloom.operators.skew import find_hot_keys
 from starloom.scratch import pin
-from starloom.session import shuffle_partitions, side_by_side
+from starloom.session import shuffle_partitions
 
 CHUNK_SIZE = 256
 
 
-def frequent_pairs(contents: DataFrame, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The pairs `item_a` < `item_b` that share at least `min_baskets`, with the number of `baskets` they share.
-
-    `contents` has one row per distinct non-null (`basket`, `item`) and should be pinned. Items meet only in arrays
-    of about `chunk_size` at most. A larger basket doesn't cost the square of its size, and none of the measures
-    against that changes the result:
+class Baskets:
+    """The sets of items that rows of non-null (`basket`, `item`) make. Repeated rows don't matter.
 
-    - Items that are too rare to be in any such pair leave first.
-    - Each item sits out of the `min_baskets` - 1 largest of its large baskets. A pair that qualifies still meets
-      in the smallest basket that it shares (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006), and only
-      pairs that met are then looked up in the baskets that were sat out.
-    - What remains of a large basket is cut into chunks, which are spread over the tasks.
+    A basket of up to `chunk_size` rows is held as an array. A larger one stays in rows, and no task sees all of it.
     """
-    size = F.col("size")
-    large = contents.groupBy("basket").agg(F.count("*").alias("size")).where(size > chunk_size)
-    all_small, hot = side_by_side(contents.sparkSession, large.isEmpty, lambda: find_hot_keys(contents, "basket", "item"))
-    support = contents.groupBy("item").agg(F.count("*").alias("support"))
-    common = enrich(contents, support, "item", "item", ["support"], hot=hot).where(F.col("support") >= min_baskets)
-    if all_small:
-        return _count_pairs(_within_baskets(common)).where(F.col("baskets") >= min_baskets)
-
-    sized = enrich(common, large, "basket", "basket", ["size"], hot=hot)
-    sits_out = F.row_number().over(Window.partitionBy("item").orderBy(size.desc(), "basket")) < min_baskets
-    in_large = pin(sized.where(size.isNotNull()).withColumn("sits_out", sits_out), "large-baskets")
-    meetings = _within_baskets(sized.where(size.isNull())).union(_across_chunks(in_large.where("NOT sits_out"), chunk_size))
-    met = pin(_count_pairs(meetings), "pairs")
-    return _add_baskets_sat_out(met, in_large).where(F.col("baskets") >= min_baskets)
-
-
-def _within_baskets(contents: DataFrame) -> DataFrame:
-    items = F.collect_list("item")
-    return contents.groupBy("basket").agg(items.alias("items"), items.alias("others")).drop("basket")
-
-
-def _across_chunks(contents: DataFrame, chunk_size: int) -> DataFrame:
-    chunks = (
-        contents.withColumn("chunks", F.ceil(F.col("size") / chunk_size))
-        .groupBy("basket", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    # A fixed number of tasks, because adaptive execution would merge partitions whose rows are few but costly.
-    tasks = shuffle_partitions(contents.sparkSession)
-    every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
-    hosts = chunks.repartition(tasks, "basket", "chunk")
-    visitors = hosts.select("basket", every_chunk, F.col("items").alias("others"))
-    return hosts.join(visitors.hint("merge"), ["basket", "chunk"]).select("items", "others")
+
+    def __init__(self, rows: DataFrame, chunk_size: int = CHUNK_SIZE):
+        self._chunk_size = chunk_size
+        sizes = _sizes(rows)
+        self.count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
+        self._large = None
+        if largest > chunk_size:
+            sized = _with_size(rows, pin(sizes.where(F.col("size") > chunk_size), "sizes"))
+            self._large = pin(sized.where("size IS NOT NULL").select("basket", "item").distinct(), "large-baskets")
+            rows = sized.where("size IS NULL")
+        self._small = pin(rows.groupBy("basket").agg(F.collect_set("item").alias("items")).drop("basket"), "baskets")
+
+    @cached_property
+    def support(self) -> DataFrame:
+        """Each `item` with the number of `baskets` that hold it."""
+        items = self._small.select(F.explode("items").alias("item"))
+        if self._large is not None:
+            items = items.union(self._large.select("item"))
+        return pin(items.groupBy("item").agg(F.count("*").alias("baskets")), "support")
+
+    def frequent_pairs(self, min_baskets: int) -> DataFrame:
+        """The pairs `item_a` < `item_b` that share at least `min_baskets`, with the number of `baskets` they share.
+
+        Items only ever meet in arrays of about the chunk size. A large basket doesn't cost the square of its size,
+        and none of the measures against that changes the result:
+
+        - Items that are too rare to be in any such pair leave it.
+        - Each item sits out of the `min_baskets` - 1 largest of its large baskets. A pair that qualifies still
+          meets in the smallest basket that it shares (the prefix filter of Chaudhuri, Ganti and Kaushik, 2006),
+          and only pairs that met are then looked up in the baskets that were sat out.
+        - What remains of it is cut into chunks, which are spread over the tasks.
+        """
+        is_frequent = F.col("baskets") >= min_baskets
+        meetings = self._small.select("items", F.col("items").alias("others"))
+        if self._large is None:
+            return _count_pairs(meetings).where(is_frequent)
+
+        large = _with_size(self._large, _sizes(self._large)).join(self.support.where(is_frequent), "item", "left_semi")
+        place = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("size"), "basket"))
+        sat_out = large.withColumn("place", place).where(F.col("place") < min_baskets)
+        sat_out = pin(sat_out.select("basket", "item"), "sat-out")
+        taking_part = pin(large.select("basket", "item").join(sat_out, ["basket", "item"], "left_anti"), "taking-part")
+        met = pin(_count_pairs(meetings.union(self._chunk_meetings(taking_part))), "pairs")
+
+        def missed_by(absent: str, partner: str, partners: DataFrame) -> DataFrame:
+            """A row for each basket that one item of a pair sat out of, and in which `partners` has the other."""
+            skipped = met.join(sat_out.toDF("basket", absent), absent)
+            found = skipped.join(partners.toDF("basket", partner), ["basket", partner], "left_semi")
+            return found.select("item_a", "item_b", F.lit(1))
+
+        missed = missed_by("item_a", "item_b", self._large).union(missed_by("item_b", "item_a", taking_part))
+        return met.union(missed).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets")).where(is_frequent)
+
+    def _chunk_meetings(self, rows: DataFrame) -> DataFrame:
+        chunks = (
+            _with_size(rows, _sizes(rows))
+            .withColumn("chunks", F.ceil(F.col("size") / self._chunk_size))
+            .groupBy("basket", "chunks", F.pmod(F.xxhash64("item"), "chunks").alias("chunk"))
+            .agg(F.collect_list("item").alias("items"))
+            # A fixed number of tasks, because adaptive execution would merge partitions whose rows are few but costly.
+            .repartition(shuffle_partitions(rows.sparkSession), "basket", "chunk")
+        )
+        every_chunk = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("chunk")
+        visitors = chunks.select("basket", every_chunk, F.col("items").alias("others"))
+        return chunks.join(visitors.hint("merge"), ["basket", "chunk"]).select("items", "others")
+
+
+def _sizes(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("basket").agg(F.count("*").alias("size"))
+
+
+def _with_size(rows: DataFrame, sizes: DataFrame) -> DataFrame:
+    return enrich(rows, sizes, "basket", "basket", ["size"], hot=find_hot_keys(rows, "basket"))
 
 
 def _count_pairs(meetings: DataFrame) -> DataFrame:
@@ -69,16 +103,3 @@ def _count_pairs(meetings: DataFrame) -> DataFrame:
         .groupBy("item_a", "item_b")
         .agg(F.count("*").alias("baskets"))
     )
-
-
-def _add_baskets_sat_out(met: DataFrame, in_large: DataFrame) -> DataFrame:
-    """Count in the large baskets that hold both items of a pair, but that one or both of them sat out of."""
-
-    def missed_by(absent: str, partner: str, partners: DataFrame) -> DataFrame:
-        sat_out = in_large.where("sits_out").select(F.col("item").alias(absent), "basket")
-        holding = partners.select(F.col("item").alias(partner), "basket")
-        found = met.join(sat_out, absent).join(holding, [partner, "basket"], "left_semi")
-        return found.select("item_a", "item_b", F.lit(1).alias("baskets"))
-
-    missed = missed_by("item_a", "item_b", in_large).union(missed_by("item_b", "item_a", in_large.where("NOT sits_out")))
-    return met.union(missed).groupBy("item_a", "item_b").agg(F.sum("baskets").alias("baskets"))

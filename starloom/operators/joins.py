@@ -1,14 +1,14 @@
-"""Lookups that keep every row of their left side."""
+"""Joins that lose no row of their left side and stay spread out under hot keys."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import drop_null_keys
-from starloom.operators.skew import HotKeys, salt
+from starloom.operators.skew import HotKeys, find_hot_keys, salt
 from starloom.session import shuffle_partitions
 
 
@@ -27,22 +27,34 @@ def enrich(
     Null keys never match. A key that `right` holds several times multiplies its rows, unless `require_unique`
     turns that into a `ValueError`.
 
-    The left rows of `hot` keys (see `find_hot_keys`) are salted over all tasks, and only their lookup rows are
-    copied to meet them. Nothing is forced into a broadcast: Spark picks one when `right` measures small enough,
-    and splits whatever skew remains.
+    `hot` holds what `find_hot_keys` found in either side. A side's rows with a hot key are salted over all tasks,
+    and only the other side's rows with that key are copied to meet them. Nothing is forced into a broadcast: Spark
+    picks one when `right` measures small enough, and splits whatever skew remains.
     """
-    lookup = right.select(F.col(right_on).alias("_key"), *columns)
+    lookup = drop_null_keys(right, [right_on]).select(F.col(right_on).alias("_key"), *columns)
     if require_unique:
         _check_unique(lookup, right_on)
-    key = F.col(left_on)
-    matches = key == F.col("_key")
-    if hot_keys := (hot or {}).get(left_on):
-        salts = shuffle_partitions(left.sparkSession)
-        left = left.withColumn("_salt", F.when(key.isNull() | key.isin(*hot_keys), salt(salts)).otherwise(0))
-        last_copy = F.when(F.col("_key").isin(*hot_keys), salts - 1).otherwise(0)
-        lookup = lookup.withColumn("_copy", F.explode(F.sequence(F.lit(0), last_copy)))
-        matches &= F.col("_salt") == F.col("_copy")
-    return left.join(lookup, matches, "left").drop("_key", "_salt", "_copy")
+    key, found = F.col(left_on), F.col("_key")
+    hot_left = (hot or {}).get(left_on, [])
+    hot_right = [value for value in (hot or {}).get(right_on, []) if value not in (*hot_left, None)]
+    if not hot_left and not hot_right:
+        return left.join(lookup, key == found, "left").drop("_key")
+
+    salts = shuffle_partitions(left.sparkSession)
+    left = left.withColumn("_salt", _salt_for(key, salts, spread=hot_left, copied=hot_right))
+    lookup = lookup.withColumn("_lookup_salt", _salt_for(found, salts, spread=hot_right, copied=hot_left))
+    joined = left.join(lookup, (key == found) & (F.col("_salt") == F.col("_lookup_salt")), "left")
+    if hot_right:
+        # These keys do have matches, so a copy whose salt met none is not an unmatched row.
+        joined = joined.where(found.isNotNull() | ~_is_among(key, hot_right))
+    return joined.drop("_key", "_salt", "_lookup_salt")
+
+
+def split_by_key(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose non-null `key` occurs in `others`, and the rest: a semi and an anti join, salted if need be."""
+    keys = others.select(key).distinct().withColumn("_occurs", F.lit(True))
+    marked = enrich(rows, keys, key, key, ["_occurs"], hot=find_hot_keys(rows, key))
+    return marked.where(F.isnotnull("_occurs")).drop("_occurs"), marked.where(F.isnull("_occurs")).drop("_occurs")
 
 
 def as_of_join(
@@ -64,11 +76,22 @@ def as_of_join(
         .where(F.isnull("_started") & F.isnotnull("_version"))
         .select("_key", "_day", "_version.*")
     )
-    key, day = left_on
-    return left.join(answers, (F.col(key) == F.col("_key")) & (F.col(day) == F.col("_day")), "left").drop("_key", "_day")
+    key, day = map(F.col, left_on)
+    return left.join(answers, (key == F.col("_key")) & (day == F.col("_day")), "left").drop("_key", "_day")
+
+
+def _salt_for(key: Column, salts: int, spread: list, copied: list) -> Column:
+    own = F.when(_is_among(key, spread), salt(salts)).otherwise(0)
+    if not copied:
+        return own
+    return F.explode(F.when(_is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own)))
+
+
+def _is_among(key: Column, values: list) -> Column:
+    return F.when(key.isNull(), None in values).otherwise(key.isin([value for value in values if value is not None]))
 
 
 def _check_unique(lookup: DataFrame, key_name: str) -> None:
-    repeated = drop_null_keys(lookup, ["_key"]).groupBy("_key").count().where(F.col("count") > 1).first()
+    repeated = lookup.groupBy("_key").count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"{key_name} is not unique: {repeated['_key']!r} occurs {repeated['count']} times")

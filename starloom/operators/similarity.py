@@ -2,14 +2,15 @@
 
 Two different texts are one edit apart exactly if deleting a character from one gives the other, or deleting the
 same position from both makes them equal (Bocek, Hunt and Stiller, "Fast Similarity Search in Large Dictionaries",
-2007). So an equi-join on those deletions finds the pairs, and only them, however large a block is.
+2007). So an equi-join on those deletions finds the pairs, and little else, however large a block is.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.scratch import pin
 from starloom.session import shuffle_partitions
 
 # The rows that share a text are matched in lanes of about this many.
@@ -19,16 +20,23 @@ LANE_SIZE = 1_000
 def spelling_variants(spellings: DataFrame) -> DataFrame:
     """Given one row per (`block`, `text`) with an `id`, the pairs `id_a` < `id_b` of a block that are one edit apart.
 
-    Only a digest of each deletion is shuffled, so a long text doesn't cost the square of its length in bytes.
+    Only two hashes of each deletion are shuffled, so a long text doesn't cost the square of its length in bytes.
+    The texts that share a deletion are few: at most one for each way of inserting a character into it.
     """
-    text, gap = F.col("text"), F.col("gap")
+    text, gap, same_hash = F.col("text"), F.col("gap"), Window.partitionBy("hash")
     shortened = F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    deletions = spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text)))).select(
-        "block", F.unhex(F.md5(shortened)).alias("rest"), "gap", "id"
+    deletion = ["block", "hash", "second_hash"]
+    shared = (
+        spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+        .withColumns({"hash": F.xxhash64("block", shortened), "second_hash": F.xxhash64(shortened)})
+        .withColumn("is_shared", F.min("id").over(same_hash) < F.max("id").over(same_hash))
+        .where("is_shared")
+        .select(*deletion, "gap", "id")
     )
+    shared = pin(shared, "deletions")
     return (
-        deletions.toDF("block", "rest", "gap_a", "id_a")
-        .join(deletions.toDF("block", "rest", "gap_b", "id_b").hint("merge"), ["block", "rest"])
+        shared.toDF(*deletion, "gap_a", "id_a")
+        .join(shared.toDF(*deletion, "gap_b", "id_b"), deletion)
         .where("id_a < id_b AND (gap_a = gap_b OR gap_a = 0 OR gap_b = 0)")
         .select("block", "id_a", "id_b")
         .distinct()
@@ -41,25 +49,30 @@ def pairs_within_one_edit(rows: DataFrame, lane_size: int = LANE_SIZE) -> DataFr
     An id has one text per block, and `rows` should be pinned. Each spelling is matched once, however many ids have
     it. Spellings that match are then expanded into their ids lane by lane, so a common one is spread over tasks.
     """
-    spellings = rows.groupBy("block", "text").agg(F.min("id").alias("id"), F.count("*").alias("size"))
-    shared = spellings.where("size > 1").select("block", "id", "id")
-    matches = spelling_variants(spellings).union(shared).toDF("block", "first", "second")
+    spellings = pin(rows.groupBy("block", "text").agg(F.min("id").alias("id"), F.count("*").alias("size")), "spellings")
+    with_itself = spellings.where("size > 1").select("block", "id", "id")
+    matches = spelling_variants(spellings).union(with_itself).toDF("block", "first", "second")
 
-    members = rows.join(spellings.withColumnRenamed("id", "spelling"), ["block", "text"])
-    members = members.select("block", "spelling", "id", F.ceil(F.col("size") / lane_size).alias("lanes"))
-    lanes = spellings.select("block", F.col("id").alias("first"), F.ceil(F.col("size") / lane_size).alias("lanes"))
-    firsts = matches.join(members.toDF("block", "first", "one", "lanes"), ["block", "first"])
-    firsts = firsts.withColumn("lane", F.pmod(F.xxhash64("one"), "lanes"))
-    seconds = matches.join(lanes, ["block", "first"])
-    seconds = seconds.join(members.drop("lanes").toDF("block", "second", "other"), ["block", "second"])
-    seconds = seconds.withColumn("lane", F.explode(F.sequence(F.lit(0), F.col("lanes") - 1)))
+    # Each match gets both of its texts, and as many lanes as its first spelling needs.
+    lane_count = F.ceil(F.col("size") / lane_size)
+    first = spellings.select("block", "id", "text", lane_count).toDF("block", "first", "first_text", "lanes")
+    second = spellings.select("block", "id", "text").toDF("block", "second", "second_text")
+    matches = pin(matches.join(first, ["block", "first"]).join(second, ["block", "second"]), "matches")
 
-    # A fixed number of tasks, because adaptive execution would merge partitions whose rows are few but costly.
-    lane = ["block", "first", "second", "lane"]
-    pairs = firsts.repartition(shuffle_partitions(rows.sparkSession), *lane).join(seconds.hint("merge"), lane)
-    return pairs.where("first <> second OR one < other").select(
-        "block",
-        F.least("one", "other").alias("id_a"),
-        F.greatest("one", "other").alias("id_b"),
-        (F.col("first") != F.col("second")).cast("int").alias("distance"),
+    members, lane = rows.select("block", "text", "id"), ["block", "first", "second", "lane"]
+    own_lane, every_lane = F.pmod(F.xxhash64("one"), "lanes"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
+    ones = matches.join(members.toDF("block", "first_text", "one"), ["block", "first_text"])
+    others = matches.join(members.toDF("block", "second_text", "other"), ["block", "second_text"])
+    return (
+        ones.withColumn("lane", own_lane)
+        # A fixed number of tasks, because adaptive execution would merge partitions whose rows are few but costly.
+        .repartition(shuffle_partitions(rows.sparkSession), *lane)
+        .join(others.withColumn("lane", every_lane), lane)
+        .where("first <> second OR one < other")
+        .select(
+            "block",
+            F.least("one", "other").alias("id_a"),
+            F.greatest("one", "other").alias("id_b"),
+            (F.col("first") != F.col("second")).cast("int").alias("distance"),
+        )
     )

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.session import shuffle_partitions
+from starloom.filesystem import SharedPath
+from starloom.session import broadcast_threshold, shuffle_partitions
 
 # The hot values of each column that was looked at.
 HotKeys = dict[str, list]
@@ -13,6 +16,7 @@ HotKeys = dict[str, list]
 # Keys with less than one row in this many are left to adaptive execution, which bounds the list of hot keys.
 _MOST_HOT_KEYS = 500
 _PROBE_FRACTION = 0.02
+_MOST_FILES_IF_SMALL = 64
 
 
 def salt(salts: int) -> Column:
@@ -24,15 +28,27 @@ def salt(salts: int) -> Column:
     return F.spark_partition_id() % salts
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether all files behind `rows` are together no larger than what Spark would broadcast to every task."""
+    spark, files = rows.sparkSession, rows.inputFiles()
+    if not 0 < len(files) <= _MOST_FILES_IF_SMALL:
+        return False
+    return sum(SharedPath(spark, unquote(file)).size() for file in files) <= broadcast_threshold(spark)
+
+
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
-    """For each column, the non-null values that alone would fill half a shuffle partition or more.
+    """For each column, the values that alone would fill half a shuffle partition or more. Null may be among them.
 
-    One pass estimates this for all columns. The answer only steers how a join is spread, never what it returns.
+    One pass estimates this for all columns, and a small table needs none. The answer only steers how a join is
+    spread: every row takes part in the join whatever was found.
     """
+    keys = rows.select(*columns)
+    if is_small(keys):
+        return {name: [] for name in columns}
     parts = min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
-    probe = rows.select(*columns).sample(_PROBE_FRACTION, seed=0)
-    counts = probe.groupingSets([[], *[[name] for name in columns]], *columns).agg(F.count("*").alias("_rows"))
-    largest = counts.orderBy(F.desc("_rows")).take(1 + parts * len(columns))
-    # The first group is the grand total.
+    groups = keys.sample(_PROBE_FRACTION, seed=0).groupingSets([[], *[[name] for name in columns]], *columns)
+    column = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns]).alias("_column")
+    largest = groups.agg(column, F.count("*").alias("_rows")).orderBy(F.desc("_rows")).take(1 + parts * len(columns))
+    # The first group is as large as the grand total.
     hot = [group for group in largest if group["_rows"] * parts >= largest[0]["_rows"] and group["_rows"] > 1]
-    return {name: [group[name] for group in hot if group[name] is not None] for name in columns}
+    return {name: [group[name] for group in hot if group["_column"] == name] for name in columns}

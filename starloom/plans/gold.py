@@ -16,7 +16,7 @@ from starloom.operators.history import current_rows
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import select_rename
-from starloom.operators.skew import HotKeys
+from starloom.operators.skew import HotKeys, find_hot_keys
 
 # The business name of each gold column, and the silver column that it shows.
 CUSTOMER_COLUMNS = {
@@ -59,14 +59,14 @@ CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
 PRODUCT_ORDER = tuple(dict.fromkeys(["start_date", "product_number", *PRODUCT_COLUMNS]))
 
 
-def join_demographics(customers: DataFrame, demographics: DataFrame) -> DataFrame:
+def join_demographics(customers: DataFrame, demographics: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the ERP's birth date and gender by customer number."""
-    return enrich(customers, demographics, "cst_key", "cid", ["bdate", "gen"])
+    return enrich(customers, demographics, "cst_key", "cid", ["bdate", "gen"], hot=hot)
 
 
-def join_location(customers: DataFrame, locations: DataFrame) -> DataFrame:
+def join_location(customers: DataFrame, locations: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the ERP's country by customer number. It is null without an address, and n/a for a blank one."""
-    return enrich(customers, locations, "cst_key", "cid", ["cntry"])
+    return enrich(customers, locations, "cst_key", "cid", ["cntry"], hot=hot)
 
 
 def join_category(products: DataFrame, categories: DataFrame) -> DataFrame:
@@ -90,7 +90,9 @@ def lookup_customer_key(
 
 def customer_attributes(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows of the customer dimension without their keys. The CRM's gender wins where it has one."""
-    joined = join_location(join_demographics(customers, demographics), locations)
+    hot_numbers = find_hot_keys(customers, "cst_key")
+    joined = join_demographics(customers, demographics, hot_numbers | find_hot_keys(demographics, "cid"))
+    joined = join_location(joined, locations, hot_numbers | find_hot_keys(locations, "cid"))
     gender = prefer_source(F.col("cst_gndr"), F.col("gen"))
     return select_rename(joined.withColumn("cst_gndr", gender), CUSTOMER_COLUMNS)
 

@@ -27,6 +27,7 @@ from starloom.sources.feeds import (
     PRODUCTS,
     SALES,
     SALES_DATES,
+    Tables,
     read_extracts,
 )
 
@@ -147,14 +148,12 @@ def with_load_timestamp(spark: SparkSession, data_dir: str, loaded_at: datetime
 
 def join_demographics(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """The cleansed customers with their ERP birth dates and genders."""
-    tables = silver_of(spark, data_dir, today)
-    return gold.join_demographics(tables[CUSTOMERS], tables[DEMOGRAPHICS])
+    return _join_customers(silver_of(spark, data_dir, today), DEMOGRAPHICS, gold.join_demographics)
 
 
 def join_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed customers with their ERP countries."""
-    tables = silver_of(spark, data_dir)
-    return gold.join_location(tables[CUSTOMERS], tables[LOCATIONS])
+    return _join_customers(silver_of(spark, data_dir), LOCATIONS, gold.join_location)
 
 
 def join_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,6 +190,11 @@ def lookup_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.lookup_customer_key(sales, dim_customers(spark, data_dir), hot=find_hot_keys(sales, "sls_cust_id"))
 
 
+def _join_customers(tables: Tables, feed: str, join: Callable[..., DataFrame]) -> DataFrame:
+    customers, erp = tables[CUSTOMERS], tables[feed]
+    return join(customers, erp, find_hot_keys(customers, "cst_key") | find_hot_keys(erp, "cid"))
+
+
 def _preview(
     spark: SparkSession, data_dir: str, feed: str, shown: list[str], rule: Callable[..., Column], *settings: object
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from starloom.operators.joins import enrich
 from starloom.operators.rows import select_rename
 from starloom.operators.skew import HotKeys, find_hot_keys
 from starloom.plans import gold
+from starloom.scratch import pin
 from starloom.session import side_by_side
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Tables
 
@@ -44,7 +45,7 @@ class DerivedStar(Star):
 
     @cached_property
     def fact_sales(self) -> DataFrame:
-        return gold.fact_sales(self._silver[SALES], *self._lookups(product_key=True, customer_key=True))
+        return gold.fact_sales(self._silver[SALES], *self._lookups(["product_key"], ["customer_key"]))
 
     def customer_attributes(self) -> DataFrame:
         """The customer dimension without its key."""
@@ -56,23 +57,29 @@ class DerivedStar(Star):
 
     def lines(self, *attributes: str) -> DataFrame:
         of_product, of_customer = _by_dimension(attributes)
-        products, customers, hot = self._lookups("product_key" in attributes, "customer_key" in attributes)
+        products, customers, hot = self._lookups(of_product, of_customer)
         joined = gold.lookup_product_key(self._silver[SALES], products, of_product, hot)
         joined = gold.lookup_customer_key(joined, customers, of_customer, hot)
         return select_rename(joined, gold.SALES_COLUMNS | {name: name for name in attributes})
 
-    @cached_property
-    def _hot_keys(self) -> HotKeys:
-        return find_hot_keys(self._silver[SALES], "sls_prd_key", "sls_cust_id")
-
-    def _lookups(self, product_key: bool, customer_key: bool) -> list:
-        """The two sides to join, each numbered if asked, and the hot keys of the sales."""
-        return side_by_side(
-            self._silver[SALES].sparkSession,
-            lambda: self.dim_products if product_key else self.product_attributes(),
-            lambda: self.dim_customers if customer_key else self.customer_attributes(),
-            lambda: self._hot_keys,
+    def _lookups(self, of_product: list[str], of_customer: list[str]) -> tuple[DataFrame, DataFrame, HotKeys]:
+        """The wanted columns of both dimensions, and the hot keys of all three tables."""
+
+        def products() -> tuple[DataFrame, HotKeys]:
+            if "product_key" in of_product:
+                return self.dim_products, find_hot_keys(self.dim_products, "product_number")
+            return _pinned_lookup(self.product_attributes(), "product_number", of_product)
+
+        def customers() -> tuple[DataFrame, HotKeys]:
+            if "customer_key" in of_customer:
+                return self.dim_customers, find_hot_keys(self.dim_customers, "customer_id")
+            return _pinned_lookup(self.customer_attributes(), "customer_id", of_customer)
+
+        sales = self._silver[SALES]
+        (by_number, hot_numbers), (by_id, hot_ids), hot_in_sales = side_by_side(
+            sales.sparkSession, products, customers, lambda: find_hot_keys(sales, "sls_prd_key", "sls_cust_id")
         )
+        return by_number, by_id, hot_numbers | hot_ids | hot_in_sales
 
     def _customer_sources(self) -> list[DataFrame]:
         return [self._silver[feed] for feed in (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)]
@@ -102,6 +109,16 @@ class StoredStar(Star):
         return find_hot_keys(self.fact_sales, "product_key", "customer_key")
 
 
+def _pinned_lookup(dimension: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, HotKeys]:
+    """A dimension's natural key and `columns`, and its hot keys.
+
+    With these few columns pinned, Spark knows their real size before it plans the join, and leaves the sales
+    unshuffled if they turn out small enough to broadcast.
+    """
+    lookup = pin(dimension.select(*dict.fromkeys([key, *columns])), "lookup")
+    return lookup, find_hot_keys(lookup, key)
+
+
 def _by_dimension(attributes: Sequence[str]) -> tuple[list[str], list[str]]:
     of_product = [name for name in attributes if name in ("product_key", *gold.PRODUCT_COLUMNS)]
     of_customer = [name for name in attributes if name in ("customer_key", *gold.CUSTOMER_COLUMNS)]

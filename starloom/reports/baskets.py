@@ -6,7 +6,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cooccurrence import frequent_pairs
+from starloom.operators.cooccurrence import Baskets
 from starloom.operators.rows import drop_null_keys
 from starloom.operators.skew import find_hot_keys
 from starloom.plans.gold import lookup_product_key
@@ -17,20 +17,18 @@ from starloom.session import local_frame, shuffle_partitions
 def products_bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
     """The pairs of products that share at least `min_orders` orders, with confidence and lift."""
     lines = drop_null_keys(sales, ["sls_ord_num", "sls_prd_key"])
-    contents = pin(lines.select("sls_ord_num", "sls_prd_key").toDF("basket", "item").distinct(), "baskets")
-    pairs = frequent_pairs(contents, min_orders).toDF("product_a", "product_b", "pair_orders")
-    orders = contents.groupBy("item").count()
-    all_orders = contents.select(F.count_distinct("basket")).scalar()
+    baskets = Baskets(lines.select("sls_ord_num", "sls_prd_key").toDF("basket", "item"))
+    pairs = baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders")
     confidence = F.col("pair_orders") / F.col("orders_a")
     return (
-        pairs.join(orders.toDF("product_a", "orders_a"), "product_a")
-        .join(orders.toDF("product_b", "orders_b"), "product_b")
+        pairs.join(baskets.support.toDF("product_a", "orders_a"), "product_a")
+        .join(baskets.support.toDF("product_b", "orders_b"), "product_b")
         .select(
             *pairs.columns,
             "orders_a",
             "orders_b",
             confidence.alias("confidence"),
-            (confidence * all_orders / F.col("orders_b")).alias("lift"),
+            (confidence * baskets.count / F.col("orders_b")).alias("lift"),
         )
     )
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import drop_null_keys
@@ -12,14 +12,14 @@ from starloom.operators.skew import salt
 from starloom.plans.star import Star
 from starloom.reports.orders import order_summary
 
-# 2^15 registers give a standard error of 0.6%.
-_REGISTER_BITS = 15
+# 2^14 registers give a standard error of 0.8%.
+_REGISTER_BITS = 14
 # A quantile's position is off by at most one in this many orders.
 _QUANTILE_ACCURACY = 2_000
-# Tracking this many values keeps each count within 0.03% of the lines.
-_TRACKED_VALUES = 10_000
-# The sketches of all input partitions are merged in this many groups before the last task sees them.
-_MERGE_GROUPS = 256
+# Tracking this many values, and passing on that many of them, keeps each count within 0.04% of the rows.
+_TRACKED_VALUES, _REPORTED_VALUES = 20_000, 4_000
+# The sketches of all input partitions are merged in this many tasks rather than in one.
+_MERGE_LANES = 256
 
 
 def monthly_buyer_sketches(star: Star) -> DataFrame:
@@ -55,21 +55,21 @@ def order_value_quantiles(sales: DataFrame, percents: Sequence[int] = (25, 50, 7
 
 
 def heavy_keys(rows: DataFrame, columns: Sequence[str], share: float = 0.0045) -> DataFrame:
-    """The values that are estimated to be on at least `share` of the rows, from one scan and no shuffle of keys."""
-    sketches = [F.expr(f"approx_top_k_accumulate(`{name}`, {_TRACKED_VALUES})").alias(name) for name in columns]
-    groups = rows.withColumn("_group", salt(_MERGE_GROUPS)).groupBy("_group").agg(F.count("*").alias("_rows"), *sketches)
-    # No more values than this can each hold that share, and one further place is for null.
-    places = int(1 / share) + 1
+    """The values that are estimated to be on at least `share` of the rows. One scan; only sketches are shuffled."""
 
     def commonest(name: str) -> Column:
-        top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {_TRACKED_VALUES}), {places})")
-        values = top.cast("array<struct<key_value: string, line_estimate: bigint>>")
-        return F.struct(F.lit(name).alias("column_name"), values.alias("_values"))
+        top = F.call_function("approx_top_k", F.col(name), F.lit(_REPORTED_VALUES), F.lit(_TRACKED_VALUES))
+        as_text = top.cast("array<struct<key: string, n: bigint>>")
+        return F.struct(F.lit(name).alias("column_name"), as_text.alias("top"))
 
+    lanes = rows.withColumn("_lane", salt(_MERGE_LANES)).groupBy("_lane")
     return (
-        groups.agg(F.sum("_rows").alias("_rows"), F.array(*map(commonest, columns)).alias("_columns"))
-        .select("_rows", F.inline("_columns"))
-        .select("_rows", "column_name", F.inline("_values"))
-        .where(F.isnotnull("key_value") & (F.col("line_estimate") >= F.col("_rows") * share))
-        .drop("_rows")
+        lanes.agg(F.count("*").alias("size"), F.array(*map(commonest, columns)).alias("columns"))
+        .select(F.sum("size").over(Window.partitionBy()).alias("size"), "columns")
+        .select("size", F.inline("columns"))
+        .select("size", "column_name", F.inline("top"))
+        .groupBy("size", "column_name", F.col("key").alias("key_value"))
+        .agg(F.sum("n").alias("line_estimate"))
+        .where(F.isnotnull("key_value") & (F.col("line_estimate") >= F.col("size") * share))
+        .drop("size")
     )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.csv_fields import has_open_quote, parse_record, typed_value
+from starloom.functions.csv_fields import has_open_quote, split_fields, typed_value
 from starloom.functions.measures import total
 from starloom.scratch import pin
 from starloom.sources.feeds import Columns, ddl
@@ -35,18 +35,15 @@ def read_typed_csv(spark: SparkSession, path: str, columns: Columns) -> DataFram
     plain_line = rf"(?s)\A(?=.*?[^\x00-\x20]){_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{{len(columns) - 1}}}\r?\z"
     is_plain = F.is_valid_utf8("value") & F.col("value").rlike(plain_line)
     irregular = [name for (name,) in lines.where(~is_plain).select(file).distinct().take(_MOST_NAMED_FILES + 1)]
-    if len(irregular) > _MOST_NAMED_FILES:
-        return _read_by_record(lines, columns)
 
-    # A null marker that no plain line holds keeps the reader from turning quoted empty text into null.
-    fields = spark.read.schema(ddl(dict.fromkeys(columns, "string"))).csv(
-        path, header=True, escape='"', nullValue="\0", mode="FAILFAST", recursiveFileLookup=True
-    )
-    typed = [_strictly(name, kind, file) for name, kind in columns.items()]
-    if not irregular:
-        return fields.select(*typed)
-    stitched = _read_by_record(lines.where(file.isin(irregular)), columns)
-    return fields.where(~file.isin(irregular)).select(*typed).union(stitched)
+    if len(irregular) > _MOST_NAMED_FILES:
+        fields = _stitched_fields(lines, columns)
+    elif irregular:
+        plain = _plain_fields(spark, path, columns).where(~F.col("_file").isin(irregular))
+        fields = plain.union(_stitched_fields(lines.where(file.isin(irregular)), columns))
+    else:
+        fields = _plain_fields(spark, path, columns)
+    return fields.select(*[name if kind == "string" else _strictly(name, kind) for name, kind in columns.items()])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -56,30 +53,32 @@ def write_csv(rows: DataFrame, path: str) -> None:
     )
 
 
-def typed_fields(field_values: Column, columns: Columns) -> list[Column]:
-    """The `field_values` of a sound record as named, typed columns."""
-    return [field_values[index].cast(kind).alias(name) for index, (name, kind) in enumerate(columns.items())]
-
-
-def _strictly(name: str, kind: str, file: Column) -> Column:
+def _strictly(name: str, kind: str) -> Column:
     field = F.col(name)
-    failure = _fail(F.lit(f"bad_value in {name}"), file, field)
-    return F.coalesce(typed_value(field, kind), F.when(field.isNotNull(), failure)).alias(name)
+    failure = F.when(field.isNotNull(), _fail(f"bad_value in {name}", field))
+    return F.coalesce(typed_value(field, kind), failure).alias(name)
 
 
-def _fail(problem: Column, file: Column, text: Column) -> Column:
-    return F.raise_error(F.format_string("%s: [%.200s] in %s", problem, text, file))
+def _fail(problem: str, text: Column) -> Column:
+    return F.raise_error(F.format_string("%s: [%.200s] in %s", F.lit(problem), text, "_file"))
 
 
-def _read_by_record(lines: DataFrame, columns: Columns) -> DataFrame:
-    text, file, verdict = F.col("text"), F.col("file"), F.col("verdict")
-    record = F.regexp_replace(F.validate_utf8(text), r"\r\z", "")
-    checked = _data_records(lines).withColumn(
-        "verdict", parse_record(record, F.lit(list(columns)), F.lit(list(columns.values())))
+def _plain_fields(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    reader = spark.read.schema(ddl(dict.fromkeys(columns, "string")))
+    # A null marker that no plain line holds keeps the reader from turning quoted empty text into null.
+    fields = reader.csv(path, header=True, escape='"', nullValue="\0", mode="FAILFAST", recursiveFileLookup=True)
+    return fields.withColumn("_file", F.col("_metadata.file_path"))
+
+
+def _stitched_fields(lines: DataFrame, columns: Columns) -> DataFrame:
+    text, fields = F.col("text"), F.col("fields")
+    split = split_fields(F.regexp_replace(F.validate_utf8(text), r"\r\z", ""))
+    return (
+        _data_records(lines)
+        .withColumn("fields", F.when(has_open_quote(text), _fail("open_quote", text)).otherwise(split))
+        .withColumn("fields", F.when(F.size(fields) != len(columns), _fail("field_count", text)).otherwise(fields))
+        .select(*[fields[index].alias(name) for index, name in enumerate(columns)], "_file")
     )
-    failure = _fail(F.concat_ws(" in ", verdict["reason"], verdict["column_name"]), file, text)
-    sound = checked.select(F.coalesce(verdict["field_values"], failure).alias("field_values"))
-    return sound.select(*typed_fields(F.col("field_values"), columns))
 
 
 def _data_records(lines: DataFrame) -> DataFrame:
@@ -91,7 +90,7 @@ def _data_records(lines: DataFrame) -> DataFrame:
     """
     lines = pin(
         lines.select(
-            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_path").alias("_file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("line"),
             F.col("value").alias("text"),
@@ -100,13 +99,13 @@ def _data_records(lines: DataFrame) -> DataFrame:
         "csv-lines",
     )
     switch, switches = F.col("switch"), F.col("switches")
-    splits = lines.groupBy("file", "split").agg(total(switch).alias("switches"))
-    through_split = F.sum(switches).over(Window.partitionBy("file").orderBy("split"))
-    splits = splits.select("file", "split", (through_split - switches).alias("earlier"))
+    splits = lines.groupBy("_file", "split").agg(total(switch).alias("switches"))
+    through_split = F.sum(switches).over(Window.partitionBy("_file").orderBy("split"))
+    splits = splits.select("_file", "split", (through_split - switches).alias("earlier"))
 
-    in_split = Window.partitionBy("file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
+    in_split = Window.partitionBy("_file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     last_switch = F.coalesce(F.max(F.when(switch == 1, F.col("line"))).over(in_split), F.min("line").over(in_split))
-    placed = lines.join(splits, ["file", "split"]).withColumns(
+    placed = lines.join(splits, ["_file", "split"]).withColumns(
         {
             "before": F.col("earlier") + F.sum(switch).over(in_split) - switch,
             "open_for": F.col("line") - last_switch,
@@ -115,12 +114,12 @@ def _data_records(lines: DataFrame) -> DataFrame:
     )
 
     is_fragment = (F.col("before") % 2 == 1) | (switch == 1)
-    runaway = _fail(F.lit("open_quote"), F.col("file"), F.col("text"))
+    runaway = _fail("open_quote", F.col("text"))
     record_id = F.when(F.col("open_for") >= MAX_LINES_PER_RECORD, runaway).otherwise(F.shiftright("before", 1))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     stitched = (
         placed.where(is_fragment)
-        .groupBy("file", record_id.alias("record_id"))
+        .groupBy("_file", record_id.alias("record_id"))
         .agg(F.array_join(in_order["text"], "\n").alias("text"), F.max("is_header").alias("is_header"))
         .drop("record_id")
     )

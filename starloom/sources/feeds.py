@@ -112,6 +112,14 @@ def read_extracts(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(lambda name: spark.read.schema(ddl(EXTRACT_COLUMNS[name])).parquet(f"{data_dir}/{name}.parquet"))
 
 
+def check_extract_columns(spark: SparkSession, data_dir: str) -> None:
+    """Raise a `ValueError` if a feed in the folder no longer has its declared columns, order and types."""
+    for feed, declared in BRONZE_COLUMNS.items():
+        found = spark.read.parquet(f"{data_dir}/{feed}.parquet").dtypes
+        if found != list(declared.items()):
+            raise ValueError(f"{feed} has the columns {dict(found)}, not {declared}")
+
+
 def stream_extracts(spark: SparkSession, data_dir: str, *names: str, batch_bytes: int = 2**36) -> DataFrame:
     """Extracts that have the same columns as one stream, about `batch_bytes` of files at a time."""
     reader = spark.readStream.schema(ddl(EXTRACT_COLUMNS[names[0]])).option("maxBytesPerTrigger", batch_bytes)

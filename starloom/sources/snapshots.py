@@ -56,6 +56,8 @@ class Snapshot:
 
     def read(self, name: str, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
+        if name not in self.tables:
+            raise LookupError(f"No table {name} has been stored under {self.root}")
         table = self.tables[name]
         folders = table.folders if partitions is None else table.folders_of(partitions)
         if not folders:

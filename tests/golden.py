@@ -57,7 +57,14 @@ BRONZE = {
         ("NASC005", day("1910-01-01"), ""),
         ("NASNAS7", day("2999-01-01"), "f"),
     ],
-    LOCATIONS: [("C-001", " DE "), ("C-0-02", "USA"), ("C-005", "de "), ("C-007", " "), ("C-008", None), ("C009", "US")],
+    LOCATIONS: [
+        ("C-001", " DE "),
+        ("C-0-02", "USA"),
+        ("C-005", "de "),
+        ("C-007", " "),
+        ("C-008", None),
+        ("C009", "US"),
+    ],
     CATEGORIES: [("AA_BB", "Parts", "Frames", "Yes"), ("EE_FF", " Unused ", None, "No")],
 }
 

@@ -22,7 +22,7 @@ _NUMBERS = ["C1", "c1", " C1", "", " ", "É2", "é2", *[f"C{n}" for n in range(2
 _FIRST_NAMES = ["Ann", " Ann ", "ann", "Anne", "Nan", "\tAnn", "Ann ", "", " ", "Zoë", "Zoë", "Zo😀"]
 _LAST_NAMES = ["Lee", "Le", "Lea", "eLe", 'O"Lee, Jr', "", "x" * 300, "x" * 301]
 _PRODUCTS = ["P-1", "p-1", " P-1", "", *[f"P-{n}" for n in range(2, 14)]]
-_PRODUCT_KEYS = [f"{code}-{number}" for number in _PRODUCTS[:1] + _PRODUCTS[4:-2] for code in ("AA-BB", "CC-DD", "X-Y-Z")]
+_PRODUCT_KEYS = [f"{code}-P-{n}" for n in range(1, 12) for code in ("AA-BB", "CC-DD", "X-Y-Z")]
 _PRODUCT_NAMES = ["Tent", " Tent", "", 'Wheel 28"', "Two\nlines", "Three\r\n\nlines", "a,b", "back\\slash", "🚲", "ﬁ"]
 
 _SALES = [
@@ -37,7 +37,8 @@ _SALES = [
     [10, 0, -10, 3, 31, 100, 70_000, 200_000],
 ]
 _CUSTOMERS = [_IDS, _NUMBERS, _FIRST_NAMES, _LAST_NAMES, ["S", " m ", "Single", ""], ["f", "M", "Male", "\tF"], _DAYS]
-_VERSIONS = [range(40), [*_PRODUCT_KEYS, "AA-BB", "AA"], _PRODUCT_NAMES, [5, 0, -5, 9], ["M", "r ", "S", "t", "?"], _DAYS, _DAYS]
+_LINES = ["M", "r ", "S", "t", "?"]
+_VERSIONS = [range(40), [*_PRODUCT_KEYS, "AA-BB", "AA"], _PRODUCT_NAMES, [5, 0, -5, 9], _LINES, _DAYS, _DAYS]
 _BIRTHDATES = [date(1994, 1, 31), date(1980, 2, 29), date(1900, 1, 1), date(1964, 3, 1), *_DAYS[-3:]]
 _IMPOSSIBLE_DAYS = [20230229, 99999999, -2025061]
 
@@ -64,7 +65,10 @@ _RECIPES = {
         [["NASC2", "nasC3", "NASNASC4", "NAS", *_NUMBERS], _BIRTHDATES, ["F", " male", "FEMALE ", "", "x"]],
     ),
     feeds.LOCATIONS: (40, [["C-3", "C-1", "C–4", "-", *_NUMBERS], ["DE", " US", "USA", "de", " ", "Peru ", "n/a"]]),
-    feeds.CATEGORIES: (7, [["AA_BB", "CC_DD", "cc_dd", "x_y_z "], ["Camp", "Ride", ""], ["A", "B", "C", "a"], ["Yes", "No"]]),
+    feeds.CATEGORIES: (
+        7,
+        [["AA_BB", "CC_DD", "cc_dd", "x_y_z "], ["Camp", "Ride", ""], ["A", "B", "C", "a"], ["Yes", "No"]],
+    ),
 }
 
 # Deliberately damaged CSV, made up for the tests: each type's sound spellings, then its unsound ones.
@@ -105,7 +109,7 @@ def _records(draw: random.Random) -> list[tuple]:
         for feed in delivered:
             kinds = feeds.BRONZE_COLUMNS[feed].values()
             size = 0 if feed == feeds.LOCATIONS and not damage else 25
-            texts = [",".join(draw.choice(_FIELDS[kind][draw.random() < damage]) for kind in kinds) for _ in range(size)]
-            numbered = enumerate(["any header", *texts, *([""] if damage else [])])
+            rows = [[draw.choice(_FIELDS[kind][draw.random() < damage]) for kind in kinds] for _ in range(size)]
+            numbered = enumerate(["any header", *map(",".join, rows), *([""] if damage else [])])
             records += [(date(2025, 6, day_of_month), feeds.FEED_FILES[feed], 1 + 2 * n, text) for n, text in numbered]
     return records

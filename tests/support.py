@@ -63,7 +63,7 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """The same column names, types and rows. Only doubles get a tolerance."""
     expected, actual = _database(data_dir).sql(expand(sql)), duckdb.from_arrow(result.toArrow())
     assert list(zip(actual.columns, actual.types)) == list(zip(expected.columns, expected.types))
-    actual_rows, expected_rows = sorted(actual.fetchall(), key=_exact_part), sorted(expected.fetchall(), key=_exact_part)
+    actual_rows, expected_rows = [sorted(side.fetchall(), key=_exact_part) for side in (actual, expected)]
     assert len(actual_rows) == len(expected_rows)
     for actual_row, expected_row in zip(actual_rows, expected_rows):
         assert all(map(_same_value, actual_row, expected_row)), f"{actual_row} != {expected_row}"

@@ -18,7 +18,8 @@ def test_refresh_export_and_query(spark, tmp_path, capsys):
     assert main([*refresh, str(tmp_path / "absent")], spark) == 1
     assert main(["export", *stored], spark) == 0
     assert result_of("fact", "sql", "SELECT * FROM gold.fact_sales") == bag(GOLD["fact_sales"])
-    assert result_of("derived", "report", "business_totals") == result_of("stored", "report", "business_totals", "--from-export")
+    totals = ["report", "business_totals"]
+    assert result_of("derived", *totals) == result_of("stored", *totals, "--from-export")
     assert ("customer", "99", 1, False) in result_of("orphans", "report", "orphan_key_audit")
 
     assert main(["superseded", *stored], spark) == 0 and capsys.readouterr().out == ""

@@ -123,5 +123,6 @@ def fields_by_character(record):
 @given(st.lists(st.text('a"",\n\\$', max_size=9), min_size=100, max_size=200))
 def test_record_splitting_agrees_with_a_character_by_character_reading(spark, records):
     verdict = parse_record(F.col("text"), F.lit(["a", "b"]), F.lit(["string", "string"]))
-    for text, parsed in local_frame(spark, [(text,) for text in records], "text string").select("text", verdict).collect():
+    texts = local_frame(spark, [(text,) for text in records], "text string")
+    for text, parsed in texts.select("text", verdict).collect():
         assert tuple(parsed) == fields_by_character(text), text

@@ -21,7 +21,8 @@ def versions(spark, *records):
 
 
 def lines(spark, *records):
-    return extract(spark, SALES, [(order, "P", buyer, on, 0, 0, price, 1, price) for order, buyer, on, price in records])
+    rows = [(order, "P", buyer, on, 0, 0, price, 1, price) for order, buyer, on, price in records]
+    return extract(spark, SALES, rows)
 
 
 def test_merging_customers(spark, store):
@@ -51,7 +52,8 @@ def test_a_small_delta_rewrites_one_bucket(spark, store):
 
 def test_merging_product_versions(spark, store):
     table = ProductHistory(store)
-    table.load(versions(spark, (1, "X", "2024-01-01"), (2, "X", "2024-03-01"), (3, "Y", "2024-01-01"), (4, "Y", "2024-02-01")))
+    first_load = [(1, "X", "2024-01-01"), (2, "X", "2024-03-01"), (3, "Y", "2024-01-01"), (4, "Y", "2024-02-01")]
+    table.load(versions(spark, *first_load))
     back_dated, moved, without_id = (5, "X", "2024-02-01"), (4, "Z", "2024-02-01"), (None, "Z", "2024-05-01")
     expected = [
         (1, "X", day("2024-01-31")),
@@ -76,10 +78,11 @@ def sales_table(spark, store):
 def test_merging_sales(spark, sales_table):
     january = {file for file in sales_table.lines().inputFiles() if "2024-01-01" in file}
     moved, unnumbered, unloadable = ("B", 1, 20240305, 16), (None, 1, 20240305, 32), ("A", 1, 20240230, 64)
+    summary = [(day("2024-01-01"), "P", 2, 9, 2), (day("2024-03-01"), "P", 3, 64, 3)]
     for _ in range(2):
         sales_table.merge(lines(spark, moved, moved, unnumbered, unloadable))
         assert sorted(row.sls_sales for row in sales_table.lines().collect()) == [1, 8, 16, 16, 32]
-        assert bag(sales_table.summary()) == bag([(day("2024-01-01"), "P", 2, 9, 2), (day("2024-03-01"), "P", 3, 64, 3)])
+        assert bag(sales_table.summary()) == bag(summary)
         assert bag(sales_table.rejected().select("sls_sales", "reason")) == bag([(64, "order_date")])
     assert january and january < set(sales_table.lines().inputFiles())
 

@@ -5,7 +5,8 @@ from datetime import timedelta
 
 from starloom.clock import TODAY
 from starloom.identity import queries
-from starloom.identity.linkage import STRICT_RULE, TYPO_RULE, Linkage
+from starloom.identity.linkage import Linkage
+from starloom.identity.rules import STRICT_RULE, TYPO_RULE
 from starloom.plans.silver import silver_demographics, silver_locations
 from starloom.sources.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from tests.support import bag, day, extract, run_sql
@@ -61,15 +62,15 @@ def test_a_master_record_takes_the_best_known_value_of_each_field(spark):
         (3, "0000", "Bo", "One", "S", "M", SAVED),
         (4, "0000", "Cy", "Two", "S", "M", SAVED),
     ]
-    born = day("1980-05-05")
-    demographics = [("NASNASCU2", day("1900-01-01"), "female"), ("CU2", born, ""), ("CU9", born, "M"), (None, born, "M")]
+    born, placeholder = day("1980-05-05"), day("1900-01-01")
+    demographics = [("NASNASCU2", placeholder, "female"), ("CU2", born, ""), ("CU9", born, "M"), (None, born, "M")]
     masters = link(spark, crm, demographics, [("CU-2", "US"), ("CU-2", "USA"), ("CU-2", "DE")]).masters()
     assert bag(masters) == bag(
         [
-            ("id:2", 2, "CU2", "Ann", "New", "Married", "Female", born, "United States", 8),
-            ("id:3", 3, None, "Bo", "One", "Single", "Male", None, None, 1),
-            ("id:4", 4, None, "Cy", "Two", "Single", "Male", None, None, 1),
-            ("number:CU9", None, "CU9", None, None, None, "Male", born, None, 1),
+            ("id:2", "CU2", "Ann", "New", "Married", "Female", born, "United States"),
+            ("id:3", None, "Bo", "One", "Single", "Male", None, None),
+            ("id:4", None, "Cy", "Two", "Single", "Male", None, None),
+            ("number:CU9", "CU9", None, None, None, "Male", born, None),
         ]
     )
 

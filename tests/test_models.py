@@ -37,7 +37,8 @@ def with_fact(star, change):
 
 def test_segments_are_tight_and_settled(spark, sample_dir):
     frame = queries.customer_segments(spark, sample_dir).toPandas()
-    assert bag(frame.iloc[:, :4].itertuples(index=False)) == bag(row[:4] for row in run_sql(sample_dir, "FROM $rfm_scores"))
+    buyers = run_sql(sample_dir, "SELECT customer_id, recency_days, order_count, revenue FROM $rfm_scores")
+    assert bag(frame.drop(columns="segment_no").itertuples(index=False)) == bag(buyers)
     points = np.log1p(frame[["recency_days", "order_count", "revenue"]].clip(lower=0).to_numpy())
     points = (points - points.mean(0)) / points.std(0)
     centres = np.array([points[frame.segment_no == number].mean(0) for number in range(1, 6)])
@@ -79,8 +80,8 @@ def test_late_shipment_scores(spark, sample_dir):
 
     delayed = F.when(F.col("order_date") >= MID_2024, F.date_add("ship_date", 99)).otherwise(F.col("ship_date"))
     star = with_fact(star_of(spark, sample_dir), lambda fact: fact.withColumn("ship_date", delayed))
-    scores = [dict(rows.select("order_number", "score").collect()) for rows in (scored, late_shipment_scores(star, MID_2024))]
-    assert scores[0] == pytest.approx(scores[1])
+    blind = late_shipment_scores(star, MID_2024).select("order_number", "score")
+    assert dict(blind.collect()) == pytest.approx(dict(scored.select(*blind.columns).collect()))
 
 
 @pytest.mark.parametrize("query", [queries.repeat_purchase_scores, queries.late_shipment_scores])
@@ -171,7 +172,7 @@ def test_categories_are_predicted_from_names(spark, sample_dir):
 def test_categories_from_no_or_one_example(spark, cutoff, expected):
     products = local_frame(
         spark,
-        [(1, "P", "", " Camp", day("2020-06-01")), (2, "Q", None, None, None), (3, "R", "🚲", "Ride", day("2022-01-01"))],
+        [(1, "P", "", " Camp", day("2020-06-01")), (2, "Q", None, None, None), (3, "R", "🚲", "Ride", None)],
         "product_key bigint, product_number string, product_name string, category string, start_date date",
     )
     assert {row.predicted_category for row in predict_product_category(products, day(cutoff)).collect()} == expected
@@ -186,7 +187,8 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, sample_dir):
         ("DEAR", product, None, 20250101, 0, 0, None, 1, 100 * price),
         ("BULK", product, None, 20250101, 0, 0, None, 50_000, price),
     ]
-    star, sales = star_of(spark, sample_dir), sales_of(spark, sample_dir).union(silver_sales(extract(spark, SALES, planted)))
+    star = star_of(spark, sample_dir)
+    sales = sales_of(spark, sample_dir).union(silver_sales(extract(spark, SALES, planted)))
     ranked = sales_anomaly_scores(sales, star.product_attributes(), star.customer_attributes())
     top = ranked.where("anomaly_rank <= 2").select("order_number", "main_reason")
     assert bag(top) == bag([("DEAR", "price_gap"), ("BULK", "quantity_gap")])

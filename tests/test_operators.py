@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from starloom.operators.calendar import daily_levels
 from starloom.operators.components import connected_components
-from starloom.operators.cooccurrence import frequent_pairs
+from starloom.operators.cooccurrence import Baskets
 from starloom.operators.history import all_but_one, close_validity_ranges, latest_per_key
 from starloom.operators.joins import as_of_join, enrich
 from starloom.operators.numbering import assign_surrogate_key, rank_from_top, running_totals
 from starloom.operators.profiling import fingerprint, profile_columns
 from starloom.operators.quantiles import lower_median, quantile_scores
 from starloom.operators.similarity import pairs_within_one_edit
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import find_hot_keys, is_small
 from starloom.session import local_frame
-from tests.support import bag, day
+from tests.support import bag, day, session_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
 
@@ -46,8 +46,8 @@ def table(spark, events):
 
 
 def test_latest_per_key_prefers_undated_rows_and_breaks_ties_by_value(table, events):
-    expected = {}
-    for row in sorted(sorted(events, key=lambda row: nulls_last(row[2])), key=lambda row: nulls_last(row[1]), reverse=True):
+    expected, by_value = {}, sorted(events, key=lambda row: nulls_last(row[2]))
+    for row in sorted(by_value, key=lambda row: nulls_last(row[1]), reverse=True):
         expected.setdefault(row[0], row)
     assert bag(latest_per_key(table, ["key"], "day")) == bag(expected.values())
 
@@ -93,21 +93,34 @@ def test_numbering_an_empty_table(table):
     assert rank_from_top(empty, [], "value", "rank").collect() == []
 
 
-def test_a_salted_lookup_equals_a_left_join(spark, table):
+@pytest.mark.parametrize(
+    "hot", [{"key": ["hot", "b", "absent"]}, {"key": [None]}, {"id": ["hot", None]}, {"key": ["a"], "id": ["a", "hot"]}]
+)
+def test_a_salted_lookup_equals_a_left_join(spark, table, hot):
     lookup = local_frame(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)], "id string, label int")
     expected = bag(table.join(lookup, table.key == lookup.id, "left").drop("id"))
-    assert bag(enrich(table, lookup, "key", "id", ["label"], hot={"key": ["hot", "b", "absent"]})) == expected
+    assert bag(enrich(table, lookup, "key", "id", ["label"], hot=hot)) == expected
     with pytest.raises(ValueError, match="'hot' occurs 2 times"):
         enrich(table, lookup, "key", "id", ["label"], require_unique=True)
 
 
-def test_a_hot_key_is_found_and_its_lookup_spread(spark):
-    rows = spark.range(0, 90_000, 1, 16).select(F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("key"))
-    hot = find_hot_keys(rows, "key")
+@pytest.mark.parametrize("hot_side", ["left", "right"])
+def test_a_hot_key_is_found_and_its_join_spread(spark, hot_side):
+    skewed = spark.range(0, 90_000, 1, 16).select(F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("key"))
+    hot, unique = find_hot_keys(skewed, "key"), spark.range(-1, 90_000)
     assert hot == {"key": [-1]}
-    joined = enrich(rows, spark.range(-1, 10).withColumn("label", F.lit("x")), "key", "id", ["label"], hot=hot)
-    per_task = joined.groupBy(F.spark_partition_id()).count().collect()
-    assert max(count for _, count in per_task) < 30_000
+    sides = (skewed, unique, "key", "id") if hot_side == "left" else (unique, skewed, "id", "key")
+    hot_rows = enrich(*sides, [], hot=hot).toDF("key").where("key = -1")
+    per_task = hot_rows.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(count for _, count in per_task) == 60_000 and max(count for _, count in per_task) < 30_000
+
+
+def test_a_table_is_small_only_if_spark_would_broadcast_its_files(spark, tmp_path):
+    spark.range(10).write.parquet(str(tmp_path / "100% small"))
+    for threshold, expected in [("10MB", True), ("100", False), ("-1", False)]:
+        with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+            assert is_small(spark.read.parquet(str(tmp_path / "100% small"))) == expected
+            assert not is_small(spark.range(10))
 
 
 def test_as_of_join(spark, table, events):
@@ -133,7 +146,7 @@ def test_lower_median_across_bands(spark):
 def test_quantile_scores_give_equal_values_equal_scores(spark):
     values = [0] * 11 + list(range(-3, 9))
     scored = quantile_scores(local_frame(spark, [(value,) for value in values], "v int"), {"score": F.col("v")}, 5)
-    assert bag(scored) == bag((value, 1 + 5 * sum(other < value for other in values) // len(values)) for value in values)
+    assert bag(scored) == bag((value, 1 + 5 * sorted(values).index(value) // len(values)) for value in values)
 
 
 def test_daily_levels(spark):
@@ -183,16 +196,19 @@ def test_frequent_pairs_equal_those_of_pairing_everything(spark, min_baskets, ch
     draw = random.Random(13)
     baskets = [draw.sample(range(30), size) for size in [30, 30, 22, 9, 9, 9, 5, *[1, 2, 3, 4] * 10]]
     counts = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
-    contents = local_frame(spark, [(n, item) for n, items in enumerate(baskets) for item in items], "basket int, item int")
+    rows = [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    contents = local_frame(spark, rows, "basket int, item int")
+    found = Baskets(contents.union(contents.where("basket % 3 = 0")), chunk_size)
     expected = [(*pair, count) for pair, count in counts.items() if count >= min_baskets]
-    assert bag(frequent_pairs(contents, min_baskets, chunk_size)) == bag(expected)
+    assert bag(found.frequent_pairs(min_baskets)) == bag(expected)
+    assert (found.count, dict(found.support.collect())) == (len(baskets), Counter(sum(baskets, [])))
 
 
 def test_a_huge_basket_is_not_paired_with_itself(spark):
     items = spark.range(200_000).withColumnRenamed("id", "item")
     couple = F.floor(F.col("item") / 2)
     contents = items.withColumn("basket", F.explode(F.array(F.lit(-1), couple * 2, couple * 2 + 1)))
-    assert bag(frequent_pairs(contents, 3).groupBy("baskets").count()) == bag([(3, 100_000)])
+    assert bag(Baskets(contents).frequent_pairs(3).groupBy("baskets").count()) == bag([(3, 100_000)])
 
 
 def test_fingerprints_ignore_order_but_not_repeats_or_the_place_of_a_null(spark):

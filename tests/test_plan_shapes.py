@@ -26,7 +26,8 @@ def test_customers_are_filtered_in_the_scan_and_thinned_before_the_shuffle(spark
 
 
 def test_top_products_are_thinned_before_the_shuffle(spark, sample_dir):
-    assert re.search(r"WindowGroupLimit \[country.* 10, Partial", plan_of(reports.top_products_per_country(spark, sample_dir)))
+    plan = plan_of(reports.top_products_per_country(spark, sample_dir))
+    assert re.search(r"WindowGroupLimit \[country.* 10, Partial", plan)
 
 
 def test_a_report_reads_only_the_sales_columns_that_it_needs(spark, sample_dir):
@@ -35,7 +36,7 @@ def test_a_report_reads_only_the_sales_columns_that_it_needs(spark, sample_dir):
 
 
 def test_a_report_that_needs_no_keys_numbers_no_dimension(spark, sample_dir):
-    assert all(sample_dir in file for file in reports.revenue_by_country_year(spark, sample_dir).inputFiles())
+    assert not any("_key-" in file for file in reports.revenue_by_country_year(spark, sample_dir).inputFiles())
 
 
 def test_the_fact_forces_no_broadcast_and_no_single_task(spark, sample_dir, cluster_like):

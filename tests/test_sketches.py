@@ -52,8 +52,9 @@ def test_heavy_keys(spark, data_dir):
         assert all(abs(estimate - counts[key]) <= lines / 1000 for key, estimate in reported.items())
 
 
-def test_heavy_keys_among_far_more_values_than_the_sketch_holds(spark):
+def test_heavy_keys_among_far_more_values_than_the_sketch_holds(spark, cluster_like):
     id_ = F.col("id")
-    rows = spark.range(2_000_000).select(F.when(id_ % 200 == 0, -1).when(id_ % 260 == 1, -2).otherwise(id_).alias("key"))
+    rows = spark.range(2_000_000).withColumn("key", F.when(id_ % 200 == 0, -1).when(id_ % 260 == 1, -2).otherwise(id_))
     ((_, key, estimate),) = heavy_keys(rows, ["key"]).collect()
     assert key == "-1" and abs(estimate - 10_000) <= 2_000
+    assert heavy_keys(rows.where("key < -2"), ["key"]).collect() == []

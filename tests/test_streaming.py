@@ -78,7 +78,8 @@ def test_shuffled_batches_with_crashes_before_and_after_publishing(
 
     def run(dimensions_from):
         reader = spark.readStream.schema(feeds.ddl(feeds.EXTRACT_COLUMNS[name])).option("maxFilesPerTrigger", 1)
-        case.start(reader.parquet(str(inbox)), TableSet(spark, root), star_of(spark, dimensions_from)).awaitTermination()
+        query = case.start(reader.parquet(str(inbox)), TableSet(spark, root), star_of(spark, dimensions_from))
+        query.awaitTermination()
 
     arrive(0)
     run(messy_dir)
