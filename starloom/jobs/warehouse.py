@@ -11,7 +11,7 @@ from starloom.operators.rows import union_all
 from starloom.plans.views import GOLD_VIEWS, publish_gold_views
 from starloom.scratch import is_scratch, scratch_path
 from starloom.session import local_frame
-from starloom.sources.catalog import Layer, create_schema, scan_table
+from starloom.sources.catalog import Layer, create_schema, describe_tables, scan_table
 from starloom.sources.feeds import BRONZE_COLUMNS, FEEDS, SALES, SILVER_COLUMNS
 from starloom.sources.snapshots import TableSet
 
@@ -109,6 +109,6 @@ def scratch_warehouse(spark: SparkSession) -> Warehouse:
     has no lasting warehouse attached. Elsewhere its schemas begin with `scratch_`.
     """
     is_private = spark.conf.get("spark.sql.catalogImplementation") == "in-memory"
-    taken = [layer for layer in ("bronze", "silver", "gold") if spark.catalog.databaseExists(layer)]
-    is_free = is_private and all(is_scratch(spark, spark.catalog.getDatabase(layer).locationUri) for layer in taken)
+    tables = [*describe_tables(spark, "bronze").values(), *describe_tables(spark, "silver").values()]
+    is_free = is_private and all(map(is_scratch, tables))
     return Warehouse(spark, scratch_path(spark, "warehouse"), "" if is_free else "scratch_")

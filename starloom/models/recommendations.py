@@ -1,7 +1,7 @@
 """Product recommendations from an item-to-item model.
 
 Two products are related if customers first buy them within a few purchases of each other. Each product that a
-customer owns votes for its closest relatives. Learning and voting are both linear in the purchases: no step pairs
+customer owns votes for its relatives. Learning and voting are both linear in the purchases: no step pairs
 all products of a customer, and none scores every product for every customer.
 """
 
@@ -20,8 +20,8 @@ from starloom.scratch import pin
 
 # How many purchases apart two products still count as bought in succession.
 _REACH = 4
-# The model's size: the relatives that it keeps per product.
-_RELATIVES = 10
+# The share of a product's neighbouring purchases from which another counts as related.
+_MIN_SHARE = 0.008
 # Imagined extra buyers of each product, which mute the votes of rarely bought ones.
 _SHRINKAGE = 20
 # A longer purchase history is learned from as several of about this length.
@@ -75,7 +75,7 @@ def _numbered_purchases(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Each item's closest relatives, weighted by the share of its neighbouring purchases that they make up."""
+    """Each item's relatives, weighted by the share of its neighbouring purchases that they make up."""
     shuffled = F.xxhash64("customer_id", "item")
     run = F.pmod(shuffled, F.ceil(F.col("history") / _RUN_LENGTH))
     in_time = Window.partitionBy("customer_id", run).orderBy("day", shuffled)
@@ -88,10 +88,9 @@ def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
         .where("together > 1")
         .selectExpr("stack(2, one, another, another, one) AS (item, relative)", "together")
     )
-    closeness = F.row_number().over(Window.partitionBy("item").orderBy(F.desc("together"), "relative"))
+    # An item's weights add up to at most 1, so the threshold also bounds the votes that one purchase casts.
     weight = F.col("together") / (2 * _REACH * (F.col("buyers") + _SHRINKAGE))
-    closest = pairs.withColumn("closeness", closeness).where(F.col("closeness") <= _RELATIVES)
-    return closest.join(products, "item").select("item", "relative", weight.alias("weight"))
+    return pairs.join(products, "item").where(weight >= _MIN_SHARE).select("item", "relative", weight.alias("weight"))
 
 
 def _popular_votes(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.filesystem import SharedPath
 
+# The folder, within the checkpoint folder, that this process makes for itself and that goes when it ends.
+_OWN_FOLDER = f"starloom-{uuid.uuid4().hex}"
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path under the cluster's checkpoint folder. It lasts as long as the application."""
-    return f"{_application_folder(spark, _checkpoint_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    folder = SharedPath(spark, _checkpoint_folder(spark)) / _OWN_FOLDER
+    if not folder.exists():
+        folder.make_folder()
+        folder.remove_at_exit()
+    return f"{folder}/{label}-{uuid.uuid4().hex}"
 
 
-def is_scratch(spark: SparkSession, path: str) -> bool:
-    """Whether a path, or its URI, lies among this application's scratch paths."""
-    return str(_application_folder(spark, _checkpoint_folder(spark))).rpartition("/")[2] in path.split("/")
+def is_scratch(location: str) -> bool:
+    """Whether a path, or a text that quotes one, points to this application's scratch folder."""
+    return _OWN_FOLDER in location
 
 
 def pin(rows: DataFrame, label: str) -> DataFrame:
@@ -42,11 +48,3 @@ def _checkpoint_folder(spark: SparkSession) -> str:
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="starloom-"))
     return context.getCheckpointDir()
-
-
-@cache
-def _application_folder(spark: SparkSession, checkpoint_folder: str) -> SharedPath:
-    folder = SharedPath(spark, checkpoint_folder) / f"starloom-{uuid.uuid4().hex}"
-    folder.make_folder()
-    folder.remove_at_exit()
-    return folder

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import re
+import uuid
 from collections.abc import Callable, Iterable, Sequence
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import ThreadPoolExecutor, as_completed, wait
 from typing import TypeVar
 
 import pyarrow as pa
@@ -22,6 +23,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    # A refresh generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every Column costs more than planning a small query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -59,8 +62,22 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
 def side_by_side(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     """Submit independent Spark jobs at once, so that short ones fill the cores a long one leaves idle.
 
-    Returns the results in order. If steps fail, the first one's error is raised after all have ended.
+    Returns the results in order. If a step fails, the others' jobs are cancelled and its error is raised.
     """
+    context, tag = spark.sparkContext, f"starloom-{uuid.uuid4().hex}"
+
+    def run_tagged(step: Callable[[], T]) -> T:
+        context.addJobTag(tag)
+        return step()
+
     with ThreadPoolExecutor(len(steps)) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    return [step.result() for step in running]
+        futures = [pool.submit(inheritable_thread_target(spark)(run_tagged), step) for step in steps]
+        try:
+            for future in as_completed(futures):
+                future.result()
+        finally:
+            # A step may start another job after one was cancelled.
+            while not all(future.done() for future in futures):
+                context.cancelJobsWithTag(tag)
+                wait(futures, timeout=0.2)
+    return [future.result() for future in futures]

@@ -17,6 +17,14 @@ def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_quoted(location)}")
 
 
+def describe_tables(spark: SparkSession, schema: str) -> dict[str, str]:
+    """The catalog's description, with type and location, of each table in a schema that may not exist."""
+    if not spark.catalog.databaseExists(schema):
+        return {}
+    tables = spark.sql(f"SHOW TABLE EXTENDED IN `{schema}` LIKE '*'").collect()
+    return {table.tableName: table.information for table in tables if not table.isTemporary}
+
+
 def scan_table(spark: SparkSession, schema: str, name: str) -> DataFrame:
     """A table or view of a layer, as SQL users see it."""
     return spark.table(f"`{schema}`.`{name}`")
@@ -52,12 +60,8 @@ class Layer:
 
     def define_tables(self) -> None:
         """Drop the tables and create them empty. No data file is deleted: earlier versions stay readable."""
-        present = [name for name in map(self._qualified, self.columns) if self.spark.catalog.tableExists(name)]
-        for name in present:
-            if self.spark.catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is not an external table, and dropping it could delete data")
-        for name in present:
-            self.spark.sql(f"DROP TABLE {name}")
+        for name in self._registered():
+            self.spark.sql(f"DROP TABLE {self._qualified(name)}")
         with self.store.change() as change:
             change.notes.clear()
             for name, columns in self.columns.items():
@@ -75,15 +79,23 @@ class Layer:
 
     def register(self, names: Iterable[str] | None = None) -> None:
         """Make the catalog show the newest load, creating the schema and tables where they are missing."""
-        snapshot = self.snapshot()
+        snapshot, registered = self.snapshot(), self._registered()
         create_schema(self.spark, self.schema, f"{snapshot.root}/managed")
         for name in self.columns if names is None else names:
             table, location = self._qualified(name), _quoted(self._location(snapshot, name))
-            if self.spark.catalog.tableExists(table):
+            if name in registered:
                 self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
             else:
                 self.spark.sql(f"CREATE TABLE {table} ({ddl(self.columns[name])}) USING parquet LOCATION {location}")
 
+    def _registered(self) -> list[str]:
+        """The layer's tables that the catalog has. A managed one is someone else's, and owns its files."""
+        tables = {name: text for name, text in describe_tables(self.spark, self.schema).items() if name in self.columns}
+        for name, description in tables.items():
+            if "Type: EXTERNAL" not in description.splitlines():
+                raise ValueError(f"{self._qualified(name)} is not an external table, so it is left alone")
+        return list(tables)
+
     def _location(self, snapshot: Snapshot, name: str) -> str:
         if folders := snapshot.tables[name].folders:
             (folder,) = folders

@@ -73,16 +73,20 @@ def _plain_fields(spark: SparkSession, path: str, columns: Columns) -> DataFrame
 def _stitched_fields(lines: DataFrame, columns: Columns) -> DataFrame:
     text, fields = F.col("text"), F.col("fields")
     split = split_fields(F.regexp_replace(F.validate_utf8(text), r"\r\z", ""))
+    # A header with an open quote, or with bare carriage returns as line ends, has swallowed the file's data.
+    swallowed = has_open_quote(text) | text.rlike(r"(?s)\r[^\n]")
+    is_data = F.when(~F.col("is_header"), True).when(swallowed, _fail("bad_header", text))
     return (
-        _data_records(lines)
+        _records(lines)
+        .where(is_data)
         .withColumn("fields", F.when(has_open_quote(text), _fail("open_quote", text)).otherwise(split))
         .withColumn("fields", F.when(F.size(fields) != len(columns), _fail("field_count", text)).otherwise(fields))
         .select(*[fields[index].alias(name) for index, name in enumerate(columns)], "_file")
     )
 
 
-def _data_records(lines: DataFrame) -> DataFrame:
-    """Stitch lines into records, and drop each file's header.
+def _records(lines: DataFrame) -> DataFrame:
+    """Stitch lines into records, and mark each file's header.
 
     A line with an odd number of quotes is a switch: it opens a record of several lines, or closes one. Counting
     the switches before a line tells whether it is inside such a record, and in which. They are counted per file
@@ -123,4 +127,4 @@ def _data_records(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(in_order["text"], "\n").alias("text"), F.max("is_header").alias("is_header"))
         .drop("record_id")
     )
-    return placed.where(~is_fragment).select(*stitched.columns).union(stitched).where(~F.col("is_header"))
+    return placed.where(~is_fragment).select(*stitched.columns).union(stitched)

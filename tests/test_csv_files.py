@@ -75,6 +75,12 @@ def test_only_the_first_record_is_a_header(spark, tmp_path):
     assert bag(read(spark, tmp_path, '"two\nlines"\nc,d\n', columns)) == bag([("c", "d")])
 
 
+@pytest.mark.parametrize("text", ['i,"v\n1,a\n2,b\n', "i,v\r1,a\r2,b\r"])
+def test_a_header_that_swallows_the_data_fails_the_read(spark, tmp_path, text):
+    with pytest.raises(PySparkException, match="bad_header"):
+        read(spark, tmp_path, text).collect()
+
+
 def test_plain_files_are_read_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in plan_of(read(spark, tmp_path, "\n".join(["i,v", *SOUND])))
 

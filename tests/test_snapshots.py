@@ -15,7 +15,8 @@ JANUARY, FEBRUARY = day("2024-01-01"), day("2024-02-01")
 
 
 def data_files(store):
-    return set(Path(store.root).rglob("*.parquet"))
+    """The finished files. A cancelled task may still be closing one under _temporary."""
+    return {file for file in Path(store.root).rglob("*.parquet") if "_temporary" not in file.parts}
 
 
 def test_a_failed_change_publishes_nothing_and_cleans_up_after_itself(spark, store):
@@ -28,6 +29,12 @@ def test_a_failed_change_publishes_nothing_and_cleans_up_after_itself(spark, sto
     assert data_files(store) == before
 
 
+def test_one_failing_table_cancels_the_others(spark, store):
+    endless = spark.range(0, 2**62, 1, 1).where("xxhash64(id) = 0")
+    with pytest.raises(PySparkException, match="broken"):
+        store.replace({"a": endless, "b": spark.range(5).where(F.raise_error("broken").isNull())})
+
+
 def test_readers_keep_their_version_and_see_a_change_only_once_it_ends(spark, store):
     store.replace({"a": spark.range(1)})
     reader, earlier = TableSet(spark, store.root), store.read("a")
@@ -80,6 +87,6 @@ def test_compaction_keeps_rows_and_notes(spark, store):
 def test_pinned_rows_stay_the_same_and_lie_under_the_checkpoint_folder(spark, tmp_path):
     pinned = pin(spark.range(10).select(F.expr("uuid()").alias("id")), "test")
     assert bag(pinned) == bag(pinned.select("*"))
-    assert all(is_scratch(spark, file) for file in pinned.inputFiles()) and not is_scratch(spark, str(tmp_path))
+    assert all(is_scratch(file) for file in pinned.inputFiles()) and not is_scratch(str(tmp_path))
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert scratch_path(spark, "test").startswith(folder)
