@@ -6,7 +6,7 @@ An unquoted empty field is null; a quoted one is empty text. Backslashes mean no
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 _INTEGER = r"\A *[+-]?[0-9]+ *\z"
 _SPELLINGS = {"int": _INTEGER, "bigint": _INTEGER, "date": r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"}
 
+# Fields that are valid on sight: numbers too short to overflow, and days that every year has.
+_DAY_OF_ANY_YEAR = "(?:0[1-9]|1[0-2])-(?:0[1-9]|1[0-9]|2[0-8])|(?:0[13-9]|1[0-2])-(?:29|30)|(?:0[13578]|1[02])-31"
+_EVIDENT_FIELDS = {
+    "string": r'(?:"[^"]*+"|[^",]*+)',
+    "int": "(?:-?[0-9]{1,9}+)?",
+    "bigint": "(?:-?[0-9]{1,18}+)?",
+    "date": f"(?:[1-9][0-9]{{3}}-(?:{_DAY_OF_ANY_YEAR}))?",
+}
+
 # Possessive quantifiers keep the matching linear, and off the stack, however long a field is.
 _FIELD_AND_COMMA = r'((?:"[^"]*+"|[^",]++)*+),'
 _QUOTED_STRETCH = r'"([^"]*+)"(?=("?))'
@@ -44,43 +53,26 @@ def typed_value(field: Column, type_name: str) -> Column:
     return F.when(field.rlike(_SPELLINGS[type_name]), field.try_cast(type_name))
 
 
-def parse_record(text: Column, column_names: Column, column_types: Column) -> Column:
-    """Check one record against arrays of column names and type names, which may differ from row to row.
+def record_fault(text: Column, columns: Mapping[str, str]) -> Column:
+    """What keeps a record from loading into `columns`, given as names with types; null if nothing does.
 
-    Gives a struct. A sound record has `field_values`, the canonical text of each typed value. A bad one has a
-    `reason` (open_quote, field_count or bad_value) and, for a bad value, the leftmost such `column_name`.
+    A fault has a `reason` (open_quote, field_count or bad_value) and, for a bad value, the leftmost such
+    `column_name`. One pattern clears most records; only the others are split and checked field by field.
     """
 
-    def check_values(fields: Column, values: Column) -> Column:
-        unreadable = F.zip_with(fields, values, lambda field, value: field.isNotNull() & value.isNull())
-        position = F.array_position(unreadable, True).cast("int")
-        bad_value = _verdict("bad_value", column_name=F.get(column_names, position - 1))
-        return F.when(position > 0, bad_value).otherwise(_verdict(field_values=values))
-
-    def check_fields(fields: Column) -> Column:
-        checked = _let(F.zip_with(fields, column_types, _canonical), lambda values: check_values(fields, values))
-        return F.when(F.size(fields) != F.size(column_types), _verdict("field_count")).otherwise(checked)
-
-    return F.when(has_open_quote(text), _verdict("open_quote")).otherwise(_let(split_fields(text), check_fields))
-
-
-def _canonical(field: Column, type_name: Column) -> Column:
-    value = F.when(type_name == "string", field)
-    for name in _SPELLINGS:
-        value = value.when(type_name == name, typed_value(field, name).cast("string"))
-    return value
-
+    def fault_among(fields: Column) -> Column:
+        fault = F.when(F.size(fields) != len(columns), _fault("field_count"))
+        for index, (name, kind) in enumerate(columns.items()):
+            if kind != "string":
+                field = F.get(fields, index)
+                fault = fault.when(field.isNotNull() & typed_value(field, kind).isNull(), _fault("bad_value", name))
+        return fault
 
-def _verdict(
-    reason: str | None = None, column_name: Column | None = None, field_values: Column | None = None
-) -> Column:
-    return F.struct(
-        F.lit(reason).cast("string").alias("reason"),
-        F.lit(column_name).cast("string").alias("column_name"),
-        F.lit(field_values).cast("array<string>").alias("field_values"),
-    )
+    # As the argument of a lambda, the record is split once rather than once for each field.
+    checked = F.transform(F.array(split_fields(text)), fault_among)[0]
+    evident = ",".join(_EVIDENT_FIELDS[kind] for kind in columns.values())
+    return F.when(~text.rlike(rf"\A{evident}\z"), F.when(has_open_quote(text), _fault("open_quote")).otherwise(checked))
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once per row, however often `body` uses it and wherever the optimizer moves the result."""
-    return F.transform(F.array(value), body)[0]
+def _fault(reason: str, column_name: str | None = None) -> Column:
+    return F.struct(F.lit(reason).alias("reason"), F.lit(column_name).cast("string").alias("column_name"))

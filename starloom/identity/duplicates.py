@@ -23,12 +23,10 @@ def duplicate_customer_candidates(customers: DataFrame, demographics: DataFrame)
     """The pairs of cleansed customers who share a birth date and whose full names are at most one edit apart."""
     first, last = F.col("cst_firstname"), F.col("cst_lastname")
     birthdates = demographics.where(F.col("bdate") != PLACEHOLDER_BIRTHDATE).select("cid", "bdate").distinct()
-    people = (
-        customers.where((first != "") & (last != ""))
-        .join(birthdates, F.col("cst_key") == F.col("cid"))
-        .select("bdate", F.lower(F.concat_ws(" ", first, last)), "cst_id")
-        .toDF("block", "text", "id")
-    )
+    named = customers.where((first != "") & (last != ""))
+    named = pin(named.select("cst_id", "cst_key", F.lower(F.concat_ws(" ", first, last)).alias("name")), "names")
+    born = enrich(named, birthdates, "cst_key", "cid", ["bdate"], hot=find_hot_keys(named, "cst_key"))
+    people = drop_null_keys(born, ["bdate"]).select("bdate", "name", "cst_id").toDF("block", "text", "id")
     pairs = pairs_within_one_edit(pin(people, "people")).groupBy("id_a", "id_b", "distance").agg(F.min("block"))
     return pairs.toDF("customer_id_a", "customer_id_b", "name_distance", "birthdate")
 

@@ -37,7 +37,7 @@ def create_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     check_extract_columns(spark, data_dir)
     warehouse = scratch_warehouse(spark)
     warehouse.create_layers()
-    return warehouse.describe("bronze", "silver")
+    return warehouse.describe()
 
 
 def define_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,9 +76,8 @@ def load_bronze_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine every archived record that would abort a bronze load, with the reason."""
-    checked = records.check_records(read_extracts(spark, data_dir)[CSV_RECORDS])
     target = scratch_tables(spark)
-    target.replace({QUARANTINE: records.rejected_records(checked)})
+    target.replace({QUARANTINE: records.rejected_records(read_extracts(spark, data_dir)[CSV_RECORDS])})
     return target.read(QUARANTINE)
 
 

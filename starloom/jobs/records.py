@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.codes import look_up
-from starloom.functions.csv_fields import parse_record
+from starloom.functions.csv_fields import record_fault, split_fields
 from starloom.operators.rows import union_all
 from starloom.sources.feeds import BRONZE_COLUMNS, FEED_FILES, FEEDS, QUARANTINE
 from starloom.sources.snapshots import Snapshot
@@ -23,35 +23,27 @@ def feed_of(file_name: Column) -> Column:
     return look_up(file_name, {name: feed for feed, name in FEED_FILES.items()})
 
 
-def check_records(records: DataFrame) -> DataFrame:
-    """Each data record with either its `field_values` or the `reason` and `column_name` that make it unloadable."""
-    file = F.col("file_name")
-    layouts = {FEED_FILES[feed]: columns for feed, columns in BRONZE_COLUMNS.items()}
-    verdict = parse_record(
-        F.col("record_text"),
-        look_up(file, {name: list(columns) for name, columns in layouts.items()}),
-        look_up(file, {name: list(columns.values()) for name, columns in layouts.items()}),
+def typed_rows(records: DataFrame, feed: str) -> DataFrame:
+    """The sound records of one feed in its declared types. Each row says where it came from."""
+    text, columns = F.col("record_text"), BRONZE_COLUMNS[feed]
+    values = [F.col("fields")[index].cast(kind).alias(name) for index, (name, kind) in enumerate(columns.items())]
+    return (
+        records.where(_is_data_of(feed) & record_fault(text, columns).isNull())
+        .withColumn("fields", split_fields(text))
+        .select(*RECORD_ID, *values)
     )
-    data = records.where(file.isin(*layouts) & (F.col("record_no") != HEADER_RECORD))
-    # Going through a generator keeps a later filter on the verdict from parsing each record a second time.
-    return data.select("*", F.inline(F.array(verdict)))
 
 
-def rejected_records(checked: DataFrame) -> DataFrame:
-    """The checked records that would abort a bronze load, as delivered and with the reason."""
-    return checked.where(F.isnotnull("reason")).select(*RECORD_ID, "reason", "column_name", "record_text")
+def rejected_records(records: DataFrame) -> DataFrame:
+    """The records that would abort a bronze load, as delivered and with the `reason` and `column_name` at fault."""
+    text = F.col("record_text")
+    faults = [F.when(_is_data_of(feed), record_fault(text, columns)) for feed, columns in BRONZE_COLUMNS.items()]
+    return records.select(*RECORD_ID, F.inline(F.array_compact(F.array(*faults))), text)
 
 
 def route_records(records: DataFrame) -> dict[str, DataFrame]:
-    """The typed rows of each feed, and under `QUARANTINE` the bad records. Each row says where it came from."""
-    checked = check_records(records)
-
-    def typed_rows(feed: str) -> DataFrame:
-        values, columns = F.col("field_values"), enumerate(BRONZE_COLUMNS[feed].items())
-        sound = checked.where((F.col("file_name") == FEED_FILES[feed]) & F.isnull("reason"))
-        return sound.select(*RECORD_ID, *[values[index].cast(kind).alias(name) for index, (name, kind) in columns])
-
-    return {feed: typed_rows(feed) for feed in FEEDS} | {QUARANTINE: rejected_records(checked)}
+    """The typed rows of each feed, and under `QUARANTINE` the bad records."""
+    return {feed: typed_rows(records, feed) for feed in FEEDS} | {QUARANTINE: rejected_records(records)}
 
 
 def show_typed_rows(stored: Snapshot) -> DataFrame:
@@ -78,3 +70,7 @@ def count_records(stored: Snapshot) -> DataFrame:
     return outcomes.groupBy("delivery_date", feed_of(F.col("file_name")).alias("table_name")).agg(
         F.count_if(~rejected).alias("loaded_rows"), F.count_if(rejected).alias("rejected_rows")
     )
+
+
+def _is_data_of(feed: str) -> Column:
+    return (F.col("file_name") == FEED_FILES[feed]) & (F.col("record_no") != HEADER_RECORD)

@@ -72,7 +72,8 @@ class Warehouse:
         return profile.select("table_name", "column_name", "row_count", "null_count", "distinct_count", "char_count")
 
     def describe(self, *layers: str) -> DataFrame:
-        """One row per column of the tables of bronze or silver, as the catalog has them."""
+        """One row per column of the tables of bronze or silver, by default of both, as the catalog has them."""
+        layers = layers or ("bronze", "silver")
         columns = local_frame(
             self.spark,
             [

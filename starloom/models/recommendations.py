@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import drop_null_keys, union_all
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import HotKeys, find_hot_keys
 from starloom.scratch import pin
 
 # How many purchases apart two products still count as bought in succession.
@@ -36,7 +36,7 @@ def product_recommendations(sales: DataFrame, cutoff: date, count: int = 10) ->
     # Items are numbered by popularity, so the hot ones are known without looking.
     hot = {"item": list(range(1, _HOT_ITEMS + 1))}
 
-    votes = enrich(owned, _relatives(owned, products), "item", "item", ["relative", "weight"], hot=hot)
+    votes = enrich(owned, _relatives(owned, products, hot), "item", "item", ["relative", "weight"], hot=hot)
     votes = drop_null_keys(votes, ["relative"]).select("customer_id", F.col("relative").alias("item"), "weight")
     vetoes = owned.select("customer_id", "item", F.lit(float("-inf")).alias("weight"))
     list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
@@ -74,7 +74,7 @@ def _numbered_purchases(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return products, pin(enrich(owned, history_sizes, "customer_id", "customer_id", ["history"], hot=hot), "owned")
 
 
-def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
+def _relatives(owned: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame:
     """Each item's relatives, weighted by the share of its neighbouring purchases that they make up."""
     shuffled = F.xxhash64("customer_id", "item")
     run = F.pmod(shuffled, F.ceil(F.col("history") / _RUN_LENGTH))
@@ -90,7 +90,8 @@ def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
     )
     # An item's weights add up to at most 1, so the threshold also bounds the votes that one purchase casts.
     weight = F.col("together") / (2 * _REACH * (F.col("buyers") + _SHRINKAGE))
-    return pairs.join(products, "item").where(weight >= _MIN_SHARE).select("item", "relative", weight.alias("weight"))
+    weighted = enrich(pairs, products, "item", "item", ["buyers"], hot=hot).withColumn("weight", weight)
+    return weighted.where(F.col("weight") >= _MIN_SHARE).select("item", "relative", "weight")
 
 
 def _popular_votes(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:

@@ -28,8 +28,9 @@ def enrich(
     turns that into a `ValueError`.
 
     `hot` holds what `find_hot_keys` found in either side. A side's rows with a hot key are salted over all tasks,
-    and only the other side's rows with that key are copied to meet them. Nothing is forced into a broadcast: Spark
-    picks one when `right` measures small enough, and splits whatever skew remains.
+    and only the other side's rows with that key are copied to meet them. The rows are the same whatever `hot` says.
+    Nothing is forced into a broadcast: Spark picks one when `right` measures small enough, and splits whatever skew
+    remains.
     """
     lookup = drop_null_keys(right, [right_on]).select(F.col(right_on).alias("_key"), *columns)
     if require_unique:
@@ -37,6 +38,8 @@ def enrich(
     key, found = F.col(left_on), F.col("_key")
     hot_left = (hot or {}).get(left_on, [])
     hot_right = [value for value in (hot or {}).get(right_on, []) if value not in (*hot_left, None)]
+    if hot_right:
+        hot_right = [value for (value,) in lookup.where(found.isin(hot_right)).select(found).distinct().collect()]
     if not hot_left and not hot_right:
         return left.join(lookup, key == found, "left").drop("_key")
 
@@ -45,7 +48,7 @@ def enrich(
     lookup = lookup.withColumn("_lookup_salt", _salt_for(found, salts, spread=hot_right, copied=hot_left))
     joined = left.join(lookup, (key == found) & (F.col("_salt") == F.col("_lookup_salt")), "left")
     if hot_right:
-        # These keys do have matches, so a copy whose salt met none is not an unmatched row.
+        # These keys were seen to have matches, so a copy whose salt met none is not an unmatched row.
         joined = joined.where(found.isNotNull() | ~_is_among(key, hot_right))
     return joined.drop("_key", "_salt", "_lookup_salt")
 

@@ -7,6 +7,7 @@ estimates range bounds afresh, and so differently, each time a plan is run.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,7 +30,8 @@ def assign_surrogate_key(rows: DataFrame, order_by: Sequence[str], name: str, fi
     for index, first_serial, size in slices:
         shifts[index] = first - first_serial
         first += size
-    key = F.col("_serial") + F.lit(shifts)[F.col("_slice")]
+    # As text, the shifts reach the JVM in one call however many slices there are. The optimizer parses them once.
+    key = F.col("_serial") + F.from_json(F.lit(json.dumps(shifts)), "array<bigint>")[F.col("_slice")]
     return placed.select(key.alias(name), *rows.columns)
 
 

@@ -16,7 +16,7 @@ from starloom.operators.history import current_rows
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import select_rename
-from starloom.operators.skew import HotKeys, find_hot_keys
+from starloom.operators.skew import HotKeys, find_hot_keys, is_small
 
 # The business name of each gold column, and the silver column that it shows.
 CUSTOMER_COLUMNS = {
@@ -69,9 +69,14 @@ def join_location(customers: DataFrame, locations: DataFrame, hot: HotKeys | Non
     return enrich(customers, locations, "cst_key", "cid", ["cntry"], hot=hot)
 
 
-def join_category(products: DataFrame, categories: DataFrame) -> DataFrame:
+def join_category(products: DataFrame, categories: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the ERP's category, subcategory and maintenance flag by category id."""
-    return enrich(products, categories, "cat_id", "id", ["cat", "subcat", "maintenance"])
+    return enrich(products, categories, "cat_id", "id", ["cat", "subcat", "maintenance"], hot=hot)
+
+
+def hot_category_ids(products: DataFrame, categories: DataFrame) -> HotKeys:
+    """The ids to spread in `join_category`: none as long as the category list is small enough to broadcast."""
+    return {} if is_small(categories) else find_hot_keys(products, "cat_id")
 
 
 def lookup_product_key(
@@ -99,7 +104,8 @@ def customer_attributes(customers: DataFrame, demographics: DataFrame, locations
 
 def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows of the product dimension without their keys: current versions with their categories."""
-    return select_rename(join_category(current_rows(products, "prd_end_dt"), categories), PRODUCT_COLUMNS)
+    joined = join_category(current_rows(products, "prd_end_dt"), categories, hot_category_ids(products, categories))
+    return select_rename(joined, PRODUCT_COLUMNS)
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:

@@ -159,7 +159,8 @@ def join_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleansed product versions with their ERP categories."""
     tables = silver_of(spark, data_dir)
-    return gold.join_category(tables[PRODUCTS], tables[CATEGORIES])
+    products, categories = tables[PRODUCTS], tables[CATEGORIES]
+    return gold.join_category(products, categories, gold.hot_category_ids(products, categories))
 
 
 def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from starloom.operators.joins import enrich
+from starloom.operators.joins import enrich, split_by_key
 from starloom.operators.rows import select_rename
-from starloom.operators.skew import HotKeys, find_hot_keys
+from starloom.operators.skew import HotKeys, find_hot_keys, is_small
 from starloom.plans import gold
 from starloom.scratch import pin
 from starloom.session import side_by_side
@@ -113,9 +113,13 @@ def _pinned_lookup(dimension: DataFrame, key: str, columns: list[str]) -> tuple[
     """A dimension's natural key and `columns`, and its hot keys.
 
     With these few columns pinned, Spark knows their real size before it plans the join, and leaves the sales
-    unshuffled if they turn out small enough to broadcast.
+    unshuffled if they turn out small enough to broadcast. Without `columns`, all that the join does is to multiply
+    the lines of repeated keys, so a large dimension is cut down to those.
     """
     lookup = pin(dimension.select(*dict.fromkeys([key, *columns])), "lookup")
+    if not columns and not is_small(lookup):
+        repeated, _ = split_by_key(lookup, lookup.groupBy(key).count().where("count > 1"), key)
+        lookup = pin(repeated, "lookup")
     return lookup, find_hot_keys(lookup, key)
 
 

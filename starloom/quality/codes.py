@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions import codes
 from starloom.operators.rows import union_all
+from starloom.operators.skew import find_hot_keys
 from starloom.plans.gold import join_demographics
 from starloom.sources.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, Tables
 
@@ -41,7 +42,7 @@ def gender_source_conflicts(customers: DataFrame, demographics: DataFrame) -> Da
     """Customers per pair of CRM and ERP gender, with the gender that the dimension chooses for the pair."""
     crm, erp = F.col("crm_gender"), F.col("erp_gender")
     pairs = (
-        join_demographics(customers, demographics.dropDuplicates(["cid", "gen"]))
+        join_demographics(customers, demographics.dropDuplicates(["cid", "gen"]), find_hot_keys(customers, "cst_key"))
         .groupBy(F.col("cst_gndr").alias("crm_gender"), F.col("gen").alias("erp_gender"))
         .agg(F.count("*").alias("customer_count"))
     )

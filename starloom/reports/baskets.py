@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.cooccurrence import Baskets
+from starloom.operators.joins import enrich
 from starloom.operators.rows import drop_null_keys
 from starloom.operators.skew import find_hot_keys
 from starloom.plans.gold import lookup_product_key
@@ -19,18 +20,13 @@ def products_bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame
     lines = drop_null_keys(sales, ["sls_ord_num", "sls_prd_key"])
     baskets = Baskets(lines.select("sls_ord_num", "sls_prd_key").toDF("basket", "item"))
     pairs = baskets.frequent_pairs(min_orders).toDF("product_a", "product_b", "pair_orders")
+    # A best seller is paired with most other products.
+    best_sellers = find_hot_keys(lines, "sls_prd_key")["sls_prd_key"]
+    for product, orders in [("product_a", "orders_a"), ("product_b", "orders_b")]:
+        support = baskets.support.toDF(product, orders)
+        pairs = enrich(pairs, support, product, product, [orders], hot={product: best_sellers})
     confidence = F.col("pair_orders") / F.col("orders_a")
-    return (
-        pairs.join(baskets.support.toDF("product_a", "orders_a"), "product_a")
-        .join(baskets.support.toDF("product_b", "orders_b"), "product_b")
-        .select(
-            *pairs.columns,
-            "orders_a",
-            "orders_b",
-            confidence.alias("confidence"),
-            (confidence * baskets.count / F.col("orders_b")).alias("lift"),
-        )
-    )
+    return pairs.withColumns({"confidence": confidence, "lift": confidence * baskets.count / F.col("orders_b")})
 
 
 def frequent_subcategory_sets(

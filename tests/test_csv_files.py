@@ -1,6 +1,7 @@
 """Reading and writing CSV files. All file contents here are made up, many of them damaged on purpose."""
 
 import random
+from calendar import monthrange
 
 import pytest
 from hypothesis import HealthCheck, given, settings
@@ -8,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starloom.functions.csv_fields import parse_record
+from starloom.functions.csv_fields import record_fault, split_fields
 from starloom.session import local_frame
 from starloom.sources import csv_files
 from starloom.sources.csv_files import read_typed_csv, write_csv
@@ -121,14 +122,29 @@ def fields_by_character(record):
             fields[-1] = (fields[-1] or "") + character
         previous = character
     if inside or len(fields) != 2:
-        return "open_quote" if inside else "field_count", None, None
-    return None, None, fields
+        return ("open_quote" if inside else "field_count", None), None
+    return None, fields
 
 
 @settings(max_examples=10, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.text('a"",\n\\$', max_size=9), min_size=100, max_size=200))
 def test_record_splitting_agrees_with_a_character_by_character_reading(spark, records):
-    verdict = parse_record(F.col("text"), F.lit(["a", "b"]), F.lit(["string", "string"]))
+    fault = record_fault(F.col("text"), {"a": "string", "b": "string"})
     texts = local_frame(spark, [(text,) for text in records], "text string")
-    for text, parsed in texts.select("text", verdict).collect():
+    for text, *parsed in texts.select("text", fault, F.when(fault.isNull(), split_fields(F.col("text")))).collect():
         assert tuple(parsed) == fields_by_character(text), text
+
+
+def test_only_real_days_and_numbers_within_their_type_are_sound(spark):
+    def sound_among(texts, kind):
+        rows = local_frame(spark, [(text,) for text in texts], "text string")
+        return {text for (text,) in rows.where(record_fault(F.col("text"), {"value": kind}).isNull()).collect()}
+
+    days = [(year, month, n) for year in (0, 1, 1900, 2000, 2023, 2024) for month in range(14) for n in range(33)]
+    real = [(year, month, n) for year, month, n in days if year and 0 < month < 13 and 0 < n <= monthrange(year, month)[1]]
+    written = "{:04}-{:02}-{:02}".format
+    assert sound_among([written(*parts) for parts in days], "date") == {written(*parts) for parts in real}
+
+    borders = [sign * size + step for sign in (1, -1) for size in (10**9, 2**31, 10**18, 2**63) for step in (-1, 0)]
+    for kind, limit in [("int", 2**31), ("bigint", 2**63)]:
+        assert sound_among(["-", *map(str, borders)], kind) == {str(n) for n in borders if -limit <= n < limit}

@@ -94,7 +94,14 @@ def test_numbering_an_empty_table(table):
 
 
 @pytest.mark.parametrize(
-    "hot", [{"key": ["hot", "b", "absent"]}, {"key": [None]}, {"id": ["hot", None]}, {"key": ["a"], "id": ["a", "hot"]}]
+    "hot",
+    [
+        {"key": ["hot", "b", "absent"]},
+        {"key": [None]},
+        {"id": ["hot", None]},
+        {"id": ["hot", "b"]},
+        {"key": ["a"], "id": ["a", "hot"]},
+    ],
 )
 def test_a_salted_lookup_equals_a_left_join(spark, table, hot):
     lookup = local_frame(spark, [("hot", 1), ("hot", 2), ("a", 3), (None, 4), ("unused", 5)], "id string, label int")
