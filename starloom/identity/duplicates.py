@@ -25,7 +25,7 @@ def duplicate_customer_candidates(customers: DataFrame, demographics: DataFrame)
     birthdates = demographics.where(F.col("bdate") != PLACEHOLDER_BIRTHDATE).select("cid", "bdate").distinct()
     named = customers.where((first != "") & (last != ""))
     named = pin(named.select("cst_id", "cst_key", F.lower(F.concat_ws(" ", first, last)).alias("name")), "names")
-    born = enrich(named, birthdates, "cst_key", "cid", ["bdate"], hot=find_hot_keys(named, "cst_key"))
+    born = enrich(named, birthdates, "cst_key", "cid", ["bdate"])
     people = drop_null_keys(born, ["bdate"]).select("bdate", "name", "cst_id").toDF("block", "text", "id")
     pairs = pairs_within_one_edit(pin(people, "people")).groupBy("id_a", "id_b", "distance").agg(F.min("block"))
     return pairs.toDF("customer_id_a", "customer_id_b", "name_distance", "birthdate")
@@ -37,7 +37,7 @@ def customer_identity_groups(raw: DataFrame) -> DataFrame:
     roots = connected_components(link_to_smallest(numbered, ["number"], "cst_id"))
     sizes = roots.groupBy("root").agg((F.count("*") + 1).alias("group_size"))
 
-    ids = drop_null_keys(raw, ["cst_id"]).select("cst_id").distinct()
-    grouped = replace_by_root(ids.select("cst_id", "cst_id").toDF("customer_id", "group_id"), "group_id", roots)
+    ids = drop_null_keys(raw, ["cst_id"]).select(F.col("cst_id").alias("customer_id")).distinct()
+    grouped = replace_by_root(ids.withColumn("group_id", F.col("customer_id")), "group_id", roots, hot={})
     large_groups = {"group_id": find_hot_keys(roots, "root")["root"]}
     return enrich(grouped, sizes, "group_id", "root", ["group_size"], hot=large_groups).fillna(1, ["group_size"])

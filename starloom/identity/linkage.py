@@ -74,10 +74,8 @@ class Linkage:
         roots = connected_components(self._known_roots.union(trusted_links))
 
         owners = self._records.groupBy("customer_number").agg(F.min("customer_id").alias("owner"))
-        hot = find_hot_keys(self._records, "customer_number")
-        owned = enrich(self._records, owners, "customer_number", "customer_number", ["owner"], hot=hot)
-        owned = owned.withColumn("account", F.coalesce("customer_id", "owner"))
-        owned = replace_by_root(owned, "account", roots, find_hot_keys(owned, "account"))
+        owned = enrich(self._records, owners, "customer_number", "customer_number", ["owner"])
+        owned = replace_by_root(owned.withColumn("account", F.coalesce("customer_id", "owner")), "account", roots)
 
         master_id = F.coalesce(F.concat(F.lit("id:"), "account"), F.concat(F.lit("number:"), "customer_number"))
         return pin(owned.select(*self._records.columns, master_id.alias("master_id")), "linked-records")

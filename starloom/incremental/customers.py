@@ -9,15 +9,18 @@ from starloom.incremental.partitions import BUCKET, DEFAULT_BUCKETS, partitions_
 from starloom.operators.rows import drop_null_keys
 from starloom.plans.silver import silver_customers
 from starloom.sources.feeds import BRONZE_COLUMNS, CUSTOMERS
-from starloom.sources.snapshots import TableSet
+from starloom.sources.snapshots import Store
 
 _VALUES = tuple(BRONZE_COLUMNS[CUSTOMERS])
 
+# What is noted beside the table.
+_BUCKETS, _MERGES = "customer_buckets", "customer_merges"
+
 
 class CustomerTable:
     """One cleansed row per customer id. Each also remembers what last happened to it, and in which merge."""
 
-    def __init__(self, store: TableSet):
+    def __init__(self, store: Store):
         self._store = store
 
     def load(self, raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -25,7 +28,7 @@ class CustomerTable:
         rows = silver_customers(raw).withColumns({"action": F.lit("unchanged"), "merge_no": F.lit(0)})
         with self._store.change() as change:
             change.replace(CUSTOMERS, with_bucket(rows, "cst_id", buckets), BUCKET)
-            change.notes.update(buckets=buckets, merges=0)
+            change.notes.update({_BUCKETS: buckets, _MERGES: 0})
 
     def merge(self, raw: DataFrame) -> None:
         """Insert the new customers of an extract, and update those whose record in it is no older than the stored.
@@ -38,7 +41,7 @@ class CustomerTable:
         arrived = silver_customers(raw).select("cst_id", values.alias("new"))
 
         with self._store.change() as change:
-            buckets, merge_no = change.notes["buckets"], change.notes["merges"] + 1
+            buckets, merge_no = change.notes[_BUCKETS], change.notes[_MERGES] + 1
             touched = partitions_of(with_bucket(drop_null_keys(raw, ["cst_id"]), "cst_id", buckets), BUCKET)
             stored = change.read(CUSTOMERS, touched).select("cst_id", values.alias("old"), "action", "merge_no")
             merged = stored.join(arrived, "cst_id", "full").select(
@@ -48,10 +51,10 @@ class CustomerTable:
             )
             rows = merged.select("values.*", "action", "merge_no")
             change.replace_partitions(CUSTOMERS, with_bucket(rows, "cst_id", buckets), touched)
-            change.notes["merges"] = merge_no
+            change.notes[_MERGES] = merge_no
 
     def read(self) -> DataFrame:
         """All customers, with the `merge_action` of the last merge: inserted, updated or unchanged."""
         stored = self._store.current()
-        action = F.when(F.col("merge_no") == stored.notes["merges"], F.col("action")).otherwise("unchanged")
+        action = F.when(F.col("merge_no") == stored.notes[_MERGES], F.col("action")).otherwise("unchanged")
         return stored.read(CUSTOMERS).select(*_VALUES, action.alias("merge_action"))

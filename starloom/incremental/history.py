@@ -53,6 +53,17 @@ def sales_at_product_version(sales: DataFrame, products: DataFrame) -> DataFrame
     )
 
 
+def sales_at_customer_version(sales: DataFrame, history: DataFrame) -> DataFrame:
+    """Each cleansed sales line with the state, from `customer_history`, that its customer was in on the order date.
+
+    Revenue by marital status then stays with the status under which it was earned. A line that is undated, or older
+    than its customer's first dated record, gets none.
+    """
+    state = ["version_no", "cst_marital_status", "cst_gndr"]
+    dated = as_of_join(sales, history, ("sls_cust_id", "sls_order_dt"), ("cst_id", "valid_from"), state)
+    return dated.select("sls_ord_num", "sls_cust_id", "sls_order_dt", "sls_sales", *state)
+
+
 def product_dimension_diff(old: DataFrame, new: DataFrame) -> DataFrame:
     """The product numbers that were added, removed or changed between two dimensions, or merely got other keys."""
     sign, key = F.col("sign"), F.col("product_key")

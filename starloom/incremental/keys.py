@@ -1,7 +1,7 @@
-"""Customer keys that never change, and sales that wait for theirs.
+"""Surrogate keys that never change, and sales that wait for theirs.
 
-The gold layer's keys are positions, which shift whenever a customer is added. Anything that is stored across loads
-needs these keys instead.
+The gold layer's keys are positions, which shift whenever a customer or a product version is added. Anything that is
+stored across loads needs these keys instead.
 """
 
 from __future__ import annotations
@@ -10,42 +10,53 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.numbering import assign_surrogate_key
-from starloom.operators.rows import drop_null_keys
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.rows import drop_null_keys, union_all
 from starloom.plans.gold import lookup_customer_key
-from starloom.sources.snapshots import TableSet
+from starloom.sources.snapshots import Store
 
-_KEYS = "customer_keys"
 _SALES = "keyed_sales"
 _WAITING = "waiting"
 
 
-class CustomerKeyMap:
-    """An append-only table that gives each customer id its key."""
+class KeyMap:
+    """An append-only table that gives each value of a `natural` key its surrogate `key`."""
 
-    def __init__(self, store: TableSet):
+    def __init__(self, store: Store, natural: str, key: str):
+        self.natural = natural
+        self.key = key
         self._store = store
+        self._table = f"{key}s"
 
-    def extend(self, raw: DataFrame) -> None:
-        """Give the next free keys to an extract's unknown ids, in ascending order of id."""
-        ids = drop_null_keys(raw, ["cst_id"]).select(F.col("cst_id").alias("customer_id")).distinct()
+    def extend(self, *sources: DataFrame) -> None:
+        """Give the next free keys, in ascending order, to the unknown values in some tables of one column each."""
+        values = union_all([source.toDF(self.natural) for source in sources])
+        unknown, used = drop_null_keys(values, [self.natural]).distinct(), 0
         with self._store.change() as change:
-            used, batch_no = 0, change.notes.get("key_batches", 0) + 1
-            if _KEYS in change.tables:
-                known = change.read(_KEYS)
-                used, ids = known.count(), ids.join(known, "customer_id", "left_anti")
-            keyed = assign_surrogate_key(ids, ["customer_id"], "customer_key", first=used + 1)
-            change.append(_KEYS, keyed.select("customer_id", "customer_key", F.lit(batch_no).alias("batch_no")))
-            change.notes["key_batches"] = batch_no
+            if self._table in change.tables:
+                known = change.read(self._table)
+                unknown, used = unknown.join(known, self.natural, "left_anti"), known.count()
+            batch_no = change.notes[f"{self.key}_batches"] = change.notes.get(f"{self.key}_batches", 0) + 1
+            keyed = assign_surrogate_key(unknown, [self.natural], self.key, first=used + 1)
+            change.append(self._table, keyed.select(self.natural, self.key, F.lit(batch_no).alias("batch_no")))
 
     def read(self) -> DataFrame:
-        """Each `customer_id` with its `customer_key` and the `batch_no`, from 1, that brought it."""
-        return self._store.read(_KEYS)
+        """Each value with its key and the `batch_no`, from 1, that brought it."""
+        return self._store.read(self._table)
 
     def compare_with_renumbering(self) -> DataFrame:
-        """Each key beside the one that numbering all ids afresh would give. `is_new` marks ids of later batches."""
-        keys = assign_surrogate_key(self.read(), ["customer_id"], "renumbered_key")
-        return keys.select("customer_id", "customer_key", (F.col("batch_no") > 1).alias("is_new"), "renumbered_key")
+        """Each key beside the one that numbering all values afresh would give. `is_new` marks later batches."""
+        keys = assign_surrogate_key(self.read(), [self.natural], "renumbered_key")
+        return keys.select(self.natural, self.key, (F.col("batch_no") > 1).alias("is_new"), "renumbered_key")
+
+
+def customer_keys(store: Store) -> KeyMap:
+    """One key per customer id."""
+    return KeyMap(store, "customer_id", "customer_key")
+
+
+def product_keys(store: Store) -> KeyMap:
+    """One key per product number, which a new version or a move to another category leaves as it is."""
+    return KeyMap(store, "product_number", "product_key")
 
 
 class KeyedSales:
@@ -54,7 +65,7 @@ class KeyedSales:
     Lines whose customer isn't known yet lie in a partition of their own, so a backfill reads and rewrites only them.
     """
 
-    def __init__(self, store: TableSet):
+    def __init__(self, store: Store):
         self._store = store
 
     def load(self, sales: DataFrame, keys: DataFrame) -> None:
@@ -75,5 +86,5 @@ class KeyedSales:
 
 
 def _keyed(sales: DataFrame, keys: DataFrame) -> DataFrame:
-    keyed = lookup_customer_key(sales, keys, hot=find_hot_keys(sales, "sls_cust_id"))
-    return keyed.withColumn(_WAITING, (F.isnotnull("sls_cust_id") & F.isnull("customer_key")).cast("int"))
+    is_waiting = F.isnotnull("sls_cust_id") & F.isnull("customer_key")
+    return lookup_customer_key(sales, keys).withColumn(_WAITING, is_waiting.cast("int"))

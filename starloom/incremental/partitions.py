@@ -15,8 +15,11 @@ DEFAULT_BUCKETS = 8
 
 
 def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add the number of the bucket that each row's key falls in."""
-    return rows.withColumn(BUCKET, F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
+    """Add the number of the bucket that each row's key falls in.
+
+    The hash is that of Spark's shuffles, so after a shuffle on the key each task writes to few buckets.
+    """
+    return rows.withColumn(BUCKET, F.pmod(F.hash(key), F.lit(buckets)))
 
 
 def partitions_of(rows: DataFrame, column: str) -> list[PartitionValue]:

@@ -12,11 +12,15 @@ from starloom.operators.history import close_validity_ranges
 from starloom.operators.joins import split_by_key
 from starloom.operators.profiling import fingerprint
 from starloom.plans.silver import tidy_products
+from starloom.scratch import pin
 from starloom.sources.feeds import BRONZE_COLUMNS, PRODUCTS
-from starloom.sources.snapshots import Change, TableSet
+from starloom.sources.snapshots import Change, Store
 
 _RAW = tuple(BRONZE_COLUMNS[PRODUCTS])
 
+# What is noted beside the table.
+_BUCKETS, _MERGED = "product_buckets", "merged_product_extracts"
+
 
 def apply_corrections(versions: DataFrame, delta: DataFrame) -> DataFrame:
     """The raw versions after an extract: all of its rows, and the earlier ones whose id it doesn't send again."""
@@ -31,7 +35,7 @@ class ProductHistory:
     cleansing would lose. Only the products that an extract touches have their ranges closed anew.
     """
 
-    def __init__(self, store: TableSet):
+    def __init__(self, store: Store):
         self._store = store
 
     def load(self, raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
@@ -46,13 +50,13 @@ class ProductHistory:
         otherwise be added twice.
         """
         extract = fingerprint(delta)
-        if extract in self._store.current().notes["extracts"]:
+        if extract in self._store.current().notes[_MERGED]:
             return
         with self._store.change() as change:
             corrected, _ = split_by_key(change.read(PRODUCTS), delta, "prd_id")
-            keys = corrected.select("prd_key").union(delta.select("prd_key"))
+            keys = pin(corrected.select("prd_key").union(delta.select("prd_key")), "touched-products")
             _revise(change, keys, lambda versions: apply_corrections(versions, delta))
-            change.notes["extracts"] = [*change.notes["extracts"], extract]
+            change.notes[_MERGED] = [*change.notes[_MERGED], extract]
 
     def read(self) -> DataFrame:
         """The history as silver has it."""
@@ -69,12 +73,12 @@ def add_versions(change: Change, raw: DataFrame, buckets: int = DEFAULT_BUCKETS)
 
 def _start(change: Change, raw: DataFrame, buckets: int) -> None:
     change.replace(PRODUCTS, _closed(raw, buckets), BUCKET)
-    change.notes.update(buckets=buckets, extracts=[])
+    change.notes.update({_BUCKETS: buckets, _MERGED: []})
 
 
 def _revise(change: Change, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the raw versions of some products with what `edit` makes of them."""
-    buckets = change.notes["buckets"]
+    buckets = change.notes[_BUCKETS]
     touched = partitions_of(with_bucket(keys, "prd_key", buckets), BUCKET)
     # Matching by hash includes the null key. A collision merely closes one more product's ranges to the same dates.
     hashed = [rows.withColumn("hash", F.xxhash64("prd_key")) for rows in (change.read(PRODUCTS, touched), keys)]

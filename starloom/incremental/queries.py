@@ -2,25 +2,31 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.clock import TODAY
 from starloom.incremental import history
 from starloom.incremental.customers import CustomerTable
-from starloom.incremental.keys import CustomerKeyMap, KeyedSales
+from starloom.incremental.keys import KeyedSales, customer_keys, product_keys
 from starloom.incremental.products import ProductHistory, apply_corrections
 from starloom.incremental.sales import SalesTable
+from starloom.incremental.star import IncrementalStar
 from starloom.plans.extracts import sales_of, silver_of
 from starloom.plans.gold import dim_products
-from starloom.plans.silver import silver_products
+from starloom.plans.silver import silver_products, tidy_products
 from starloom.session import side_by_side
 from starloom.sources.feeds import (
     CATEGORIES,
     CUSTOMER_DELTA,
     CUSTOMERS,
+    DELTAS,
     PRODUCT_DELTA,
     PRODUCTS,
     SALES,
     SALES_DELTA,
+    Tables,
     read_extracts,
 )
 from starloom.sources.snapshots import scratch_tables
@@ -52,21 +58,37 @@ def update_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_sales(spark, data_dir, with_summary=True).summary()
 
 
+def merge_star(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Each sale, with its lasting keys and what they lead to, after a stored star has taken in the next extract."""
+    extracts, star = read_extracts(spark, data_dir), IncrementalStar(scratch_tables(spark))
+    star.load(extracts, today)
+    star.merge(Tables(lambda feed: extracts[DELTAS[feed]]))
+    return star.read().lines("customer_key", "customer_id", "country", "product_key", "product_number", "category")
+
+
 def stable_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lasting key of each customer of both extracts, beside the key that renumbering would give."""
-    extracts, keys = read_extracts(spark, data_dir), CustomerKeyMap(scratch_tables(spark))
-    keys.extend(extracts[CUSTOMERS])
-    keys.extend(extracts[CUSTOMER_DELTA])
+    extracts, keys = read_extracts(spark, data_dir), customer_keys(scratch_tables(spark))
+    for name in (CUSTOMERS, CUSTOMER_DELTA):
+        keys.extend(extracts[name].select("cst_id"))
+    return keys.compare_with_renumbering()
+
+
+def stable_product_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lasting key of each product number of both extracts, beside the key that renumbering would give."""
+    extracts, keys = read_extracts(spark, data_dir), product_keys(scratch_tables(spark))
+    for name in (PRODUCTS, PRODUCT_DELTA):
+        keys.extend(tidy_products(extracts[name]).select("prd_key"))
     return keys.compare_with_renumbering()
 
 
 def backfill_late_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored sales lines that get their customer key only with the next extract."""
     extracts, store = read_extracts(spark, data_dir), scratch_tables(spark)
-    keys, sales = CustomerKeyMap(store), KeyedSales(store)
-    keys.extend(extracts[CUSTOMERS])
+    keys, sales = customer_keys(store), KeyedSales(store)
+    keys.extend(extracts[CUSTOMERS].select("cst_id"))
     sales.load(sales_of(spark, data_dir), keys.read())
-    keys.extend(extracts[CUSTOMER_DELTA])
+    keys.extend(extracts[CUSTOMER_DELTA].select("cst_id"))
     sales.backfill(keys.read())
     backfilled = sales.read().where("backfilled")
     return backfilled.select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_sales", "customer_key")
@@ -90,6 +112,11 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.customer_history(extracts[CUSTOMERS].unionByName(extracts[CUSTOMER_DELTA]))
 
 
+def sales_at_customer_version(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sale with the marital status and gender that the CRM held on its order date."""
+    return history.sales_at_customer_version(sales_of(spark, data_dir), customer_history(spark, data_dir))
+
+
 def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sale with the cost that was valid on its order date."""
     silver = silver_of(spark, data_dir)

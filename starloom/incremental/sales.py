@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,31 +16,36 @@ from starloom.plans.silver import screen_sales, silver_sales
 from starloom.scratch import pin
 from starloom.session import side_by_side
 from starloom.sources.feeds import BRONZE_COLUMNS, QUARANTINE, SALES
-from starloom.sources.snapshots import Change, PartitionValue, TableSet
+from starloom.sources.snapshots import Change, PartitionValue, Store
 
 MONTH = "order_month"
 SUMMARY = "monthly_summary"
 
-_SUMMARIZED = (MONTH, "sls_prd_key", "sls_sales", "sls_quantity")
 _MEASURES = ("line_count", "revenue", "units")
 
+# What is noted beside the table.
+_MERGED = "merged_sales_extracts"
+
 
 class SalesTable:
-    """Sales lines in one folder per order month. A merge rewrites only the months that gain or lose lines."""
+    """Sales lines in one folder per order month.
 
-    def __init__(self, store: TableSet):
+    A merge rewrites only the months that lose lines. A month that merely gains some, however long ago it was, gets
+    further files. `add_columns` can extend the cleansed lines before they are stored, for instance with keys.
+    """
+
+    def __init__(self, store: Store, add_columns: Callable[[DataFrame], DataFrame] = lambda lines: lines):
         self._store = store
+        self._add_columns = add_columns
 
     def load(self, raw: DataFrame, with_summary: bool = False) -> None:
         """Start afresh from a full extract. A summary, once asked for, is updated by every later load and merge."""
-        lines = _with_month(silver_sales(raw))
         with self._store.change() as change:
-            steps = [lambda: change.replace(SALES, lines, MONTH)]
+            change.replace(SALES, _by_month(self._as_stored(silver_sales(raw))), MONTH)
             if with_summary or SUMMARY in change.tables:
-                steps.append(lambda: change.replace(SUMMARY, _summarize(lines), MONTH))
-            side_by_side(change.spark, *steps)
+                change.replace(SUMMARY, _by_month(_summarize(change.read(SALES))), MONTH)
             change.create(QUARANTINE, BRONZE_COLUMNS[SALES] | {"reason": "string"})
-            change.notes["extracts"] = []
+            change.notes[_MERGED] = []
 
     def merge(self, raw: DataFrame) -> None:
         """Replace every stored order that an extract restates, whatever its date, and add the extract's other lines.
@@ -48,22 +55,22 @@ class SalesTable:
         order number would otherwise be added twice.
         """
         extract = fingerprint(raw)
-        if extract in self._store.current().notes["extracts"]:
+        if extract in self._store.current().notes[_MERGED]:
             return
         accepted, rejected = screen_sales(raw)
-        added = pin(_with_month(accepted), "added")
+        added = pin(self._as_stored(accepted), "added")
         with self._store.change() as change:
+            # Of the months that lose nothing, only the order numbers are read.
             restated, _ = split_by_key(change.read(SALES), added, "sls_ord_num")
-            removed = pin(restated.select(*_SUMMARIZED), "removed")
-            months = partitions_of(added.select(MONTH).union(removed.select(MONTH)), MONTH)
-            _, staying = split_by_key(change.read(SALES, months), added, "sls_ord_num")
+            losing = partitions_of(restated, MONTH)
+            removed, staying = split_by_key(change.read(SALES, losing), added, "sls_ord_num")
             side_by_side(
                 change.spark,
-                lambda: change.replace_partitions(SALES, staying.unionByName(added), months),
+                lambda: change.replace_partitions(SALES, _by_month(staying.unionByName(added)), losing),
                 lambda: change.append(QUARANTINE, rejected),
-                lambda: _update_summary(change, months, added, removed),
+                lambda: _update_summary(change, added, removed, losing),
             )
-            change.notes["extracts"] = [*change.notes["extracts"], extract]
+            change.notes[_MERGED] = [*change.notes[_MERGED], extract]
 
     def lines(self) -> DataFrame:
         """All sales lines, as silver has them."""
@@ -77,9 +84,13 @@ class SalesTable:
         """Lines, revenue and units per order month and product number."""
         return self._store.read(SUMMARY)
 
+    def _as_stored(self, lines: DataFrame) -> DataFrame:
+        return self._add_columns(lines).withColumn(MONTH, F.trunc("sls_order_dt", "month"))
+
 
-def _with_month(lines: DataFrame) -> DataFrame:
-    return lines.withColumn(MONTH, F.trunc("sls_order_dt", "month"))
+def _by_month(rows: DataFrame) -> DataFrame:
+    """Give each month a few large files rather than one per task. A large month is still split over many tasks."""
+    return rows.hint("rebalance", MONTH)
 
 
 def _summarize(lines: DataFrame, sign: int = 1) -> DataFrame:
@@ -88,10 +99,11 @@ def _summarize(lines: DataFrame, sign: int = 1) -> DataFrame:
     return groups.agg(*[(measure * sign).alias(name) for measure, name in zip(measures, _MEASURES)])
 
 
-def _update_summary(change: Change, months: list[PartitionValue], added: DataFrame, removed: DataFrame) -> None:
-    """Adjust the stored totals by the difference, without reading the lines that stay."""
+def _update_summary(change: Change, added: DataFrame, removed: DataFrame, losing: list[PartitionValue]) -> None:
+    """Adjust the totals of the months that gain or lose lines by the difference, rather than sum them afresh."""
     if SUMMARY not in change.tables:
         return
+    months = {*losing, *partitions_of(added, MONTH)}
     parts = union_all([change.read(SUMMARY, months), _summarize(added), _summarize(removed, sign=-1)])
     totals = parts.groupBy(MONTH, "product_number").agg(*[F.sum(name).alias(name) for name in _MEASURES])
-    change.replace_partitions(SUMMARY, totals.where(F.col("line_count") > 0), months)
+    change.replace_partitions(SUMMARY, _by_month(totals.where(F.col("line_count") > 0)), months)

@@ -27,8 +27,7 @@ def link_to_smallest(rows: DataFrame, keys: Sequence[str], node: str) -> DataFra
     members = drop_null_keys(rows, [*keys, node]).select(key.alias("key"), F.col(node).alias("node"))
     groups = members.groupBy("key").agg(F.min("node").alias("parent"), F.max("node").alias("largest"))
     shared = groups.where("parent < largest")
-    linked = enrich(members, shared, "key", "key", ["parent"], hot=find_hot_keys(members, "key"))
-    return linked.where("parent < node").select("node", "parent")
+    return enrich(members, shared, "key", "key", ["parent"]).where("parent < node").select("node", "parent")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

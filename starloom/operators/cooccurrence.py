@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
-from starloom.operators.skew import find_hot_keys
 from starloom.scratch import pin
 from starloom.session import shuffle_partitions
 
@@ -92,7 +91,7 @@ def _sizes(rows: DataFrame) -> DataFrame:
 
 
 def _with_size(rows: DataFrame, sizes: DataFrame) -> DataFrame:
-    return enrich(rows, sizes, "basket", "basket", ["size"], hot=find_hot_keys(rows, "basket"))
+    return enrich(rows, sizes, "basket", "basket", ["size"])
 
 
 def _count_pairs(meetings: DataFrame) -> DataFrame:

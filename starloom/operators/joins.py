@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import drop_null_keys
-from starloom.operators.skew import HotKeys, find_hot_keys, salt
+from starloom.operators.skew import HotKeys, find_hot_keys, is_small, salt
 from starloom.session import shuffle_partitions
 
 
@@ -27,17 +27,21 @@ def enrich(
     Null keys never match. A key that `right` holds several times multiplies its rows, unless `require_unique`
     turns that into a `ValueError`.
 
-    `hot` holds what `find_hot_keys` found in either side. A side's rows with a hot key are salted over all tasks,
-    and only the other side's rows with that key are copied to meet them. The rows are the same whatever `hot` says.
-    Nothing is forced into a broadcast: Spark picks one when `right` measures small enough, and splits whatever skew
-    remains.
+    A side's rows with a hot key are salted over all tasks, and only the other side's rows with that key are copied
+    to meet them. Nothing is forced into a broadcast: Spark picks one when `right` measures small enough, and splits
+    whatever skew remains.
+
+    `left` is probed for hot keys unless `right` is that small. A caller can pass `hot` instead: the hot keys of
+    either side, found on a cheaper plan or known beforehand. The rows are the same whatever it says.
     """
     lookup = drop_null_keys(right, [right_on]).select(F.col(right_on).alias("_key"), *columns)
     if require_unique:
         _check_unique(lookup, right_on)
+    if hot is None:
+        hot = {} if is_small(right) else find_hot_keys(left, left_on)
     key, found = F.col(left_on), F.col("_key")
-    hot_left = (hot or {}).get(left_on, [])
-    hot_right = [value for value in (hot or {}).get(right_on, []) if value not in (*hot_left, None)]
+    hot_left = hot.get(left_on, [])
+    hot_right = [value for value in hot.get(right_on, []) if value not in (*hot_left, None)]
     if hot_right:
         hot_right = [value for (value,) in lookup.where(found.isin(hot_right)).select(found).distinct().collect()]
     if not hot_left and not hot_right:
@@ -56,7 +60,7 @@ def enrich(
 def split_by_key(rows: DataFrame, others: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
     """The rows whose non-null `key` occurs in `others`, and the rest: a semi and an anti join, salted if need be."""
     keys = others.select(key).distinct().withColumn("_occurs", F.lit(True))
-    marked = enrich(rows, keys, key, key, ["_occurs"], hot=find_hot_keys(rows, key))
+    marked = enrich(rows, keys, key, key, ["_occurs"])
     return marked.where(F.isnotnull("_occurs")).drop("_occurs"), marked.where(F.isnull("_occurs")).drop("_occurs")
 
 

@@ -16,7 +16,7 @@ from starloom.operators.history import current_rows
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import select_rename
-from starloom.operators.skew import HotKeys, find_hot_keys, is_small
+from starloom.operators.skew import HotKeys, find_hot_keys
 
 # The business name of each gold column, and the silver column that it shows.
 CUSTOMER_COLUMNS = {
@@ -69,14 +69,9 @@ def join_location(customers: DataFrame, locations: DataFrame, hot: HotKeys | Non
     return enrich(customers, locations, "cst_key", "cid", ["cntry"], hot=hot)
 
 
-def join_category(products: DataFrame, categories: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def join_category(products: DataFrame, categories: DataFrame) -> DataFrame:
     """Add the ERP's category, subcategory and maintenance flag by category id."""
-    return enrich(products, categories, "cat_id", "id", ["cat", "subcat", "maintenance"], hot=hot)
-
-
-def hot_category_ids(products: DataFrame, categories: DataFrame) -> HotKeys:
-    """The ids to spread in `join_category`: none as long as the category list is small enough to broadcast."""
-    return {} if is_small(categories) else find_hot_keys(products, "cat_id")
+    return enrich(products, categories, "cat_id", "id", ["cat", "subcat", "maintenance"])
 
 
 def lookup_product_key(
@@ -93,6 +88,13 @@ def lookup_customer_key(
     return enrich(sales, customers, "sls_cust_id", "customer_id", columns, hot=hot)
 
 
+def lookup_keys(sales: DataFrame, products: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+    """Add both dimensions' keys to each line. One probe of the sales serves both lookups."""
+    if hot is None:
+        hot = find_hot_keys(sales, "sls_prd_key", "sls_cust_id")
+    return lookup_customer_key(lookup_product_key(sales, products, hot=hot), customers, hot=hot)
+
+
 def customer_attributes(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows of the customer dimension without their keys. The CRM's gender wins where it has one."""
     hot_numbers = find_hot_keys(customers, "cst_key")
@@ -104,8 +106,7 @@ def customer_attributes(customers: DataFrame, demographics: DataFrame, locations
 
 def product_attributes(products: DataFrame, categories: DataFrame) -> DataFrame:
     """The rows of the product dimension without their keys: current versions with their categories."""
-    joined = join_category(current_rows(products, "prd_end_dt"), categories, hot_category_ids(products, categories))
-    return select_rename(joined, PRODUCT_COLUMNS)
+    return select_rename(join_category(current_rows(products, "prd_end_dt"), categories), PRODUCT_COLUMNS)
 
 
 def dim_customers(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
@@ -120,5 +121,4 @@ def dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
 
 def fact_sales(sales: DataFrame, products: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Every sales line with the dimensions' keys in place of its natural ones; null where a dimension lacks it."""
-    keyed = lookup_customer_key(lookup_product_key(sales, products, hot=hot), customers, hot=hot)
-    return select_rename(keyed, FACT_COLUMNS)
+    return select_rename(lookup_keys(sales, products, customers, hot), FACT_COLUMNS)

@@ -159,8 +159,7 @@ def join_location(spark: SparkSession, data_dir: str) -> DataFrame:
 def join_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """All cleansed product versions with their ERP categories."""
     tables = silver_of(spark, data_dir)
-    products, categories = tables[PRODUCTS], tables[CATEGORIES]
-    return gold.join_category(products, categories, gold.hot_category_ids(products, categories))
+    return gold.join_category(tables[PRODUCTS], tables[CATEGORIES])
 
 
 def prefer_source(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -181,14 +180,12 @@ def assign_surrogate_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_product_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed sales with the product key beside the product number."""
-    sales = sales_of(spark, data_dir)
-    return gold.lookup_product_key(sales, dim_products(spark, data_dir), hot=find_hot_keys(sales, "sls_prd_key"))
+    return gold.lookup_product_key(sales_of(spark, data_dir), dim_products(spark, data_dir))
 
 
 def lookup_customer_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleansed sales with the customer key beside the customer id."""
-    sales = sales_of(spark, data_dir)
-    return gold.lookup_customer_key(sales, dim_customers(spark, data_dir), hot=find_hot_keys(sales, "sls_cust_id"))
+    return gold.lookup_customer_key(sales_of(spark, data_dir), dim_customers(spark, data_dir))
 
 
 def _join_customers(tables: Tables, feed: str, join: Callable[..., DataFrame]) -> DataFrame:

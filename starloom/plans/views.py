@@ -29,13 +29,14 @@ def publish_gold_views(spark: SparkSession, silver: str, schema: str) -> None:
     customers = _enriched(
         f"`{silver}`.{CUSTOMERS}",
         {f"`{silver}`.{DEMOGRAPHICS}": ("cst_key", "cid"), f"`{silver}`.{LOCATIONS}": ("cst_key", "cid")},
-        gold.CUSTOMER_COLUMNS | {"gender": gender},
+        gold.CUSTOMER_COLUMNS | {"gender": gender, "origin": _origin(DEMOGRAPHICS, LOCATIONS)},
     )
-    products = _enriched(
-        f"(SELECT * FROM `{silver}`.{PRODUCTS} WHERE prd_end_dt IS NULL)",
+    versions = _enriched(
+        f"`{silver}`.{PRODUCTS}",
         {f"`{silver}`.{CATEGORIES}": ("cat_id", "id")},
-        gold.PRODUCT_COLUMNS,
+        gold.PRODUCT_COLUMNS | {"origin": _origin(PRODUCTS, CATEGORIES)},
     )
+    products = f"{versions} WHERE prd_end_dt IS NULL"
     definitions = {
         "dim_customers": _numbered(customers, gold.CUSTOMER_ORDER, "customer_key", slices),
         "dim_products": _numbered(products, gold.PRODUCT_ORDER, "product_key", slices),
@@ -58,14 +59,21 @@ def _enriched(base: str, lookups: Mapping[str, tuple[str, str]], columns: Mappin
     return f"SELECT {picked} FROM {base} {joins}"
 
 
+def _origin(*tables: str) -> str:
+    """SQL for a number that tells even identical rows apart, by where their source rows lie in their files."""
+    places = ", ".join(f"{table}._metadata.file_name, {table}._metadata.row_index" for table in tables)
+    return f"xxhash64({places})"
+
+
 def _numbered(rows: str, order_by: Sequence[str], key: str, slices: int) -> str:
     """SQL that numbers the rows of a query from 1 without sorting them in one task.
 
     The sort keys with the smallest hashes serve as fence posts: they are spread evenly over the order, and are the
     same each time the view is evaluated. A binary search finds each row's slice between the posts. Its number is
-    then its place in the slice plus the rows of all earlier slices.
+    then its place in the slice plus the rows of all earlier slices. The rows' `origin` ends the sort key, so a long
+    run of identical rows is cut into slices too.
     """
-    sort_key = ", ".join(f"{name} IS NULL, {name}" for name in order_by)
+    sort_key = ", ".join([*[f"{name} IS NULL, {name}" for name in order_by], "origin"])
     steps = ", ".join(str(2**power) for power in reversed(range((slices - 1).bit_length())))
     return f"""
         WITH sortable AS (SELECT *, struct({sort_key}) AS sort_key FROM ({rows})),
@@ -80,6 +88,6 @@ def _numbered(rows: str, order_by: Sequence[str], key: str, slices: int) -> str:
         ),
         starts AS (SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS earlier FROM sliced GROUP BY slice),
         placed AS (SELECT *, row_number() OVER (PARTITION BY slice ORDER BY sort_key) AS place FROM sliced)
-        SELECT /*+ BROADCAST(starts) */ earlier + place AS {key}, * EXCEPT (sort_key, slice, earlier, place)
-        FROM placed JOIN starts USING (slice)
+        SELECT /*+ BROADCAST(starts) */ earlier + place AS {key}, * EXCEPT (origin, sort_key, slice, earlier, place)
+        FROM placed LEFT JOIN starts USING (slice)
     """

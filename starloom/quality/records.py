@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from starloom.operators.history import all_but_one
 from starloom.operators.joins import enrich
-from starloom.operators.skew import find_hot_keys
 from starloom.plans.silver import latest_customer_records
 
 
 def dropped_customer_records(raw: DataFrame) -> DataFrame:
     """Every raw customer record that the silver load discards, with the reason."""
     winners = latest_customer_records(raw).select("cst_id", F.struct(*raw.columns).alias("kept"))
-    compared = enrich(raw, winners, "cst_id", "cst_id", ["kept"], hot=find_hot_keys(raw, "cst_id"))
+    compared = enrich(raw, winners, "cst_id", "cst_id", ["kept"])
     kept_date = F.col("kept.cst_create_date")
     reason = (
         F.when(F.isnull("cst_id"), "no_id")

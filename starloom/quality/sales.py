@@ -12,9 +12,9 @@ from starloom.functions.measures import line_value, repair_amount, repair_price,
 from starloom.operators.joins import enrich
 from starloom.operators.quantiles import lower_median
 from starloom.operators.rows import union_all
-from starloom.operators.skew import find_hot_keys
 from starloom.plans.silver import raw_measures
 from starloom.plans.star import Star
+from starloom.scratch import pin
 from starloom.sources.feeds import SALES_DATES
 
 
@@ -70,10 +70,10 @@ def repeated_sales_lines(raw: DataFrame) -> DataFrame:
 def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
     """The cleansed lines whose price is more than `factor` times above or below their product's median price."""
     priced = sales.where(F.isnotnull("sls_prd_key") & (F.col("sls_price") > 0))
-    medians = lower_median(priced, "sls_prd_key", "sls_price", "median_price")
+    medians = pin(lower_median(priced, "sls_prd_key", "sls_price", "median_price"), "medians")
     price, median = F.col("sls_price").cast("bigint"), F.col("median_price").cast("bigint")
     return (
-        enrich(priced, medians, "sls_prd_key", "sls_prd_key", ["median_price"], hot=find_hot_keys(sales, "sls_prd_key"))
+        enrich(priced, medians, "sls_prd_key", "sls_prd_key", ["median_price"])
         .where((price > median * factor) | (price * factor < median))
         .select("sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_price", "median_price")
     )

@@ -39,7 +39,7 @@ def frequent_subcategory_sets(
     """
     spark = sales.sparkSession
     items = drop_null_keys(products, ["subcategory"]).select("product_number", "subcategory").distinct()
-    lines = lookup_product_key(sales, items, ["subcategory"], find_hot_keys(sales, "sls_prd_key"))
+    lines = lookup_product_key(sales, pin(items, "subcategories"), ["subcategory"])
     orders = drop_null_keys(lines, ["sls_ord_num", "subcategory"]).groupBy("sls_ord_num")
     baskets = pin(orders.agg(F.collect_set("subcategory").alias("items")).select("items"), "baskets")
 

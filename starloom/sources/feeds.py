@@ -31,7 +31,9 @@ FEED_FILES = {
     LOCATIONS: "source_erp/LOC_A101.csv",
     CATEGORIES: "source_erp/PX_CAT_G1V2.csv",
 }
-FEEDS = tuple(FEED_FILES)
+CRM_FEEDS = (CUSTOMERS, PRODUCTS, SALES)
+ERP_FEEDS = (DEMOGRAPHICS, LOCATIONS, CATEGORIES)
+FEEDS = CRM_FEEDS + ERP_FEEDS
 
 # The table that holds the next extract of each CRM feed.
 DELTAS = {CUSTOMERS: CUSTOMER_DELTA, PRODUCTS: PRODUCT_DELTA, SALES: SALES_DELTA}

@@ -15,7 +15,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from functools import partial
@@ -71,11 +71,20 @@ class Snapshot:
 class Change(Snapshot):
     """The next version while it is being written. It reads its own writes, which nobody else sees yet.
 
-    Different tables may be written from different threads.
+    Different tables may be written from different threads. A change can also stand in for its `TableSet`, so that
+    several jobs that would each publish on their own are published as one.
     """
 
     written: list[SharedPath] = field(default_factory=list)
 
+    def current(self) -> Snapshot:
+        """The tables as written so far."""
+        return self
+
+    def change(self) -> AbstractContextManager[Change]:
+        """Let a block's writes join this change."""
+        return nullcontext(self)
+
     def create(self, name: str, columns: Columns, partition_by: str | None = None) -> None:
         """Make a table empty, with these columns."""
         self.tables[name] = StoredTable(columns, [], partition_by)
@@ -93,7 +102,10 @@ class Change(Snapshot):
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
+        """Add rows to a table, creating it if need be.
+
+        Each task writes a file to every partition that it has rows for. Rebalance rows that span many partitions.
+        """
         table = self.tables.get(name) or StoredTable(dict(rows.dtypes))
         if dict(rows.dtypes) != table.columns:
             raise ValueError(f"{name} has the columns {table.columns}, not {dict(rows.dtypes)}")
@@ -101,8 +113,7 @@ class Change(Snapshot):
         target = SharedPath(self.spark, f"{self.root}/{name}/{load}")
         self.written.append(target)
         if table.partition_by:
-            # Rebalancing gives each partition a few large files, and still splits a large one over many tasks.
-            rows.hint("rebalance", table.partition_by).write.partitionBy(table.partition_by).parquet(str(target))
+            rows.write.partitionBy(table.partition_by).parquet(str(target))
             folders = [f"{load}/{entry}" for entry in target.names() if entry.startswith(f"{table.partition_by}=")]
         else:
             rows.write.parquet(str(target))
@@ -145,7 +156,8 @@ class TableSet:
         """Rewrite a table that many appends have left in small files. Stop any stream that feeds it first."""
         with self.change() as change:
             rows, partition_by = change.read(name), change.tables[name].partition_by
-            change.replace(name, rows if partition_by else rows.hint("rebalance"), partition_by)
+            gathered = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
+            change.replace(name, gathered, partition_by)
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that only versions older than the last `keep_versions` use.
@@ -178,6 +190,9 @@ class TableSet:
         return self._versions / f"{version:010}.json"
 
 
+Store = TableSet | Change
+
+
 def scratch_tables(spark: SparkSession) -> TableSet:
     """A new, empty set of tables that lasts as long as the application."""
     return TableSet(spark, scratch_path(spark, "tables"))

@@ -14,7 +14,6 @@ from starloom.incremental.partitions import BUCKET, DEFAULT_BUCKETS, partitions_
 from starloom.incremental.products import add_versions
 from starloom.jobs.records import route_records
 from starloom.operators.joins import enrich
-from starloom.operators.skew import find_hot_keys
 from starloom.plans.gold import fact_sales
 from starloom.plans.silver import latest_customer_records, screen_sales, silver_sales, tidy_customers
 from starloom.plans.star import Star
@@ -81,8 +80,7 @@ def stream_fact_sales(raw: DataFrame, star: Star, target: TableSet, interval: st
 
     def apply(change: Change, batch: DataFrame) -> None:
         dimensions = change.read("dim_products"), change.read("dim_customers")
-        hot = find_hot_keys(batch, "sls_prd_key", "sls_cust_id")
-        change.append("fact_sales", fact_sales(silver_sales(batch), *dimensions, hot))
+        change.append("fact_sales", fact_sales(silver_sales(batch), *dimensions))
 
     return start_stream(raw, target, apply, interval)
 
@@ -111,7 +109,8 @@ def stream_daily_revenue(
             .groupBy("sls_cust_id", F.col("sls_order_dt").alias("order_date"), F.year("sls_order_dt").alias(_YEAR))
             .agg(*[measure.alias(name) for name, measure in measures.items()])
         )
-        arrived = add_up(enrich(per_customer, change.read("countries"), "sls_cust_id", "customer_id", ["country"]))
+        countries = change.read("countries")
+        arrived = add_up(enrich(per_customer, countries, "sls_cust_id", "customer_id", ["country"], hot={}))
         try:
             _upsert(change, _DAILY_REVENUE, arrived.persist(), _YEAR, add_up)
         finally:

@@ -65,8 +65,10 @@ SELF_NAMED = [
     identity.duplicate_customer_candidates,
     identity.customer_identity_groups,
     incremental.stable_customer_keys,
+    incremental.stable_product_keys,
     incremental.product_dimension_diff,
     incremental.customer_history,
+    incremental.sales_at_customer_version,
     incremental.sales_at_product_version,
     reports.revenue_by_country_year,
     reports.business_totals,
@@ -104,6 +106,7 @@ DEFINITIONS = {query: query.__name__ for query in SELF_NAMED} | {
     incremental.merge_customers: "merged_customers",
     incremental.merge_product_versions: "merged_product_versions",
     incremental.merge_sales_orders: "merged_sales",
+    incremental.merge_star: "merged_star",
     incremental.update_monthly_summary: "merged_monthly_summary",
     incremental.backfill_late_customers: "backfilled_sales",
     streaming.stream_bronze_records: "record_counts",

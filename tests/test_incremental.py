@@ -2,12 +2,14 @@
 
 import pytest
 
+from starloom.clock import TODAY
 from starloom.incremental.customers import CustomerTable
-from starloom.incremental.keys import CustomerKeyMap, KeyedSales
+from starloom.incremental.keys import KeyedSales, customer_keys
 from starloom.incremental.products import ProductHistory
 from starloom.incremental.sales import SalesTable
+from starloom.incremental.star import IncrementalStar
 from starloom.plans.silver import silver_sales
-from starloom.sources.feeds import CUSTOMERS, PRODUCTS, QUARANTINE, SALES
+from starloom.sources.feeds import CUSTOMERS, LOCATIONS, PRODUCTS, QUARANTINE, SALES, Tables
 from starloom.sources.snapshots import Change
 from tests.support import bag, day, extract
 
@@ -87,6 +89,17 @@ def test_merging_sales(spark, sales_table):
     assert january and january < set(sales_table.lines().inputFiles())
 
 
+def test_a_late_order_rewrites_no_stored_line(spark, sales_table):
+    before = set(sales_table.lines().inputFiles())
+    sales_table.merge(lines(spark, ("late", 1, 20240120, 16)))
+    assert before < set(sales_table.lines().inputFiles())
+    assert (day("2024-01-01"), "P", 3, 25, 3) in bag(sales_table.summary())
+
+    sales_table.merge(lines(spark, ("late", 1, 20240220, 32), ("A", 1, 20240105, 64)))
+    assert sorted(row.sls_sales for row in sales_table.lines().collect()) == [2, 4, 8, 32, 64]
+    assert (day("2024-01-01"), "P", 2, 72, 2) in bag(sales_table.summary())
+
+
 def test_a_sales_merge_that_fails_changes_nothing_and_can_be_retried(spark, sales_table, monkeypatch):
     def append_all_but_quarantine(change, name, rows, append=Change.append):
         if name == QUARANTINE:
@@ -103,11 +116,11 @@ def test_a_sales_merge_that_fails_changes_nothing_and_can_be_retried(spark, sale
 
 
 def test_keys_last_and_waiting_sales_get_theirs(spark, store):
-    keys, sales = CustomerKeyMap(store), KeyedSales(store)
-    keys.extend(customers(spark, (20, "A", None), (10, "A", None), (10, "B", None), (None, "A", None)))
+    keys, sales = customer_keys(store), KeyedSales(store)
+    keys.extend(customers(spark, (20, "A", None), (10, "A", None), (10, "B", None), (None, "A", None)).select("cst_id"))
     sales.load(silver_sales(lines(spark, *[("A", buyer, 0, 1) for buyer in (20, 5, 5, 99, None)])), keys.read())
     for _ in range(2):
-        keys.extend(customers(spark, (30, "A", None), (5, "A", None), (20, "A", None)))
+        keys.extend(customers(spark, (30, "A", None), (5, "A", None), (20, "A", None)).select("cst_id"))
         sales.backfill(keys.read())
         assert bag(keys.compare_with_renumbering()) == bag(
             [(10, 1, False, 2), (20, 2, False, 3), (5, 3, True, 1), (30, 4, True, 4)]
@@ -115,3 +128,73 @@ def test_keys_last_and_waiting_sales_get_theirs(spark, store):
         assert bag(sales.read().select("sls_cust_id", "customer_key", "backfilled")) == bag(
             [(20, 2, False), (5, 3, True), (5, 3, True), (99, None, False), (None, None, False)]
         )
+
+
+@pytest.fixture
+def star(spark, store):
+    """Customer 20 has two addresses. The sales name customer 5 and product P before their records have come."""
+    feeds = {
+        CUSTOMERS: customers(spark, (20, "A", "2024-01-01")),
+        PRODUCTS: versions(spark, (1, "X", "2024-01-01")),
+        SALES: lines(spark, ("A", 20, 20240105, 1), ("B", 5, 20240205, 2), ("C", None, 20240305, 4)),
+        LOCATIONS: extract(spark, LOCATIONS, [("C", "US"), ("C", "DE")]),
+    }
+    star = IncrementalStar(store)
+    star.load(Tables(lambda feed: feeds[feed] if feed in feeds else extract(spark, feed, [])), TODAY)
+    return star
+
+
+@pytest.fixture
+def star_delta(spark):
+    feeds = {
+        CUSTOMERS: customers(spark, (5, "B", "2024-06-01"), (1, "C", "2024-06-01")),
+        PRODUCTS: versions(spark, (2, "P", "2023-01-01"), (3, "X", "2024-06-01")),
+        SALES: lines(spark, ("C", 1, 20240305, 8), (None, 7, 20240605, 16)),
+    }
+    return Tables(feeds.get)
+
+
+def contents(star):
+    stored = star.read()
+    return (
+        bag(stored.dim_customers.select("customer_key", "customer_id", "first_name", "country", "is_inferred")),
+        bag(stored.dim_products.select("product_key", "product_number", "product_id", "is_inferred")),
+        bag(stored.fact_sales.select("order_number", "product_key", "customer_key", "sales_amount")),
+    )
+
+
+def test_late_records_fill_in_their_dimension_rows_and_leave_the_fact_alone(star, star_delta):
+    assert contents(star) == (
+        bag([(1, 5, None, None, True), (2, 20, "A", "Germany", False)]),
+        bag([(1, "P", None, True), (2, "X", 1, False)]),
+        bag([("A", 1, 2, 1), ("B", 1, 1, 2), ("C", 1, None, 4)]),
+    )
+    before_march = {file for file in star.read().fact_sales.inputFiles() if "2024-03-01" not in file}
+    known = [(1, 5, "B", "Germany", False), (2, 20, "A", "Germany", False), (3, 1, "C", "Germany", False)]
+    for _ in range(2):
+        star.merge(star_delta)
+        assert contents(star) == (
+            bag([*known, (4, 7, None, None, True)]),
+            bag([(1, "P", 2, False), (2, "X", 3, False)]),
+            bag([("A", 1, 2, 1), ("B", 1, 1, 2), ("C", 1, 3, 8), (None, 1, 4, 16)]),
+        )
+    assert len(before_march) == 2 and before_march < set(star.read().fact_sales.inputFiles())
+
+
+def test_a_star_merge_that_fails_at_its_last_step_changes_no_table(star, star_delta, store, monkeypatch):
+    def replace_all_but_products(change, name, rows, replace=Change.replace):
+        if name == "dim_products":
+            raise OSError("disk full")
+        replace(change, name, rows)
+
+    version, before = store.current().version, contents(star)
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
+        patch.setattr(Change, "replace", replace_all_but_products)
+        star.merge(star_delta)
+    assert (store.current().version, contents(star)) == (version, before)
+    assert (customer_keys(store).read().count(), star.silver()[CUSTOMERS].count()) == (2, 1)
+
+
+def test_there_is_no_merge_before_the_first_load(store, star_delta):
+    with pytest.raises(LookupError, match="nothing to merge into"):
+        IncrementalStar(store).merge(star_delta)
