@@ -28,7 +28,7 @@ from starloom.plans.silver import cleanse, tidy_products
 from starloom.plans.star import DerivedStar, StoredStar
 from starloom.session import side_by_side
 from starloom.sources.feeds import CUSTOMERS, ERP_FEEDS, PRODUCTS, SALES, Tables
-from starloom.sources.snapshots import Change, Store, TableSet
+from starloom.sources.snapshots import Change, NotStoredError, Store, TableSet
 
 
 class IncrementalStar:
@@ -53,7 +53,7 @@ class IncrementalStar:
     def merge(self, delta: Tables) -> None:
         """Take in the next raw extract of the three CRM feeds. Merging it again changes nothing."""
         if SALES not in self._store.current().tables:
-            raise LookupError(f"No star has been loaded under {self._store.root}, so there is nothing to merge into")
+            raise NotStoredError(f"No star has been loaded under {self._store.root}, so there is nothing to merge into")
         with self._store.change() as change:
             side_by_side(
                 change.spark,

@@ -1,4 +1,4 @@
-"""A warehouse: three layers, a stored export of the star and a load log, under one folder."""
+"""A warehouse: three layers, the stored stars, the streams' tables and a load log, under one folder."""
 
 from __future__ import annotations
 
@@ -29,8 +29,13 @@ class Warehouse:
         self.bronze = Layer(spark, f"{root}/bronze", self.schema("bronze"), BRONZE_COLUMNS)
         self.silver = Layer(spark, f"{root}/silver", self.schema("silver"), SILVER_COLUMNS)
         self.export = TableSet(spark, f"{root}/export")
+        self.incremental = TableSet(spark, f"{root}/incremental")
         self.log = LoadLog(spark, f"{root}/load_log")
 
+    def stream_tables(self, name: str) -> TableSet:
+        """The tables that one streaming load maintains."""
+        return TableSet(self.spark, f"{self.root}/streams/{name}")
+
     def schema(self, layer: str) -> str:
         """A layer's name in the catalog."""
         return self.schema_prefix + layer

@@ -28,6 +28,14 @@ class Star(ABC):
     def lines(self, *attributes: str) -> DataFrame:
         """One row per fact row: its order number, dates and measures, and the named columns of the dimensions."""
 
+    def customer_attributes(self) -> DataFrame:
+        """The customer dimension without its key."""
+        return self.dim_customers.drop("customer_key")
+
+    def product_attributes(self) -> DataFrame:
+        """The product dimension without its key."""
+        return self.dim_products.drop("product_key")
+
 
 class DerivedStar(Star):
     """The star of a silver layer. A dimension is sorted and numbered only if its key is asked for, and then once."""
@@ -48,11 +56,9 @@ class DerivedStar(Star):
         return gold.fact_sales(self._silver[SALES], *self._lookups(["product_key"], ["customer_key"]))
 
     def customer_attributes(self) -> DataFrame:
-        """The customer dimension without its key."""
         return gold.customer_attributes(*self._customer_sources())
 
     def product_attributes(self) -> DataFrame:
-        """The product dimension without its key."""
         return gold.product_attributes(*self._product_sources())
 
     def lines(self, *attributes: str) -> DataFrame:

@@ -10,8 +10,28 @@ from starloom.clock import TODAY
 from starloom.operators.profiling import profile_columns
 from starloom.plans.extracts import sales_of, silver_of
 from starloom.plans.star import DerivedStar
-from starloom.quality import codes, keys, records, sales
-from starloom.sources.feeds import CUSTOMERS, DEMOGRAPHICS, FEEDS, PRODUCTS, SALES, SALES_DELTA, read_extracts
+from starloom.quality import checks, codes, deliveries, keys, records, sales
+from starloom.sources.feeds import (
+    CSV_RECORDS,
+    CUSTOMERS,
+    DEMOGRAPHICS,
+    FEEDS,
+    PRODUCTS,
+    SALES,
+    SALES_DELTA,
+    read_extracts,
+)
+
+
+def warehouse_checks(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """Whether the silver tables and the star pass each quality check."""
+    silver = silver_of(spark, data_dir, today)
+    return checks.warehouse_checks(silver, DerivedStar(silver))
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that each archived file adds to, and removes from, the one delivered before it."""
+    return deliveries.delivery_changes(read_extracts(spark, data_dir)[CSV_RECORDS])
 
 
 def profile_feeds(spark: SparkSession, data_dir: str) -> DataFrame:

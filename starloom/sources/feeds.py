@@ -7,6 +7,8 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.filesystem import SharedPath
+
 CUSTOMERS = "crm_cust_info"
 PRODUCTS = "crm_prd_info"
 SALES = "crm_prd_sales_details"
@@ -122,7 +124,15 @@ def check_extract_columns(spark: SparkSession, data_dir: str) -> None:
             raise ValueError(f"{feed} has the columns {dict(found)}, not {declared}")
 
 
-def stream_extracts(spark: SparkSession, data_dir: str, *names: str, batch_bytes: int = 2**36) -> DataFrame:
-    """Extracts that have the same columns as one stream, about `batch_bytes` of files at a time."""
-    reader = spark.readStream.schema(ddl(EXTRACT_COLUMNS[names[0]])).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(f"{data_dir}/{{{','.join(names)}}}.parquet")
+def stream_files(spark: SparkSession, path: str, like: str, batch_bytes: int = 2**36) -> DataFrame:
+    """Arriving Parquet files that have the columns of the extract `like`, about `batch_bytes` of them at a time."""
+    return spark.readStream.schema(ddl(EXTRACT_COLUMNS[like])).option("maxBytesPerTrigger", batch_bytes).parquet(path)
+
+
+def stream_extracts(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """Extracts that have the same columns as one stream."""
+    for name in names:
+        # A pattern that matches nothing is no error to Spark, which expects the files to come later.
+        if not SharedPath(spark, f"{data_dir}/{name}.parquet").exists():
+            raise FileNotFoundError(f"{data_dir} lacks {name}.parquet")
+    return stream_files(spark, f"{data_dir}/{{{','.join(names)}}}.parquet", like=names[0])

@@ -30,6 +30,10 @@ from starloom.sources.feeds import Columns, ddl
 PartitionValue = int | date | None
 
 
+class NotStoredError(LookupError):
+    """A table was asked for before the job that stores it has run."""
+
+
 @dataclass(frozen=True)
 class StoredTable:
     """A table's columns and its folders, relative to the table's own."""
@@ -57,7 +61,7 @@ class Snapshot:
     def read(self, name: str, partitions: Collection[PartitionValue] | None = None) -> DataFrame:
         """A table, or only some of its partitions."""
         if name not in self.tables:
-            raise LookupError(f"No table {name} has been stored under {self.root}")
+            raise NotStoredError(f"No table {name} has been stored under {self.root}")
         table = self.tables[name]
         folders = table.folders if partitions is None else table.folders_of(partitions)
         if not folders:

@@ -85,17 +85,16 @@ def stream_fact_sales(raw: DataFrame, star: Star, target: TableSet, interval: st
     return start_stream(raw, target, apply, interval)
 
 
-def stream_daily_revenue(
-    raw: DataFrame, customers: DataFrame, target: TableSet, interval: str | None = None
-) -> StreamingQuery:
+def stream_daily_revenue(raw: DataFrame, star: Star, target: TableSet, interval: str | None = None) -> StreamingQuery:
     """Add sales lines to stored totals per order day and country, however late they come.
 
-    `customers` is the customer dimension, with or without its key. Each customer's country is stored at the first
-    start: that of their first dimension row, so that a line counts once.
+    Each customer's country is stored at the first start: that of their first dimension row in `star`, so that a
+    line counts once.
     """
     if "countries" not in target.current().tables:
         # A customer's rows are numbered by country first, with null last, which is the order that min follows.
-        target.replace({"countries": customers.groupBy("customer_id").agg(F.min("country").alias("country"))})
+        first_country = F.min("country").alias("country")
+        target.replace({"countries": star.customer_attributes().groupBy("customer_id").agg(first_country)})
 
     measures = {"line_count": F.count("*"), "revenue": total("sls_sales"), "units": total("sls_quantity")}
 

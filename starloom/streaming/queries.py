@@ -50,5 +50,5 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the sales into totals per order day and country."""
     target, raw = scratch_tables(spark), stream_extracts(spark, data_dir, SALES)
-    loads.stream_daily_revenue(raw, star_of(spark, data_dir).customer_attributes(), target).awaitTermination()
+    loads.stream_daily_revenue(raw, star_of(spark, data_dir), target).awaitTermination()
     return loads.read_daily_revenue(target)

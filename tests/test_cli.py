@@ -1,29 +1,100 @@
 """The command line, from a delivery to a report."""
 
-from starloom.cli import main, ready_made_queries
-from tests.golden import GOLD, write_delivery
-from tests.support import bag
+import pytest
 
+from starloom.cli import main
+from starloom.cli.listings import REPORTS, STREAMS, Inputs, ready_made_queries
+from starloom.clock import TODAY
+from starloom.jobs.export import export_star, read_star
+from starloom.jobs.loads import load_silver
+from starloom.jobs.warehouse import Warehouse
+from starloom.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES, read_extracts
+from tests.golden import BRONZE, GOLD, LOADED_AT, SILVER, write_delivery
+from tests.messy import write_extract
+from tests.support import bag, run_sql
 
-def test_refresh_export_and_query(spark, tmp_path, capsys):
-    stored = ["--warehouse", str(tmp_path / "warehouse")]
-    refresh = ["refresh", *stored, "--loaded-at", "2025-06-15T12:00", "--source"]
+CLOCK = ["--loaded-at", LOADED_AT.isoformat()]
 
-    def result_of(name, *command):
-        assert main([*command, *stored, "--output", str(tmp_path / name)], spark) == 0
-        return bag(spark.read.parquet(str(tmp_path / name)))
 
-    assert main(["create-layers", *stored], spark) == 0
-    assert main([*refresh, write_delivery(tmp_path / "source")], spark) == 0
-    assert main([*refresh, str(tmp_path / "absent")], spark) == 1
-    assert main(["export", *stored], spark) == 0
-    assert result_of("fact", "sql", "SELECT * FROM gold.fact_sales") == bag(GOLD["fact_sales"])
+@pytest.fixture
+def status_of(spark, tmp_path):
+    """Run a command on the test's warehouse, and return its exit status."""
+    return lambda *command: main([*command, "--warehouse", str(tmp_path / "warehouse")], spark)
+
+
+@pytest.fixture
+def result_of(spark, status_of, tmp_path_factory):
+    """Run a command that must succeed, and return the table that it delivers."""
+
+    def run(*command):
+        output = str(tmp_path_factory.mktemp("output") / "result")
+        assert status_of(*command, "--output", output) == 0
+        return spark.read.parquet(output)
+
+    return run
+
+
+def test_refresh_export_and_query(status_of, result_of, tmp_path, capsys):
+    assert status_of("create-layers") == 0
+    assert status_of("refresh", *CLOCK, "--source", write_delivery(tmp_path / "source")) == 0
+    assert status_of("refresh", *CLOCK, "--source", str(tmp_path / "absent")) == 1
+    assert bag(result_of("sql", "SELECT * FROM gold.fact_sales")) == bag(GOLD["fact_sales"])
+    assert ("customer", "99", 1, False) in bag(result_of("report", "orphan_key_audit"))
+
     totals = ["report", "business_totals"]
-    assert result_of("derived", *totals) == result_of("stored", *totals, "--from-export")
-    assert ("customer", "99", 1, False) in result_of("orphans", "report", "orphan_key_audit")
+    assert status_of(*totals, "--star", "export") == 1
+    assert status_of("export") == 0
+    assert bag(result_of(*totals)) == bag(result_of(*totals, "--star", "export"))
+
+    assert status_of("superseded") == 0 and capsys.readouterr().out == ""
+    assert status_of("log") == 0 and "absent lacks" in capsys.readouterr().out
+    assert status_of("check", "--star", "export") == 1 and "no_customer" in capsys.readouterr().out
+
+
+def test_loading_layer_by_layer_and_then_merging(status_of, result_of, tmp_path):
+    assert status_of("load-bronze", "--source", str(tmp_path / "absent")) == 1
+    assert status_of("load-bronze", "--source", write_delivery(tmp_path / "source")) == 0
+    assert status_of("load-silver", *CLOCK) == 0
+    assert bag(result_of("sql", f"FROM silver.{SALES} SELECT *")) == bag((*row, LOADED_AT) for row in SILVER[SALES])
+
+    new_order = ("SO99", "P-1", 1, 20250601, 0, 0, 7, 1, 7)
+    delta = write_delivery(tmp_path / "delta", {CUSTOMERS: [], PRODUCTS: [], SALES: [new_order]})
+    assert status_of("merge", "--source", delta) == 1
+    assert status_of("seed", *CLOCK) == 0
+    assert status_of("merge", "--source", delta) == 0
+    orders = ["report", "order_summary"]
+    ((number, *_),) = bag(result_of(*orders, "--star", "incremental")) - bag(result_of(*orders))
+    assert number == "SO99"
+
+
+def test_a_stream_goes_on_from_where_it_stopped(status_of, result_of, tmp_path):
+    status_of("refresh", *CLOCK, "--source", write_delivery(tmp_path / "source"))
+    for half in (0, 1):
+        write_extract(tmp_path / "inbox", SALES, BRONZE[SALES][half::2], f"{half}.parquet")
+        fact = result_of("stream", "fact_sales", "--inbox", str(tmp_path / "inbox"))
+    assert bag(fact) == bag(GOLD["fact_sales"])
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_every_stream_takes_in_its_extract(result_of, messy_dir, tmp_path, name):
+    extract = STREAMS[name].extract
+    write_extract(tmp_path / "inbox", extract, run_sql(messy_dir, f"FROM {extract}"))
+    assert not result_of("stream", name, "--inbox", str(tmp_path / "inbox")).isEmpty()
+
+
+@pytest.fixture(scope="module")
+def stored_inputs(spark, messy_dir, tmp_path_factory):
+    warehouse, extracts = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse"))), read_extracts(spark, messy_dir)
+    warehouse.bronze.full_refresh({feed: extracts[feed] for feed in FEEDS})
+    load_silver(warehouse, LOADED_AT)
+    export_star(warehouse.silver.tables(), warehouse.export)
+    return Inputs(warehouse.bronze.tables(), warehouse.silver.tables(), read_star(warehouse.export), TODAY)
+
 
-    assert main(["superseded", *stored], spark) == 0 and capsys.readouterr().out == ""
-    assert main(["log", *stored], spark) == 0 and "absent lacks" in capsys.readouterr().out
+@pytest.mark.parametrize("name", REPORTS)
+def test_every_report_runs_on_stored_layers(stored_inputs, name):
+    assert name in ready_made_queries()
+    assert REPORTS[name](stored_inputs).collect()
 
 
 def test_listing_and_running_ready_made_queries(spark, messy_dir, capsys):

@@ -141,7 +141,7 @@ def test_only_real_days_and_numbers_within_their_type_are_sound(spark):
         return {text for (text,) in rows.where(record_fault(F.col("text"), {"value": kind}).isNull()).collect()}
 
     days = [(year, month, n) for year in (0, 1, 1900, 2000, 2023, 2024) for month in range(14) for n in range(33)]
-    real = [(year, month, n) for year, month, n in days if year and 0 < month < 13 and 0 < n <= monthrange(year, month)[1]]
+    real = [(y, month, n) for y, month, n in days if y and 0 < month < 13 and 0 < n <= monthrange(y, month)[1]]
     written = "{:04}-{:02}-{:02}".format
     assert sound_among([written(*parts) for parts in days], "date") == {written(*parts) for parts in real}
 

@@ -49,6 +49,7 @@ SELF_NAMED = [
     plans.assign_surrogate_key,
     plans.lookup_product_key,
     plans.lookup_customer_key,
+    quality.delivery_changes,
     quality.profile_feeds,
     quality.code_value_audit,
     quality.gender_source_conflicts,

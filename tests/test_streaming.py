@@ -58,7 +58,7 @@ CASES = {
     ),
     "daily revenue": Case(
         [feeds.SALES],
-        lambda stream, target, star: loads.stream_daily_revenue(stream, star.customer_attributes(), target),
+        lambda stream, target, star: loads.stream_daily_revenue(stream, star, target),
         {"daily_revenue": loads.read_daily_revenue},
     ),
 }
