@@ -11,7 +11,6 @@ from starloom.functions.measures import default_if_null, total
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import rank_from_top
 from starloom.operators.rows import drop_null_keys
-from starloom.operators.skew import HotKeys, find_hot_keys
 from starloom.scratch import pin
 
 # The ways in which an order can be unusual. Each is a column of the result.
@@ -19,6 +18,8 @@ SIGNALS = ("price_gap", "quantity_gap", "value_gap", "size_gap", "mix_surprise")
 
 # Imagined ordinary orders, or lines, that steady the norm of a customer or product with little history.
 _PRIOR_WEIGHT = 5
+# An order's mix is its lines in each of the largest categories, and in the first column those in all others.
+_MIX = tuple(f"mix_{slot}" for slot in range(12))
 
 
 def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -34,12 +35,9 @@ def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataF
     A norm never includes the line or order that is held against it, so an outlier can't hide by shifting it.
     The score is the Mahalanobis distance of the signals, which discounts those that usually rise together.
     """
-    hot = find_hot_keys(sales, "sls_prd_key", "sls_cust_id")
-    orders = _orders(_compare_with_products(drop_null_keys(sales, ["sls_ord_num"]), products, hot))
-    countries = customers.groupBy("customer_id").agg(F.min("country").alias("country"))
-    orders = enrich(orders, countries, "sls_cust_id", "customer_id", ["country"], hot=hot)
-    orders = pin(orders.fillna(UNKNOWN, ["country"]), "orders")
-    signals = _compare_with_habits(orders, find_hot_keys(orders, "sls_cust_id", "country")).select(
+    lines = drop_null_keys(sales, ["sls_ord_num"])
+    orders = pin(_orders(_compare_with_products(lines, _product_norms(lines, products))), "orders")
+    signals = _compare_with_habits(orders, _habits(orders, customers)).select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_cust_id").alias("customer_id"),
         F.col("sls_order_dt").alias("order_date"),
@@ -50,95 +48,101 @@ def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataF
     return rank_from_top(_with_distance(pin(signals, "signals")), [], "anomaly_score", "anomaly_rank")
 
 
+def _price_and_quantity() -> tuple[Column, Column]:
+    return F.log("sls_price"), F.asinh("sls_quantity")
+
+
+def _value_and_size() -> tuple[Column, Column]:
+    return F.asinh("revenue"), F.log("line_count")
+
+
 def _others_mean(all_sum: Column, all_count: Column, own: Column, prior: Column | float, weight: float) -> Column:
     """The mean of a group without one's own value, as if `weight` further values of `prior` had been seen."""
     return F.coalesce(F.try_divide(all_sum - own + weight * prior, all_count - 1 + weight), F.lit(prior))
 
 
-def _compare_with_products(sales: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add each line's `category`, `price_gap` and `quantity_gap`."""
-    price, quantity = F.log("sls_price"), F.asinh("sls_quantity")
-    norms = sales.groupBy("sls_prd_key").agg(
+def _product_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Each sold product's sums of prices and quantities, and the `slot` of the mix that its lines count in."""
+    price, quantity = _price_and_quantity()
+    norms = lines.groupBy("sls_prd_key").agg(
         F.sum(price).alias("price_sum"),
         F.count(price).alias("prices"),
         F.sum(quantity).alias("quantity_sum"),
         F.count(quantity).alias("quantities"),
     )
-    categories = products.groupBy("product_number").agg(F.min("category").alias("category"))
-    norms = enrich(norms, categories, "sls_prd_key", "product_number", ["category"])
+    categories = products.groupBy(F.col("product_number").alias("sls_prd_key")).agg(F.min("category").alias("category"))
+    norms = pin(norms.join(categories, "sls_prd_key", "left"), "product-norms")
+    sold = drop_null_keys(norms, ["category"]).groupBy("category").agg(F.sum("quantities").alias("lines"))
+    largest = [row.category for row in sold.orderBy(F.desc("lines"), "category").take(len(_MIX) - 1)]
+    place = F.array_position(F.lit(largest).cast("array<string>"), F.col("category"))
+    return norms.withColumn("slot", F.zeroifnull(place)).drop("category")
+
+
+def _compare_with_products(lines: DataFrame, norms: DataFrame) -> DataFrame:
+    """Add each line's `slot`, `price_gap` and `quantity_gap`."""
+    price, quantity = _price_and_quantity()
     usual_price = _others_mean(F.col("price_sum"), F.col("prices"), price, prior=price, weight=0)
     usual_quantity = _others_mean(F.col("quantity_sum"), F.col("quantities"), quantity, np.arcsinh(1), _PRIOR_WEIGHT)
-    return enrich(sales, norms, "sls_prd_key", "sls_prd_key", norms.drop("sls_prd_key").columns, hot=hot).withColumns(
-        {
-            "category": default_if_null(F.col("category"), UNKNOWN),
-            "price_gap": F.zeroifnull(F.abs(price - usual_price)),
-            "quantity_gap": F.zeroifnull(F.abs(quantity - usual_quantity)),
-        }
+    return enrich(lines, norms, "sls_prd_key", "sls_prd_key", norms.drop("sls_prd_key").columns).withColumns(
+        {"price_gap": F.abs(price - usual_price), "quantity_gap": F.abs(quantity - usual_quantity)}
     )
 
 
 def _orders(lines: DataFrame) -> DataFrame:
-    """One row per order. Its `mix` maps each category to its lines, so it can't outgrow the category list."""
-    extremes = [
+    return lines.groupBy("sls_ord_num").agg(
         F.min("sls_cust_id").alias("sls_cust_id"),
         F.min("sls_order_dt").alias("sls_order_dt"),
-        F.max("price_gap").alias("price_gap"),
-        F.max("quantity_gap").alias("quantity_gap"),
-    ]
-    return (
-        lines.groupBy("sls_ord_num", "category")
-        .agg(*extremes, F.count("*").alias("lines"), total("sls_sales").alias("amount"))
-        .groupBy("sls_ord_num")
-        .agg(*extremes, F.sum("lines").alias("line_count"), F.sum("amount").alias("revenue"), _mix().alias("mix"))
+        F.count("*").alias("line_count"),
+        total("sls_sales").alias("revenue"),
+        *[F.zeroifnull(F.max(gap)).alias(gap) for gap in ("price_gap", "quantity_gap")],
+        *[F.count_if(F.col("slot") == slot).alias(name) for slot, name in enumerate(_MIX)],
     )
 
 
-def _mix() -> Column:
-    return F.map_from_entries(F.collect_list(F.struct("category", "lines")))
-
-
-def _compare_with_habits(orders: DataFrame, hot: HotKeys) -> DataFrame:
-    """Add `value_gap`, `size_gap` and `mix_surprise`."""
-    value, size = F.asinh("revenue"), F.log("line_count")
+def _habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """Each buyer's sums over all of their orders, and the means of their country's orders."""
+    value, size = _value_and_size()
     habits = orders.groupBy("sls_cust_id").agg(
-        F.count("*").alias("orders"), F.sum(value).alias("value_sum"), F.sum(size).alias("size_sum")
+        F.count("*").alias("orders"),
+        F.sum(value).alias("value_sum"),
+        F.sum(size).alias("size_sum"),
+        *[F.sum(name).alias(f"{name}_sum") for name in ("line_count", *_MIX)],
     )
-    habits = habits.join(_tastes(orders, "sls_cust_id"), "sls_cust_id")
-    markets = orders.groupBy("country").agg(F.avg(value).alias("market_value"), F.avg(size).alias("market_size"))
-    compared = enrich(orders, habits, "sls_cust_id", "sls_cust_id", habits.drop("sls_cust_id").columns, hot=hot)
-    compared = enrich(compared, markets, "country", "country", ["market_value", "market_size"], hot=hot)
+    countries = customers.groupBy(F.col("customer_id").alias("sls_cust_id")).agg(F.min("country").alias("country"))
+    habits = pin(habits.join(countries, "sls_cust_id", "left").fillna(UNKNOWN, ["country"]), "habits")
+    means = {f"market_{name}": F.sum(f"{name}_sum") / F.sum("orders") for name in ("value", "size")}
+    markets = pin(habits.groupBy("country").agg(*[mean.alias(name) for name, mean in means.items()]), "markets")
+    return enrich(habits, markets, "country", "country", list(means)).drop("country")
 
-    def gap(own: Column, name: str) -> Column:
-        return own - _others_mean(F.col(f"{name}_sum"), F.col("orders"), own, F.col(f"market_{name}"), _PRIOR_WEIGHT)
 
-    return compared.withColumn("common_taste", _tastes(orders).scalar()).withColumns(
-        {"value_gap": gap(value, "value"), "size_gap": gap(size, "size"), "mix_surprise": _mix_surprise()}
-    )
+def _compare_with_habits(orders: DataFrame, habits: DataFrame) -> DataFrame:
+    """Add `value_gap`, `size_gap` and `mix_surprise`. An order without a customer is held against all orders."""
+    value, size = _value_and_size()
+    mean_value, mean_size, *common_mix = orders.agg(F.avg(value), F.avg(size), *map(total, _MIX)).first()
 
+    def gap(own: Column, name: str, overall_mean: float | None) -> Column:
+        prior = default_if_null(F.col(f"market_{name}"), overall_mean)
+        return own - _others_mean(F.col(f"{name}_sum"), F.col("orders"), own, prior, _PRIOR_WEIGHT)
 
-def _tastes(orders: DataFrame, *keys: str) -> DataFrame:
-    """Per group of orders, a `taste`: its lines in all, and its mix of categories."""
-    return (
-        orders.select(*keys, F.explode("mix").alias("category", "lines"))
-        .groupBy(*keys, "category")
-        .agg(F.sum("lines").alias("lines"))
-        .groupBy(*keys)
-        .agg(F.struct(F.sum("lines").alias("lines"), _mix().alias("mix")).alias("taste"))
+    return enrich(orders, habits, "sls_cust_id", "sls_cust_id", habits.drop("sls_cust_id").columns).withColumns(
+        {
+            "value_gap": gap(value, "value", mean_value),
+            "size_gap": gap(size, "size", mean_size),
+            "mix_surprise": _mix_surprise(common_mix),
+        }
     )
 
 
-def _mix_surprise() -> Column:
+def _mix_surprise(common_mix: list[int]) -> Column:
     """The mean negative log probability of an order's lines, by the categories of its customer's other orders."""
-    own, common, line_count = F.col("taste"), F.col("common_taste"), F.col("line_count")
+    other_lines = F.col("line_count_sum") - F.col("line_count") + _PRIOR_WEIGHT
 
-    def add_category(so_far: Column, entry: Column) -> Column:
-        category, lines = entry["key"], entry["value"]
-        common_share = common["mix"][category] / common["lines"]
-        in_other_orders = own["mix"][category] - lines + _PRIOR_WEIGHT * common_share
-        share = F.coalesce(in_other_orders / (own["lines"] - line_count + _PRIOR_WEIGHT), common_share)
-        return so_far - F.log(share) * lines / line_count
+    def log_probability(name: str, common_share: float) -> Column:
+        in_other_orders = F.col(f"{name}_sum") - F.col(name) + _PRIOR_WEIGHT * common_share
+        return F.col(name) * F.log(default_if_null(in_other_orders / other_lines, common_share))
 
-    return F.aggregate(F.map_entries("mix"), F.lit(0.0), add_category)
+    terms = [log_probability(name, lines / sum(common_mix)) for name, lines in zip(_MIX, common_mix) if lines]
+    return -sum(terms, F.lit(0.0)) / F.col("line_count")
 
 
 def _with_distance(orders: DataFrame) -> DataFrame:
