@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from unicodedata import normalize
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ _NAMES = ("first_name", "last_name")
 _CRM_FIELDS = ("customer_number", *_NAMES, "marital_status", "gender")
 _ERP_FIELDS = ("erp_gender", "birthdate", "country")
 _NOT_LETTER_OR_DIGIT = r"[^\p{L}\p{N}]"
+# The Latin letters beyond ASCII, and the same without their accents.
+_ACCENTED = "".join(map(chr, range(0xC0, 0x250)))
+_UNACCENTED = "".join(normalize("NFD", letter)[0] for letter in _ACCENTED)
 
 
 def repaired_number(number: Column) -> Column:
@@ -39,6 +44,12 @@ def repaired_number(number: Column) -> Column:
     return F.when(number.rlike("[1-9]"), F.regexp_replace(bare, f"^({DEMOGRAPHICS_ID_PREFIX})+", ""))
 
 
+def bare_name(name: Column) -> Column:
+    """The letters and digits of a name, without case or accents in either Unicode form. Null if it has none."""
+    unaccented = F.translate(F.lower(name), _ACCENTED, _UNACCENTED)
+    return F.nullif(F.regexp_replace(unaccented, _NOT_LETTER_OR_DIGIT, ""), F.lit(""))
+
+
 def source_records(raw: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """Every record with its `source` and repaired `customer_number`. Every way of saying "unknown" becomes null."""
     sources = {CUSTOMERS: tidy_customers(raw), DEMOGRAPHICS: demographics, LOCATIONS: locations}
@@ -63,10 +74,10 @@ def commonest_erp_values() -> list[Column]:
 
 
 def account_profiles(records: DataFrame) -> DataFrame:
-    """One row per customer id with the values that matching compares. Names keep only their letters and digits."""
+    """One row per customer id with the values that matching compares."""
     crm = drop_null_keys(records, ["customer_id"]).groupBy("customer_id").agg(*newest_crm_values())
     erp = records.where(F.col("source") != CUSTOMERS).groupBy("customer_number").agg(*commonest_erp_values())
-    first, last = [F.nullif(F.regexp_replace(F.lower(name), _NOT_LETTER_OR_DIGIT, ""), F.lit("")) for name in _NAMES]
+    first, last = [bare_name(F.col(name)) for name in _NAMES]
     hot = find_hot_keys(records, "customer_number")
     return enrich(crm, erp, "customer_number", "customer_number", _ERP_FIELDS, hot=hot).select(
         "customer_id",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections import defaultdict
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -30,12 +31,13 @@ def load_deliveries(warehouse: Warehouse, records: DataFrame, records_per_part:
     Returns what each bronze table held after each attempt, and from which delivery. The archive's record counts
     serve as control totals: in a file, two unclosed quotes would pass as one record of several lines.
     """
-    landing = scratch_path(warehouse.spark, "deliveries")
-    lay_out_deliveries(records, landing, records_per_part)
+    landing, control_totals = scratch_path(warehouse.spark, "deliveries"), _control_totals(records)
+    longest = {feed: max((counts.get(feed, 0) for counts in control_totals.values()), default=0) for feed in FEEDS}
+    lay_out_deliveries(records, landing, {feed: 1 + size // records_per_part for feed, size in longest.items()})
     warehouse.bronze.register()
 
     outcomes, serving = [], None
-    for day, expected_rows in sorted(_control_totals(records).items()):
+    for day, expected_rows in sorted(control_totals.items()):
         folder = f"{landing}/delivery_date={day}"
         report = load_bronze(warehouse, folder, files=_LAID_OUT_FILES, expected_rows=expected_rows)
         if report.succeeded:
@@ -47,15 +49,18 @@ def load_deliveries(warehouse: Warehouse, records: DataFrame, records_per_part:
     return local_frame(warehouse.spark, outcomes, _OUTCOME)
 
 
-def lay_out_deliveries(records: DataFrame, landing: str, records_per_part: int = RECORDS_PER_PART) -> None:
+def lay_out_deliveries(records: DataFrame, landing: str, parts_per_feed: Mapping[str, int]) -> None:
     """Write each delivered file as the folder `<landing>/delivery_date=<day>/table_name=<feed>`.
 
     A large file becomes many parts, so that no task writes it whole. Each part is a CSV file with its own header.
+    Records are dealt to the parts by hash, which keeps those even whatever gaps the record numbers have.
     """
     part_id = ["delivery_date", "table_name", "part"]
-    parts = records.withColumns(
-        {"table_name": feed_of(F.col("file_name")), "part": F.floor(F.col("record_no") / records_per_part)}
-    ).where(F.isnotnull("table_name"))
+    parts = (
+        records.withColumn("table_name", feed_of(F.col("file_name")))
+        .where(F.isnotnull("table_name"))
+        .withColumn("part", F.pmod(F.xxhash64("record_no"), look_up(F.col("table_name"), parts_per_feed)))
+    )
     header = look_up(F.col("table_name"), {feed: ",".join(columns) for feed, columns in BRONZE_COLUMNS.items()})
     headers = parts.select(*part_id).distinct().withColumn("record_text", header)
     (
@@ -65,7 +70,8 @@ def lay_out_deliveries(records: DataFrame, landing: str, records_per_part: int =
         .sortWithinPartitions(*part_id, F.asc_nulls_first("record_no"))
         .select(*part_id, "record_text")
         .write.partitionBy(*part_id)
-        .text(landing)
+        # After a bare line feed, a record's own last carriage return would be read as part of its line end.
+        .text(landing, lineSep="\r\n")
     )
 
 

@@ -1,4 +1,4 @@
-"""Exact counts of the items, and pairs of items, that baskets of any size share."""
+"""Exact counts of the items, pairs and larger sets of items that baskets share."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
+from starloom.operators.rows import union_all
 from starloom.scratch import pin
 from starloom.session import shuffle_partitions
 
@@ -86,6 +87,26 @@ class Baskets:
         return chunks.join(visitors.hint("merge"), ["basket", "chunk"]).select("items", "others")
 
 
+def frequent_sets(kinds: DataFrame, min_baskets: int) -> DataFrame:
+    """Every set of `items`, of any size, that at least `min_baskets` hold, with the number of `baskets` that do.
+
+    `kinds` has each different basket once, as a sorted array of `items` with its number of `baskets`, and should be
+    pinned. Sets grow by one item per pass, and only frequent ones grow further. Each pass is a scan with a partial
+    count. MLlib's FP-growth would instead gather all different baskets that hold an item in one task's memory.
+    """
+    holders, levels = kinds.select(F.slice("items", 1, 0).alias("items"), F.col("items").alias("rest"), "baskets"), []
+    while not levels or not levels[-1].isEmpty():
+        grown = holders.select("*", F.posexplode("rest").alias("index", "item")).select(
+            F.array_append("items", F.col("item")).alias("items"),
+            F.slice("rest", F.col("index") + 2, F.size("rest")).alias("rest"),
+            "baskets",
+        )
+        counted = grown.groupBy("items").agg(F.sum("baskets").alias("baskets"))
+        levels.append(pin(counted.where(F.col("baskets") >= min_baskets), "frequent-sets"))
+        holders = grown.join(levels[-1], "items", "left_semi")
+    return union_all(levels)
+
+
 def _sizes(rows: DataFrame) -> DataFrame:
     return rows.groupBy("basket").agg(F.count("*").alias("size"))
 

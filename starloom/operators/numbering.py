@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.scratch import pin
+from starloom.session import shuffle_partitions
 
 
 def assign_surrogate_key(rows: DataFrame, order_by: Sequence[str], name: str, first: int = 1) -> DataFrame:
@@ -50,7 +51,7 @@ def running_totals(
     previous = previous or {}
     in_slice = Window.partitionBy("_slice", *keys).orderBy(*order_by)
     so_far = in_slice.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _sliced(rows, [*keys, *order_by]).withColumns(
+    local = _sliced_for_windows(rows, [*keys, *order_by]).withColumns(
         {"_place": F.row_number().over(in_slice)}
         | {name: F.zeroifnull(F.sum(value).over(so_far)) for name, value in totals.items()}
         | {name: F.lag(source).over(in_slice) for name, source in previous.items()}
@@ -71,7 +72,7 @@ def running_totals(
 def rank_from_top(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
     """Add 1 plus the number of rows in the same group of `keys` with a greater `value`, so ties share a rank."""
     in_slice = Window.partitionBy("_slice", *keys).orderBy(F.desc(value))
-    local = _sliced(rows, [*keys, F.desc(value)]).withColumns(
+    local = _sliced_for_windows(rows, [*keys, F.desc(value)]).withColumns(
         {"_place": F.row_number().over(in_slice), name: F.rank().over(in_slice)}
     )
     local = pin(local, name)
@@ -94,6 +95,11 @@ def _sliced(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return ranged.select(*rows.columns, F.spark_partition_id().alias("_slice"))
 
 
+def _sliced_for_windows(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
+    """Add `_slice`, and keep one slice per task. Left to itself, a window would hash several into the same."""
+    return _sliced(rows, order).repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+
+
 def _tails(local: DataFrame, keys: Sequence[str], columns: Sequence[Column | str]) -> DataFrame:
     """The last row of each slice, with the slice that follows. Only this row's group can go on there."""
     last_rows = local.groupBy("_slice").agg(F.max(F.struct(*keys, "_place", *columns)).alias("_last"))

@@ -34,11 +34,13 @@ def spelling_variants(spellings: DataFrame) -> DataFrame:
         .select(*deletion, "gap", "id")
     )
     shared = pin(shared, "deletions")
+    others = shared.withColumnRenamed("id", "other")
+    replaced = shared.join(others, [*deletion, "gap"])
+    inserted = shared.where(gap == 0).join(others.drop("gap"), deletion)
     return (
-        shared.toDF(*deletion, "gap_a", "id_a")
-        .join(shared.toDF(*deletion, "gap_b", "id_b"), deletion)
-        .where("id_a < id_b AND (gap_a = gap_b OR gap_a = 0 OR gap_b = 0)")
-        .select("block", "id_a", "id_b")
+        replaced.unionByName(inserted)
+        .where("id <> other")
+        .select("block", F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b"))
         .distinct()
     )
 

@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.filesystem import SharedPath
-from starloom.session import broadcast_threshold, shuffle_partitions
+from starloom.session import broadcast_threshold, input_bytes, shuffle_partitions
 
 # The hot values of each column that was looked at.
 HotKeys = dict[str, list]
@@ -16,7 +13,6 @@ HotKeys = dict[str, list]
 # Keys with less than one row in this many are left to adaptive execution, which bounds the list of hot keys.
 _MOST_HOT_KEYS = 500
 _PROBE_FRACTION = 0.02
-_MOST_FILES_IF_SMALL = 64
 
 
 def salt(salts: int) -> Column:
@@ -29,11 +25,8 @@ def salt(salts: int) -> Column:
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether all files behind `rows` are together no larger than what Spark would broadcast to every task."""
-    spark, files = rows.sparkSession, rows.inputFiles()
-    if not 0 < len(files) <= _MOST_FILES_IF_SMALL:
-        return False
-    return sum(SharedPath(spark, unquote(file)).size() for file in files) <= broadcast_threshold(spark)
+    """Whether all tables behind `rows` are together no larger than what Spark would broadcast to every task."""
+    return input_bytes(rows) <= broadcast_threshold(rows.sparkSession)
 
 
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:

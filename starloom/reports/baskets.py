@@ -2,17 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.cooccurrence import Baskets
+from starloom.functions.measures import total
+from starloom.operators.cooccurrence import Baskets, frequent_sets
 from starloom.operators.joins import enrich
 from starloom.operators.rows import drop_null_keys
 from starloom.operators.skew import find_hot_keys
 from starloom.plans.gold import lookup_product_key
 from starloom.scratch import pin
-from starloom.session import local_frame, shuffle_partitions
 
 
 def products_bought_together(sales: DataFrame, min_orders: int = 3) -> DataFrame:
@@ -35,25 +34,19 @@ def frequent_subcategory_sets(
     """Every set of subcategories that at least `min_orders` orders, and one in `one_order_in`, buy together.
 
     `products` is the product dimension, with or without its key. However long an order is, its basket can't
-    outgrow the category list, and FP-growth merges equal baskets before it shuffles them.
+    outgrow the category list, and orders with the same basket are mined as one.
     """
-    spark = sales.sparkSession
     items = drop_null_keys(products, ["subcategory"]).select("product_number", "subcategory").distinct()
     lines = lookup_product_key(sales, pin(items, "subcategories"), ["subcategory"])
     orders = drop_null_keys(lines, ["sls_ord_num", "subcategory"]).groupBy("sls_ord_num")
-    baskets = pin(orders.agg(F.collect_set("subcategory").alias("items")).select("items"), "baskets")
+    baskets = orders.agg(F.sort_array(F.collect_set("subcategory")).alias("items"))
+    kinds = pin(baskets.groupBy("items").agg(F.count("*").alias("baskets")), "baskets")
 
-    basket_count = baskets.count()
+    (basket_count,) = kinds.agg(total("baskets")).first()
     needed = max(min_orders, (basket_count + one_order_in - 1) // one_order_in)
-    if needed > basket_count:
-        found = local_frame(spark, [], "items array<string>, freq bigint")
-    else:
-        # The miner takes the ceiling of its share of the baskets, so half a basket less gives the exact count.
-        miner = FPGrowth(minSupport=(needed - 0.5) / basket_count, numPartitions=shuffle_partitions(spark))
-        found = miner.fit(baskets).freqItemsets
-    return found.select(
-        F.sort_array("items").alias("subcategories"),
+    return frequent_sets(kinds, needed).select(
+        F.col("items").alias("subcategories"),
         F.size("items").alias("set_size"),
-        F.col("freq").alias("order_count"),
-        F.try_divide("freq", F.lit(basket_count)).alias("support"),
+        F.col("baskets").alias("order_count"),
+        F.try_divide("baskets", F.lit(basket_count)).alias("support"),
     )

@@ -21,6 +21,8 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a skewed join even where the next step then has to shuffle again.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the sales their sort where every partition of a dimension measures small enough to hash.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.ansi.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     # A refresh generates more classes than the default cache of 100 holds.
@@ -51,6 +53,15 @@ def broadcast_threshold(spark: SparkSession) -> int:
     return int(number) * 1024 ** " kmgtp".index(unit)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the tables that a DataFrame reads, as the planner knows it. An unknown size counts as huge.
+
+    The public `inputFiles` would bring every file name into Python, which takes minutes for a large table.
+    """
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+
+
 def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
     """A few Python rows as a DataFrame. They travel through Arrow, so reading them needs no Python workers."""
     if isinstance(schema, str):

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from starloom.functions.csv_fields import has_open_quote, split_fields, typed_value
 from starloom.functions.measures import total
 from starloom.scratch import pin
+from starloom.session import input_bytes
 from starloom.sources.feeds import Columns, ddl
 
 # A quote that stays open for this many lines is taken as never closed, before a task gathers them into one record.
@@ -32,6 +33,8 @@ def read_typed_csv(spark: SparkSession, path: str, columns: Columns) -> DataFram
     """
     file = F.col("_metadata.file_path")
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    if input_bytes(lines) == 0 and not lines.inputFiles():
+        raise FileNotFoundError(f"{path} is a folder without files")
     plain_line = rf"(?s)\A(?=.*?[^\x00-\x20]){_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{{len(columns) - 1}}}\r?\z"
     is_plain = F.is_valid_utf8("value") & F.col("value").rlike(plain_line)
     irregular = [name for (name,) in lines.where(~is_plain).select(file).distinct().take(_MOST_NAMED_FILES + 1)]

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from starloom.jobs.warehouse import Warehouse
 from starloom.session import build_session
 from starloom.sources.snapshots import TableSet
+from tests.event_log import event_log_settings
 from tests.messy import write_messy_extracts
 from tests.support import session_settings
 
@@ -20,7 +21,7 @@ def spark(tmp_path_factory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*]", settings | event_log_settings(tmp_path_factory.mktemp("events")))
     session.sparkContext.setLogLevel("OFF")
     return session
 

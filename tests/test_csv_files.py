@@ -82,6 +82,12 @@ def test_a_header_that_swallows_the_data_fails_the_read(spark, tmp_path, text):
         read(spark, tmp_path, text).collect()
 
 
+def test_an_empty_file_has_no_rows_but_an_empty_folder_is_a_missing_file(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_typed_csv(spark, str(tmp_path), COLUMNS)
+    assert read(spark, tmp_path, "").collect() == []
+
+
 def test_plain_files_are_read_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in plan_of(read(spark, tmp_path, "\n".join(["i,v", *SOUND])))
 

@@ -2,6 +2,7 @@
 
 from collections import defaultdict
 from datetime import timedelta
+from unicodedata import normalize
 
 from starloom.clock import TODAY
 from starloom.identity import queries
@@ -54,6 +55,13 @@ def test_misspellings_are_linked_and_namesakes_and_twins_are_not(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, people.values()))
 
 
+def test_case_padding_and_the_form_of_accents_make_no_other_name(spark):
+    names = ["Zoë-Léa", normalize("NFD", "ZOË-LÉA"), "\tzoe lea "]
+    crm = [(n, f"CU{n}", name, "Müller", "S", "F", SAVED) for n, name in enumerate(names, start=1)]
+    born = [(number, day("1980-05-05"), "F") for _, number, *_ in crm]
+    assert link(spark, crm, born, []).masters().count() == 1
+
+
 def test_a_master_record_takes_the_best_known_value_of_each_field(spark):
     crm = [
         (2, "CU2", "Ann", "Old", "S", None, day("2020-01-01")),

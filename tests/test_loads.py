@@ -172,13 +172,14 @@ def test_a_scratch_warehouse_leaves_an_attached_one_alone(spark, loaded):
     assert_holds(loaded, "bronze", BRONZE)
 
 
-def test_two_unclosed_quotes_do_not_pass_as_one_record(spark, warehouse):
-    def delivery(on, *locations):
+# Records that are damaged on purpose: two unclosed quotes, and a number with a carriage return of its own.
+@pytest.mark.parametrize(("feed", "damaged"), [(LOCATIONS, ['C-1,"DE', 'C-2,"US']), (SALES, ["SO,P,1,0,0,0,1,1,1\r"])])
+def test_damage_that_a_file_could_hide_still_fails_its_delivery(spark, warehouse, feed, damaged):
+    def delivery(on, name, texts):
         headers = [(day(on), file, 1, "header") for file in FEED_FILES.values()]
-        return headers + [(day(on), FEED_FILES[LOCATIONS], n, text) for n, text in enumerate(locations, start=4)]
+        return headers + [(day(on), FEED_FILES[name], n * 10**12, text) for n, text in enumerate(texts)]
 
-    # The second delivery is damaged on purpose.
-    records = delivery("2025-01-01", *["C-1,DE"] * 9) + delivery("2025-01-02", 'C-1,"DE', 'C-2,"US')
+    records = delivery("2025-01-01", LOCATIONS, ["C-1,DE"] * 9) + delivery("2025-01-02", feed, damaged)
     outcomes = load_deliveries(warehouse, extract(spark, CSV_RECORDS, records), records_per_part=4)
     of_locations = outcomes.where(outcomes.table_name == LOCATIONS).select("status", "serving_date", "row_count")
     assert bag(of_locations) == bag([("loaded", day("2025-01-01"), 9), ("failed", day("2025-01-01"), 9)])

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starloom.operators.calendar import daily_levels
 from starloom.operators.components import connected_components
-from starloom.operators.cooccurrence import Baskets
+from starloom.operators.cooccurrence import Baskets, frequent_sets
 from starloom.operators.history import all_but_one, close_validity_ranges, latest_per_key
 from starloom.operators.joins import as_of_join, enrich
 from starloom.operators.numbering import assign_surrogate_key, rank_from_top, running_totals
@@ -124,10 +124,11 @@ def test_a_hot_key_is_found_and_its_join_spread(spark, hot_side):
 
 def test_a_table_is_small_only_if_spark_would_broadcast_its_files(spark, tmp_path):
     spark.range(10).write.parquet(str(tmp_path / "100% small"))
+    stored, of_unknown_size = spark.read.parquet(str(tmp_path / "100% small")), spark.createDataFrame([(1,)], "id long")
     for threshold, expected in [("10MB", True), ("100", False), ("-1", False)]:
         with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
-            assert is_small(spark.read.parquet(str(tmp_path / "100% small"))) == expected
-            assert not is_small(spark.range(10))
+            assert is_small(stored) == is_small(stored.join(stored, "id")) == expected
+            assert not is_small(stored.union(of_unknown_size)) and not is_small(stored.union(spark.range(10**9)))
 
 
 def test_as_of_join(spark, table, events):
@@ -198,6 +199,13 @@ def test_one_edit_pairs_equal_those_of_comparing_everything(spark):
     assert bag(found) == bag(expected)
 
 
+def test_long_texts_are_compared_to_their_last_character(spark):
+    run = "x" * 20_000
+    rows = [(1, text, n) for n, text in enumerate([run, run + "x", run + "y", run + "yz"])]
+    found = pairs_within_one_edit(local_frame(spark, rows, "block int, text string, id int"))
+    assert bag(found.select("id_a", "id_b")) == bag([(0, 1), (0, 2), (1, 2), (2, 3)])
+
+
 @pytest.mark.parametrize(("min_baskets", "chunk_size"), [(3, 100), (3, 4), (1, 4), (5, 1)])
 def test_frequent_pairs_equal_those_of_pairing_everything(spark, min_baskets, chunk_size):
     draw = random.Random(13)
@@ -211,6 +219,16 @@ def test_frequent_pairs_equal_those_of_pairing_everything(spark, min_baskets, ch
     assert (found.count, dict(found.support.collect())) == (len(baskets), Counter(sum(baskets, [])))
 
 
+@pytest.mark.parametrize("min_baskets", [1, 6, 100])
+def test_frequent_sets_equal_those_of_counting_every_subset(spark, min_baskets):
+    draw = random.Random(17)
+    baskets = [tuple(sorted(draw.sample(["", " ", "a", "B", "é", "🚲"], draw.randrange(1, 6)))) for _ in range(40)]
+    counts = Counter(subset for basket in baskets for size in range(1, 6) for subset in combinations(basket, size))
+    kinds = local_frame(spark, Counter(baskets).items(), "items array<string>, baskets bigint")
+    found = [(tuple(items), count) for items, count in frequent_sets(kinds, min_baskets).collect()]
+    assert bag(found) == bag(entry for entry in counts.items() if entry[1] >= min_baskets)
+
+
 def test_a_huge_basket_is_not_paired_with_itself(spark):
     items = spark.range(200_000).withColumnRenamed("id", "item")
     couple = F.floor(F.col("item") / 2)
