@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 
 from starloom.cli import commands
 from starloom.cli.listings import REPORTS, STREAMS, ready_made_queries
-from starloom.jobs.loads import LoadError
+from starloom.jobs.load_log import LoadError
 from starloom.session import build_session
 from starloom.sources.snapshots import NotStoredError
 
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             print(f"{name}: {inspect.getdoc(query)}")
         return 0
     try:
-        return arguments.handler(spark or build_session(arguments.master), arguments) or 0
+        return arguments.handler(spark or build_session(arguments.master, dict(arguments.conf)), arguments) or 0
     except LoadError:
         # The load has logged why it failed.
         return 1
@@ -38,9 +38,17 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         return 1
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not KEY=VALUE")
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     parser.add_argument("--master", help="the Spark master, unless spark-submit names it")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
     stored, source, clock, star, result = [argparse.ArgumentParser(add_help=False) for _ in range(5)]

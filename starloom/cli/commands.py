@@ -10,12 +10,12 @@ from starloom.cli.listings import REPORTS, STREAMS, Inputs, ready_made_queries
 from starloom.incremental.star import IncrementalStar
 from starloom.jobs import loads
 from starloom.jobs.export import export_star, read_star
+from starloom.jobs.merges import merge_delivery
 from starloom.jobs.warehouse import Warehouse
 from starloom.plans.star import DerivedStar, Star
 from starloom.quality.checks import warehouse_checks
 from starloom.scratch import pin
-from starloom.sources.csv_files import read_typed_csv
-from starloom.sources.feeds import BRONZE_COLUMNS, CRM_FEEDS, FEED_FILES, Tables, stream_files
+from starloom.sources.feeds import Tables, stream_files
 
 STARS = ("derived", "export", "incremental")
 
@@ -59,11 +59,7 @@ def seed(spark: SparkSession, arguments: Namespace) -> None:
 
 def merge(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a delivery of new and changed CRM rows into the incremental star."""
-    delta = {
-        feed: pin(read_typed_csv(spark, f"{arguments.source}/{FEED_FILES[feed]}", BRONZE_COLUMNS[feed]), feed)
-        for feed in CRM_FEEDS
-    }
-    IncrementalStar(_warehouse(spark, arguments).incremental).merge(Tables(delta.get))
+    merge_delivery(_warehouse(spark, arguments), arguments.source)
 
 
 def stream(spark: SparkSession, arguments: Namespace) -> None:

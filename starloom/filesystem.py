@@ -22,6 +22,10 @@ class SharedPath:
     def __truediv__(self, child: str) -> SharedPath:
         return SharedPath(self._spark, f"{self}/{child}")
 
+    def absolute(self) -> str:
+        """The path with its file system and from the root."""
+        return self._system.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         return self._system.exists(self._path)
 

@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
+import logging
+import re
+import time
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 from dataclasses import astuple, dataclass, field, replace
 from datetime import UTC, datetime
 
@@ -11,6 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.filesystem import SharedPath
 from starloom.session import local_frame
 
+logger = logging.getLogger(__name__)
+
 WHOLE_LAYER = "all"
 
 _ENTRY = (
@@ -55,6 +62,14 @@ class LoadReport:
         return [*tables, TableLoad(self.layer, WHOLE_LAYER, row_count, self.elapsed_seconds)]
 
 
+class LoadError(Exception):
+    """A layer could not be loaded and was left as it was."""
+
+    def __init__(self, report: LoadReport):
+        super().__init__(f"The {report.layer} load failed: {report.error_message}")
+        self.report = report
+
+
 class LoadLog:
     """An append-only Parquet table of load reports. Each has its own folder, so jobs can log at the same time."""
 
@@ -62,6 +77,21 @@ class LoadLog:
         self._spark = spark
         self._path = path
 
+    @contextmanager
+    def record(self, layer: str, tables: Iterable[str]) -> Iterator[LoadReport]:
+        """Time a block that fills in a report, and append that. An error is entered too and raised as a `LoadError`."""
+        report = LoadReport(layer, [TableLoad(layer, name) for name in tables])
+        try:
+            with timed(report):
+                yield report
+        except Exception as error:
+            report.error_message = _summary(error)
+            logger.error("The %s load failed: %s", layer, report.error_message)
+            self.append(report)
+            raise LoadError(report) from error
+        log_progress(report.entries()[-1])
+        self.append(report)
+
     def append(self, report: LoadReport) -> None:
         """Add the entries of one load."""
         outcome = report.status, report.error_message
@@ -74,3 +104,26 @@ class LoadLog:
         if not SharedPath(self._spark, self._path).exists():
             return local_frame(self._spark, [], schema)
         return self._spark.read.schema(schema).parquet(self._path)
+
+
+def log_progress(table: TableLoad) -> None:
+    """Log the rows and seconds of a finished table or layer."""
+    logger.info("%s.%s: %d rows in %.2f s", table.layer, table.table_name, table.row_count, table.elapsed_seconds)
+
+
+@contextmanager
+def timed(entry: TableLoad | LoadReport) -> Iterator[None]:
+    """Set the entry's seconds to those that the block takes, however it ends."""
+    started = time.perf_counter()
+    try:
+        yield
+    finally:
+        entry.elapsed_seconds = time.perf_counter() - started
+
+
+def _summary(error: Exception) -> str:
+    """What went wrong in one line, without the stack trace that Spark puts in its messages."""
+    text = str(error).strip()
+    if raised_by_rule := re.search(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE", text, re.DOTALL):
+        return " ".join(raised_by_rule[1].splitlines())
+    return " ".join(text.splitlines()[:2]) or type(error).__name__

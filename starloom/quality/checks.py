@@ -64,7 +64,7 @@ CHECKS: dict[str, Sequence[Check]] = {
     "dim_products": (
         unique("product_key"),
         unique("product_number", 0.05),
-        rows_where("no_category", "category IS NULL", 0.1),
+        rows_where("unlisted_category", "category_id IS NOT NULL AND category IS NULL", 0.1),
     ),
     "fact_sales": (
         rows_where("no_customer", "customer_key IS NULL", 0.05),

@@ -14,7 +14,7 @@ from starloom.sources.snapshots import Snapshot, StoredTable, TableSet
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
     """Add a schema to the session catalog, unless it is there."""
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` LOCATION {_quoted(location)}")
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}` {_location_clause(spark, location)}")
 
 
 def describe_tables(spark: SparkSession, schema: str) -> dict[str, str]:
@@ -82,11 +82,11 @@ class Layer:
         snapshot, registered = self.snapshot(), self._registered()
         create_schema(self.spark, self.schema, f"{snapshot.root}/managed")
         for name in self.columns if names is None else names:
-            table, location = self._qualified(name), _quoted(self._location(snapshot, name))
+            table, location = self._qualified(name), _location_clause(self.spark, self._folder(snapshot, name))
             if name in registered:
-                self.spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+                self.spark.sql(f"ALTER TABLE {table} SET {location}")
             else:
-                self.spark.sql(f"CREATE TABLE {table} ({ddl(self.columns[name])}) USING parquet LOCATION {location}")
+                self.spark.sql(f"CREATE TABLE {table} ({ddl(self.columns[name])}) USING parquet {location}")
 
     def _registered(self) -> list[str]:
         """The layer's tables that the catalog has. A managed one is someone else's, and owns its files."""
@@ -96,7 +96,7 @@ class Layer:
                 raise ValueError(f"{self._qualified(name)} is not an external table, so it is left alone")
         return list(tables)
 
-    def _location(self, snapshot: Snapshot, name: str) -> str:
+    def _folder(self, snapshot: Snapshot, name: str) -> str:
         if folders := snapshot.tables[name].folders:
             (folder,) = folders
             return f"{snapshot.root}/{name}/{folder}"
@@ -108,5 +108,7 @@ class Layer:
         return f"`{self.schema}`.`{name}`"
 
 
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _location_clause(spark: SparkSession, path: str) -> str:
+    # The catalog would take a relative path to lie within its own folder.
+    escaped = SharedPath(spark, path).absolute().replace("\\", "\\\\").replace("'", "\\'")
+    return f"LOCATION '{escaped}'"

@@ -61,7 +61,10 @@ def test_loading_layer_by_layer_and_then_merging(status_of, result_of, tmp_path)
     delta = write_delivery(tmp_path / "delta", {CUSTOMERS: [], PRODUCTS: [], SALES: [new_order]})
     assert status_of("merge", "--source", delta) == 1
     assert status_of("seed", *CLOCK) == 0
+    assert status_of("merge", "--source", write_delivery(tmp_path / "incomplete", {SALES: []})) == 1
     assert status_of("merge", "--source", delta) == 0
+    merges = result_of("log").where("layer = 'incremental' AND table_name = 'all'").select("status", "row_count")
+    assert bag(merges) == bag([("failed", 0), ("failed", 0), ("loaded", 1)])
     orders = ["report", "order_summary"]
     ((number, *_),) = bag(result_of(*orders, "--star", "incremental")) - bag(result_of(*orders))
     assert number == "SO99"

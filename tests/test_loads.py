@@ -1,5 +1,6 @@
 """The full loads, from files to gold views, and what happens when they go wrong."""
 
+import os
 from datetime import timedelta
 from pathlib import Path
 
@@ -8,7 +9,8 @@ import pytest
 from starloom.jobs import queries
 from starloom.jobs.deliveries import load_deliveries
 from starloom.jobs.export import export_star, read_star
-from starloom.jobs.loads import LoadError, LoadOptions, load_bronze, load_silver, refresh_warehouse
+from starloom.jobs.load_log import LoadError
+from starloom.jobs.loads import LoadOptions, load_bronze, load_silver, refresh_warehouse
 from starloom.jobs.quarantine import load_sales_with_quarantine
 from starloom.jobs.warehouse import Warehouse, scratch_warehouse
 from starloom.plans.silver import cleanse
@@ -137,6 +139,12 @@ def test_a_stopped_refresh_shows_nothing_unfinished_and_is_resumed(spark, wareho
     assert_is_golden(warehouse)
 
 
+def test_folders_may_be_relative_and_oddly_named(spark, tmp_path):
+    source, root = write_delivery(tmp_path / "today's files"), os.path.relpath(tmp_path / "Ann's 100% warehouse")
+    refresh_warehouse(spark, os.path.relpath(source), root, LOADED_AT)
+    assert_is_golden(Warehouse(spark, root))
+
+
 def test_another_catalog_is_restored_from_the_stored_tables(spark, loaded):
     elsewhere = Warehouse(spark, loaded.root, schema_prefix="elsewhere_")
     elsewhere.attach()
