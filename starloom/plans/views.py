@@ -75,8 +75,10 @@ def _numbered(rows: str, order_by: Sequence[str], key: str, slices: int) -> str:
     """
     sort_key = ", ".join([*[f"{name} IS NULL, {name}" for name in order_by], "origin"])
     steps = ", ".join(str(2**power) for power in reversed(range((slices - 1).bit_length())))
+    # The generator sets the sort key apart, so that Spark hands the fence to the search instead of copying it into
+    # every row.
     return f"""
-        WITH sortable AS (SELECT *, struct({sort_key}) AS sort_key FROM ({rows})),
+        WITH sortable AS (SELECT *, explode(array(struct({sort_key}))) AS sort_key FROM ({rows})),
         posts AS (SELECT sort_key FROM sortable ORDER BY xxhash64(sort_key), sort_key LIMIT {slices - 1}),
         fenced AS (SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM posts) AS fence FROM sortable),
         sliced AS (

@@ -43,6 +43,13 @@ def test_the_fact_forces_no_broadcast_and_no_single_task(spark, sample_dir, clus
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan_of(star_of(spark, sample_dir).fact_sales))
 
 
+def test_the_views_do_not_copy_their_slice_bounds_into_every_row(warehouse):
+    warehouse.create_layers()
+    warehouse.publish_gold_views()
+    plan = plan_of(warehouse.scan("gold", "fact_sales"), "formatted")
+    assert "AS slice#" in plan and "fence#" not in plan
+
+
 def test_generated_code_for_sales_lines_stays_well_within_what_the_jvm_compiles(spark, sample_dir):
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
         raw = read_extracts(spark, sample_dir)[SALES]
