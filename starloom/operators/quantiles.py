@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.measures import whole_quotient
 from starloom.operators.numbering import running_totals
+from starloom.scratch import pin
 
 
 def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
@@ -18,7 +19,8 @@ def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     second the value within it, so neither sees more than 65,536 rows however large a key is.
     """
     count = F.col("_count")
-    counts = rows.groupBy(key, value).agg(F.count("*").alias("_count")).withColumn("_band", F.shiftright(value, 16))
+    counts = pin(rows.groupBy(key, value).agg(F.count("*").alias("_count")), "value-counts")
+    counts = counts.withColumn("_band", F.shiftright(value, 16))
 
     of_key = Window.partitionBy(key)
     below_band = F.sum(count).over(of_key.orderBy("_band")) - count

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from starloom.operators.joins import enrich, split_by_key
 from starloom.operators.rows import select_rename
@@ -28,6 +28,14 @@ class Star(ABC):
     def lines(self, *attributes: str) -> DataFrame:
         """One row per fact row: its order number, dates and measures, and the named columns of the dimensions."""
 
+    @abstractmethod
+    def per_customer(self, *measures: Column) -> DataFrame:
+        """The customer dimension with aggregates over each row's fact rows; nulls where it has none."""
+
+    @abstractmethod
+    def per_product(self, *measures: Column) -> DataFrame:
+        """The product dimension with aggregates over each row's fact rows; nulls where it has none."""
+
     def customer_attributes(self) -> DataFrame:
         """The customer dimension without its key."""
         return self.dim_customers.drop("customer_key")
@@ -38,7 +46,11 @@ class Star(ABC):
 
 
 class DerivedStar(Star):
-    """The star of a silver layer. A dimension is sorted and numbered only if its key is asked for, and then once."""
+    """The star of a silver layer, of which only as much is built as a report needs.
+
+    A dimension is sorted and numbered only if its key is asked for, and then once. Sales that are totalled per
+    customer or product meet that dimension only afterwards, which saves them a shuffle.
+    """
 
     def __init__(self, silver: Tables):
         self._silver = silver
@@ -68,6 +80,18 @@ class DerivedStar(Star):
         joined = gold.lookup_customer_key(joined, customers, of_customer, hot)
         return select_rename(joined, gold.SALES_COLUMNS | {name: name for name in attributes})
 
+    def per_customer(self, *measures: Column) -> DataFrame:
+        products, customers, hot = self._lookups(["product_key"], ["customer_key"])
+        keyed = gold.lookup_product_key(self._silver[SALES], products, hot=hot)
+        keys = {"product_key": "product_key", "customer_id": "sls_cust_id"}
+        return _with_totals(customers, select_rename(keyed, gold.SALES_COLUMNS | keys), "customer_id", measures, hot)
+
+    def per_product(self, *measures: Column) -> DataFrame:
+        products, customers, hot = self._lookups(["product_key"], ["customer_key"])
+        keyed = gold.lookup_customer_key(self._silver[SALES], customers, hot=hot)
+        keys = {"customer_key": "customer_key", "product_number": "sls_prd_key"}
+        return _with_totals(products, select_rename(keyed, gold.SALES_COLUMNS | keys), "product_number", measures, hot)
+
     def _lookups(self, of_product: list[str], of_customer: list[str]) -> tuple[DataFrame, DataFrame, HotKeys]:
         """The wanted columns of both dimensions, and the hot keys of all three tables."""
 
@@ -110,11 +134,24 @@ class StoredStar(Star):
                 joined = enrich(joined, dimension, key, key, columns, hot=self._hot_keys)
         return joined.select(*gold.SALES_COLUMNS, *attributes)
 
+    def per_customer(self, *measures: Column) -> DataFrame:
+        return _with_totals(self.dim_customers, self.fact_sales, "customer_key", measures, hot={})
+
+    def per_product(self, *measures: Column) -> DataFrame:
+        return _with_totals(self.dim_products, self.fact_sales, "product_key", measures, hot={})
+
     @cached_property
     def _hot_keys(self) -> HotKeys:
         return find_hot_keys(self.fact_sales, "product_key", "customer_key")
 
 
+def _with_totals(
+    dimension: DataFrame, lines: DataFrame, key: str, measures: Sequence[Column], hot: HotKeys
+) -> DataFrame:
+    totals = lines.groupBy(key).agg(*measures)
+    return enrich(dimension, totals, key, key, totals.drop(key).columns, hot=hot)
+
+
 def _pinned_lookup(dimension: DataFrame, key: str, columns: list[str]) -> tuple[DataFrame, HotKeys]:
     """A dimension's natural key and `columns`, and its hot keys.
 

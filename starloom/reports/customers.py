@@ -19,21 +19,17 @@ from starloom.scratch import pin
 
 def customer_report(star: Star, today: date) -> DataFrame:
     """The purchases of every customer, buyer or not, and their rank by revenue within their country."""
-    bought = (
-        drop_null_keys(star.fact_sales, ["customer_key"])
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("product_key").alias("product_count"),
-            *revenue_and_units(),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    bought = star.per_customer(
+        F.count_distinct("order_number").alias("order_count"),
+        F.count_distinct("product_key").alias("product_count"),
+        *revenue_and_units(),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
+    totals = ["order_count", "product_count", "revenue", "units"]
     customers = (
-        star.dim_customers.select("customer_key", "customer_id", "country")
-        .join(bought, "customer_key", "left")
-        .fillna(0, ["order_count", "product_count", "revenue", "units"])
+        bought.select("customer_key", "customer_id", "country", *totals, "first_order_date", "last_order_date")
+        .fillna(0, totals)
         .withColumn("recency_days", F.datediff(F.lit(today), "last_order_date"))
         .withColumn("revenue_per_order", F.try_divide("revenue", "order_count"))
     )

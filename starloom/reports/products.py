@@ -48,21 +48,17 @@ def category_rollup(star: Star) -> DataFrame:
 
 def product_report(star: Star) -> DataFrame:
     """Orders, buyers, revenue and realized price of every current product, sold or not."""
-    sold = (
-        drop_null_keys(star.fact_sales, ["product_key"])
-        .groupBy("product_key")
-        .agg(
-            F.count_distinct("order_number").alias("order_count"),
-            F.count_distinct("customer_key").alias("buyer_count"),
-            F.count_distinct(F.trunc("order_date", "month")).alias("selling_months"),
-            *revenue_and_units(),
-            F.max("order_date").alias("last_order_date"),
-        )
+    sold = star.per_product(
+        F.count_distinct("order_number").alias("order_count"),
+        F.count_distinct("customer_key").alias("buyer_count"),
+        F.count_distinct(F.trunc("order_date", "month")).alias("selling_months"),
+        *revenue_and_units(),
+        F.max("order_date").alias("last_order_date"),
     )
+    totals = ["order_count", "buyer_count", "selling_months", "revenue", "units"]
     return (
-        star.dim_products.select("product_key", "product_number", "category")
-        .join(sold, "product_key", "left")
-        .fillna(0, ["order_count", "buyer_count", "selling_months", "revenue", "units"])
+        sold.select("product_key", "product_number", "category", *totals, "last_order_date")
+        .fillna(0, totals)
         .withColumn("revenue_per_unit", F.try_divide("revenue", "units"))
     )
 

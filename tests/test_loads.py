@@ -15,7 +15,8 @@ from starloom.jobs.quarantine import load_sales_with_quarantine
 from starloom.jobs.warehouse import Warehouse, scratch_warehouse
 from starloom.plans.silver import cleanse
 from starloom.plans.star import DerivedStar
-from starloom.reports.products import top_products_per_country
+from starloom.reports.customers import customer_report
+from starloom.reports.products import product_report, top_products_per_country
 from starloom.sources.feeds import (
     CATEGORIES,
     CSV_RECORDS,
@@ -205,5 +206,6 @@ def test_an_export_holds_the_star_and_serves_the_same_reports(loaded):
         export_star(loaded.silver.tables(), loaded.export)
     stored, derived = read_star(loaded.export), DerivedStar(loaded.silver.tables())
     assert {name: bag(getattr(stored, name).drop("order_year")) for name in GOLD} == {n: bag(GOLD[n]) for n in GOLD}
-    assert bag(top_products_per_country(stored)) == bag(top_products_per_country(derived))
+    for report in (top_products_per_country, product_report, lambda star: customer_report(star, LOADED_AT.date())):
+        assert bag(report(stored)) == bag(report(derived))
     assert "PartitionFilters: [isnotnull(order_year" in plan_of(stored.fact_sales.where("order_year = 2024"))
