@@ -1,6 +1,6 @@
 -- The profile of every raw column.
 WITH counted AS (
-    SELECT table_name, column_name, cell, count(*) AS n,
+    SELECT table_name, column_name, cell, sum(weight)::BIGINT AS n,
         if(column_name IN (SELECT name FROM $typed_columns WHERE kind <> 'DATE'), try_cast(cell AS BIGINT), 0) AS number
     FROM $bronze_cells
     GROUP BY table_name, column_name, cell

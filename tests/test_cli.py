@@ -1,5 +1,8 @@
 """The command line, from a delivery to a report."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from starloom.cli import main
@@ -100,6 +103,11 @@ def test_every_report_runs_on_stored_layers(stored_inputs, name):
     assert REPORTS[name](stored_inputs).collect()
 
 
+def test_every_ready_made_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert set(re.findall(r"^- \*\*`(\w+)`", text, re.MULTILINE)) == set(ready_made_queries())
+
+
 def test_listing_and_running_ready_made_queries(spark, messy_dir, capsys):
     assert main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(ready_made_queries())

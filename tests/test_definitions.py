@@ -9,6 +9,7 @@ from starloom.plans import queries as plans
 from starloom.quality import queries as quality
 from starloom.reports import queries as reports
 from starloom.streaming import queries as streaming
+from tests.messy import write_messy_extracts
 from tests.support import assert_matches_sql
 
 # Queries whose definition has their own name.
@@ -131,7 +132,17 @@ def test_on_edge_cases_with_the_plans_of_a_large_input(spark, messy_dir, cluster
     assert_matches_sql(query(spark, messy_dir), messy_dir, f"FROM ${DEFINITIONS[query]}")
 
 
-@pytest.mark.parametrize("extracts", ["sample_dir", "messy_dir"])
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_messy_extracts(tmp_path_factory.mktemp("empty"), seed=0, scale=0)
+
+
+@each_query
+def test_on_empty_extracts(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), empty_dir, f"FROM ${DEFINITIONS[query]}")
+
+
+@pytest.mark.parametrize("extracts", ["sample_dir", "messy_dir", "empty_dir"])
 def test_delivery_outcomes(spark, request, extracts):
     data_dir = request.getfixturevalue(extracts)
     outcomes = jobs.load_bronze_deliveries(spark, data_dir)
