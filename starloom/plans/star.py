@@ -16,6 +16,9 @@ from starloom.scratch import pin
 from starloom.session import side_by_side
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, Tables
 
+# Copies of a key compress to almost nothing, so a table of only those would pass for small however long it is.
+_MOST_REPEATED_ROWS = 1_000_000
+
 
 class Star(ABC):
     """Two dimensions and a fact whose keys agree."""
@@ -157,12 +160,14 @@ def _pinned_lookup(dimension: DataFrame, key: str, columns: list[str]) -> tuple[
 
     With these few columns pinned, Spark knows their real size before it plans the join, and leaves the sales
     unshuffled if they turn out small enough to broadcast. Without `columns`, all that the join does is to multiply
-    the lines of repeated keys, so a large dimension is cut down to those.
+    the lines of repeated keys, so a large dimension with few of them is cut down to those.
     """
     lookup = pin(dimension.select(*dict.fromkeys([key, *columns])), "lookup")
     if not columns and not is_small(lookup):
         repeated, _ = split_by_key(lookup, lookup.groupBy(key).count().where("count > 1"), key)
-        lookup = pin(repeated, "lookup")
+        repeated = pin(repeated, "repeated-keys")
+        if repeated.count() <= _MOST_REPEATED_ROWS:
+            return repeated, {}
     return lookup, find_hot_keys(lookup, key)
 
 
