@@ -51,11 +51,12 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
     subparsers = parser.add_subparsers(dest="command", required=True, metavar="command")
 
-    stored, source, clock, star, result = [argparse.ArgumentParser(add_help=False) for _ in range(5)]
+    stored, source, clock, silver, star, result = [argparse.ArgumentParser(add_help=False) for _ in range(6)]
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
     stored.add_argument("--schema-prefix", default="", help="put before bronze, silver and gold in the catalog")
     source.add_argument("--source", required=True, help="the folder of a delivery")
     clock.add_argument("--loaded-at", type=datetime.fromisoformat, default=datetime.now(), help="by default now")
+    silver.add_argument("--forgiving", action="store_true", help="set aside sales lines that would fail the load")
     star.add_argument("--star", choices=commands.STARS, default="derived", help="by default it is derived from silver")
     result.add_argument("--output", help="a new folder for the whole result as Parquet; else its first rows are shown")
 
@@ -66,8 +67,8 @@ def _parser() -> argparse.ArgumentParser:
 
     add("create-layers", commands.create_layers, stored)
     add("load-bronze", commands.load_bronze, stored, source)
-    add("load-silver", commands.load_silver, stored, clock)
-    add("refresh", commands.refresh, stored, source, clock)
+    add("load-silver", commands.load_silver, stored, clock, silver)
+    add("refresh", commands.refresh, stored, source, clock, silver)
     add("export", commands.export, stored)
     add("seed", commands.seed, stored, clock)
     add("merge", commands.merge, stored, source)
@@ -79,6 +80,7 @@ def _parser() -> argparse.ArgumentParser:
 
     add("check", commands.check, stored, star, result)
     add("log", commands.log, stored, result)
+    add("compact", commands.compact, stored).add_argument("name", choices=["incremental", *STREAMS])
     add("superseded", commands.superseded, stored).add_argument("--keep-versions", type=int, default=2)
     add("sql", commands.sql, stored, result).add_argument("statement")
 

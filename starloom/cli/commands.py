@@ -34,13 +34,19 @@ def load_bronze(spark: SparkSession, arguments: Namespace) -> int:
 
 def load_silver(spark: SparkSession, arguments: Namespace) -> None:
     """Rebuild silver from bronze."""
-    loads.load_silver(_warehouse(spark, arguments), arguments.loaded_at)
+    options = loads.LoadOptions(forgiving=arguments.forgiving)
+    loads.load_silver(_warehouse(spark, arguments), arguments.loaded_at, options)
 
 
 def refresh(spark: SparkSession, arguments: Namespace) -> int:
     """Load bronze and silver and publish the gold views. Repeat it with the same --loaded-at to resume it."""
     reports = loads.refresh_warehouse(
-        spark, arguments.source, arguments.warehouse, arguments.loaded_at, schema_prefix=arguments.schema_prefix
+        spark,
+        arguments.source,
+        arguments.warehouse,
+        arguments.loaded_at,
+        loads.LoadOptions(forgiving=arguments.forgiving),
+        schema_prefix=arguments.schema_prefix,
     )
     return 0 if all(report.succeeded for report in reports) else 1
 
@@ -84,6 +90,14 @@ def log(spark: SparkSession, arguments: Namespace) -> None:
     _deliver(entries.orderBy(entries.started_utc.desc(), "table_name"), arguments)
 
 
+def compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the small files that appends have left in the incremental star, or in the tables of a stopped stream."""
+    warehouse = _warehouse(spark, arguments)
+    store = warehouse.incremental if arguments.name == "incremental" else warehouse.stream_tables(arguments.name)
+    for name in store.current().tables:
+        store.compact(name)
+
+
 def superseded(spark: SparkSession, arguments: Namespace) -> None:
     """Print the data folders that recent versions no longer use. Nothing is deleted."""
     warehouse = _warehouse(spark, arguments)

@@ -18,6 +18,7 @@ from starloom.incremental.products import ProductHistory
 from starloom.jobs.records import count_records
 from starloom.models import anomalies, categories, forecast, propensity, recommendations, segments
 from starloom.operators.profiling import profile_columns
+from starloom.plans.silver import screen_sales
 from starloom.plans.star import Star
 from starloom.quality import codes, keys, records, sales
 from starloom.reports import baskets, customers, orders, products, revenue, sketches
@@ -82,6 +83,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "product_history_audit": lambda on: records.product_history_audit(on.silver[PRODUCTS], on.today),
     "sales_repair_audit": lambda on: sales.sales_repair_audit(on.bronze[SALES]),
     "sales_date_audit": lambda on: sales.sales_date_audit({SALES: on.bronze[SALES]}),
+    "quarantine_sales": lambda on: screen_sales(on.bronze[SALES]).rejected,
     "repeated_sales_lines": lambda on: sales.repeated_sales_lines(on.bronze[SALES]),
     "price_outliers": lambda on: sales.price_outliers(on.sales),
     "layer_reconciliation": lambda on: sales.layer_reconciliation(on.bronze[SALES], on.sales, on.star),

@@ -15,7 +15,7 @@ from starloom.operators.rows import union_all
 from starloom.plans.silver import screen_sales, silver_sales
 from starloom.scratch import pin
 from starloom.session import side_by_side
-from starloom.sources.feeds import BRONZE_COLUMNS, QUARANTINE, SALES
+from starloom.sources.feeds import QUARANTINE, REJECTED_SALES_COLUMNS, SALES
 from starloom.sources.snapshots import Change, PartitionValue, Store
 
 MONTH = "order_month"
@@ -44,7 +44,7 @@ class SalesTable:
             change.replace(SALES, _by_month(self._as_stored(silver_sales(raw))), MONTH)
             if with_summary or SUMMARY in change.tables:
                 change.replace(SUMMARY, _by_month(_summarize(change.read(SALES))), MONTH)
-            change.create(QUARANTINE, BRONZE_COLUMNS[SALES] | {"reason": "string"})
+            change.create(QUARANTINE, REJECTED_SALES_COLUMNS)
             change.notes[_MERGED] = []
 
     def merge(self, raw: DataFrame) -> None:

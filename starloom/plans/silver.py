@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -105,8 +106,15 @@ def silver_sales(raw: DataFrame) -> DataFrame:
     )
 
 
-def screen_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+class ScreenedSales(NamedTuple):
     """The lines that `silver_sales` can take, cleansed, and the others, raw and with the `reason` it can't."""
+
+    accepted: DataFrame
+    rejected: DataFrame
+
+
+def screen_sales(raw: DataFrame) -> ScreenedSales:
+    """Cleanse sales lines without ever failing."""
     measures = raw_measures()
     days = F.struct(*[int_to_date(F.col(name), on_invalid="null").alias(name) for name in SALES_DATES])
     # Without the generator, Spark would copy the date parsing into the filters. That parses each date twice, and
@@ -126,7 +134,8 @@ def screen_sales(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
         {name: F.col(f"days.{name}") for name in SALES_DATES}
         | {name: repair(*measures).try_cast("int") for name, repair in _REPAIRS.items()}
     )
-    return accepted.drop("days"), parsed.where(reason.isNotNull()).withColumn("reason", reason).drop("days")
+    rejected = parsed.where(reason.isNotNull()).withColumn("reason", reason)
+    return ScreenedSales(accepted.drop("days"), rejected.drop("days"))
 
 
 def raw_measures() -> tuple[Column, Column, Column]:

@@ -82,10 +82,11 @@ def price_outliers(sales: DataFrame, factor: int = 3) -> DataFrame:
 def layer_reconciliation(raw: DataFrame, sales: DataFrame, star: Star) -> DataFrame:
     """Each order month's amount in bronze, silver and gold, and how much the repairs and the joins moved it.
 
-    Each layer is totalled on its own, so the result also exposes layers that come from different loads.
+    Each layer is totalled on its own, so the result also exposes layers that come from different loads, and lines
+    that a forgiving load has set aside.
     """
     bronze = raw.select(
-        int_to_date(F.col("sls_order_dt")).alias("order_date"),
+        int_to_date(F.col("sls_order_dt"), on_invalid="null").alias("order_date"),
         F.lit(1).alias("source_rows"),
         F.col("sls_sales").alias("bronze_amount"),
     )

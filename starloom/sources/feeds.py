@@ -79,6 +79,7 @@ BRONZE_COLUMNS: dict[str, Columns] = {
 }
 
 SALES_DATES = ("sls_order_dt", "sls_ship_dt", "sls_due_dt")
+REJECTED_SALES_COLUMNS = BRONZE_COLUMNS[SALES] | {"reason": "string"}
 
 # The column in which every silver row carries the time of its load.
 LOAD_STAMP = "dwh_olusturma_tarihi"

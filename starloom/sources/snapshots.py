@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import asdict, dataclass, field
@@ -45,7 +46,7 @@ class StoredTable:
     def folders_of(self, values: Collection[PartitionValue]) -> list[str]:
         """The folders that hold the given partitions."""
         names = {f"{self.partition_by}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}" for value in values}
-        return [folder for folder in self.folders if folder.rpartition("/")[2] in names]
+        return [folder for folder in self.folders if _partition_of(folder) in names]
 
 
 @dataclass
@@ -63,7 +64,11 @@ class Snapshot:
         if name not in self.tables:
             raise NotStoredError(f"No table {name} has been stored under {self.root}")
         table = self.tables[name]
-        folders = table.folders if partitions is None else table.folders_of(partitions)
+        return self.read_folders(name, table.folders if partitions is None else table.folders_of(partitions))
+
+    def read_folders(self, name: str, folders: Collection[str]) -> DataFrame:
+        """The rows in some of a table's folders."""
+        table = self.tables[name]
         if not folders:
             return local_frame(self.spark, [], ddl(table.columns))
         base = f"{self.root}/{name}"
@@ -100,9 +105,12 @@ class Change(Snapshot):
 
     def replace_partitions(self, name: str, rows: DataFrame, values: Collection[PartitionValue]) -> None:
         """Put `rows` in the place of some partitions. The others keep their files."""
+        self.replace_folders(name, rows, self.tables[name].folders_of(values))
+
+    def replace_folders(self, name: str, rows: DataFrame, folders: Collection[str]) -> None:
+        """Put `rows` in the place of those in some folders, which stay on storage for earlier versions."""
         table = self.tables[name]
-        kept = sorted(set(table.folders) - set(table.folders_of(values)))
-        self.tables[name] = StoredTable(table.columns, kept, table.partition_by)
+        self.tables[name] = StoredTable(table.columns, sorted(set(table.folders) - set(folders)), table.partition_by)
         self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> None:
@@ -157,11 +165,14 @@ class TableSet:
             side_by_side(self.spark, *[partial(change.replace, name, rows) for name, rows in tables.items()])
 
     def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have left in small files. Stop any stream that feeds it first."""
+        """Rewrite a table, or those of its partitions, that appends have scattered. Stop any stream into it first."""
         with self.change() as change:
-            rows, partition_by = change.read(name), change.tables[name].partition_by
-            gathered = rows.hint("rebalance", partition_by) if partition_by else rows.hint("rebalance")
-            change.replace(name, gathered, partition_by)
+            table = change.tables[name]
+            pieces = Counter(map(_partition_of, table.folders))
+            scattered = [folder for folder in table.folders if pieces[_partition_of(folder)] > 1]
+            if scattered:
+                rows = change.read_folders(name, scattered).hint("rebalance", *filter(None, [table.partition_by]))
+                change.replace_folders(name, rows, scattered)
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
         """The data folders that only versions older than the last `keep_versions` use.
@@ -200,3 +211,8 @@ Store = TableSet | Change
 def scratch_tables(spark: SparkSession) -> TableSet:
     """A new, empty set of tables that lasts as long as the application."""
     return TableSet(spark, scratch_path(spark, "tables"))
+
+
+def _partition_of(folder: str) -> str:
+    """The `<column>=<value>` that a folder holds; empty if its table has no partitions."""
+    return folder.partition("/")[2]

@@ -9,9 +9,9 @@ from starloom.cli import main
 from starloom.cli.listings import REPORTS, STREAMS, Inputs, ready_made_queries
 from starloom.clock import TODAY
 from starloom.jobs.export import export_star, read_star
-from starloom.jobs.loads import load_silver
+from starloom.jobs.loads import LoadOptions, load_silver
 from starloom.jobs.warehouse import Warehouse
-from starloom.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES, read_extracts
+from starloom.sources.feeds import CUSTOMERS, FEEDS, PRODUCTS, SALES, SALES_DELTA, read_extracts
 from tests.golden import BRONZE, GOLD, LOADED_AT, SILVER, write_delivery
 from tests.messy import write_extract
 from tests.support import bag, run_sql
@@ -73,10 +73,11 @@ def test_loading_layer_by_layer_and_then_merging(status_of, result_of, tmp_path)
     assert number == "SO99"
 
 
-def test_a_stream_goes_on_from_where_it_stopped(status_of, result_of, tmp_path):
+def test_a_stream_goes_on_from_where_it_stopped_also_after_a_compaction(status_of, result_of, tmp_path):
     status_of("refresh", *CLOCK, "--source", write_delivery(tmp_path / "source"))
-    for half in (0, 1):
-        write_extract(tmp_path / "inbox", SALES, BRONZE[SALES][half::2], f"{half}.parquet")
+    for part in range(3):
+        assert status_of("compact", "fact_sales") == 0
+        write_extract(tmp_path / "inbox", SALES, BRONZE[SALES][part::3], f"{part}.parquet")
         fact = result_of("stream", "fact_sales", "--inbox", str(tmp_path / "inbox"))
     assert bag(fact) == bag(GOLD["fact_sales"])
 
@@ -90,9 +91,11 @@ def test_every_stream_takes_in_its_extract(result_of, messy_dir, tmp_path, name)
 
 @pytest.fixture(scope="module")
 def stored_inputs(spark, messy_dir, tmp_path_factory):
+    """A warehouse whose bronze layer also holds lines that silver had to set aside."""
     warehouse, extracts = Warehouse(spark, str(tmp_path_factory.mktemp("warehouse"))), read_extracts(spark, messy_dir)
-    warehouse.bronze.full_refresh({feed: extracts[feed] for feed in FEEDS})
-    load_silver(warehouse, LOADED_AT)
+    all_sales = extracts[SALES].union(extracts[SALES_DELTA])
+    warehouse.bronze.full_refresh({feed: extracts[feed] for feed in FEEDS} | {SALES: all_sales})
+    load_silver(warehouse, LOADED_AT, LoadOptions(forgiving=True))
     export_star(warehouse.silver.tables(), warehouse.export)
     return Inputs(warehouse.bronze.tables(), warehouse.silver.tables(), read_star(warehouse.export), TODAY)
 

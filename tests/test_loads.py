@@ -103,6 +103,20 @@ def test_a_bad_sales_line_fails_the_silver_load_and_keeps_every_table(loaded, tm
     assert_holds(loaded, "silver", SILVER, [LOADED_AT])
 
 
+def test_a_failed_refresh_can_be_finished_by_setting_the_bad_lines_aside(spark, warehouse, source, tmp_path):
+    damaged = write_delivery(tmp_path / "bad", BRONZE | {SALES: [*BRONZE[SALES], IMPOSSIBLE_DATE, OVERFLOW]})
+    with pytest.raises(LoadError):
+        refresh_warehouse(spark, damaged, warehouse.root, LOADED_AT)
+    (report,) = refresh_warehouse(spark, damaged, warehouse.root, LOADED_AT, LoadOptions(forgiving=True))
+    assert report.layer == "silver"
+    assert_holds(warehouse, "gold", GOLD)
+    set_aside = warehouse.silver.store.read(QUARANTINE)
+    assert bag(set_aside) == bag([(*IMPOSSIBLE_DATE, "order_date"), (*OVERFLOW, "overflow")])
+
+    refresh_warehouse(spark, source, warehouse.root, LATER)
+    assert warehouse.silver.store.read(QUARANTINE).isEmpty()
+
+
 def test_the_views_follow_a_reload(loaded, tmp_path):
     load_bronze(loaded, write_delivery(tmp_path / "twice", BRONZE | {LOCATIONS: [*BRONZE[LOCATIONS], ("C0-01", "US")]}))
     load_silver(loaded, LATER)

@@ -84,6 +84,16 @@ def test_compaction_keeps_rows_and_notes(spark, store):
     assert store.current().notes == {"batch_id": 3}
 
 
+def test_compaction_leaves_whole_partitions_alone(spark, store):
+    with store.change() as change:
+        change.replace("t", local_frame(spark, [(1, JANUARY), (2, None)], "n int, month date"), partition_by="month")
+        change.append("t", local_frame(spark, [(3, None)], "n int, month date"))
+    (january_file,) = store.current().read("t", [JANUARY]).inputFiles()
+    store.compact("t")
+    assert bag(store.read("t")) == bag([(1, JANUARY), (2, None), (3, None)])
+    assert len(store.read("t").inputFiles()) == 2 and january_file in store.read("t").inputFiles()
+
+
 def test_pinned_rows_stay_the_same_and_lie_under_the_checkpoint_folder(spark, tmp_path):
     pinned = pin(spark.range(10).select(F.expr("uuid()").alias("id")), "test")
     assert bag(pinned) == bag(pinned.select("*"))
