@@ -38,13 +38,19 @@ class SalesTable:
         self._store = store
         self._add_columns = add_columns
 
-    def load(self, raw: DataFrame, with_summary: bool = False) -> None:
-        """Start afresh from a full extract. A summary, once asked for, is updated by every later load and merge."""
+    def load(self, raw: DataFrame, with_summary: bool = False, forgiving: bool = False) -> None:
+        """Start afresh from a full extract. Unless `forgiving`, a line that can't be cleansed fails the load.
+
+        A summary, once asked for, is updated by every later load and merge.
+        """
+        lines = screen_sales(raw).accepted if forgiving else silver_sales(raw)
         with self._store.change() as change:
-            change.replace(SALES, _by_month(self._as_stored(silver_sales(raw))), MONTH)
+            change.replace(SALES, _by_month(self._as_stored(lines)), MONTH)
             if with_summary or SUMMARY in change.tables:
                 change.replace(SUMMARY, _by_month(_summarize(change.read(SALES))), MONTH)
             change.create(QUARANTINE, REJECTED_SALES_COLUMNS)
+            if forgiving:
+                change.append(QUARANTINE, screen_sales(raw).rejected)
             change.notes[_MERGED] = []
 
     def merge(self, raw: DataFrame) -> None:
@@ -77,7 +83,7 @@ class SalesTable:
         return self._store.read(SALES).drop(MONTH)
 
     def rejected(self) -> DataFrame:
-        """The raw lines that merges have set aside, with the reason."""
+        """The raw lines that have been set aside, with the reason."""
         return self._store.read(QUARANTINE)
 
     def summary(self) -> DataFrame:

@@ -38,12 +38,12 @@ class IncrementalStar:
         self._store = store
 
     def load(self, bronze: Tables, as_of: date) -> None:
-        """Start afresh from the six raw feeds. Keys that were handed out before stay."""
+        """Start afresh from the six raw feeds. Keys that were handed out before stay; bad sales lines are set aside."""
         silver = cleanse(bronze, as_of)
         with self._store.change() as change:
             side_by_side(
                 change.spark,
-                lambda: _keyed_sales(change, bronze).load(bronze[SALES]),
+                lambda: _keyed_sales(change, bronze).load(bronze[SALES], forgiving=True),
                 lambda: CustomerTable(change).load(bronze[CUSTOMERS]),
                 lambda: ProductHistory(change).load(bronze[PRODUCTS]),
                 *[partial(change.replace, feed, silver[feed]) for feed in ERP_FEEDS],

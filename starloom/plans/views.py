@@ -1,95 +1,92 @@
 """The star schema as catalog views over the silver tables, for people and tools that speak SQL.
 
-A view is stored as text and can't pin an intermediate result, so these number their rows in another way than
-`assign_surrogate_key` does. Column names and sort orders come from `starloom.plans.gold`, and the rows are the same.
-Every query on a view rebuilds the dimensions; `starloom.jobs.export` stores them once for heavy reporting.
+Column names and sort orders come from `starloom.plans.gold`, and the rows are the same. Every query on a view
+rebuilds the dimensions; `starloom.jobs.export` stores them once for heavy reporting.
+
+The joins are salted for the keys that are hot when the views are published. The views stay right for any later
+silver load, and every refresh publishes them anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
 from starloom.functions.codes import UNKNOWN
+from starloom.operators.view_sql import PLACE_IN_FILE, JoinKey, hot_hashes, lookup, numbered
 from starloom.plans import gold
 from starloom.session import shuffle_partitions
+from starloom.sources.catalog import scan_table
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
 
-_SLICES_PER_TASK = 4
-_MOST_SLICES = 4096
+_IS_CURRENT = "prd_end_dt IS NULL"
+
+# Into how many parts a sort order, or a hot key, is cut.
+_PARTS_PER_TASK = 4
+_MOST_PARTS = 4096
 
 
 def publish_gold_views(spark: SparkSession, silver: str, schema: str) -> None:
     """Create or replace the three views in `schema`, over the tables of the schema `silver`."""
-    slices = min(_SLICES_PER_TASK * shuffle_partitions(spark), _MOST_SLICES)
-    gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
-    customers = _enriched(
-        f"`{silver}`.{CUSTOMERS}",
-        {f"`{silver}`.{DEMOGRAPHICS}": ("cst_key", "cid"), f"`{silver}`.{LOCATIONS}": ("cst_key", "cid")},
-        gold.CUSTOMER_COLUMNS | {"gender": gender, "origin": _origin(DEMOGRAPHICS, LOCATIONS)},
-    )
-    versions = _enriched(
-        f"`{silver}`.{PRODUCTS}",
-        {f"`{silver}`.{CATEGORIES}": ("cat_id", "id")},
-        gold.PRODUCT_COLUMNS | {"origin": _origin(PRODUCTS, CATEGORIES)},
-    )
-    products = f"{versions} WHERE prd_end_dt IS NULL"
-    definitions = {
-        "dim_customers": _numbered(customers, gold.CUSTOMER_ORDER, "customer_key", slices),
-        "dim_products": _numbered(products, gold.PRODUCT_ORDER, "product_key", slices),
-        "fact_sales": _enriched(
-            f"`{silver}`.{SALES}",
-            {
-                f"`{schema}`.dim_products": ("sls_prd_key", "product_number"),
-                f"`{schema}`.dim_customers": ("sls_cust_id", "customer_id"),
-            },
-            gold.FACT_COLUMNS,
-        ),
-    }
-    for name, definition in definitions.items():
-        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {definition}")
-
-
-def _enriched(base: str, lookups: Mapping[str, tuple[str, str]], columns: Mapping[str, str]) -> str:
-    picked = ", ".join(f"{source} AS {name}" for name, source in columns.items())
-    joins = " ".join(f"LEFT JOIN {table} ON {ours} = {table}.{theirs}" for table, (ours, theirs) in lookups.items())
-    return f"SELECT {picked} FROM {base} {joins}"
-
-
-def _origin(*tables: str) -> str:
-    """SQL for a number that tells even identical rows apart, by where their source rows lie in their files."""
-    places = ", ".join(f"{table}._metadata.file_name, {table}._metadata.row_index" for table in tables)
-    return f"xxhash64({places})"
-
-
-def _numbered(rows: str, order_by: Sequence[str], key: str, slices: int) -> str:
-    """SQL that numbers the rows of a query from 1 without sorting them in one task.
-
-    The sort keys with the smallest hashes serve as fence posts: they are spread evenly over the order, and are the
-    same each time the view is evaluated. A binary search finds each row's slice between the posts. Its number is
-    then its place in the slice plus the rows of all earlier slices. The rows' `origin` ends the sort key, so a long
-    run of identical rows is cut into slices too.
-    """
-    sort_key = ", ".join([*[f"{name} IS NULL, {name}" for name in order_by], "origin"])
-    steps = ", ".join(str(2**power) for power in reversed(range((slices - 1).bit_length())))
-    # The generator sets the sort key apart, so that Spark hands the fence to the search instead of copying it into
-    # every row.
-    return f"""
-        WITH sortable AS (SELECT *, explode(array(struct({sort_key}))) AS sort_key FROM ({rows})),
-        posts AS (SELECT sort_key FROM sortable ORDER BY xxhash64(sort_key), sort_key LIMIT {slices - 1}),
-        fenced AS (SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM posts) AS fence FROM sortable),
-        sliced AS (
-            SELECT * EXCEPT (fence), aggregate(
-                array({steps}), 0,
-                (passed, step) -> if(try_element_at(fence, passed + step) <= sort_key, passed + step, passed)
-            ) AS slice
-            FROM fenced
-        ),
-        starts AS (SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS earlier FROM sliced GROUP BY slice),
-        placed AS (SELECT *, row_number() OVER (PARTITION BY slice ORDER BY sort_key) AS place FROM sliced)
-        SELECT /*+ BROADCAST(starts) */ earlier + place AS {key}, * EXCEPT (origin, sort_key, slice, earlier, place)
-        FROM placed LEFT JOIN starts USING (slice)
-    """
+    definitions = _Definitions(spark, silver, schema)
+    for name in GOLD_VIEWS:
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {getattr(definitions, name)()}")
+
+
+class _Definitions:
+    """The SQL of each view."""
+
+    def __init__(self, spark: SparkSession, silver: str, schema: str):
+        self._spark = spark
+        self._silver = silver
+        self._schema = schema
+        self._parts = min(_PARTS_PER_TASK * shuffle_partitions(spark), _MOST_PARTS)
+        self._erp_ids = {feed: self._key(feed, "cid", "cid IS NOT NULL") for feed in (DEMOGRAPHICS, LOCATIONS)}
+
+    def dim_customers(self) -> str:
+        numbers, joins = self._key(CUSTOMERS, "cst_key"), []
+        for feed, ids in self._erp_ids.items():
+            joins.append(lookup(self._table(feed), feed, numbers, ids, self._parts))
+            # A number that this feed repeats is as hot in the joined rows.
+            numbers = JoinKey("cst_key", numbers.hot | ids.hot, f"xxhash64({numbers.row_id}, {ids.row_id})")
+        gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
+        columns = gold.CUSTOMER_COLUMNS | {"gender": gender, "row_id": numbers.row_id}
+        return numbered(self._select(columns, CUSTOMERS, *joins), gold.CUSTOMER_ORDER, "customer_key", self._parts)
+
+    def dim_products(self) -> str:
+        with_category = f"LEFT JOIN `{self._silver}`.{CATEGORIES} ON cat_id = id"
+        columns = gold.PRODUCT_COLUMNS | {"row_id": f"{PRODUCTS}_row"}
+        rows = self._select(columns, PRODUCTS, with_category, f"WHERE {_IS_CURRENT}")
+        return numbered(rows, gold.PRODUCT_ORDER, "product_key", self._parts)
+
+    def fact_sales(self) -> str:
+        hot_numbers = self._key(PRODUCTS, "prd_key", f"prd_key IS NOT NULL AND {_IS_CURRENT}").hot
+        # Only repeated ERP ids can give a customer many rows.
+        may_repeat = any(ids.hot for ids in self._erp_ids.values())
+        hot_ids = hot_hashes(self._spark.table(self._view("dim_customers")), "customer_id") if may_repeat else set()
+        lookups = [
+            ("dim_products", "sls_prd_key", JoinKey("product_number", hot_numbers, "product_key")),
+            ("dim_customers", "sls_cust_id", JoinKey("customer_id", hot_ids, "customer_key")),
+        ]
+        joins = [
+            lookup(self._view(name), name, self._key(SALES, ours), theirs, self._parts)
+            for name, ours, theirs in lookups
+        ]
+        return self._select(gold.FACT_COLUMNS, SALES, *joins)
+
+    def _key(self, feed: str, column: str, condition: str = "true") -> JoinKey:
+        rows = scan_table(self._spark, self._silver, feed).where(condition)
+        return JoinKey(column, hot_hashes(rows, column), f"{feed}_row")
+
+    def _select(self, columns: Mapping[str, str], feed: str, *clauses: str) -> str:
+        picked = ", ".join(f"{source} AS {name}" for name, source in columns.items())
+        return " ".join([f"SELECT {picked} FROM {self._table(feed)}", *clauses])
+
+    def _table(self, feed: str) -> str:
+        return f"(SELECT *, {PLACE_IN_FILE} AS {feed}_row FROM `{self._silver}`.{feed})"
+
+    def _view(self, name: str) -> str:
+        return f"`{self._schema}`.{name}"

@@ -1,6 +1,7 @@
 """Merges touch only what they must, are all or nothing, and can be repeated."""
 
 import pytest
+from pyspark.errors import PySparkException
 
 from starloom.clock import TODAY
 from starloom.incremental.customers import CustomerTable
@@ -89,6 +90,14 @@ def test_merging_sales(spark, sales_table):
     assert january and january < set(sales_table.lines().inputFiles())
 
 
+def test_a_first_load_fails_on_an_impossible_date_unless_it_is_forgiving(spark, store):
+    table, raw = SalesTable(store), lines(spark, ("A", 1, 20240105, 1), ("A", 1, 20240230, 2))
+    with pytest.raises(PySparkException, match="20240230"):
+        table.load(raw)
+    table.load(raw, forgiving=True)
+    assert (table.lines().count(), table.rejected().first().reason) == (1, "order_date")
+
+
 def test_a_late_order_rewrites_no_stored_line(spark, sales_table):
     before = set(sales_table.lines().inputFiles())
     sales_table.merge(lines(spark, ("late", 1, 20240120, 16)))

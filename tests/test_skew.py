@@ -7,16 +7,18 @@ a month that is gathered for writing is scaled down along with the input.
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.clock import LOAD_TIME
 from starloom.identity import queries as identity
 from starloom.incremental import queries as incremental
 from starloom.jobs import queries as jobs
+from starloom.jobs.loads import load_silver
 from starloom.models import queries as models
 from starloom.quality import queries as quality
 from starloom.reports import queries as reports
 from starloom.sources import feeds
 from starloom.streaming import queries as streaming
 from tests.event_log import EventLog
-from tests.support import day, run_sql, session_settings
+from tests.support import assert_matches_sql, day, run_sql, session_settings
 
 TASKS = 16
 # A task is overloaded if it gets more than this share of its stage's rows, and more than a handful.
@@ -26,12 +28,19 @@ FAIR_SHARE, HANDFUL = 0.2, 300
 @pytest.fixture(scope="module")
 def skewed_dir(spark, sample_dir, tmp_path_factory):
     ((customer, product),) = run_sql(sample_dir, f"SELECT mode(sls_cust_id), mode(sls_prd_key) FROM {feeds.SALES}")
+    ((one_time_buyer,),) = run_sql(
+        sample_dir,
+        f"""
+        SELECT cst_key FROM $silver_customers JOIN {feeds.SALES} ON sls_cust_id = cst_id
+        WHERE cst_key LIKE 'CU%' GROUP BY 1 HAVING count(*) = 1 ORDER BY 1 LIMIT 1
+        """,
+    )
     # Each mapping is forced on another random third of its table.
     hot_values = {
         feeds.SALES: [{"sls_cust_id": customer}, {"sls_prd_key": product}, {"sls_ord_num": "SO-HOT"}],
         feeds.CUSTOMERS: [{"cst_id": customer}, {"cst_key": "CU1"}],
         feeds.PRODUCTS: [{"prd_key": f"AA-BB-{product}", "prd_id": 1, "prd_start_dt": day("2022-01-01")}],
-        feeds.DEMOGRAPHICS: [{"cid": "CU2"}, {"bdate": day("1980-01-01")}],
+        feeds.DEMOGRAPHICS: [{"cid": one_time_buyer}, {"bdate": day("1980-01-01")}],
         feeds.LOCATIONS: [{"cid": "CU2"}],
     }
     folder, extracts = tmp_path_factory.mktemp("skewed"), feeds.read_extracts(spark, sample_dir)
@@ -94,6 +103,18 @@ def test_no_task_is_overloaded(spark, skewed_dir, overloaded_tasks, query):
     assert overloaded_tasks(lambda: query(spark, skewed_dir)) == []
 
 
+def test_the_views_are_spread_and_stay_right_after_a_reload(spark, warehouse, skewed_dir, sample_dir, overloaded_tasks):
+    load_silver(warehouse, LOAD_TIME, bronze=feeds.read_extracts(spark, skewed_dir))
+    warehouse.publish_gold_views()
+    # Each dimension's numbering gathers, from every task, one row for each of its slices: four per task.
+    overloaded = overloaded_tasks(lambda: warehouse.scan("gold", "fact_sales"))
+    assert len(overloaded) <= 4 and all(most == total <= 4 * TASKS**2 for most, total in overloaded), overloaded
+    assert_matches_sql(warehouse.scan("gold", "fact_sales"), skewed_dir, "FROM $fact_sales")
+
+    load_silver(warehouse, LOAD_TIME, bronze=feeds.read_extracts(spark, sample_dir))
+    assert_matches_sql(warehouse.scan("gold", "fact_sales"), sample_dir, "FROM $fact_sales")
+
+
 def test_a_plain_join_would_overload_one(spark, skewed_dir, overloaded_tasks):
     sales = feeds.read_extracts(spark, skewed_dir)[feeds.SALES]
     assert overloaded_tasks(lambda: sales.join(sales.groupBy("sls_cust_id").count(), "sls_cust_id"))
