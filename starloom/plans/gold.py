@@ -97,12 +97,12 @@ def lookup_keys(sales: DataFrame, products: DataFrame, customers: DataFrame, hot
 
 def customer_attributes(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The rows of the customer dimension without their keys. The CRM's gender wins where it has one."""
-    joined, hot_numbers, repeated = customers, find_hot_keys(customers, "cst_key")["cst_key"], []
-    for join, erp in [(join_demographics, demographics), (join_location, locations)]:
-        hot_ids = find_hot_keys(erp, "cid")["cid"]
-        # A number that the feed before repeats is as hot in the joined rows.
-        made_hot = [number for number in repeated if number not in hot_ids]
-        joined, repeated = join(joined, erp, {"cst_key": hot_numbers + made_hot, "cid": hot_ids}), hot_ids
+    hot_numbers = find_hot_keys(customers, "cst_key")["cst_key"]
+    hot_in_demographics, hot_in_locations = [find_hot_keys(erp, "cid")["cid"] for erp in (demographics, locations)]
+    joined = join_demographics(customers, demographics, {"cst_key": hot_numbers, "cid": hot_in_demographics})
+    # A number that the demographics repeat is as hot in the joined rows.
+    made_hot = [number for number in hot_in_demographics if number not in hot_in_locations]
+    joined = join_location(joined, locations, {"cst_key": hot_numbers + made_hot, "cid": hot_in_locations})
     gender = prefer_source(F.col("cst_gndr"), F.col("gen"))
     return select_rename(joined.withColumn("cst_gndr", gender), CUSTOMER_COLUMNS)
 

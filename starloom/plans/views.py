@@ -32,8 +32,9 @@ _MOST_PARTS = 4096
 def publish_gold_views(spark: SparkSession, silver: str, schema: str) -> None:
     """Create or replace the three views in `schema`, over the tables of the schema `silver`."""
     definitions = _Definitions(spark, silver, schema)
-    for name in GOLD_VIEWS:
-        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {getattr(definitions, name)()}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.dim_customers AS {definitions.dim_customers()}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.dim_products AS {definitions.dim_products()}")
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.fact_sales AS {definitions.fact_sales()}")
 
 
 class _Definitions:

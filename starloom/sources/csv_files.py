@@ -75,14 +75,16 @@ def _plain_fields(spark: SparkSession, path: str, columns: Columns) -> DataFrame
 
 def _stitched_fields(lines: DataFrame, columns: Columns) -> DataFrame:
     text, fields = F.col("text"), F.col("fields")
-    split = split_fields(F.regexp_replace(F.validate_utf8(text), r"\r\z", ""))
+    without_line_end = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
     # A header with an open quote, or with bare carriage returns as line ends, has swallowed the file's data.
     swallowed = has_open_quote(text) | text.rlike(r"(?s)\r[^\n]")
     is_data = F.when(~F.col("is_header"), True).when(swallowed, _fail("bad_header", text))
     return (
         _records(lines)
         .where(is_data)
-        .withColumn("fields", F.when(has_open_quote(text), _fail("open_quote", text)).otherwise(split))
+        .withColumn("text", F.validate_utf8(text))
+        .withColumn("text", without_line_end)
+        .withColumn("fields", F.when(has_open_quote(text), _fail("open_quote", text)).otherwise(split_fields(text)))
         .withColumn("fields", F.when(F.size(fields) != len(columns), _fail("field_count", text)).otherwise(fields))
         .select(*[fields[index].alias(name) for index, name in enumerate(columns)], "_file")
     )
@@ -93,7 +95,8 @@ def _records(lines: DataFrame) -> DataFrame:
 
     A line with an odd number of quotes is a switch: it opens a record of several lines, or closes one. Counting
     the switches before a line tells whether it is inside such a record, and in which. They are counted per file
-    split, so no task holds more than a split. The lines are pinned because a second scan may be split differently.
+    split, so no task holds more than a split, and only splits with a header or part of such a record are shuffled.
+    The lines are pinned because a second scan may be split differently.
     """
     lines = pin(
         lines.select(
@@ -108,7 +111,9 @@ def _records(lines: DataFrame) -> DataFrame:
     switch, switches = F.col("switch"), F.col("switches")
     splits = lines.groupBy("_file", "split").agg(total(switch).alias("switches"))
     through_split = F.sum(switches).over(Window.partitionBy("_file").orderBy("split"))
-    splits = splits.select("_file", "split", (through_split - switches).alias("earlier"))
+    needs_order = (F.col("split") == 0) | (switches > 0) | (F.col("earlier") % 2 == 1)
+    splits = pin(splits.withColumn("earlier", through_split - switches).where(needs_order), "csv-splits")
+    whole_lines = lines.join(splits, ["_file", "split"], "left_anti").withColumn("is_header", F.lit(False))
 
     in_split = Window.partitionBy("_file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
     last_switch = F.coalesce(F.max(F.when(switch == 1, F.col("line"))).over(in_split), F.min("line").over(in_split))
@@ -130,4 +135,4 @@ def _records(lines: DataFrame) -> DataFrame:
         .agg(F.array_join(in_order["text"], "\n").alias("text"), F.max("is_header").alias("is_header"))
         .drop("record_id")
     )
-    return placed.where(~is_fragment).select(*stitched.columns).union(stitched)
+    return stitched.union(placed.where(~is_fragment).select(*stitched.columns)).union(whole_lines[stitched.columns])
