@@ -62,6 +62,9 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     # Customers and orders
     "customer_report": lambda on: customers.customer_report(on.star, on.today),
     "customer_history": lambda on: history.customer_history(on.bronze[CUSTOMERS]),
+    "sales_at_customer_version": lambda on: history.sales_at_customer_version(
+        on.sales, history.customer_history(on.bronze[CUSTOMERS])
+    ),
     "rfm_scores": lambda on: customers.rfm_scores(on.sales, on.today),
     "cohort_retention": lambda on: customers.cohort_retention(on.sales),
     "rolling_active_customers": lambda on: customers.rolling_active_customers(on.sales),

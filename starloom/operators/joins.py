@@ -71,7 +71,7 @@ def as_of_join(
 
     `left_on` and `right_on` name a key and a date, and `versions` has one row per pair of them. Joining on the key
     alone would compare every row of a best seller with its whole history. Instead each distinct (key, date) is
-    resolved once, in a window that the calendar bounds, and the rows find it by an equi-join that the date spreads.
+    resolved once, in a window that the calendar bounds, and the rows look that answer up.
     """
     asked = drop_null_keys(left, left_on).select(*left_on).distinct().toDF("_key", "_day")
     started = drop_null_keys(versions, right_on).select(*right_on, F.struct(*columns)).toDF("_key", "_day", "_started")
@@ -81,10 +81,15 @@ def as_of_join(
         started.unionByName(asked, allowMissingColumns=True)
         .withColumn("_version", in_force)
         .where(F.isnull("_started") & F.isnotnull("_version"))
-        .select("_key", "_day", "_version.*")
+        .select(_key_and_day("_key", "_day").alias("_question"), "_version.*")
     )
-    key, day = map(F.col, left_on)
-    return left.join(answers, (key == F.col("_key")) & (day == F.col("_day")), "left").drop("_key", "_day")
+    asking = left.withColumn("_question", _key_and_day(*left_on))
+    return enrich(asking, answers, "_question", "_question", columns).drop("_question")
+
+
+def _key_and_day(key: str, day: str) -> Column:
+    """Both as one value that a lookup can salt; null if either is."""
+    return F.concat(F.unix_date(day).cast("string"), F.lit(" "), F.col(key).cast("string"))
 
 
 def _salt_for(key: Column, salts: int, spread: list, copied: list) -> Column:

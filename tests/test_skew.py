@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from starloom.clock import LOAD_TIME
 from starloom.identity import queries as identity
 from starloom.incremental import queries as incremental
+from starloom.incremental.history import sales_at_product_version
 from starloom.jobs import queries as jobs
 from starloom.jobs.loads import load_silver
 from starloom.models import queries as models
+from starloom.plans.extracts import silver_of
 from starloom.quality import queries as quality
 from starloom.reports import queries as reports
 from starloom.sources import feeds
@@ -115,6 +117,12 @@ def test_the_views_are_spread_and_stay_right_after_a_reload(spark, warehouse, sk
     assert_matches_sql(warehouse.scan("gold", "fact_sales"), sample_dir, "FROM $fact_sales")
 
 
+def test_one_product_on_one_day_overloads_no_task(spark, skewed_dir, overloaded_tasks):
+    silver = silver_of(spark, skewed_dir)
+    sales = silver[feeds.SALES].withColumn("sls_order_dt", F.least("sls_order_dt", F.lit(day("2022-01-01"))))
+    assert overloaded_tasks(lambda: sales_at_product_version(sales, silver[feeds.PRODUCTS])) == []
+
+
 def test_a_plain_join_would_overload_one(spark, skewed_dir, overloaded_tasks):
     sales = feeds.read_extracts(spark, skewed_dir)[feeds.SALES]
     assert overloaded_tasks(lambda: sales.join(sales.groupBy("sls_cust_id").count(), "sls_cust_id"))
