@@ -5,11 +5,16 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starloom.clock import TODAY
-from starloom.models import anomalies, categories, forecast, propensity, recommendations, segments
+from starloom.models import anomalies, categories, evaluation, forecast, propensity, recommendations, segments
+from starloom.operators.rows import union_all
 from starloom.plans.extracts import sales_of, star_of
 
+_RECOMMENDATION_CUTOFF = date(2024, 7, 1)
+_FORECAST_CUTOFF = date(2025, 1, 6)
+
 
 def customer_segments(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Every buyer in one of five segments by recency, frequency and spending."""
@@ -26,12 +31,12 @@ def late_shipment_scores(spark: SparkSession, data_dir: str, cutoff: date = date
     return propensity.late_shipment_scores(star_of(spark, data_dir), cutoff)
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 7, 1)) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, cutoff: date = _RECOMMENDATION_CUTOFF) -> DataFrame:
     """Ten products for each buyer that they had not bought by the cutoff."""
     return recommendations.product_recommendations(sales_of(spark, data_dir), cutoff)
 
 
-def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2025, 1, 6)) -> DataFrame:
+def demand_forecast(spark: SparkSession, data_dir: str, cutoff: date = _FORECAST_CUTOFF) -> DataFrame:
     """Forecast and actual weekly units of each category for the quarter from the cutoff."""
     return forecast.demand_forecast(star_of(spark, data_dir), cutoff)
 
@@ -45,3 +50,22 @@ def sales_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every order, ranked by how unusual its customer, products, quantities and prices are together."""
     sales, star = sales_of(spark, data_dir), star_of(spark, data_dir)
     return anomalies.sales_anomaly_scores(sales, star.product_attributes(), star.customer_attributes())
+
+
+def model_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each predictive model does on the data after its cutoff, and whether that beats a simple baseline."""
+    sales = sales_of(spark, data_dir)
+    ratings = {
+        "repeat_purchase_scores": evaluation.rate_scores(repeat_purchase_scores(spark, data_dir), "bought_again"),
+        "late_shipment_scores": evaluation.rate_scores(late_shipment_scores(spark, data_dir), "is_late"),
+        "product_recommendations": evaluation.rate_recommendations(
+            product_recommendations(spark, data_dir),
+            recommendations.unbought_best_sellers(sales, _RECOMMENDATION_CUTOFF),
+            sales.where(F.col("sls_order_dt") >= _RECOMMENDATION_CUTOFF),
+        ),
+        "demand_forecast": evaluation.rate_forecast(
+            demand_forecast(spark, data_dir), star_of(spark, data_dir), _FORECAST_CUTOFF
+        ),
+        "predict_product_category": evaluation.rate_categories(predict_product_category(spark, data_dir)),
+    }
+    return union_all([metrics.select(F.lit(model).alias("model"), "*") for model, metrics in ratings.items()])

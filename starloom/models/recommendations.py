@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import drop_null_keys, union_all
-from starloom.operators.skew import HotKeys, find_hot_keys
+from starloom.operators.skew import find_hot_keys
 from starloom.scratch import pin
 
 # How many purchases apart two products still count as bought in succession.
@@ -26,22 +26,30 @@ _MIN_SHARE = 0.008
 _SHRINKAGE = 20
 # A longer purchase history is learned from as several of about this length.
 _RUN_LENGTH = 1_000
-# The best sellers whose lookups are salted.
-_HOT_ITEMS = 50
+# Items are numbered by popularity, so those whose lookups need salting are known without looking.
+_HOT_ITEMS = {"item": list(range(1, 51))}
 
 
 def product_recommendations(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """For everyone who bought before `cutoff`, the `count` best products that they hadn't, or all that remain."""
     products, owned = _numbered_purchases(sales.where(F.col("sls_order_dt") < cutoff))
-    # Items are numbered by popularity, so the hot ones are known without looking.
-    hot = {"item": list(range(1, _HOT_ITEMS + 1))}
-
-    votes = enrich(owned, _relatives(owned, products, hot), "item", "item", ["relative", "weight"], hot=hot)
+    votes = enrich(owned, _relatives(owned, products), "item", "item", ["relative", "weight"], hot=_HOT_ITEMS)
     votes = drop_null_keys(votes, ["relative"]).select("customer_id", F.col("relative").alias("item"), "weight")
+    return _best_voted([votes], owned, products, count)
+
+
+def unbought_best_sellers(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+    """The same lists without a model: the products with the most buyers that each customer hadn't bought."""
+    products, owned = _numbered_purchases(sales.where(F.col("sls_order_dt") < cutoff))
+    return _best_voted([], owned, products, count)
+
+
+def _best_voted(votes: list[DataFrame], owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
+    """Each customer's unowned products with the greatest weight of `votes`, filled up with best sellers."""
     vetoes = owned.select("customer_id", "item", F.lit(float("-inf")).alias("weight"))
     list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
     lists = (
-        union_all([votes, _popular_votes(owned, products, count), vetoes])
+        union_all([*votes, _popular_votes(owned, products, count), vetoes])
         .groupBy("customer_id", "item")
         # Sums of doubles vary in their last digits with the order of the terms, which must not decide a tie.
         .agg(F.round(F.sum("weight"), 12).alias("score"))
@@ -49,7 +57,7 @@ def product_recommendations(sales: DataFrame, cutoff: date, count: int = 10) ->
         .withColumn("list_rank", list_rank)
         .where(F.col("list_rank") <= count)
     )
-    named = enrich(lists, products, "item", "item", ["product_number"], hot=hot)
+    named = enrich(lists, products, "item", "item", ["product_number"], hot=_HOT_ITEMS)
     return drop_null_keys(named, ["product_number"]).select("customer_id", "list_rank", "product_number", "score")
 
 
@@ -74,7 +82,7 @@ def _numbered_purchases(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
     return products, pin(enrich(owned, history_sizes, "customer_id", "customer_id", ["history"], hot=hot), "owned")
 
 
-def _relatives(owned: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame:
+def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
     """Each item's relatives, weighted by the share of its neighbouring purchases that they make up."""
     shuffled = F.xxhash64("customer_id", "item")
     run = F.pmod(shuffled, F.ceil(F.col("history") / _RUN_LENGTH))
@@ -90,7 +98,7 @@ def _relatives(owned: DataFrame, products: DataFrame, hot: HotKeys) -> DataFrame
     )
     # An item's weights add up to at most 1, so the threshold also bounds the votes that one purchase casts.
     weight = F.col("together") / (2 * _REACH * (F.col("buyers") + _SHRINKAGE))
-    weighted = enrich(pairs, products, "item", "item", ["buyers"], hot=hot).withColumn("weight", weight)
+    weighted = enrich(pairs, products, "item", "item", ["buyers"], hot=_HOT_ITEMS).withColumn("weight", weight)
     return weighted.where(F.col("weight") >= _MIN_SHARE).select("item", "relative", "weight")
 
 

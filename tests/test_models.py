@@ -10,9 +10,10 @@ from starloom.clock import TODAY
 from starloom.models import queries
 from starloom.models.anomalies import sales_anomaly_scores
 from starloom.models.categories import predict_product_category
+from starloom.models.evaluation import rate_categories, rate_forecast, rate_recommendations, rate_scores
 from starloom.models.forecast import demand_forecast
 from starloom.models.propensity import late_shipment_scores, repeat_purchase_scores
-from starloom.models.recommendations import product_recommendations
+from starloom.models.recommendations import product_recommendations, unbought_best_sellers
 from starloom.models.segments import customer_segments
 from starloom.plans.extracts import sales_of, star_of
 from starloom.plans.silver import silver_sales
@@ -122,7 +123,13 @@ def test_recommendations_beat_the_best_sellers(spark, sample_dir):
     buyers = bag((product,) for products in owned.values() for product in products)
     best_sellers = [product for (product,) in sorted(buyers, key=lambda product: (-buyers[product], product))]
     baseline = {customer: set([p for p in best_sellers if p not in owned[customer]][:10]) for customer in owned}
-    assert sum(len(lists[c] & later[c]) for c in owned) > 1.2 * sum(len(baseline[c] & later[c]) for c in owned)
+    hits, baseline_hits = [sum(len(products[c] & later[c]) for c in owned) for products in (lists, baseline)]
+    assert hits > 1.2 * baseline_hits
+
+    sales = sales_of(spark, sample_dir)
+    popular, later_sales = unbought_best_sellers(sales, MID_2024), sales.where(F.col("sls_order_dt") >= MID_2024)
+    assert checked_lists(popular, owned) == baseline
+    assert rate_recommendations(recommendations, popular, later_sales).first() == ("hits", hits, baseline_hits, True)
 
     blind = product_recommendations(sales_of(spark, sample_dir).where("sls_order_dt < '2024-07-01'"), MID_2024)
     assert bag(blind) == bag(recommendations)
@@ -143,7 +150,10 @@ def test_the_forecast_beats_a_flat_one(spark, sample_dir):
     assert len({row[:2] for row in rows}) == len(rows) == 13 * len(flat)
     assert all(row.actual_units == units.get(row[:2], 0) for row in rows)
     error = sum(abs(row.forecast_units - row.actual_units) for row in rows)
-    assert error < 0.8 * sum(abs(flat[row.category] - row.actual_units) for row in rows)
+    flat_error = sum(abs(flat[row.category] - row.actual_units) for row in rows)
+    assert error < 0.8 * flat_error
+    rating = rate_forecast(queries.demand_forecast(spark, sample_dir), star_of(spark, sample_dir), day("2025-01-06"))
+    assert tuple(rating.first()) == pytest.approx(("absolute_error", error, flat_error, True))
 
     star = with_fact(star_of(spark, sample_dir), lambda fact: fact.where("order_date < '2025-01-06'"))
     blind = demand_forecast(star, day("2025-01-06")).collect()
@@ -178,6 +188,30 @@ def test_categories_from_no_or_one_example(spark, cutoff, expected):
     assert {row.predicted_category for row in predict_product_category(products, day(cutoff)).collect()} == expected
 
 
+def test_scores_are_rated_as_by_comparing_every_hit_with_every_miss(spark, cluster_like):
+    hits, misses = [0.0, 0.5, 0.5, 0.9, 1.0], [0.0, 0.1, 0.5, 0.6]
+    scored = local_frame(spark, [(s, True) for s in hits] + [(s, False) for s in misses], "score double, hit boolean")
+    area = np.mean([(hit > miss) + (hit == miss) / 2 for hit in hits for miss in misses])
+    error = np.mean([(1 - hit) ** 2 for hit in hits] + [miss**2 for miss in misses])
+    assert [tuple(row) for row in rate_scores(scored, "hit").collect()] == [
+        pytest.approx(("area_under_curve", area, 0.5, True)),
+        pytest.approx(("mean_squared_error", error, 5 / 9 * 4 / 9, True)),
+    ]
+    assert rate_scores(scored.where("hit"), "hit").first().value is None
+    assert {row.beats_baseline for row in rate_scores(scored.limit(0), "hit").collect()} == {None}
+
+
+def test_categories_are_rated_on_the_rows_that_have_one(spark):
+    rows = [("A", "A"), ("A", "a"), ("A", None), ("", ""), (None, "A")]
+    predicted = local_frame(spark, rows, "category string, predicted_category string")
+    assert rate_categories(predicted).first() == ("accuracy", 0.5, 0.75, False)
+
+
+def test_every_model_beats_its_baseline_on_the_scorecard(spark, sample_dir):
+    rows = queries.model_scorecard(spark, sample_dir).collect()
+    assert len({row.model for row in rows}) == 5 and all(row.beats_baseline for row in rows)
+
+
 def test_planted_anomalies_rank_first_for_the_right_reason(spark, sample_dir):
     ((product, price),) = run_sql(
         sample_dir, "SELECT sls_prd_key, mode(sls_price) FROM $silver_sales GROUP BY 1 ORDER BY count(*) DESC LIMIT 1"
