@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import enrich
 from starloom.operators.rows import drop_null_keys
 from starloom.operators.skew import HotKeys, find_hot_keys
-from starloom.scratch import pin
+from starloom.scratch import pin, release
 from starloom.session import side_by_side
 
 
@@ -44,7 +44,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         )
         if settled:
             return links.withColumnRenamed("parent", "root")
-        links = pin(_small_star(_large_star(neighbours, links, hot), hot), "links")
+        replaced, links = links, pin(_small_star(_large_star(neighbours, links, hot), hot), "links")
+        release(replaced)
 
 
 def replace_by_root(rows: DataFrame, node: str, roots: DataFrame, hot: HotKeys | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from starloom.filesystem import SharedPath
 
 # The folder, within the checkpoint folder, that this process makes for itself and that goes when it ends.
 _OWN_FOLDER = f"starloom-{uuid.uuid4().hex}"
+# Where `pin` wrote each table that is still in use.
+_PINNED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -36,7 +39,15 @@ def pin(rows: DataFrame, label: str) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_path(spark, label)
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    pinned = spark.read.schema(rows.schema).parquet(path)
+    _PINNED[pinned] = path
+    return pinned
+
+
+def release(*pinned: DataFrame) -> None:
+    """Delete tables that `pin` returned, once nothing will read them again."""
+    for table in pinned:
+        SharedPath(table.sparkSession, _PINNED.pop(table)).remove()
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
