@@ -87,7 +87,7 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     suffixes = parts.withColumn("labels", F.explode(long_array(label_counts).cast("array<int>")))
     suffixes = suffixes.where(F.col("labels") <= _labels(F.col("host")))
     cuts = suffixes.withColumn("length", F.explode(long_array(lengths).cast("array<int>")))
-    expression = F.expr("concat(substring_index(host, '.', labels), left(path, length))")
+    expression = F.expr("concat(substring_index(host, '.', -labels), left(path, length))")
     return _hashed(cuts.where(F.col("length") <= F.length("path")), expression).select("address", "prefix", "digest")
 
 
