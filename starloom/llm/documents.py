@@ -38,7 +38,7 @@ def row_key(docs: DataFrame) -> Column:
 
     Unlike the bare id it joins when the id is null, and tells apart different rows that share an id.
     """
-    others = [docs[index] for index, name in enumerate(docs.columns) if name != "text"]
+    others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     row_hash = F.xxhash64("text", F.to_json(F.struct(F.isnull("text"), *others)))
     return F.struct("doc_id", row_hash.alias("row_hash")).alias("row_key")
 
