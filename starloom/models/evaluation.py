@@ -43,8 +43,8 @@ def rate_recommendations(lists: DataFrame, best_sellers: DataFrame, later_sales:
 
 def rate_forecast(forecast: DataFrame, star: Star, cutoff: date, weeks: int = 13) -> DataFrame:
     """The absolute error of a demand forecast, against the mean of the `weeks` before its cutoff."""
-    recent = F.col("order_date").between(cutoff - timedelta(weeks=weeks), cutoff - timedelta(days=1))
-    flat = star.lines("category").where(recent).groupBy("category").agg((total("quantity") / weeks).alias("flat_units"))
+    recent = star.lines("category", during=(cutoff - timedelta(weeks=weeks), cutoff - timedelta(days=1)))
+    flat = recent.groupBy("category").agg((total("quantity") / weeks).alias("flat_units"))
     errors = [F.sum(F.abs(F.zeroifnull(units) - F.col("actual_units"))) for units in ("forecast_units", "flat_units")]
     return _metrics(forecast.join(flat, "category", "left"), _metric("absolute_error", *errors, higher_is_better=False))
 

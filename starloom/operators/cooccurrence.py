@@ -66,7 +66,7 @@ class Baskets:
 
         def missed_by(absent: str, partner: str, partners: DataFrame) -> DataFrame:
             """A row for each basket that one item of a pair sat out of, and in which `partners` has the other."""
-            skipped = met.join(sat_out.toDF("basket", absent), absent)
+            skipped = enrich(met, sat_out, absent, "item", ["basket"]).where(F.isnotnull("basket"))
             found = skipped.join(partners.toDF("basket", partner), ["basket", partner], "left_semi")
             return found.select("item_a", "item_b", F.lit(1))
 

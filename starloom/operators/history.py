@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import salt
+from starloom.operators.skew import repeatable_columns, salt
 
 # A hot key is cut into this many shares, and one finalist of each meets the others in a single task.
 _SHARES = 256
@@ -32,7 +32,7 @@ def all_but_one(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_share = F.row_number().over(Window.partitionBy(*keys, "_share").orderBy("_share"))
     in_lane = F.row_number().over(Window.partitionBy(*keys, "_lane").orderBy("_share"))
     return (
-        rows.withColumn("_share", salt(_SHARES))
+        rows.withColumn("_share", _share(rows))
         .withColumn("_lane", F.when(in_share > 1, F.col("_share")))
         .withColumn("_place", in_lane)
         .where(F.isnotnull("_lane") | (F.col("_place") > 1))
@@ -56,7 +56,7 @@ def close_validity_ranges(
     followed_in_share = F.lead("_share").over(Window.partitionBy(*keys, start, "_share").orderBy(*in_order))
     next_on_timeline = F.lead(start).over(Window.partitionBy(*keys, "_lane").orderBy(*in_order))
     return (
-        rows.withColumn("_share", salt(_SHARES))
+        rows.withColumn("_share", _share(rows))
         .withColumn("_lane", F.when(followed_in_share.isNotNull(), F.hash(start, "_share")))
         .withColumn(end, F.date_sub(F.when(F.isnull("_lane"), next_on_timeline).otherwise(F.col(start)), 1))
         .drop("_share", "_lane")
@@ -68,5 +68,10 @@ def current_rows(rows: DataFrame, end: str) -> DataFrame:
     return rows.where(F.isnull(end))
 
 
+def _share(rows: DataFrame) -> Column:
+    """Splits different rows of one input partition, and identical rows of different ones."""
+    return salt(_SHARES, *repeatable_columns(rows), F.spark_partition_id())
+
+
 def _tie_break(rows: DataFrame, given: Sequence[str] | None, settled: Sequence[str]) -> Sequence[str]:
     return [name for name in rows.columns if name not in settled] if given is None else given

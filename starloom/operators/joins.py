@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import drop_null_keys
-from starloom.operators.skew import HotKeys, find_hot_keys, is_small, salt
-from starloom.session import shuffle_partitions
+from starloom.operators.skew import find_hot_keys, is_small, repeatable_columns, salt, salts_for
+
+# The rows that a key is taken to have if a caller only says that it is hot.
+_ASSUMED_ROWS = 4096
 
 
 def enrich(
@@ -19,7 +22,8 @@ def enrich(
     right_on: str,
     columns: Sequence[str],
     *,
-    hot: HotKeys | None = None,
+    hot: Mapping[str, Collection] | None = None,
+    spread_by: Sequence[str] | None = None,
     require_unique: bool = False,
 ) -> DataFrame:
     """Add `columns` of the matching `right` rows to `left`; nulls where nothing matches.
@@ -27,9 +31,12 @@ def enrich(
     Null keys never match. A key that `right` holds several times multiplies its rows, unless `require_unique`
     turns that into a `ValueError`.
 
-    A side's rows with a hot key are salted over all tasks, and only the other side's rows with that key are copied
-    to meet them. Nothing is forced into a broadcast: Spark picks one when `right` measures small enough, and splits
-    whatever skew remains.
+    A side's n rows with a hot key are dealt into about √n salts, and only the other side's rows with that key are
+    copied to meet them. So the copies stay fewer than the joined rows, however many tasks there are. Nothing is forced
+    into a broadcast: Spark picks one when `right` measures small enough, and splits whatever skew remains.
+
+    The salt of a `left` row is a hash of `spread_by`, by default all its columns, so later filters still reach the
+    scan. Name a few columns to spare reading the others, or none to spread identical rows by their input partition.
 
     `left` is probed for hot keys unless `right` is that small. A caller can pass `hot` instead: the hot keys of
     either side, found on a cheaper plan or known beforehand. The rows are the same whatever it says.
@@ -40,16 +47,18 @@ def enrich(
     if hot is None:
         hot = {} if is_small(right) else find_hot_keys(left, left_on)
     key, found = F.col(left_on), F.col("_key")
-    hot_left = hot.get(left_on, [])
-    hot_right = [value for value in hot.get(right_on, []) if value not in (*hot_left, None)]
-    if hot_right:
-        hot_right = [value for (value,) in lookup.where(found.isin(hot_right)).select(found).distinct().collect()]
+    hot_left, hot_right = hot.get(left_on, {}), {}
+    if not isinstance(hot_left, Mapping):
+        hot_left = dict.fromkeys(hot_left, _ASSUMED_ROWS)
+    if named := [value for value in hot.get(right_on, {}) if value not in (*hot_left, None)]:
+        hot_right = dict(lookup.where(found.isin(named)).groupBy(found).count().collect())
     if not hot_left and not hot_right:
         return left.join(lookup, key == found, "left").drop("_key")
 
-    salts = shuffle_partitions(left.sparkSession)
-    left = left.withColumn("_salt", _salt_for(key, salts, spread=hot_left, copied=hot_right))
-    lookup = lookup.withColumn("_lookup_salt", _salt_for(found, salts, spread=hot_right, copied=hot_left))
+    left_by = repeatable_columns(left.drop(left_on)) if spread_by is None else spread_by
+    right_by = [*repeatable_columns(lookup), F.spark_partition_id()]
+    left = left.withColumn("_salt", _salt_for(key, left_by, spread=hot_left, copied=hot_right))
+    lookup = lookup.withColumn("_lookup_salt", _salt_for(found, right_by, spread=hot_right, copied=hot_left))
     joined = left.join(lookup, (key == found) & (F.col("_salt") == F.col("_lookup_salt")), "left")
     if hot_right:
         # These keys were seen to have matches, so a copy whose salt met none is not an unmatched row.
@@ -92,14 +101,22 @@ def _key_and_day(key: str, day: str) -> Column:
     return F.concat(F.unix_date(day).cast("string"), F.lit(" "), F.col(key).cast("string"))
 
 
-def _salt_for(key: Column, salts: int, spread: list, copied: list) -> Column:
-    own = F.when(_is_among(key, spread), salt(salts)).otherwise(0)
+def _salt_for(key: Column, by: Sequence[str | Column], spread: Mapping, copied: Mapping) -> Column:
+    own = F.when(_is_among(key, spread), salt(_salt_count(key, spread), *by)).otherwise(0) if spread else F.lit(0)
     if not copied:
         return own
-    return F.explode(F.when(_is_among(key, copied), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(own)))
+    every_salt = F.sequence(F.lit(0), _salt_count(key, copied) - 1)
+    return F.explode(F.when(_is_among(key, copied), every_salt).otherwise(F.array(own)))
+
+
+def _salt_count(key: Column, hot: Mapping[object, int]) -> Column:
+    with_count = defaultdict(list)
+    for value, rows in hot.items():
+        with_count[salts_for(rows)].append(value)
+    return F.coalesce(*[F.when(_is_among(key, values), count) for count, values in with_count.items()])
 
 
-def _is_among(key: Column, values: list) -> Column:
+def _is_among(key: Column, values: Collection) -> Column:
     return F.when(key.isNull(), None in values).otherwise(key.isin([value for value in values if value is not None]))
 
 

@@ -2,26 +2,41 @@
 
 from __future__ import annotations
 
+import math
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.session import broadcast_threshold, input_bytes, shuffle_partitions
 
-# The hot values of each column that was looked at.
-HotKeys = dict[str, list]
+# For each column that was looked at, its hot values and about how many rows each has.
+HotKeys = dict[str, dict[object, int]]
 
-# Keys with less than one row in this many are left to adaptive execution, which bounds the list of hot keys.
-_MOST_HOT_KEYS = 500
-_PROBE_FRACTION = 0.02
+# A key is hot from one row in so many: twice the shuffle partitions, within these bounds. Rarer keys are left to
+# adaptive execution, which bounds the list of hot keys.
+_FEWEST_PARTS, _MOST_PARTS = 16, 500
+# Inputs of more bytes are probed on a fraction of their rows, provided that this finds enough of them.
+_EXACT_PROBE_BYTES, _PROBE_FRACTION, _ENOUGH_PROBED_ROWS = 1 << 28, 0.02, 50_000
 
 
-def salt(salts: int) -> Column:
-    """A number below `salts` that splits the rows of a key as finely as their input is split.
+def salt(salts: int | Column, *by: str | Column) -> Column:
+    """A number below `salts` that comes out the same when a lost task is run again.
 
-    It is the input partition rather than a hash or a random number: that separates even identical rows, needs no
-    column to be read, and comes out the same when a lost task is run again.
+    It is a hash of `by`, which splits a key wherever its rows lie and lets filters pass on to the scan. Without `by`
+    it is the input partition, which separates even identical rows but stops filters.
     """
-    return F.spark_partition_id() % salts
+    return F.pmod(F.xxhash64(*by) if by else F.spark_partition_id(), F.lit(salts)).cast("int")
+
+
+def salts_for(rows: int) -> int:
+    """The salts for a key with so many rows: the power of two next to their root, so neither side's share is large."""
+    return 1 << math.isqrt(rows - 1).bit_length()
+
+
+def repeatable_columns(rows: DataFrame) -> list[str]:
+    """The columns that a salt may depend on. Float sums and collected lists can differ when a task is run again."""
+    return [f"`{name}`" for name, kind in rows.dtypes if not re.search(r"\b(double|float|array|map|variant)\b", kind)]
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -32,16 +47,23 @@ def is_small(rows: DataFrame) -> bool:
 def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     """For each column, the values that alone would fill half a shuffle partition or more. Null may be among them.
 
-    One pass estimates this for all columns, and a small table needs none. The answer only steers how a join is
-    spread: every row takes part in the join whatever was found.
+    One pass finds them for all columns, and a small table needs none. Rows are counted exactly unless a sample is
+    large enough to be sure of. The answer only steers how a join is spread: every row takes part whatever was found.
     """
     keys = rows.select(*columns)
     if is_small(keys):
-        return {name: [] for name in columns}
-    parts = min(2 * shuffle_partitions(rows.sparkSession), _MOST_HOT_KEYS)
-    groups = keys.sample(_PROBE_FRACTION, seed=0).groupingSets([[], *[[name] for name in columns]], *columns)
+        return {name: {} for name in columns}
+    parts = min(max(2 * shuffle_partitions(rows.sparkSession), _FEWEST_PARTS), _MOST_PARTS)
     column = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns]).alias("_column")
-    largest = groups.agg(column, F.count("*").alias("_rows")).orderBy(F.desc("_rows")).take(1 + parts * len(columns))
-    # The first group is as large as the grand total.
-    hot = [group for group in largest if group["_rows"] * parts >= largest[0]["_rows"] and group["_rows"] > 1]
-    return {name: [group[name] for group in hot if group["_column"] == name] for name in columns}
+    for fraction in (_PROBE_FRACTION, 1.0) if input_bytes(keys) > _EXACT_PROBE_BYTES else (1.0,):
+        groups = keys.sample(fraction, seed=0).groupingSets([[], *[[name] for name in columns]], *columns)
+        largest = groups.agg(column, F.count("*").alias("_rows")).orderBy(F.desc("_rows")).take(1 + parts * len(columns))
+        # The first group is as large as the grand total.
+        probed = largest[0]["_rows"] if largest else 0
+        if probed >= _ENOUGH_PROBED_ROWS:
+            break
+    hot = [group for group in largest if group["_rows"] * parts >= probed and group["_rows"] > 1]
+    return {
+        name: {group[name]: round(group["_rows"] / fraction) for group in hot if group["_column"] == name}
+        for name in columns
+    }

@@ -58,6 +58,9 @@ FACT_COLUMNS |= SALES_COLUMNS
 CUSTOMER_ORDER = ("customer_id", "country", "gender", "birthdate")
 PRODUCT_ORDER = tuple(dict.fromkeys(["start_date", "product_number", *PRODUCT_COLUMNS]))
 
+# What spreads the lines of a busy customer or product. Nearly every report reads these columns anyway.
+_LINE_SALT = ("sls_prd_key", "sls_cust_id", "sls_order_dt")
+
 
 def join_demographics(customers: DataFrame, demographics: DataFrame, hot: HotKeys | None = None) -> DataFrame:
     """Add the ERP's birth date and gender by customer number."""
@@ -78,14 +81,14 @@ def lookup_product_key(
     sales: DataFrame, products: DataFrame, columns: Sequence[str] = ("product_key",), hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the key, or other `columns`, of each line's product. It is the current version, whatever the order date."""
-    return enrich(sales, products, "sls_prd_key", "product_number", columns, hot=hot)
+    return enrich(sales, products, "sls_prd_key", "product_number", columns, hot=hot, spread_by=_LINE_SALT)
 
 
 def lookup_customer_key(
     sales: DataFrame, customers: DataFrame, columns: Sequence[str] = ("customer_key",), hot: HotKeys | None = None
 ) -> DataFrame:
     """Add the key, or other `columns`, of each line's customer."""
-    return enrich(sales, customers, "sls_cust_id", "customer_id", columns, hot=hot)
+    return enrich(sales, customers, "sls_cust_id", "customer_id", columns, hot=hot, spread_by=_LINE_SALT)
 
 
 def lookup_keys(sales: DataFrame, products: DataFrame, customers: DataFrame, hot: HotKeys | None = None) -> DataFrame:
@@ -101,8 +104,8 @@ def customer_attributes(customers: DataFrame, demographics: DataFrame, locations
     hot_in_demographics, hot_in_locations = [find_hot_keys(erp, "cid")["cid"] for erp in (demographics, locations)]
     joined = join_demographics(customers, demographics, {"cst_key": hot_numbers, "cid": hot_in_demographics})
     # A number that the demographics repeat is as hot in the joined rows.
-    made_hot = [number for number in hot_in_demographics if number not in hot_in_locations]
-    joined = join_location(joined, locations, {"cst_key": hot_numbers + made_hot, "cid": hot_in_locations})
+    made_hot = {number: rows for number, rows in hot_in_demographics.items() if number not in hot_in_locations}
+    joined = join_location(joined, locations, {"cst_key": hot_numbers | made_hot, "cid": hot_in_locations})
     gender = prefer_source(F.col("cst_gndr"), F.col("gen"))
     return select_rename(joined.withColumn("cst_gndr", gender), CUSTOMER_COLUMNS)
 

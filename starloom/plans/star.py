@@ -4,9 +4,11 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich, split_by_key
 from starloom.operators.rows import select_rename
@@ -18,6 +20,10 @@ from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATION
 
 # Copies of a key compress to almost nothing, so a table of only those would pass for small however long it is.
 _MOST_REPEATED_ROWS = 1_000_000
+_FACT_SALT = ("product_key", "customer_key", "order_date")
+
+# A first and a last order day.
+Period = tuple[date, date]
 
 
 class Star(ABC):
@@ -28,8 +34,11 @@ class Star(ABC):
     fact_sales: DataFrame
 
     @abstractmethod
-    def lines(self, *attributes: str) -> DataFrame:
-        """One row per fact row: its order number, dates and measures, and the named columns of the dimensions."""
+    def lines(self, *attributes: str, during: Period | None = None) -> DataFrame:
+        """One row per fact row: its order number, dates and measures, and the named columns of the dimensions.
+
+        Lines ordered outside `during` are left out before any lookup, and their folders are not read.
+        """
 
     @abstractmethod
     def per_customer(self, *measures: Column) -> DataFrame:
@@ -76,10 +85,10 @@ class DerivedStar(Star):
     def product_attributes(self) -> DataFrame:
         return gold.product_attributes(*self._product_sources())
 
-    def lines(self, *attributes: str) -> DataFrame:
+    def lines(self, *attributes: str, during: Period | None = None) -> DataFrame:
         of_product, of_customer = _by_dimension(attributes)
-        products, customers, hot = self._lookups(of_product, of_customer)
-        joined = gold.lookup_product_key(self._silver[SALES], products, of_product, hot)
+        products, customers, hot = self._lookups(of_product, of_customer, during)
+        joined = gold.lookup_product_key(self._sales(during), products, of_product, hot)
         joined = gold.lookup_customer_key(joined, customers, of_customer, hot)
         return select_rename(joined, gold.SALES_COLUMNS | {name: name for name in attributes})
 
@@ -95,7 +104,12 @@ class DerivedStar(Star):
         keys = {"customer_key": "customer_key", "product_number": "sls_prd_key"}
         return _with_totals(products, select_rename(keyed, gold.SALES_COLUMNS | keys), "product_number", measures, hot)
 
-    def _lookups(self, of_product: list[str], of_customer: list[str]) -> tuple[DataFrame, DataFrame, HotKeys]:
+    def _sales(self, during: Period | None) -> DataFrame:
+        return _within(self._silver[SALES], "sls_order_dt", during)
+
+    def _lookups(
+        self, of_product: list[str], of_customer: list[str], during: Period | None = None
+    ) -> tuple[DataFrame, DataFrame, HotKeys]:
         """The wanted columns of both dimensions, and the hot keys of all three tables."""
 
         def products() -> tuple[DataFrame, HotKeys]:
@@ -108,7 +122,7 @@ class DerivedStar(Star):
                 return self.dim_customers, find_hot_keys(self.dim_customers, "customer_id")
             return _pinned_lookup(self.customer_attributes(), "customer_id", of_customer)
 
-        sales = self._silver[SALES]
+        sales = self._sales(during)
         (by_number, hot_numbers), (by_id, hot_ids), hot_in_sales = side_by_side(
             sales.sparkSession, products, customers, lambda: find_hot_keys(sales, "sls_prd_key", "sls_cust_id")
         )
@@ -128,13 +142,15 @@ class StoredStar(Star):
         self.dim_customers = dim_customers
         self.dim_products = dim_products
         self.fact_sales = fact_sales
+        self._probed: dict[Period | None, HotKeys] = {}
 
-    def lines(self, *attributes: str) -> DataFrame:
-        joined = self.fact_sales
+    def lines(self, *attributes: str, during: Period | None = None) -> DataFrame:
+        joined = _within(self.fact_sales, "order_date", during)
         dimensions = {"product_key": self.dim_products, "customer_key": self.dim_customers}
         for (key, dimension), wanted in zip(dimensions.items(), _by_dimension(attributes)):
             if columns := [name for name in wanted if name != key]:
-                joined = enrich(joined, dimension, key, key, columns, hot=self._hot_keys)
+                hot = {} if is_small(dimension) else self._hot_keys(during)
+                joined = enrich(joined, dimension, key, key, columns, hot=hot, spread_by=_FACT_SALT)
         return joined.select(*gold.SALES_COLUMNS, *attributes)
 
     def per_customer(self, *measures: Column) -> DataFrame:
@@ -143,9 +159,22 @@ class StoredStar(Star):
     def per_product(self, *measures: Column) -> DataFrame:
         return _with_totals(self.dim_products, self.fact_sales, "product_key", measures, hot={})
 
-    @cached_property
-    def _hot_keys(self) -> HotKeys:
-        return find_hot_keys(self.fact_sales, "product_key", "customer_key")
+    def _hot_keys(self, during: Period | None) -> HotKeys:
+        if during not in self._probed:
+            lines = _within(self.fact_sales, "order_date", during)
+            self._probed[during] = find_hot_keys(lines, "product_key", "customer_key")
+        return self._probed[during]
+
+
+def _within(lines: DataFrame, order_date: str, period: Period | None) -> DataFrame:
+    if period is None:
+        return lines
+    first, last = period
+    # Spark can't tell from a filter on the day which folders of years or months to skip.
+    bounds = {order_date: period, "order_year": (first.year, last.year), "order_month": (first.replace(day=1), last)}
+    for name in bounds.keys() & lines.columns:
+        lines = lines.where(F.col(name).between(*bounds[name]))
+    return lines
 
 
 def _with_totals(

@@ -58,6 +58,6 @@ def test_the_rows_stay_the_same(spark, operator):
 
 def test_a_random_salt_would_not_survive(spark, monkeypatch):
     random_number = F.reflect(F.lit("java.lang.Math"), F.lit("random")).cast("double")
-    monkeypatch.setattr("starloom.operators.joins.salt", lambda salts: (random_number * salts).cast("int"))
+    monkeypatch.setattr("starloom.operators.joins.salt", lambda salts, *_: (random_number * salts).cast("int"))
     before, after = results_before_and_after_a_loss(spark, lambda rows: salted_on_both_sides(rows).repartition("day"))
     assert after != before

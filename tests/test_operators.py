@@ -21,6 +21,7 @@ from starloom.operators.quantiles import lower_median, quantile_scores
 from starloom.operators.similarity import pairs_within_one_edit
 from starloom.operators.skew import find_hot_keys, is_small
 from starloom.session import local_frame
+from tests.event_log import EventLog
 from tests.support import bag, day, session_settings
 
 pytestmark = pytest.mark.usefixtures("cluster_like")
@@ -115,13 +116,37 @@ def test_a_salted_lookup_equals_a_left_join(spark, table, hot):
 def test_a_hot_key_is_found_and_its_join_spread(spark, hot_side):
     skewed = spark.range(0, 90_000, 1, 16).select(F.when(F.col("id") % 3 > 0, -1).otherwise(F.col("id")).alias("key"))
     hot, unique = find_hot_keys(skewed, "key"), spark.range(-1, 90_000)
-    assert hot == {"key": [-1]}
+    assert hot == {"key": {-1: 60_000}}
     sides = (skewed, unique, "key", "id") if hot_side == "left" else (unique, skewed, "id", "key")
     hot_rows = enrich(*sides, [], hot=hot).toDF("key").where("key = -1")
     per_task = hot_rows.groupBy(F.spark_partition_id()).count().collect()
     assert sum(count for _, count in per_task) == 60_000 and max(count for _, count in per_task) < 30_000
 
 
+def test_a_hot_key_in_one_input_partition_is_spread(spark):
+    skewed = spark.range(0, 30_000, 1, 1).selectExpr("id AS value", "if(id % 3 = 0, id, 0) AS key")
+    hot_rows = enrich(skewed, spark.range(30_000), "key", "id", []).where("key = 0")
+    per_task = [count for _, count in hot_rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(per_task) < sum(per_task) / 4
+
+
+def test_copies_for_a_hot_lookup_key_do_not_grow_with_the_partitions(spark):
+    left = spark.range(10_000).selectExpr("if(id < 100, 0, id) AS key")
+    right = spark.range(10_000).selectExpr("if(id < 100, 0, id) AS id")
+    shuffled = []
+    for partitions in ("8", "200"):
+        with session_settings(spark, {"spark.sql.shuffle.partitions": partitions}):
+            joined, log = enrich(left, right, "key", "id", [], hot={"id": [0]}), EventLog(spark)
+            joined.write.format("noop").mode("append").save()
+            shuffled.append(sum(map(sum, log.shuffled_rows())))
+    assert shuffled[0] == shuffled[1] < 22_000
+
+
+def test_a_sample_too_small_to_trust_is_replaced_by_a_count(spark, monkeypatch):
+    monkeypatch.setattr("starloom.operators.skew._EXACT_PROBE_BYTES", 0)
+    assert find_hot_keys(spark.range(60).selectExpr("if(id % 3 = 0, -1, id) AS key"), "key") == {"key": {-1: 20}}
+
+
 def test_a_table_is_small_only_if_spark_would_broadcast_its_files(spark, tmp_path):
     spark.range(10).write.parquet(str(tmp_path / "100% small"))
     stored, of_unknown_size = spark.read.parquet(str(tmp_path / "100% small")), spark.createDataFrame([(1,)], "id long")
@@ -200,7 +225,7 @@ def test_one_edit_pairs_equal_those_of_comparing_everything(spark):
 
 
 def test_long_texts_are_compared_to_their_last_character(spark):
-    run = "x" * 20_000
+    run = "x" * 200_000
     rows = [(1, text, n) for n, text in enumerate([run, run + "x", run + "y", run + "yz"])]
     found = pairs_within_one_edit(local_frame(spark, rows, "block int, text string, id int"))
     assert bag(found.select("id_a", "id_b")) == bag([(0, 1), (0, 2), (1, 2), (2, 3)])
