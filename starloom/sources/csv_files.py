@@ -17,9 +17,6 @@ from starloom.scratch import pin
 from starloom.session import input_bytes
 from starloom.sources.feeds import Columns, ddl
 
-# A quote that stays open for this many lines is taken as never closed, before a task gathers them into one record.
-MAX_LINES_PER_RECORD = 100_000
-
 # With more irregular files than this, all files are stitched rather than named one by one.
 _MOST_NAMED_FILES = 1_000
 _PLAIN_FIELD = r'(?:"(?:[^"\r\x00]++|"")*+"|[^",\r\x00]*+)'
@@ -62,7 +59,7 @@ def _strictly(name: str, kind: str) -> Column:
     return F.coalesce(typed_value(field, kind), failure).alias(name)
 
 
-def _fail(problem: str, text: Column) -> Column:
+def _fail(problem: str | Column, text: Column) -> Column:
     return F.raise_error(F.format_string("%s: [%.200s] in %s", F.lit(problem), text, "_file"))
 
 
@@ -96,6 +93,7 @@ def _records(lines: DataFrame) -> DataFrame:
     A line with an odd number of quotes is a switch: it opens a record of several lines, or closes one. Counting
     the switches before a line tells whether it is inside such a record, and in which. They are counted per file
     split, so no task holds more than a split, and only splits with a header or part of such a record are shuffled.
+    If a file has an odd number of switches, its last one never closes, and that fails before anything is gathered.
     The lines are pinned because a second scan may be split differently.
     """
     lines = pin(
@@ -112,26 +110,26 @@ def _records(lines: DataFrame) -> DataFrame:
     splits = lines.groupBy("_file", "split").agg(total(switch).alias("switches"))
     through_split = F.sum(switches).over(Window.partitionBy("_file").orderBy("split"))
     needs_order = (F.col("split") == 0) | (switches > 0) | (F.col("earlier") % 2 == 1)
-    splits = pin(splits.withColumn("earlier", through_split - switches).where(needs_order), "csv-splits")
+    counts = {"earlier": through_split - switches, "in_file": F.sum(switches).over(Window.partitionBy("_file"))}
+    splits = pin(splits.withColumns(counts).where(needs_order), "csv-splits")
     whole_lines = lines.join(splits, ["_file", "split"], "left_anti").withColumn("is_header", F.lit(False))
 
     in_split = Window.partitionBy("_file", "split").orderBy("line").rowsBetween(Window.unboundedPreceding, 0)
-    last_switch = F.coalesce(F.max(F.when(switch == 1, F.col("line"))).over(in_split), F.min("line").over(in_split))
     placed = lines.join(splits, ["_file", "split"]).withColumns(
         {
             "before": F.col("earlier") + F.sum(switch).over(in_split) - switch,
-            "open_for": F.col("line") - last_switch,
             "is_header": (F.col("split") == 0) & (F.row_number().over(in_split) == 1),
         }
     )
 
     is_fragment = (F.col("before") % 2 == 1) | (switch == 1)
-    runaway = _fail("open_quote", F.col("text"))
-    record_id = F.when(F.col("open_for") >= MAX_LINES_PER_RECORD, runaway).otherwise(F.shiftright("before", 1))
+    never_closes = (F.col("in_file") % 2 == 1) & (F.col("before") + switch == F.col("in_file"))
+    problem = F.when(F.col("is_header"), "bad_header").otherwise("open_quote")
+    is_gathered = F.when(~never_closes, is_fragment).when(switch == 1, _fail(problem, F.col("text")))
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "text")))
     stitched = (
-        placed.where(is_fragment)
-        .groupBy("_file", record_id.alias("record_id"))
+        placed.where(is_gathered)
+        .groupBy("_file", F.shiftright("before", 1).alias("record_id"))
         .agg(F.array_join(in_order["text"], "\n").alias("text"), F.max("is_header").alias("is_header"))
         .drop("record_id")
     )

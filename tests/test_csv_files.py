@@ -92,10 +92,18 @@ def test_plain_files_are_read_without_a_shuffle(spark, tmp_path):
     assert "Exchange" not in plan_of(read(spark, tmp_path, "\n".join(["i,v", *SOUND])))
 
 
-def test_a_quote_that_never_closes_is_not_gathered_into_one_record(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "MAX_LINES_PER_RECORD", 10)
-    with pytest.raises(PySparkException, match="open_quote"):
-        read(spark, tmp_path, 'i,v\n1,"a\n' + "2,b\n" * 20 + '3,c"\n').collect()
+@pytest.mark.parametrize("split_bytes", ["64k", "128m"])
+def test_a_field_of_very_many_lines_loads_at_any_split_size(spark, tmp_path, split_bytes):
+    field = "2,b\n" * 100_001
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        assert bag(read(spark, tmp_path, f'i,v\n1,"{field}"\n3,c\n')) == bag([(1, field), (3, "c")])
+
+
+def test_a_quote_that_never_closes_is_not_gathered_into_one_record(spark, tmp_path):
+    # The message quotes the record as far as it was put together.
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        with pytest.raises(PySparkException, match=r'open_quote: \[1,"a\]'):
+            read(spark, tmp_path, 'i,v\n0,"x\ny"\n1,"a\n' + "2,b\n" * 20_000).collect()
 
 
 @pytest.mark.parametrize("named_files", [1_000, 1])
