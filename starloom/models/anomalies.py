@@ -11,6 +11,7 @@ from starloom.functions.measures import default_if_null, total
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import rank_from_top
 from starloom.operators.rows import drop_null_keys
+from starloom.operators.skew import find_hot_keys
 from starloom.scratch import pin
 
 # The ways in which an order can be unusual. Each is a column of the result.
@@ -18,8 +19,6 @@ SIGNALS = ("price_gap", "quantity_gap", "value_gap", "size_gap", "mix_surprise")
 
 # Imagined ordinary orders, or lines, that steady the norm of a customer or product with little history.
 _PRIOR_WEIGHT = 5
-# An order's mix is its lines in each of the largest categories, and in the first column those in all others.
-_MIX = tuple(f"mix_{slot}" for slot in range(12))
 
 
 def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
@@ -36,8 +35,10 @@ def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataF
     The score is the Mahalanobis distance of the signals, which discounts those that usually rise together.
     """
     lines = drop_null_keys(sales, ["sls_ord_num"])
-    orders = pin(_orders(_compare_with_products(lines, _product_norms(lines, products))), "orders")
-    signals = _compare_with_habits(orders, _habits(orders, customers)).select(
+    parts = pin(_parts(_compare_with_products(lines, _product_norms(lines, products))), "order-parts")
+    orders = pin(_orders(parts), "orders")
+    compared = _compare_with_habits(orders, _habits(orders, customers))
+    signals = compared.join(_mix_surprise(parts, orders), "sls_ord_num").select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_cust_id").alias("customer_id"),
         F.col("sls_order_dt").alias("order_date"),
@@ -62,7 +63,7 @@ def _others_mean(all_sum: Column, all_count: Column, own: Column, prior: Column
 
 
 def _product_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sold product's sums of prices and quantities, and the `slot` of the mix that its lines count in."""
+    """Each sold product's sums of prices and quantities, and its `category`."""
     price, quantity = _price_and_quantity()
     norms = lines.groupBy("sls_prd_key").agg(
         F.sum(price).alias("price_sum"),
@@ -71,15 +72,11 @@ def _product_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
         F.count(quantity).alias("quantities"),
     )
     categories = products.groupBy(F.col("product_number").alias("sls_prd_key")).agg(F.min("category").alias("category"))
-    norms = pin(norms.join(categories, "sls_prd_key", "left"), "product-norms")
-    sold = drop_null_keys(norms, ["category"]).groupBy("category").agg(F.sum("quantities").alias("lines"))
-    largest = [row.category for row in sold.orderBy(F.desc("lines"), "category").take(len(_MIX) - 1)]
-    place = F.array_position(F.lit(largest).cast("array<string>"), F.col("category"))
-    return norms.withColumn("slot", F.zeroifnull(place)).drop("category")
+    return pin(norms.join(categories, "sls_prd_key", "left"), "product-norms")
 
 
 def _compare_with_products(lines: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add each line's `slot`, `price_gap` and `quantity_gap`."""
+    """Add each line's `category`, `price_gap` and `quantity_gap`."""
     price, quantity = _price_and_quantity()
     usual_price = _others_mean(F.col("price_sum"), F.col("prices"), price, prior=price, weight=0)
     usual_quantity = _others_mean(F.col("quantity_sum"), F.col("quantities"), quantity, np.arcsinh(1), _PRIOR_WEIGHT)
@@ -88,15 +85,22 @@ def _compare_with_products(lines: DataFrame, norms: DataFrame) -> DataFrame:
     )
 
 
-def _orders(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("sls_ord_num").agg(
-        F.min("sls_cust_id").alias("sls_cust_id"),
-        F.min("sls_order_dt").alias("sls_order_dt"),
-        F.count("*").alias("line_count"),
-        total("sls_sales").alias("revenue"),
+def _parts(lines: DataFrame) -> DataFrame:
+    """One row per order and category. The products without a category are one more."""
+    counted = lines.withColumns({"line_count": F.lit(1), "revenue": F.col("sls_sales")})
+    return counted.groupBy("sls_ord_num", "category").agg(*_summaries())
+
+
+def _orders(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("sls_ord_num").agg(*_summaries())
+
+
+def _summaries() -> list[Column]:
+    return [
+        *[F.min(name).alias(name) for name in ("sls_cust_id", "sls_order_dt")],
+        *[total(name).alias(name) for name in ("line_count", "revenue")],
         *[F.zeroifnull(F.max(gap)).alias(gap) for gap in ("price_gap", "quantity_gap")],
-        *[F.count_if(F.col("slot") == slot).alias(name) for slot, name in enumerate(_MIX)],
-    )
+    ]
 
 
 def _habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -106,7 +110,6 @@ def _habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
         F.count("*").alias("orders"),
         F.sum(value).alias("value_sum"),
         F.sum(size).alias("size_sum"),
-        *[F.sum(name).alias(f"{name}_sum") for name in ("line_count", *_MIX)],
     )
     countries = customers.groupBy(F.col("customer_id").alias("sls_cust_id")).agg(F.min("country").alias("country"))
     habits = pin(habits.join(countries, "sls_cust_id", "left").fillna(UNKNOWN, ["country"]), "habits")
@@ -116,33 +119,35 @@ def _habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def _compare_with_habits(orders: DataFrame, habits: DataFrame) -> DataFrame:
-    """Add `value_gap`, `size_gap` and `mix_surprise`. An order without a customer is held against all orders."""
+    """Add `value_gap` and `size_gap`. An order without a customer is held against all orders."""
     value, size = _value_and_size()
-    mean_value, mean_size, *common_mix = orders.agg(F.avg(value), F.avg(size), *map(total, _MIX)).first()
+    mean_value, mean_size = orders.agg(F.avg(value), F.avg(size)).first()
 
     def gap(own: Column, name: str, overall_mean: float | None) -> Column:
         prior = default_if_null(F.col(f"market_{name}"), overall_mean)
         return own - _others_mean(F.col(f"{name}_sum"), F.col("orders"), own, prior, _PRIOR_WEIGHT)
 
     return enrich(orders, habits, "sls_cust_id", "sls_cust_id", habits.drop("sls_cust_id").columns).withColumns(
-        {
-            "value_gap": gap(value, "value", mean_value),
-            "size_gap": gap(size, "size", mean_size),
-            "mix_surprise": _mix_surprise(common_mix),
-        }
+        {"value_gap": gap(value, "value", mean_value), "size_gap": gap(size, "size", mean_size)}
     )
 
 
-def _mix_surprise(common_mix: list[int]) -> Column:
-    """The mean negative log probability of an order's lines, by the categories of its customer's other orders."""
-    other_lines = F.col("line_count_sum") - F.col("line_count") + _PRIOR_WEIGHT
-
-    def log_probability(name: str, common_share: float) -> Column:
-        in_other_orders = F.col(f"{name}_sum") - F.col(name) + _PRIOR_WEIGHT * common_share
-        return F.col(name) * F.log(default_if_null(in_other_orders / other_lines, common_share))
-
-    terms = [log_probability(name, lines / sum(common_mix)) for name, lines in zip(_MIX, common_mix) if lines]
-    return -sum(terms, F.lit(0.0)) / F.col("line_count")
+def _mix_surprise(parts: DataFrame, orders: DataFrame) -> DataFrame:
+    """The mean negative log probability of each order's lines, by the categories of its customer's other orders."""
+    # Unlike the category itself, its kind is never null and so can be joined on.
+    kind = F.coalesce(F.concat(F.lit("+"), "category"), F.lit("-"))
+    own = parts.select("sls_ord_num", kind.alias("kind"), F.col("line_count").alias("lines"))
+    own = enrich(own, orders, "sls_ord_num", "sls_ord_num", ["sls_cust_id", "line_count"])
+    counted = own = pin(own.withColumn("habit", F.concat("sls_cust_id", "kind")), "order-mixes")
+    hot = find_hot_keys(own, "kind", "sls_cust_id", "habit")
+    for key, name in {"kind": "in_category", "sls_cust_id": "of_customer", "habit": "of_customer_in_category"}.items():
+        counted = enrich(counted, own.groupBy(key).agg(F.sum("lines").alias(name)), key, key, [name], hot=hot)
+
+    lines, common_share = F.col("lines"), F.col("in_category") / own.agg(total("lines")).first()[0]
+    in_other_orders = F.col("of_customer_in_category") - lines + _PRIOR_WEIGHT * common_share
+    other_lines = F.col("of_customer") - F.col("line_count") + _PRIOR_WEIGHT
+    log_probability = F.log(F.coalesce(in_other_orders / other_lines, common_share))
+    return counted.groupBy("sls_ord_num").agg((-F.sum(lines * log_probability) / F.sum(lines)).alias("mix_surprise"))
 
 
 def _with_distance(orders: DataFrame) -> DataFrame:

@@ -17,8 +17,6 @@ from starloom.scratch import pin
 
 # Past order days count half after this many days; one feature each.
 _HALF_LIVES = (60, 180, 540)
-# Promises of more days than this are all treated alike.
-_LONGEST_PROMISE = 30
 _HASHED_TAGS = 2**13
 
 
@@ -43,7 +41,9 @@ def late_shipment_scores(star: Star, cutoff: date) -> DataFrame:
     """
     order_date, promised = F.min("order_date"), F.min(F.datediff("due_date", "order_date"))
     facts = {
-        "promised": F.greatest(F.least(promised, F.lit(_LONGEST_PROMISE)), F.lit(-1)),
+        "promised": promised,
+        # A number of days that no earlier order was promised can still be told by its magnitude.
+        "promised_about": F.round(F.asinh(promised)),
         "month": F.month(order_date),
         "country": F.min("country"),
         "lines": F.floor(F.log2(F.count("*"))),

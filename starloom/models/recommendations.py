@@ -1,118 +1,141 @@
-"""Product recommendations from an item-to-item model.
+"""Product recommendations from a mixture of tastes.
 
-Two products are related if customers first buy them within a few purchases of each other. Each product that a
-customer owns votes for its relatives. Learning and voting are both linear in the purchases: no step pairs
-all products of a customer, and none scores every product for every customer.
+A taste is a probability for every product, and each customer is taken to buy by one of a few tastes. Expectation
+maximisation learns both from all purchases. Each taste then ranks the products once, and a customer gets the first
+of their taste's list that they don't own. So no step pairs products, and none scores every product for every customer.
 """
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import drop_null_keys, union_all
 from starloom.operators.skew import find_hot_keys
-from starloom.scratch import pin
+from starloom.scratch import pin, release
 
-# How many purchases apart two products still count as bought in succession.
-_REACH = 4
-# The share of a product's neighbouring purchases from which another counts as related.
-_MIN_SHARE = 0.008
-# Imagined extra buyers of each product, which mute the votes of rarely bought ones.
-_SHRINKAGE = 20
-# A longer purchase history is learned from as several of about this length.
-_RUN_LENGTH = 1_000
-# Items are numbered by popularity, so those whose lookups need salting are known without looking.
-_HOT_ITEMS = {"item": list(range(1, 51))}
+# Every taste is blended with everyone's purchases, weighing this much of an average taste's own.
+_COMMON_WEIGHT = 0.3
+# The purchases of a larger account, such as a reseller's, count less each, so that it can't make a taste by itself.
+_ORDINARY_HISTORY = 20
 
 
-def product_recommendations(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
-    """For everyone who bought before `cutoff`, the `count` best products that they hadn't, or all that remain."""
-    products, owned = _numbered_purchases(sales.where(F.col("sls_order_dt") < cutoff))
-    votes = enrich(owned, _relatives(owned, products), "item", "item", ["relative", "weight"], hot=_HOT_ITEMS)
-    votes = drop_null_keys(votes, ["relative"]).select("customer_id", F.col("relative").alias("item"), "weight")
-    return _best_voted([votes], owned, products, count)
+def product_recommendations(
+    sales: DataFrame, cutoff: date, count: int = 10, tastes: int = 16, passes: int = 3
+) -> DataFrame:
+    """For everyone who bought before `cutoff`, the `count` best products that they hadn't, or all that remain.
+
+    The `score` is the product's probability in the customer's taste.
+    """
+    purchases, names = _Purchases(sales, cutoff), [f"taste_{index}" for index in range(tastes)]
+    memberships, probabilities = _first_memberships(purchases, names), None
+    for _ in range(passes):
+        replaced = [table for table in (memberships, probabilities) if table is not None]
+        probabilities, sizes = _fit_tastes(purchases, memberships, names)
+        memberships = _fit_memberships(purchases, probabilities, sizes)
+        release(*replaced)
+
+    # Sums of doubles vary in their last digits with the order of the terms, which must not decide a tie.
+    shares = F.array(*[F.round(name, 6) for name in names])
+    customers = memberships.select("customer_id", (F.array_position(shares, F.array_max(shares)) - 1).alias("taste"))
+    scores = F.posexplode(F.array(*[F.round(name, 9) for name in names])).alias("taste", "score")
+    return _first_unowned(purchases, customers, probabilities.select("item", scores), count)
 
 
 def unbought_best_sellers(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
     """The same lists without a model: the products with the most buyers that each customer hadn't bought."""
-    products, owned = _numbered_purchases(sales.where(F.col("sls_order_dt") < cutoff))
-    return _best_voted([], owned, products, count)
-
-
-def _best_voted(votes: list[DataFrame], owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Each customer's unowned products with the greatest weight of `votes`, filled up with best sellers."""
-    vetoes = owned.select("customer_id", "item", F.lit(float("-inf")).alias("weight"))
-    list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "item"))
-    lists = (
-        union_all([*votes, _popular_votes(owned, products, count), vetoes])
-        .groupBy("customer_id", "item")
-        # Sums of doubles vary in their last digits with the order of the terms, which must not decide a tie.
-        .agg(F.round(F.sum("weight"), 12).alias("score"))
-        .where("score >= 0")
-        .withColumn("list_rank", list_rank)
-        .where(F.col("list_rank") <= count)
-    )
-    named = enrich(lists, products, "item", "item", ["product_number"], hot=_HOT_ITEMS)
-    return drop_null_keys(named, ["product_number"]).select("customer_id", "list_rank", "product_number", "score")
+    purchases, taste = _Purchases(sales, cutoff), F.lit(0).alias("taste")
+    scores = purchases.products.select("item", taste, F.col("buyers").cast("double").alias("score"))
+    return _first_unowned(purchases, purchases.owned.select("customer_id", taste).distinct(), scores, count)
 
 
-def _numbered_purchases(sales: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The products and who owns them.
+class _Purchases:
+    """Who had bought what before a day.
 
-    Each product has its `buyers`, and as `item` its place among the best sellers. Each (customer, item) has the
-    `day` of the first purchase, and as `history` the number of items that the customer owns.
+    `products` has each one's `buyers`, and as `item` its place among the best sellers. `owned` has each customer and
+    item, the item's `buyers`, and as `history` the number of items that the customer owns.
     """
-    purchases = (
-        drop_null_keys(sales, ["sls_cust_id", "sls_prd_key"])
-        .groupBy(F.col("sls_cust_id").alias("customer_id"), F.col("sls_prd_key").alias("product_number"))
-        .agg(F.min("sls_order_dt").alias("day"))
-    )
-    purchases = pin(purchases, "purchases")
-    buyers = purchases.groupBy("product_number").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("rarity"))
-    products = assign_surrogate_key(buyers, ["rarity", "product_number"], "item")
-
-    hot = find_hot_keys(purchases, "customer_id", "product_number")
-    history_sizes = purchases.groupBy("customer_id").agg(F.count("*").alias("history"))
-    owned = enrich(purchases, products, "product_number", "product_number", ["item"], hot=hot).drop("product_number")
-    return products, pin(enrich(owned, history_sizes, "customer_id", "customer_id", ["history"], hot=hot), "owned")
-
-
-def _relatives(owned: DataFrame, products: DataFrame) -> DataFrame:
-    """Each item's relatives, weighted by the share of its neighbouring purchases that they make up."""
-    shuffled = F.xxhash64("customer_id", "item")
-    run = F.pmod(shuffled, F.ceil(F.col("history") / _RUN_LENGTH))
-    in_time = Window.partitionBy("customer_id", run).orderBy("day", shuffled)
-    following = F.array(*[F.lead("item", step).over(in_time) for step in range(1, _REACH + 1)])
-    pairs = (
-        owned.select("item", following.alias("following"))
-        .select("item", F.explode(F.array_compact("following")).alias("other"))
-        .groupBy(F.least("item", "other").alias("one"), F.greatest("item", "other").alias("another"))
-        .agg(F.count("*").alias("together"))
-        .where("together > 1")
-        .selectExpr("stack(2, one, another, another, one) AS (item, relative)", "together")
-    )
-    # An item's weights add up to at most 1, so the threshold also bounds the votes that one purchase casts.
-    weight = F.col("together") / (2 * _REACH * (F.col("buyers") + _SHRINKAGE))
-    weighted = enrich(pairs, products, "item", "item", ["buyers"], hot=_HOT_ITEMS).withColumn("weight", weight)
-    return weighted.where(F.col("weight") >= _MIN_SHARE).select("item", "relative", "weight")
+
+    def __init__(self, sales: DataFrame, cutoff: date):
+        pairs = sales.where(F.col("sls_order_dt") < cutoff).select("sls_cust_id", "sls_prd_key")
+        pairs = pin(drop_null_keys(pairs, pairs.columns).distinct().toDF("customer_id", "product_number"), "purchases")
+        buyers = pairs.groupBy("product_number").agg(F.count("*").alias("buyers"), (-F.count("*")).alias("rarity"))
+        self.products = assign_surrogate_key(buyers, ["rarity", "product_number"], "item")
+
+        hot = find_hot_keys(pairs, "customer_id", "product_number")
+        history_sizes = pairs.groupBy("customer_id").agg(F.count("*").alias("history"))
+        owned = enrich(pairs, self.products, "product_number", "product_number", ["item", "buyers"], hot=hot)
+        owned = enrich(owned, history_sizes, "customer_id", "customer_id", ["history"], hot=hot)
+        self.owned = pin(owned.drop("product_number"), "owned")
+        self._hot = find_hot_keys(self.owned, "customer_id", "item")
+        release(pairs)
+
+    def joined(self, table: DataFrame, key: str) -> DataFrame:
+        """Every purchase with the columns that `table` has for its customer or item."""
+        return enrich(self.owned, table, key, key, table.drop(key).columns, hot=self._hot)
 
 
-def _popular_votes(owned: DataFrame, products: DataFrame, count: int) -> DataFrame:
-    """Votes that make sure each customer's `count` most popular unowned products are among their candidates.
+def _normalised(rows: DataFrame, weights: dict[str, Column]) -> DataFrame:
+    whole = sum(F.col(name) for name in weights)
+    return pin(rows.withColumns(weights).withColumns({name: F.col(name) / whole for name in weights}), "memberships")
 
-    Those lie within the first `count` places, or within `count` after an owned item that itself is near the top.
-    Places past the last product sort last, and fall away when items get their names.
+
+def _first_memberships(purchases: _Purchases, names: list[str]) -> DataFrame:
+    """The best sellers are dealt to the tastes in turn, and customers start out with the tastes of those that they own."""
+    dealt_to = (F.col("item") - 1) % len(names)
+    pulls = [F.sum(F.when(dealt_to == index, F.col("buyers"))).alias(name) for index, name in enumerate(names)]
+    return _normalised(purchases.owned.groupBy("customer_id").agg(*pulls), {name: F.zeroifnull(name) for name in names})
+
+
+def _fit_tastes(purchases: _Purchases, memberships: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, float]]:
+    """Each item's probability in each taste, and the weight of purchases that each taste has."""
+    weight = F.least(F.sqrt(_ORDINARY_HISTORY / F.col("history")), F.lit(1.0))
+    by_item = purchases.joined(memberships, "customer_id").groupBy("item")
+    counts = pin(by_item.agg(*[F.sum(weight * F.col(name)).alias(name) for name in names]), "taste-counts")
+    totals = counts.agg(*[F.coalesce(F.sum(name), F.lit(1.0)) for name in names]).first()
+
+    blend = _COMMON_WEIGHT / len(names)
+    common = blend * sum(F.col(name) for name in names)
+    sizes = {name: total + blend * sum(totals) for name, total in zip(names, totals)}
+    probabilities = pin(counts.withColumns({name: (F.col(name) + common) / sizes[name] for name in names}), "tastes")
+    release(counts)
+    return probabilities, sizes
+
+
+def _fit_memberships(purchases: _Purchases, probabilities: DataFrame, sizes: dict[str, float]) -> DataFrame:
+    """For each customer, how likely each taste is given all that they own."""
+    evidence = [(F.sum(F.log(name)) + math.log(size)).alias(name) for name, size in sizes.items()]
+    customers = purchases.joined(probabilities, "item").groupBy("customer_id").agg(*evidence)
+    return _normalised(customers, {name: F.exp(F.col(name) - F.array_max(F.array(*sizes))) for name in sizes})
+
+
+def _first_unowned(purchases: _Purchases, customers: DataFrame, scores: DataFrame, count: int) -> DataFrame:
+    """Given each customer's `taste` and every item's `score` in every taste, each customer's best unowned products.
+
+    Those lie within the first `count` places of the list, or within `count` after an owned item that is near the top.
     """
-    item, purchase_count = F.col("item"), owned.count()
-    best_sellers = sorted(products.where(item <= count).select(item, "buyers").collect())
-    shares = F.lit([buyers / purchase_count for _, buyers in best_sellers]).cast("array<double>")
-    top = owned.select("customer_id").distinct().select("customer_id", F.posexplode(shares).alias("item", "weight"))
-    runners_up = owned.where(item < F.col("history") + count).select(
-        "customer_id", F.explode(F.sequence(item + 1, item + count)).alias("item"), F.lit(0.0).alias("weight")
+    products, taste, place = purchases.products.count(), F.col("taste").cast("long"), F.col("place")
+    named = scores.join(purchases.products, "item").withColumn("unlikeliness", -F.col("score"))
+    lists = assign_surrogate_key(named, ["taste", "unlikeliness", "item"], "entry")
+    listing = {"listing": taste * products + F.col("item")}
+    places = lists.withColumns(listing | {"place": F.col("entry") - taste * products})
+    owned = enrich(purchases.joined(customers, "customer_id").withColumns(listing), places, "listing", "listing", ["place"])
+
+    near_top = owned.where(place < F.col("history") + count).select("customer_id", "taste", "place")
+    # Every customer is taken to own place 0, which the head of the list follows.
+    barred = union_all([near_top, customers.withColumn("place", F.lit(0))])
+    list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    chosen = (
+        barred.select("customer_id", "taste", F.posexplode(F.sequence(place, place + count)).alias("step", "place"))
+        .groupBy("customer_id", "taste", "place")
+        .agg(F.min("step").alias("step"))
+        .where((F.col("step") > 0) & (place <= products))
+        .select("customer_id", list_rank.alias("list_rank"), (taste * products + place).alias("entry"))
+        .where(F.col("list_rank") <= count)
     )
-    return top.withColumn("item", item + 1).unionByName(runners_up)
+    return enrich(pin(chosen, "recommended"), lists, "entry", "entry", ["product_number", "score"]).drop("entry")

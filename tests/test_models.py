@@ -228,6 +228,33 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, sample_dir):
     assert bag(top) == bag([("DEAR", "price_gap"), ("BULK", "quantity_gap")])
 
 
+def test_the_rarest_of_many_categories_are_told_apart(spark):
+    # Category n is ordered 2n + 1 times, each time by another customer.
+    orders = [(n, copy) for n in range(20) for copy in range(2 * n + 1)]
+    raw = extract(spark, SALES, [(f"{n}-{copy}", f"P{n}", 100 * n + copy, 20250101, 0, 0, 1, 1, 1) for n, copy in orders])
+    products = local_frame(spark, [(f"P{n}", f"C{n}") for n in range(20)], "product_number string, category string")
+    ranked = sales_anomaly_scores(silver_sales(raw), products, local_frame(spark, [], "customer_id long, country string"))
+    expected = {f"{n}-{copy}": -np.log((2 * n + 1) / len(orders)) for n, copy in orders}
+    assert dict(ranked.select("order_number", "mix_surprise").collect()) == pytest.approx(expected)
+
+
+def test_long_promises_are_told_apart(spark):
+    fact = spark.range(400).selectExpr(
+        "string(id) order_number",
+        "1L product_key",
+        "1L customer_key",
+        "if(id < 398, DATE '2023-07-01', DATE '2024-07-01') order_date",
+        "order_date + 50 ship_date",
+        "order_date + if(id % 2 = 0, 40, 60) due_date",
+        "1 sales_amount",
+        "1 quantity",
+        "1 price",
+    )
+    dimensions = [spark.sql(f"SELECT 1L {key}_key, 'A' {name}") for key, name in [("customer", "country"), ("product", "category")]]
+    scores = dict(late_shipment_scores(StoredStar(*dimensions, fact), MID_2024).select("is_late", "score").collect())
+    assert scores[False] < 0.1 and scores[True] > 0.9
+
+
 def test_every_order_gets_one_finite_anomaly_score(spark, messy_dir, cluster_like):
     ranked = queries.sales_anomaly_scores(spark, messy_dir)
     columns = ["order_number", "customer_id", "order_date", "line_count", "revenue"]
