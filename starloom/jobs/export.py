@@ -1,4 +1,4 @@
-"""Storing the star schema, so that reports skip the sorts and joins that the gold views repeat."""
+"""Storing the star schema, so that reports skip the joins that the fact view repeats."""
 
 from __future__ import annotations
 

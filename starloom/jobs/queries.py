@@ -133,20 +133,13 @@ def quarantine_sales(spark: SparkSession, data_dir: str, loaded_at: datetime = L
 
 
 def publish_gold_views(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
-    """Publish the gold views over a stored silver layer, and read each sale with its customer and product in SQL."""
+    """Publish the gold views over a stored silver layer, and read each sale with its customer and product."""
     warehouse = scratch_warehouse(spark)
     loads.load_silver(warehouse, loaded_at, bronze=read_extracts(spark, data_dir))
     warehouse.publish_gold_views()
-    gold = warehouse.schema("gold")
-    return spark.sql(
-        f"""
-        SELECT order_number, order_date, sales_amount, quantity,
-               customer_id, country, gender, product_number, category, product_line
-        FROM {gold}.fact_sales
-        LEFT JOIN {gold}.dim_customers USING (customer_key)
-        LEFT JOIN {gold}.dim_products USING (product_key)
-        """
-    )
+    attributes = ("customer_id", "country", "gender", "product_number", "category", "product_line")
+    lines = warehouse.gold_star().lines(*attributes)
+    return lines.select("order_number", "order_date", "sales_amount", "quantity", *attributes)
 
 
 def export_star(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from starloom.jobs.load_log import LoadLog
 from starloom.operators.profiling import profile_columns, table_totals
 from starloom.operators.rows import union_all
-from starloom.plans.views import GOLD_VIEWS, publish_gold_views
+from starloom.plans.star import StoredStar
+from starloom.plans.views import DIMENSIONS, GOLD_VIEWS, publish_gold_views
 from starloom.scratch import is_scratch, scratch_path
 from starloom.session import local_frame
 from starloom.sources.catalog import Layer, create_schema, describe_tables, scan_table
@@ -27,7 +28,7 @@ class Warehouse:
         self.root = root
         self.schema_prefix = schema_prefix
         self.bronze = Layer(spark, f"{root}/bronze", self.schema("bronze"), BRONZE_COLUMNS)
-        self.silver = Layer(spark, f"{root}/silver", self.schema("silver"), SILVER_COLUMNS)
+        self.silver = Layer(spark, f"{root}/silver", self.schema("silver"), SILVER_COLUMNS, DIMENSIONS)
         self.export = TableSet(spark, f"{root}/export")
         self.incremental = TableSet(spark, f"{root}/incremental")
         self.log = LoadLog(spark, f"{root}/load_log")
@@ -55,8 +56,13 @@ class Warehouse:
     def publish_gold_views(self) -> None:
         """Publish the star schema as views that follow every later silver load."""
         self._create_gold_schema()
+        self.silver.store_derived()
         publish_gold_views(self.spark, self.schema("silver"), self.schema("gold"))
 
+    def gold_star(self) -> StoredStar:
+        """The published views as a star, whose joins by surrogate key are salted where they need it."""
+        return StoredStar(*[self.scan("gold", name) for name in GOLD_VIEWS])
+
     def scan(self, layer: str, name: str) -> DataFrame:
         """A table or view as SQL users see it."""
         return scan_table(self.spark, self.schema(layer), name)

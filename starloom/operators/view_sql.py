@@ -1,94 +1,67 @@
-"""A salted lookup and a gapless numbering as SQL text, for catalog views.
-
-A view can neither pin a result nor probe its input when it is queried. So these do the work of `enrich` and
-`assign_surrogate_key` in other ways, which come out the same however often Spark evaluates a part of them.
-"""
+"""A salted lookup as SQL text, for catalog views, which can't probe their input when they are queried."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import find_hot_keys, salts_for
 
 # A number that tells even identical rows of a Parquet table apart.
 PLACE_IN_FILE = "xxhash64(_metadata.file_name, _metadata.row_index)"
 
 
 class JoinKey(NamedTuple):
-    """One side's key column, the hashes of its hot values, and SQL for a number that tells its rows apart."""
+    """One side's key column, the salts for the hash of each hot value, and SQL for a number that tells rows apart."""
 
     column: str
-    hot: set[int]
+    hot: dict[int, int]
     row_id: str
 
 
-def hot_hashes(rows: DataFrame, column: str) -> set[int]:
-    """A column's hot values as hashes, which stand for null too and keep the data out of a view's text."""
-    return set(find_hot_keys(rows.select(F.xxhash64(column).alias(column)), column)[column])
+def hot_hashes(rows: DataFrame, column: str) -> dict[int, int]:
+    """The salts for a column's hot values. Hashes stand for null too, and keep the data out of a view's text."""
+    hot = find_hot_keys(rows.select(F.xxhash64(column).alias(column)), column)[column]
+    return {value: salts_for(count) for value, count in hot.items()}
 
 
-def lookup(table: str, alias: str, ours: JoinKey, theirs: JoinKey, salts: int) -> str:
+def lookup(table: str, alias: str, ours: JoinKey, theirs: JoinKey) -> str:
     """A LEFT JOIN clause that spreads the hot keys of both sides. Its rows are right whether or not they still are hot.
 
-    Their rows with one of our hot keys are copied to every salt. Our rows with one of theirs are copied to the salts
-    that it occurs with, which a broadcast of at most one row per hot key and salt tells them.
+    Their rows with one of our hot keys are copied to each of its salts. Our rows with one of theirs are copied to the
+    salts that it occurs with, which a broadcast of at most one row per hot key and salt tells them.
     """
     matches = f"{ours.column} = {alias}.{theirs.column}"
     if not ours.hot and not theirs.hot:
         return f"LEFT JOIN {table} AS {alias} ON {matches}"
 
-    only_ours, their_salt = ours.hot - theirs.hot, _salt(theirs, theirs.hot, salts)
-    return f"""
-        LEFT JOIN (
-            SELECT /*+ BROADCAST(occurring) */ * FROM (
-                SELECT DISTINCT {theirs.column} AS key, {their_salt} AS salt FROM {table}
-                WHERE {_is_among(theirs, theirs.hot)}
-            ) AS occurring
-        ) AS {alias}_salts ON {ours.column} = {alias}_salts.key
-        LEFT JOIN (
-            SELECT *, explode(if({_is_among(theirs, only_ours)}, sequence(0, {salts - 1}), array({their_salt}))) AS salt
-            FROM {table}
-        ) AS {alias} ON {matches} AND {alias}.salt = coalesce({alias}_salts.salt, {_salt(ours, only_ours, salts)})
-    """
-
-
-def numbered(rows: str, order_by: Sequence[str], key: str, slices: int) -> str:
-    """SQL that numbers the rows of a query from 1 without sorting them in one task.
-
-    The sort keys with the smallest hashes serve as fence posts: they are spread evenly over the order, and are the
-    same each time the view is evaluated. A binary search finds each row's slice between the posts. Its number is
-    then its place in the slice plus the rows of all earlier slices. The rows' `row_id` ends the sort key, so a long
-    run of identical rows is cut into slices too.
-    """
-    sort_key = ", ".join([*[f"{name} IS NULL, {name}" for name in order_by], "row_id"])
-    steps = ", ".join(str(2**power) for power in reversed(range((slices - 1).bit_length())))
-    # The generator sets the sort key apart, so that Spark hands the fence to the search instead of copying it into
-    # every row.
+    only_ours = {value: salts for value, salts in ours.hot.items() if value not in theirs.hot}
+    our_salt, their_salt, occurring = _salt(ours, only_ours), _salt(theirs, theirs.hot), ""
+    if theirs.hot:
+        our_salt = f"coalesce({alias}_salts.salt, {_salt(ours, only_ours, nulls=ours.hot)})"
+        occurring = f"""
+            LEFT JOIN (
+                SELECT /*+ BROADCAST(occurring) */ * FROM (
+                    SELECT DISTINCT {theirs.column} AS key, {their_salt} AS salt FROM {table}
+                    WHERE {_salts(theirs, theirs.hot)} > 1
+                ) AS occurring
+            ) AS {alias}_salts ON {ours.column} = {alias}_salts.key
+        """
+    copies = f"sequence({their_salt}, {their_salt} + {_salts(theirs, only_ours)} - 1)"
     return f"""
-        WITH sortable AS (SELECT *, explode(array(struct({sort_key}))) AS sort_key FROM ({rows})),
-        posts AS (SELECT sort_key FROM sortable ORDER BY xxhash64(sort_key), sort_key LIMIT {slices - 1}),
-        fenced AS (SELECT *, (SELECT sort_array(collect_list(sort_key)) FROM posts) AS fence FROM sortable),
-        sliced AS (
-            SELECT * EXCEPT (fence), aggregate(
-                array({steps}), 0,
-                (passed, step) -> if(try_element_at(fence, passed + step) <= sort_key, passed + step, passed)
-            ) AS slice
-            FROM fenced
-        ),
-        starts AS (SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS earlier FROM sliced GROUP BY slice),
-        placed AS (SELECT *, row_number() OVER (PARTITION BY slice ORDER BY sort_key) AS place FROM sliced)
-        SELECT /*+ BROADCAST(starts) */ earlier + place AS {key}, * EXCEPT (row_id, sort_key, slice, earlier, place)
-        FROM placed LEFT JOIN starts USING (slice)
+        {occurring}
+        LEFT JOIN (SELECT *, explode({copies}) AS salt FROM {table}) AS {alias} ON {matches} AND {alias}.salt = {our_salt}
     """
 
 
-def _salt(key: JoinKey, hashes: set[int], salts: int) -> str:
-    return f"if({_is_among(key, hashes)}, int(pmod({key.row_id}, {salts})), 0)"
+def _salt(key: JoinKey, hot: dict[int, int], nulls: dict[int, int] | None = None) -> str:
+    """A null key matches nothing, so its rows are spread by `nulls` even if the other side has many of them too."""
+    salts = f"if({key.column} IS NULL, {_salts(key, nulls)}, {_salts(key, hot)})" if nulls else _salts(key, hot)
+    return f"int(pmod({key.row_id}, {salts}))"
 
 
-def _is_among(key: JoinKey, hashes: set[int]) -> str:
-    return f"xxhash64({key.column}) IN ({', '.join(map(str, sorted(hashes)))})" if hashes else "false"
+def _salts(key: JoinKey, hot: dict[int, int]) -> str:
+    entries = ", ".join(f"{value}L, {salts}" for value, salts in sorted(hot.items()))
+    return f"coalesce(try_element_at(map({entries}), xxhash64({key.column})), 1)" if hot else "1"

@@ -1,93 +1,49 @@
-"""The star schema as catalog views over the silver tables, for people and tools that speak SQL.
+"""The star schema as catalog views over the silver layer, for people and tools that speak SQL.
 
-Column names and sort orders come from `starloom.plans.gold`, and the rows are the same. Every query on a view
-rebuilds the dimensions; `starloom.jobs.export` stores them once for heavy reporting.
+Numbering a dimension sorts all of it, which is too much to do for every query. So once the views exist, each silver
+load also stores both dimensions and publishes them with its six tables. The dimension views only show those, and the
+fact view looks their keys up.
 
-The joins are salted for the keys that are hot when the views are published. The views stay right for any later
-silver load, and every refresh publishes them anew.
+Its joins are salted for the keys that are hot when the views are published. It stays right for any later silver
+load, and every refresh publishes it anew.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-
 from pyspark.sql import SparkSession
 
-from starloom.functions.codes import UNKNOWN
-from starloom.operators.view_sql import PLACE_IN_FILE, JoinKey, hot_hashes, lookup, numbered
+from starloom.operators.view_sql import PLACE_IN_FILE, JoinKey, hot_hashes, lookup
 from starloom.plans import gold
-from starloom.session import shuffle_partitions
+from starloom.plans.star import DerivedStar
 from starloom.sources.catalog import scan_table
-from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
-
-GOLD_VIEWS = ("dim_customers", "dim_products", "fact_sales")
+from starloom.sources.feeds import SALES
 
-_IS_CURRENT = "prd_end_dt IS NULL"
+# How each stored dimension follows from the silver tables.
+DIMENSIONS = {
+    "dim_customers": lambda silver: DerivedStar(silver).dim_customers,
+    "dim_products": lambda silver: DerivedStar(silver).dim_products,
+}
+GOLD_VIEWS = (*DIMENSIONS, "fact_sales")
 
-# Into how many parts a sort order, or a hot key, is cut.
-_PARTS_PER_TASK = 4
-_MOST_PARTS = 4096
+# Each dimension, the sales column that refers to it, and its natural and its surrogate key.
+_LOOKUPS = (
+    ("dim_products", "sls_prd_key", "product_number", "product_key"),
+    ("dim_customers", "sls_cust_id", "customer_id", "customer_key"),
+)
 
 
 def publish_gold_views(spark: SparkSession, silver: str, schema: str) -> None:
-    """Create or replace the three views in `schema`, over the tables of the schema `silver`."""
-    definitions = _Definitions(spark, silver, schema)
-    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.dim_customers AS {definitions.dim_customers()}")
-    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.dim_products AS {definitions.dim_products()}")
-    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.fact_sales AS {definitions.fact_sales()}")
-
-
-class _Definitions:
-    """The SQL of each view."""
-
-    def __init__(self, spark: SparkSession, silver: str, schema: str):
-        self._spark = spark
-        self._silver = silver
-        self._schema = schema
-        self._parts = min(_PARTS_PER_TASK * shuffle_partitions(spark), _MOST_PARTS)
-        self._erp_ids = {feed: self._key(feed, "cid", "cid IS NOT NULL") for feed in (DEMOGRAPHICS, LOCATIONS)}
-
-    def dim_customers(self) -> str:
-        numbers, joins = self._key(CUSTOMERS, "cst_key"), []
-        for feed, ids in self._erp_ids.items():
-            joins.append(lookup(self._table(feed), feed, numbers, ids, self._parts))
-            # A number that this feed repeats is as hot in the joined rows.
-            numbers = JoinKey("cst_key", numbers.hot | ids.hot, f"xxhash64({numbers.row_id}, {ids.row_id})")
-        gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
-        columns = gold.CUSTOMER_COLUMNS | {"gender": gender, "row_id": numbers.row_id}
-        return numbered(self._select(columns, CUSTOMERS, *joins), gold.CUSTOMER_ORDER, "customer_key", self._parts)
-
-    def dim_products(self) -> str:
-        with_category = f"LEFT JOIN `{self._silver}`.{CATEGORIES} ON cat_id = id"
-        columns = gold.PRODUCT_COLUMNS | {"row_id": f"{PRODUCTS}_row"}
-        rows = self._select(columns, PRODUCTS, with_category, f"WHERE {_IS_CURRENT}")
-        return numbered(rows, gold.PRODUCT_ORDER, "product_key", self._parts)
-
-    def fact_sales(self) -> str:
-        hot_numbers = self._key(PRODUCTS, "prd_key", f"prd_key IS NOT NULL AND {_IS_CURRENT}").hot
-        # Only repeated ERP ids can give a customer many rows.
-        may_repeat = any(ids.hot for ids in self._erp_ids.values())
-        hot_ids = hot_hashes(self._spark.table(self._view("dim_customers")), "customer_id") if may_repeat else set()
-        lookups = [
-            ("dim_products", "sls_prd_key", JoinKey("product_number", hot_numbers, "product_key")),
-            ("dim_customers", "sls_cust_id", JoinKey("customer_id", hot_ids, "customer_key")),
-        ]
-        joins = [
-            lookup(self._view(name), name, self._key(SALES, ours), theirs, self._parts)
-            for name, ours, theirs in lookups
-        ]
-        return self._select(gold.FACT_COLUMNS, SALES, *joins)
-
-    def _key(self, feed: str, column: str, condition: str = "true") -> JoinKey:
-        rows = scan_table(self._spark, self._silver, feed).where(condition)
-        return JoinKey(column, hot_hashes(rows, column), f"{feed}_row")
-
-    def _select(self, columns: Mapping[str, str], feed: str, *clauses: str) -> str:
-        picked = ", ".join(f"{source} AS {name}" for name, source in columns.items())
-        return " ".join([f"SELECT {picked} FROM {self._table(feed)}", *clauses])
-
-    def _table(self, feed: str) -> str:
-        return f"(SELECT *, {PLACE_IN_FILE} AS {feed}_row FROM `{self._silver}`.{feed})"
-
-    def _view(self, name: str) -> str:
-        return f"`{self._schema}`.{name}"
+    """Create or replace the three views in `schema`, over the sales and the stored dimensions of the schema `silver`."""
+    for name in DIMENSIONS:
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT * FROM `{silver}`.{name}")
+
+    def join_key(table: str, column: str, row_id: str) -> JoinKey:
+        return JoinKey(column, hot_hashes(scan_table(spark, silver, table), column), row_id)
+
+    joins = [
+        lookup(f"`{silver}`.{name}", name, join_key(SALES, reference, "line_id"), join_key(name, natural, surrogate))
+        for name, reference, natural, surrogate in _LOOKUPS
+    ]
+    columns = ", ".join(f"{source} AS {name}" for name, source in gold.FACT_COLUMNS.items())
+    sales = f"(SELECT *, {PLACE_IN_FILE} AS line_id FROM `{silver}`.{SALES})"
+    spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.fact_sales AS SELECT {columns} FROM {sales} {' '.join(joins)}")

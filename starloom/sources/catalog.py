@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.filesystem import SharedPath
+from starloom.session import side_by_side
 from starloom.sources.feeds import Columns, Tables, ddl
-from starloom.sources.snapshots import Snapshot, StoredTable, TableSet
+from starloom.sources.snapshots import Change, Snapshot, StoredTable, TableSet
 
 
 def create_schema(spark: SparkSession, schema: str, location: str) -> None:
@@ -38,35 +41,63 @@ def publish_view(rows: DataFrame, name: str) -> None:
 class Layer:
     """Tables that are always reloaded in full, mirrored as external tables in one catalog schema.
 
-    The stored snapshot is the truth, and `tables` reads it as one. The catalog follows table by table, so a SQL
-    query that starts within that moment may see tables of two successive loads, each of them whole.
+    The stored snapshot is the truth, and `tables` reads it as one. A change that fails at any point leaves both it and
+    the catalog as they were. The catalog has no transactions, though: a SQL query that is planned in the moment in
+    which the tables are repointed may see tables of two successive loads, each of them whole.
+
+    `derived` says how further tables follow from the declared ones. Once stored, they are renewed by every change.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: str, columns: Mapping[str, Columns]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schema: str,
+        columns: Mapping[str, Columns],
+        derived: Mapping[str, Callable[[Tables], DataFrame]] | None = None,
+    ):
         self.spark = spark
         self.schema = schema
         self.columns = columns
+        self.derived = derived or {}
         self.store = TableSet(spark, root)
 
     def snapshot(self) -> Snapshot:
         """The newest complete load. Tables that were never loaded are empty."""
-        stored = self.store.current()
-        declared = {name: StoredTable(columns) for name, columns in self.columns.items()}
-        return Snapshot(self.spark, stored.root, stored.version, declared | stored.tables, stored.notes)
+        return self._with_declared(self.store.current())
 
     def tables(self) -> Tables:
         """All tables as of one moment."""
         return Tables(self.snapshot().read)
 
+    @contextmanager
+    def change(self) -> Iterator[Change]:
+        """Publish what the block writes, to the store and the catalog or to neither."""
+        registered, before = self._registered(), self.snapshot()
+        with ExitStack() as undo:
+            with self.store.change() as change:
+                earlier = {name: change.tables[name] for name in self.derived if name in change.tables}
+                yield change
+                self._derive(change, [name for name, table in earlier.items() if change.tables[name] is table])
+                self._repoint(self._with_declared(change), registered, before, undo)
+            undo.pop_all()
+
+    def store_derived(self) -> None:
+        """Store the derived tables, unless that has been done."""
+        if missing := [name for name in self.derived if name not in self.snapshot().tables]:
+            with self.change() as change:
+                self._derive(change, missing)
+
     def define_tables(self) -> None:
         """Drop the tables and create them empty. No data file is deleted: earlier versions stay readable."""
         for name in self._registered():
             self.spark.sql(f"DROP TABLE {self._qualified(name)}")
-        with self.store.change() as change:
+        with self.change() as change:
             change.notes.clear()
             for name, columns in self.columns.items():
                 change.create(name, columns)
-        self.register()
+            for name in self.derived.keys() & change.tables.keys():
+                change.create(name, change.tables[name].columns)
 
     def conform(self, name: str, rows: DataFrame) -> DataFrame:
         """The declared columns of a table, picked from `rows` by name and widened to their types."""
@@ -74,23 +105,49 @@ class Layer:
 
     def full_refresh(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace the contents of some tables together. If that fails, all of them keep their rows."""
-        self.store.replace({name: self.conform(name, rows) for name, rows in tables.items()})
-        self.register(tables)
+        with self.change() as change:
+            writes = [partial(change.replace, name, self.conform(name, rows)) for name, rows in tables.items()]
+            side_by_side(self.spark, *writes)
 
-    def register(self, names: Iterable[str] | None = None) -> None:
+    def register(self) -> None:
         """Make the catalog show the newest load, creating the schema and tables where they are missing."""
-        snapshot, registered = self.snapshot(), self._registered()
-        create_schema(self.spark, self.schema, f"{snapshot.root}/managed")
-        for name in self.columns if names is None else names:
-            table, location = self._qualified(name), _location_clause(self.spark, self._folder(snapshot, name))
-            if name in registered:
-                self.spark.sql(f"ALTER TABLE {table} SET {location}")
+        snapshot = self.snapshot()
+        self._repoint(snapshot, self._registered(), snapshot, ExitStack())
+
+    def _with_declared(self, stored: Snapshot) -> Snapshot:
+        declared = {name: StoredTable(columns) for name, columns in self.columns.items()}
+        return Snapshot(self.spark, stored.root, stored.version, declared | stored.tables, stored.notes)
+
+    def _derive(self, change: Change, names: list[str]) -> None:
+        sources = Tables(self._with_declared(change).read)
+
+        def renew(name: str) -> None:
+            change.replace(name, self.derived[name](sources))
+
+        if names:
+            side_by_side(self.spark, *[partial(renew, name) for name in names])
+
+    def _repoint(self, after: Snapshot, registered: list[str], before: Snapshot, undo: ExitStack) -> None:
+        """Point the catalog's tables to `after`, and tell `undo` how to take each back to `before`."""
+        create_schema(self.spark, self.schema, f"{after.root}/managed")
+        for name in [*self.columns, *[name for name in self.derived if name in after.tables]]:
+            self._point(name, after, name in registered)
+            if name in registered and name in before.tables:
+                undo.callback(self._point, name, before, True)
             else:
-                self.spark.sql(f"CREATE TABLE {table} ({ddl(self.columns[name])}) USING parquet {location}")
+                undo.callback(self.spark.sql, f"DROP TABLE {self._qualified(name)}")
+
+    def _point(self, name: str, snapshot: Snapshot, exists: bool) -> None:
+        table, location = self._qualified(name), _location_clause(self.spark, self._folder(snapshot, name))
+        if exists:
+            self.spark.sql(f"ALTER TABLE {table} SET {location}")
+        else:
+            self.spark.sql(f"CREATE TABLE {table} ({ddl(snapshot.tables[name].columns)}) USING parquet {location}")
 
     def _registered(self) -> list[str]:
         """The layer's tables that the catalog has. A managed one is someone else's, and owns its files."""
-        tables = {name: text for name, text in describe_tables(self.spark, self.schema).items() if name in self.columns}
+        ours = {*self.columns, *self.derived}
+        tables = {name: text for name, text in describe_tables(self.spark, self.schema).items() if name in ours}
         for name, description in tables.items():
             if "Type: EXTERNAL" not in description.splitlines():
                 raise ValueError(f"{self._qualified(name)} is not an external table, so it is left alone")

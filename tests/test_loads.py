@@ -3,9 +3,11 @@
 import os
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
+from starloom.filesystem import SharedPath
 from starloom.jobs import queries
 from starloom.jobs.deliveries import load_deliveries
 from starloom.jobs.export import export_star, read_star
@@ -103,6 +105,27 @@ def test_a_bad_sales_line_fails_the_silver_load_and_keeps_every_table(loaded, tm
     assert_holds(loaded, "silver", SILVER, [LOADED_AT])
 
 
+@pytest.mark.parametrize("failing", ["fourth table", "manifest"])
+def test_a_load_that_fails_while_it_is_published_leaves_sql_readers_the_old_layer(spark, loaded, tmp_path, failing):
+    def fail_at_fourth_table(statement, sql=spark.sql):
+        if statement.startswith("ALTER TABLE") and FEEDS[3] in statement:
+            raise OSError("out of reach")
+        return sql(statement)
+
+    versions = loaded.bronze.snapshot().version, loaded.silver.snapshot().version
+    faults = {
+        "fourth table": patch.object(spark, "sql", fail_at_fourth_table),
+        "manifest": patch.object(SharedPath, "create_text", side_effect=OSError("out of reach")),
+    }
+    with faults[failing]:
+        assert load_bronze(loaded, write_delivery(tmp_path / "headers", NO_ROWS)).error_message == "out of reach"
+        with pytest.raises(LoadError, match="out of reach"):
+            load_silver(loaded, LATER, bronze=Tables(lambda feed: extract(spark, feed, [])))
+    assert_is_golden(loaded)
+    assert (loaded.bronze.snapshot().version, loaded.silver.snapshot().version) == versions
+    assert bag(loaded.log.read().where("status = 'failed'").select("layer")) == {("bronze",): 7, ("silver",): 7}
+
+
 def test_a_failed_refresh_can_be_finished_by_setting_the_bad_lines_aside(spark, warehouse, source, tmp_path):
     damaged = write_delivery(tmp_path / "bad", BRONZE | {SALES: [*BRONZE[SALES], IMPOSSIBLE_DATE, OVERFLOW]})
     with pytest.raises(LoadError):
@@ -124,6 +147,9 @@ def test_the_views_follow_a_reload(loaded, tmp_path):
     assert bag(countries) == bag([(1, "Germany"), (2, "United States")])
     assert loaded.scan("gold", "fact_sales").where("order_number = 'SO01'").count() == 2
 
+    loaded.silver.full_refresh({LOCATIONS: loaded.scan("silver", LOCATIONS).limit(0)})
+    assert loaded.scan("gold", "dim_customers").where("country IS NOT NULL").isEmpty()
+
     load_bronze(loaded, write_delivery(tmp_path / "headers", NO_ROWS))
     load_silver(loaded, LATER)
     assert_holds(loaded, "gold", dict.fromkeys(GOLD, []))

@@ -4,11 +4,14 @@ import re
 
 import pytest
 
+from starloom.clock import LOAD_TIME
+from starloom.jobs.export import export_star, read_star
+from starloom.jobs.loads import load_silver
 from starloom.plans.extracts import sales_of, silver_of, star_of
 from starloom.plans.silver import screen_sales
 from starloom.reports import queries as reports
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, SALES, read_extracts
-from tests.support import plan_of, session_settings
+from tests.support import bag, day, plan_of, session_settings
 
 # The JVM interprets, rather than compiles, a method of more bytes than this. That is ten times slower.
 JIT_LIMIT = 8_000
@@ -43,11 +46,24 @@ def test_the_fact_forces_no_broadcast_and_no_single_task(spark, sample_dir, clus
     assert not re.search("Broadcast|SinglePartition|Cartesian|Python", plan_of(star_of(spark, sample_dir).fact_sales))
 
 
-def test_the_views_do_not_copy_their_slice_bounds_into_every_row(warehouse):
-    warehouse.create_layers()
+def test_a_period_of_the_stored_star_reads_only_its_folders_and_rows(spark, store, sample_dir, cluster_like):
+    export_star(silver_of(spark, sample_dir), store)
+    star, march = read_star(store), (day("2024-03-01"), day("2024-03-31"))
+    filtered = star.lines("country", "category").where("order_date BETWEEN '2024-03-01' AND '2024-03-31'")
+    pruned = star.lines("country", "category", during=march)
+    for lines in (filtered, pruned):
+        plan = plan_of(lines, "formatted")
+        assert "_salt" in plan and re.search(r"PushedFilters: .*GreaterThanOrEqual\(order_date", plan)
+    assert re.search(r"PartitionFilters: .*order_year#\d+ >= 2024", plan_of(pruned, "formatted"))
+    assert bag(pruned) == bag(filtered) == bag(star_of(spark, sample_dir).lines("country", "category", during=march))
+
+
+def test_the_views_rebuild_no_dimension(spark, warehouse, sample_dir, cluster_like):
+    load_silver(warehouse, LOAD_TIME, bronze=read_extracts(spark, sample_dir))
     warehouse.publish_gold_views()
-    plan = plan_of(warehouse.scan("gold", "fact_sales"), "formatted")
-    assert "AS slice#" in plan and "fence#" not in plan
+    for name, scans, exchanges in [("dim_customers", 1, 0), ("dim_products", 1, 0), ("fact_sales", 3, 4)]:
+        plan = plan_of(warehouse.scan("gold", name))
+        assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, exchanges) and "Window" not in plan
 
 
 def test_generated_code_for_sales_lines_stays_well_within_what_the_jvm_compiles(spark, sample_dir):

@@ -79,6 +79,7 @@ def overloaded_tasks(spark, cluster_like):
     "query",
     [
         jobs.load_silver,
+        jobs.publish_gold_views,
         jobs.export_star,
         quality.dropped_customer_records,
         quality.gender_source_conflicts,
@@ -108,9 +109,7 @@ def test_no_task_is_overloaded(spark, skewed_dir, overloaded_tasks, query):
 def test_the_views_are_spread_and_stay_right_after_a_reload(spark, warehouse, skewed_dir, sample_dir, overloaded_tasks):
     load_silver(warehouse, LOAD_TIME, bronze=feeds.read_extracts(spark, skewed_dir))
     warehouse.publish_gold_views()
-    # Each dimension's numbering gathers, from every task, one row for each of its slices: four per task.
-    overloaded = overloaded_tasks(lambda: warehouse.scan("gold", "fact_sales"))
-    assert len(overloaded) <= 4 and all(most == total <= 4 * TASKS**2 for most, total in overloaded), overloaded
+    assert overloaded_tasks(lambda: warehouse.scan("gold", "fact_sales")) == []
     assert_matches_sql(warehouse.scan("gold", "fact_sales"), skewed_dir, "FROM $fact_sales")
 
     load_silver(warehouse, LOAD_TIME, bronze=feeds.read_extracts(spark, sample_dir))
