@@ -71,7 +71,9 @@ def _parser() -> argparse.ArgumentParser:
     add("refresh", commands.refresh, stored, source, clock, silver)
     add("export", commands.export, stored)
     add("seed", commands.seed, stored, clock)
-    add("merge", commands.merge, stored, source)
+
+    merge = add("merge", commands.merge, stored, source)
+    merge.add_argument("--delivery", help="the sender's id for it; without one, a repeat is recognized by its rows")
 
     stream = add("stream", commands.stream, stored, star, result)
     stream.add_argument("name", choices=STREAMS)

@@ -7,6 +7,7 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.cli.listings import REPORTS, STREAMS, Inputs, ready_made_queries
+from starloom.incremental.revisions import compact_tables
 from starloom.incremental.star import IncrementalStar
 from starloom.jobs import loads
 from starloom.jobs.export import export_star, read_star
@@ -65,7 +66,7 @@ def seed(spark: SparkSession, arguments: Namespace) -> None:
 
 def merge(spark: SparkSession, arguments: Namespace) -> None:
     """Merge a delivery of new and changed CRM rows into the incremental star."""
-    merge_delivery(_warehouse(spark, arguments), arguments.source)
+    merge_delivery(_warehouse(spark, arguments), arguments.source, arguments.delivery)
 
 
 def stream(spark: SparkSession, arguments: Namespace) -> None:
@@ -91,11 +92,10 @@ def log(spark: SparkSession, arguments: Namespace) -> None:
 
 
 def compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Merge the small files that appends have left in the incremental star, or in the tables of a stopped stream."""
+    """Drop replaced rows and merge small files, in the incremental star or in the tables of a stopped stream."""
     warehouse = _warehouse(spark, arguments)
     store = warehouse.incremental if arguments.name == "incremental" else warehouse.stream_tables(arguments.name)
-    for name in store.current().tables:
-        store.compact(name)
+    compact_tables(store)
 
 
 def superseded(spark: SparkSession, arguments: Namespace) -> None:

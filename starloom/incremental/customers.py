@@ -5,30 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.incremental.partitions import BUCKET, DEFAULT_BUCKETS, partitions_of, with_bucket
-from starloom.operators.rows import drop_null_keys
+from starloom.incremental.revisions import last_revision, read_revised, revise, start_revisions
 from starloom.plans.silver import silver_customers
+from starloom.scratch import pin, release
 from starloom.sources.feeds import BRONZE_COLUMNS, CUSTOMERS
 from starloom.sources.snapshots import Store
 
 _VALUES = tuple(BRONZE_COLUMNS[CUSTOMERS])
 
-# What is noted beside the table.
-_BUCKETS, _MERGES = "customer_buckets", "customer_merges"
-
 
 class CustomerTable:
-    """One cleansed row per customer id. Each also remembers what last happened to it, and in which merge."""
+    """One cleansed row per customer id. A merge writes only the customers that it inserts or updates."""
 
     def __init__(self, store: Store):
         self._store = store
 
-    def load(self, raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    def load(self, raw: DataFrame) -> None:
         """Start afresh from a full extract."""
-        rows = silver_customers(raw).withColumns({"action": F.lit("unchanged"), "merge_no": F.lit(0)})
         with self._store.change() as change:
-            change.replace(CUSTOMERS, with_bucket(rows, "cst_id", buckets), BUCKET)
-            change.notes.update({_BUCKETS: buckets, _MERGES: 0})
+            start_revisions(change, CUSTOMERS, silver_customers(raw).withColumn("action", F.lit("unchanged")), "cst_id")
 
     def merge(self, raw: DataFrame) -> None:
         """Insert the new customers of an extract, and update those whose record in it is no older than the stored.
@@ -38,23 +33,16 @@ class CustomerTable:
         old, new, values = F.col("old"), F.col("new"), F.struct(*_VALUES)
         is_current = new["cst_create_date"].isNull() | (new["cst_create_date"] >= old["cst_create_date"])
         action = F.when(old.isNull(), "inserted").when(is_current & (new != old), "updated")
-        arrived = silver_customers(raw).select("cst_id", values.alias("new"))
+        arrived = pin(silver_customers(raw).select("cst_id", values.alias("new")), "arrived-customers")
 
         with self._store.change() as change:
-            buckets, merge_no = change.notes[_BUCKETS], change.notes[_MERGES] + 1
-            touched = partitions_of(with_bucket(drop_null_keys(raw, ["cst_id"]), "cst_id", buckets), BUCKET)
-            stored = change.read(CUSTOMERS, touched).select("cst_id", values.alias("old"), "action", "merge_no")
-            merged = stored.join(arrived, "cst_id", "full").select(
-                F.when(action.isNull(), old).otherwise(new).alias("values"),
-                F.coalesce(action, "action").alias("action"),
-                F.when(action.isNull(), F.col("merge_no")).otherwise(merge_no).alias("merge_no"),
-            )
-            rows = merged.select("values.*", "action", "merge_no")
-            change.replace_partitions(CUSTOMERS, with_bucket(rows, "cst_id", buckets), touched)
-            change.notes[_MERGES] = merge_no
+            stored = read_revised(change, CUSTOMERS).join(arrived, "cst_id", "left_semi")
+            compared = arrived.join(stored.select("cst_id", values.alias("old")), "cst_id", "left")
+            revise(change, CUSTOMERS, compared.where(action.isNotNull()).select("new.*", action.alias("action")))
+        release(arrived)
 
     def read(self) -> DataFrame:
         """All customers, with the `merge_action` of the last merge: inserted, updated or unchanged."""
         stored = self._store.current()
-        action = F.when(F.col("merge_no") == stored.notes[_MERGES], F.col("action")).otherwise("unchanged")
-        return stored.read(CUSTOMERS).select(*_VALUES, action.alias("merge_action"))
+        action = F.when(F.col("revision") == last_revision(stored, CUSTOMERS), F.col("action")).otherwise("unchanged")
+        return read_revised(stored, CUSTOMERS).select(*_VALUES, action.alias("merge_action"))

@@ -43,6 +43,10 @@ class KeyMap:
         """Each value with its key and the `batch_no`, from 1, that brought it."""
         return self._store.read(self._table)
 
+    def newest(self) -> DataFrame:
+        """The rows of `read` that the last batch brought."""
+        return self.read().where(F.col("batch_no") == self._store.current().notes[f"{self.key}_batches"])
+
     def compare_with_renumbering(self) -> DataFrame:
         """Each key beside the one that numbering all values afresh would give. `is_new` marks later batches."""
         keys = assign_surrogate_key(self.read(), [self.natural], "renumbered_key")

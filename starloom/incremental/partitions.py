@@ -3,25 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starloom.sources.snapshots import PartitionValue
 
-BUCKET = "bucket"
-
-# A bucket is a folder of any number of files, so the count doesn't limit parallelism. More buckets spare more of
-# the table when deltas are small; once a delta has a key in every bucket, they only make files smaller.
-DEFAULT_BUCKETS = 8
-
-
-def with_bucket(rows: DataFrame, key: str, buckets: int) -> DataFrame:
-    """Add the number of the bucket that each row's key falls in.
-
-    The hash is that of Spark's shuffles, so after a shuffle on the key each task writes to few buckets.
-    """
-    return rows.withColumn(BUCKET, F.pmod(F.hash(key), F.lit(buckets)))
-
 
 def partitions_of(rows: DataFrame, column: str) -> list[PartitionValue]:
-    """The values of a bucket, month or year column: one per folder that a table would have for these rows."""
+    """The values of a month or year column: one per folder that a table would have for these rows."""
     return [value for (value,) in rows.select(column).distinct().collect()]

@@ -7,19 +7,18 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starloom.incremental.partitions import BUCKET, DEFAULT_BUCKETS, partitions_of, with_bucket
+from starloom.incremental.extracts import forget_extracts, new_extract, remember_extract
+from starloom.incremental.revisions import read_revised, revise, start_revisions
 from starloom.operators.history import close_validity_ranges
 from starloom.operators.joins import split_by_key
-from starloom.operators.profiling import fingerprint
 from starloom.plans.silver import tidy_products
-from starloom.scratch import pin
+from starloom.scratch import pin, release
 from starloom.sources.feeds import BRONZE_COLUMNS, PRODUCTS
 from starloom.sources.snapshots import Change, Store
 
 _RAW = tuple(BRONZE_COLUMNS[PRODUCTS])
-
-# What is noted beside the table.
-_BUCKETS, _MERGED = "product_buckets", "merged_product_extracts"
+# A hash includes the null key. A collision merely closes one more product's ranges to the same dates.
+_PRODUCT = "xxhash64(prd_key)"
 
 
 def apply_corrections(versions: DataFrame, delta: DataFrame) -> DataFrame:
@@ -32,61 +31,62 @@ class ProductHistory:
     """All product versions with their validity ranges.
 
     Versions are stored raw beside their derived end, because histories are grouped and ordered by raw values that
-    cleansing would lose. Only the products that an extract touches have their ranges closed anew.
+    cleansing would lose. Only the products that an extract touches have their ranges closed and written anew.
     """
 
     def __init__(self, store: Store):
         self._store = store
 
-    def load(self, raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+    def load(self, raw: DataFrame) -> None:
         """Start afresh from a full extract."""
         with self._store.change() as change:
-            _start(change, raw, buckets)
+            _start(change, raw)
 
-    def merge(self, delta: DataFrame) -> None:
-        """Add an extract's versions, each replacing the stored ones with its id.
+    def merge(self, delta: DataFrame, delivery: str | None = None) -> bool:
+        """Add an extract's versions, each replacing the stored ones with its id, and tell whether that was done.
 
-        An extract that was merged before is recognized by its rows and skipped: its versions without an id would
-        otherwise be added twice.
+        An extract that was merged before is skipped, see `new_extract`: its versions without an id would otherwise be
+        added twice.
         """
-        extract = fingerprint(delta)
-        if extract in self._store.current().notes[_MERGED]:
-            return
-        with self._store.change() as change:
-            corrected, _ = split_by_key(change.read(PRODUCTS), delta, "prd_id")
-            keys = pin(corrected.select("prd_key").union(delta.select("prd_key")), "touched-products")
-            _revise(change, keys, lambda versions: apply_corrections(versions, delta))
-            change.notes[_MERGED] = [*change.notes[_MERGED], extract]
+        extract = new_extract(self._store.current(), PRODUCTS, delta, delivery)
+        if extract:
+            keys = pin(self.touched_by(delta).select("prd_key"), "touched-products")
+            with self._store.change() as change:
+                _revise(change, keys, lambda versions: apply_corrections(versions, delta))
+                remember_extract(change, PRODUCTS, extract)
+            release(keys)
+        return bool(extract)
+
+    def touched_by(self, delta: DataFrame) -> DataFrame:
+        """The raw versions of an extract, and the stored ones that it would replace."""
+        corrected, _ = split_by_key(read_revised(self._store.current(), PRODUCTS).select(*_RAW), delta, "prd_id")
+        return corrected.unionByName(delta)
 
     def read(self) -> DataFrame:
         """The history as silver has it."""
-        return tidy_products(self._store.read(PRODUCTS).withColumn("prd_end_dt", F.col("valid_to")))
+        return tidy_products(read_revised(self._store.current(), PRODUCTS).withColumn("prd_end_dt", F.col("valid_to")))
 
 
-def add_versions(change: Change, raw: DataFrame, buckets: int = DEFAULT_BUCKETS) -> None:
+def add_versions(change: Change, raw: DataFrame) -> None:
     """Fit further versions into the stored history without replacing any, starting one if there is none."""
     if PRODUCTS in change.tables:
         _revise(change, raw.select("prd_key"), lambda versions: versions.unionByName(raw))
     else:
-        _start(change, raw, buckets)
+        _start(change, raw)
 
 
-def _start(change: Change, raw: DataFrame, buckets: int) -> None:
-    change.replace(PRODUCTS, _closed(raw, buckets), BUCKET)
-    change.notes.update({_BUCKETS: buckets, _MERGED: []})
+def _start(change: Change, raw: DataFrame) -> None:
+    start_revisions(change, PRODUCTS, _closed(raw), _PRODUCT)
+    forget_extracts(change, PRODUCTS)
 
 
 def _revise(change: Change, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
     """Replace the raw versions of some products with what `edit` makes of them."""
-    buckets = change.notes[_BUCKETS]
-    touched = partitions_of(with_bucket(keys, "prd_key", buckets), BUCKET)
-    # Matching by hash includes the null key. A collision merely closes one more product's ranges to the same dates.
-    hashed = [rows.withColumn("hash", F.xxhash64("prd_key")) for rows in (change.read(PRODUCTS, touched), keys)]
-    revised, untouched = split_by_key(*hashed, "hash")
-    closed_anew = _closed(edit(revised.select(*_RAW)), buckets)
-    change.replace_partitions(PRODUCTS, untouched.drop("hash").unionByName(closed_anew), touched)
-
-
-def _closed(raw: DataFrame, buckets: int) -> DataFrame:
-    closed = close_validity_ranges(raw.select(*_RAW), ["prd_key"], "prd_start_dt", "valid_to")
-    return with_bucket(closed, "prd_key", buckets)
+    hashed = [rows.withColumn("product", F.expr(_PRODUCT)) for rows in (read_revised(change, PRODUCTS), keys)]
+    versions = pin(split_by_key(*hashed, "product")[0].select(*_RAW), "touched-versions")
+    revise(change, PRODUCTS, _closed(edit(versions)), replacing=keys)
+    release(versions)
+
+
+def _closed(raw: DataFrame) -> DataFrame:
+    return close_validity_ranges(raw.select(*_RAW), ["prd_key"], "prd_start_dt", "valid_to")

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
+from starloom.incremental.extracts import forget_extracts, new_extract, remember_extract
 from starloom.incremental.partitions import partitions_of
 from starloom.operators.joins import split_by_key
-from starloom.operators.profiling import fingerprint
 from starloom.operators.rows import union_all
 from starloom.plans.silver import screen_sales, silver_sales
-from starloom.scratch import pin
+from starloom.scratch import pin, release
 from starloom.session import side_by_side
 from starloom.sources.feeds import QUARANTINE, REJECTED_SALES_COLUMNS, SALES
 from starloom.sources.snapshots import Change, PartitionValue, Store
@@ -23,9 +23,6 @@ SUMMARY = "monthly_summary"
 
 _MEASURES = ("line_count", "revenue", "units")
 
-# What is noted beside the table.
-_MERGED = "merged_sales_extracts"
-
 
 class SalesTable:
     """Sales lines in one folder per order month.
@@ -51,18 +48,18 @@ class SalesTable:
             change.create(QUARANTINE, REJECTED_SALES_COLUMNS)
             if forgiving:
                 change.append(QUARANTINE, screen_sales(raw).rejected)
-            change.notes[_MERGED] = []
+            forget_extracts(change, SALES)
 
-    def merge(self, raw: DataFrame) -> None:
+    def merge(self, raw: DataFrame, delivery: str | None = None) -> bool:
         """Replace every stored order that an extract restates, whatever its date, and add the extract's other lines.
 
         Lines that would abort a load go to the quarantine and restate nothing. Sales, quarantine and summary change
-        together. An extract that was merged before is recognized by its rows and skipped: its lines without an
-        order number would otherwise be added twice.
+        together. An extract that was merged before is skipped, see `new_extract`: its lines without an order number
+        would otherwise be added twice. Returns whether this one was merged.
         """
-        extract = fingerprint(raw)
-        if extract in self._store.current().notes[_MERGED]:
-            return
+        extract = new_extract(self._store.current(), SALES, raw, delivery)
+        if not extract:
+            return False
         accepted, rejected = screen_sales(raw)
         added = pin(self._as_stored(accepted), "added")
         with self._store.change() as change:
@@ -76,7 +73,9 @@ class SalesTable:
                 lambda: change.append(QUARANTINE, rejected),
                 lambda: _update_summary(change, added, removed, losing),
             )
-            change.notes[_MERGED] = [*change.notes[_MERGED], extract]
+            remember_extract(change, SALES, extract)
+        release(added)
+        return True
 
     def lines(self) -> DataFrame:
         """All sales lines, as silver has them."""

@@ -20,14 +20,17 @@ from pyspark.sql import functions as F
 from starloom.incremental.customers import CustomerTable
 from starloom.incremental.keys import KeyMap, customer_keys, product_keys
 from starloom.incremental.products import ProductHistory
-from starloom.incremental.sales import SalesTable
+from starloom.incremental.revisions import read_revised, revise, start_revisions
+from starloom.incremental.sales import MONTH, SalesTable
 from starloom.operators.history import latest_per_key
+from starloom.operators.joins import split_by_key
 from starloom.operators.rows import select_rename
 from starloom.plans import gold
 from starloom.plans.silver import cleanse, tidy_products
-from starloom.plans.star import DerivedStar, StoredStar
+from starloom.plans.star import StoredStar
+from starloom.scratch import pin, release
 from starloom.session import side_by_side
-from starloom.sources.feeds import CUSTOMERS, ERP_FEEDS, PRODUCTS, SALES, Tables
+from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, ERP_FEEDS, LOCATIONS, PRODUCTS, SALES, Tables
 from starloom.sources.snapshots import Change, NotStoredError, Store, TableSet
 
 
@@ -48,26 +51,32 @@ class IncrementalStar:
                 lambda: ProductHistory(change).load(bronze[PRODUCTS]),
                 *[partial(change.replace, feed, silver[feed]) for feed in ERP_FEEDS],
             )
-            _rebuild_dimensions(change)
+            _store_dimensions(change)
 
-    def merge(self, delta: Tables) -> None:
-        """Take in the next raw extract of the three CRM feeds. Merging it again changes nothing."""
+    def merge(self, delta: Tables, delivery: str | None = None) -> list[str]:
+        """Take in the next raw extract of the three CRM feeds, writing only the dimension rows that it touches.
+
+        Merging it again changes nothing. Returns the feeds whose extract was skipped as merged before, which is told
+        by the id of the `delivery` or else by the rows.
+        """
         if SALES not in self._store.current().tables:
             raise NotStoredError(f"No star has been loaded under {self._store.root}, so there is nothing to merge into")
         with self._store.change() as change:
-            side_by_side(
+            touched_products = tidy_products(ProductHistory(change).touched_by(delta[PRODUCTS])).select("prd_key")
+            sales_merged, products_merged, _ = side_by_side(
                 change.spark,
-                lambda: _keyed_sales(change, delta).merge(delta[SALES]),
+                lambda: _keyed_sales(change, delta).merge(delta[SALES], delivery),
+                lambda: ProductHistory(change).merge(delta[PRODUCTS], delivery),
                 lambda: CustomerTable(change).merge(delta[CUSTOMERS]),
-                lambda: ProductHistory(change).merge(delta[PRODUCTS]),
             )
-            _rebuild_dimensions(change)
+            _store_dimensions(change, delta[CUSTOMERS].select("cst_id"), touched_products)
+        return [feed for feed, merged in {PRODUCTS: products_merged, SALES: sales_merged}.items() if not merged]
 
     def read(self) -> StoredStar:
         """The dimensions and the fact as of one moment, ready for any report."""
         stored = self._store.current()
-        fact = select_rename(stored.read(SALES), gold.FACT_COLUMNS)
-        return StoredStar(stored.read("dim_customers"), stored.read("dim_products"), fact)
+        dimensions = [read_revised(stored, name).drop("revision") for name in ("dim_customers", "dim_products")]
+        return StoredStar(*dimensions, select_rename(stored.read(SALES), gold.FACT_COLUMNS | {MONTH: MONTH}))
 
     def silver(self) -> Tables:
         """The six cleansed tables, with every merged extract in them."""
@@ -94,16 +103,34 @@ def _keyed_sales(change: Change, raw: Tables) -> SalesTable:
     return SalesTable(change, lambda lines: gold.lookup_keys(lines, products.read(), customers.read()))
 
 
-def _rebuild_dimensions(change: Change) -> None:
-    star = DerivedStar(_silver(change))
+def _store_dimensions(change: Change, customers: DataFrame | None = None, products: DataFrame | None = None) -> None:
+    """Write both dimensions in full, or only for the given natural keys and those that have just got their key."""
+    silver = _silver(change)
+
+    def customer_rows(records: DataFrame) -> DataFrame:
+        attributes = gold.customer_attributes(records, silver[DEMOGRAPHICS], silver[LOCATIONS])
+        return latest_per_key(attributes, ["customer_id"], "create_date")
 
-    def rebuild(name: str, keys: KeyMap, attributes: DataFrame, newest_by: str) -> None:
-        chosen = latest_per_key(attributes, [keys.natural], newest_by).withColumn("is_inferred", F.lit(False))
-        rows = keys.read().join(chosen, keys.natural, "left").fillna(True, ["is_inferred"])
-        change.replace(name, rows.select(keys.key, *chosen.columns))
+    def product_rows(versions: DataFrame) -> DataFrame:
+        return latest_per_key(gold.product_attributes(versions, silver[CATEGORIES]), ["product_number"], "start_date")
+
+    def store(name: str, keys: KeyMap, feed: str, build: Callable[[DataFrame], DataFrame], only: DataFrame | None) -> None:
+        if only is None:
+            start_revisions(change, name, _keyed_rows(keys, keys.read(), build(silver[feed])), keys.key)
+            return
+        touched = pin(only.union(keys.newest().select(keys.natural)).distinct(), "touched-keys")
+        sources = pin(split_by_key(silver[feed], touched, *touched.columns)[0], "touched-rows")
+        wanted = keys.read().join(touched.toDF(keys.natural), keys.natural, "left_semi")
+        revise(change, name, _keyed_rows(keys, wanted, build(sources)))
+        release(touched, sources)
 
     side_by_side(
         change.spark,
-        lambda: rebuild("dim_customers", customer_keys(change), star.customer_attributes(), "create_date"),
-        lambda: rebuild("dim_products", product_keys(change), star.product_attributes(), "start_date"),
+        lambda: store("dim_customers", customer_keys(change), CUSTOMERS, customer_rows, customers),
+        lambda: store("dim_products", product_keys(change), PRODUCTS, product_rows, products),
     )
+
+
+def _keyed_rows(keys: KeyMap, wanted: DataFrame, attributes: DataFrame) -> DataFrame:
+    known = attributes.withColumn("is_inferred", F.lit(False))
+    return wanted.join(known, keys.natural, "left").fillna(True, ["is_inferred"]).select(keys.key, *known.columns)

@@ -38,12 +38,13 @@ class TableLoad:
 
 @dataclass
 class LoadReport:
-    """One attempt to load a layer."""
+    """One attempt to load a layer. `skipped` names the tables that had their rows already."""
 
     layer: str
     tables: list[TableLoad]
     elapsed_seconds: float = 0.0
     error_message: str | None = None
+    skipped: list[str] = field(default_factory=list)
     load_id: str = field(default_factory=lambda: str(uuid.uuid4()))
     started_utc: datetime = field(default_factory=lambda: datetime.now(UTC).replace(tzinfo=None))
 
@@ -94,8 +95,11 @@ class LoadLog:
 
     def append(self, report: LoadReport) -> None:
         """Add the entries of one load."""
-        outcome = report.status, report.error_message
-        rows = [(report.started_utc, *astuple(entry), *outcome) for entry in report.entries()]
+        statuses = dict.fromkeys(report.skipped, "skipped")
+        rows = [
+            (report.started_utc, *astuple(entry), statuses.get(entry.table_name, report.status), report.error_message)
+            for entry in report.entries()
+        ]
         local_frame(self._spark, rows, _ENTRY).coalesce(1).write.parquet(f"{self._path}/load_id={report.load_id}")
 
     def read(self) -> DataFrame:

@@ -16,9 +16,10 @@ from starloom.sources.csv_files import read_typed_csv
 from starloom.sources.feeds import BRONZE_COLUMNS, CRM_FEEDS, FEED_FILES, Tables
 
 
-def merge_delivery(warehouse: Warehouse, source_dir: str) -> LoadReport:
+def merge_delivery(warehouse: Warehouse, source_dir: str, delivery: str | None = None) -> LoadReport:
     """Merge the three CRM files in `source_dir`, and log how many rows each held.
 
+    A file that was merged before, by the id of its `delivery` or else by its rows, is logged as skipped.
     Any error leaves the star as it was, and is raised as a `LoadError`.
     """
     spark = warehouse.spark
@@ -33,5 +34,5 @@ def merge_delivery(warehouse: Warehouse, source_dir: str) -> LoadReport:
     with warehouse.log.record("incremental", CRM_FEEDS) as report:
         require_files(spark, source_dir, [FEED_FILES[feed] for feed in CRM_FEEDS])
         delta = dict(zip(CRM_FEEDS, side_by_side(spark, *[partial(read, table) for table in report.tables])))
-        IncrementalStar(warehouse.incremental).merge(Tables(delta.get))
+        report.skipped = IncrementalStar(warehouse.incremental).merge(Tables(delta.get), delivery)
     return report

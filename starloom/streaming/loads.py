@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.measures import total
-from starloom.incremental.partitions import BUCKET, DEFAULT_BUCKETS, partitions_of, with_bucket
+from starloom.incremental.partitions import partitions_of
 from starloom.incremental.products import add_versions
+from starloom.incremental.revisions import read_revised, revise, start_revisions
 from starloom.jobs.records import route_records
 from starloom.operators.joins import enrich
 from starloom.plans.gold import fact_sales
 from starloom.plans.silver import latest_customer_records, screen_sales, silver_sales, tidy_customers
 from starloom.plans.star import Star
+from starloom.scratch import pin, release
 from starloom.session import side_by_side
 from starloom.sources.feeds import CUSTOMERS, QUARANTINE, SALES
 from starloom.sources.snapshots import Change, TableSet
@@ -41,28 +43,32 @@ def stream_silver_sales(raw: DataFrame, target: TableSet, interval: str | None =
     return start_stream(raw, target, apply, interval)
 
 
-def stream_latest_customers(
-    raw: DataFrame, target: TableSet, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
-    """Keep the winning record of each customer. It is stored raw, since raw values decide ties with later ones."""
+def stream_latest_customers(raw: DataFrame, target: TableSet, interval: str | None = None) -> StreamingQuery:
+    """Keep the winning record of each customer. It is stored raw, since raw values decide ties with later ones.
+
+    A batch writes one row for each customer that it names.
+    """
 
     def apply(change: Change, batch: DataFrame) -> None:
-        arrived = with_bucket(batch, "cst_id", change.notes.setdefault("buckets", buckets))
-        _upsert(change, CUSTOMERS, arrived, BUCKET, latest_customer_records)
+        if CUSTOMERS not in change.tables:
+            start_revisions(change, CUSTOMERS, latest_customer_records(batch), "cst_id")
+            return
+        arrived = pin(latest_customer_records(batch), "arrived-customers")
+        rivals = read_revised(change, CUSTOMERS).join(arrived, "cst_id", "left_semi").drop("revision")
+        revise(change, CUSTOMERS, latest_customer_records(rivals.unionByName(arrived)))
+        release(arrived)
 
     return start_stream(raw, target, apply, interval)
 
 
 def read_latest_customers(source: TableSet) -> DataFrame:
     """The customers that `stream_latest_customers` maintains, cleansed."""
-    return tidy_customers(source.read(CUSTOMERS).drop(BUCKET))
+    return tidy_customers(read_revised(source.current(), CUSTOMERS).drop("revision"))
 
 
-def stream_product_versions(
-    raw: DataFrame, target: TableSet, interval: str | None = None, buckets: int = DEFAULT_BUCKETS
-) -> StreamingQuery:
+def stream_product_versions(raw: DataFrame, target: TableSet, interval: str | None = None) -> StreamingQuery:
     """Fit arriving versions into a `ProductHistory`, correcting the end dates of their neighbours."""
-    return start_stream(raw, target, partial(add_versions, buckets=buckets), interval)
+    return start_stream(raw, target, add_versions, interval)
 
 
 def stream_fact_sales(raw: DataFrame, star: Star, target: TableSet, interval: str | None = None) -> StreamingQuery:

@@ -1,5 +1,8 @@
 """Merges touch only what they must, are all or nothing, and can be repeated."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
@@ -7,11 +10,14 @@ from starloom.clock import TODAY
 from starloom.incremental.customers import CustomerTable
 from starloom.incremental.keys import KeyedSales, customer_keys
 from starloom.incremental.products import ProductHistory
+from starloom.incremental.revisions import compact_tables
 from starloom.incremental.sales import SalesTable
 from starloom.incremental.star import IncrementalStar
+from starloom.jobs.merges import merge_delivery
 from starloom.plans.silver import silver_sales
 from starloom.sources.feeds import CUSTOMERS, LOCATIONS, PRODUCTS, QUARANTINE, SALES, Tables
-from starloom.sources.snapshots import Change
+from starloom.sources.snapshots import Change, TableSet
+from tests.golden import write_delivery
 from tests.support import bag, day, extract
 
 
@@ -44,13 +50,34 @@ def test_merging_customers(spark, store):
     assert bag(table.read()) == bag((*row, "unchanged") for row in before)
 
 
-def test_a_small_delta_rewrites_one_bucket(spark, store):
-    table = CustomerTable(store)
-    table.load(customers(spark, *[(n, "A", None) for n in range(100)]), buckets=5)
-    before = set(table.read().inputFiles())
-    table.merge(customers(spark, (7, "B", None), (None, "no id", None)))
-    assert len(before) == 5 and len(before - set(table.read().inputFiles())) == 1
-    assert table.read().count() == 100
+def stored_rows(store):
+    return sum(pq.read_metadata(file).num_rows for file in Path(store.root).rglob("*.parquet"))
+
+
+def test_what_a_merge_writes_does_not_grow_with_the_stored_tables(spark, tmp_path):
+    def feeds(count, on):
+        tables = {
+            CUSTOMERS: customers(spark, *[(n, on, on) for n in range(count)]),
+            PRODUCTS: versions(spark, *[(n, f"P{n}", on) for n in range(count)]),
+        }
+        return Tables(lambda feed: tables[feed] if feed in tables else extract(spark, feed, []))
+
+    written = []
+    for size in (100, 5_000):
+        store = TableSet(spark, str(tmp_path / str(size)))
+        IncrementalStar(store).load(feeds(size, "2024-01-01"), TODAY)
+        before = stored_rows(store)
+        IncrementalStar(store).merge(feeds(50, "2024-02-01"))
+        written.append(stored_rows(store) - before)
+    # Two tables and two dimensions, each with its list of replaced keys.
+    assert written == [8 * 50] * 2
+
+
+def test_a_product_that_loses_its_last_version_is_gone(spark, store):
+    table = ProductHistory(store)
+    table.load(versions(spark, (1, "X", "2024-01-01")))
+    table.merge(versions(spark, (1, "Y", "2024-01-01")))
+    assert bag(table.read().select("prd_id", "prd_key")) == bag([(1, "Y")])
 
 
 def test_merging_product_versions(spark, store):
@@ -90,6 +117,23 @@ def test_merging_sales(spark, sales_table):
     assert january and january < set(sales_table.lines().inputFiles())
 
 
+def test_deliveries_with_an_id_can_restore_an_earlier_state(spark, sales_table):
+    merged = [
+        sales_table.merge(lines(spark, ("A", 1, 20240105, price)), delivery)
+        for delivery, price in [("mon", 10), ("tue", 20), ("wed", 10), ("tue", 20)]
+    ]
+    assert merged == [True, True, True, False]
+    assert sales_table.lines().where("sls_ord_num = 'A'").first().sls_sales == 10
+
+
+def test_a_skipped_extract_is_logged(spark, warehouse, tmp_path):
+    IncrementalStar(warehouse.incremental).load(Tables(lambda feed: extract(spark, feed, [])), TODAY)
+    source = write_delivery(tmp_path / "changes")
+    _, again = [merge_delivery(warehouse, source) for _ in range(2)]
+    skipped = warehouse.log.read().where("status = 'skipped'").select("load_id", "table_name")
+    assert bag(skipped) == bag([(again.load_id, PRODUCTS), (again.load_id, SALES)])
+
+
 def test_a_first_load_fails_on_an_impossible_date_unless_it_is_forgiving(spark, store):
     table, raw = SalesTable(store), lines(spark, ("A", 1, 20240105, 1), ("A", 1, 20240230, 2))
     with pytest.raises(PySparkException, match="20240230"):
@@ -190,15 +234,26 @@ def test_late_records_fill_in_their_dimension_rows_and_leave_the_fact_alone(star
     assert len(before_march) == 2 and before_march < set(star.read().fact_sales.inputFiles())
 
 
+def test_compaction_drops_replaced_rows_and_changes_nothing_for_readers(star, star_delta, store):
+    star.merge(star_delta)
+    before = contents(star), bag(CustomerTable(store).read()), bag(ProductHistory(store).read())
+    assert store.read("dim_customers").count() > 4
+    compact_tables(store)
+    assert store.read("dim_customers").count() == 4
+    assert (contents(star), bag(CustomerTable(store).read()), bag(ProductHistory(store).read())) == before
+    star.merge(star_delta)
+    assert contents(star) == before[0]
+
+
 def test_a_star_merge_that_fails_at_its_last_step_changes_no_table(star, star_delta, store, monkeypatch):
-    def replace_all_but_products(change, name, rows, replace=Change.replace):
+    def append_all_but_products(change, name, rows, append=Change.append):
         if name == "dim_products":
             raise OSError("disk full")
-        replace(change, name, rows)
+        append(change, name, rows)
 
     version, before = store.current().version, contents(star)
     with monkeypatch.context() as patch, pytest.raises(OSError, match="disk full"):
-        patch.setattr(Change, "replace", replace_all_but_products)
+        patch.setattr(Change, "append", append_all_but_products)
         star.merge(star_delta)
     assert (store.current().version, contents(star)) == (version, before)
     assert (customer_keys(store).read().count(), star.silver()[CUSTOMERS].count()) == (2, 1)
