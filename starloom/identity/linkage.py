@@ -26,10 +26,18 @@ from starloom.session import local_frame, side_by_side
 class Linkage:
     """The people behind raw CRM customer records and cleansed ERP demographics and locations.
 
-    Creating it scores the rules. One is trusted if its estimated precision reaches `min_precision`.
+    Creating it scores the rules. One is trusted if its estimated precision reaches `min_precision`, and the
+    evidence makes it 95% sure to reach `sure_precision`.
     """
 
-    def __init__(self, raw: DataFrame, demographics: DataFrame, locations: DataFrame, min_precision: float = 0.85):
+    def __init__(
+        self,
+        raw: DataFrame,
+        demographics: DataFrame,
+        locations: DataFrame,
+        min_precision: float = 0.85,
+        sure_precision: float = 0.7,
+    ):
         self._records = pin(source_records(raw, demographics, locations), "source-records")
         self._known_roots, links = side_by_side(
             raw.sparkSession,
@@ -41,14 +49,21 @@ class Linkage:
             links = replace_by_root(links, end, self._known_roots, hot)
         self._links = links
         self._scores = score_rules(links.withColumn("is_confirmed", F.col("node") == F.col("parent")))
-        self._trusted = [score.rule for score in self._scores if score.precision >= min_precision]
+        self._trusted = [
+            score.rule
+            for score in self._scores
+            if score.precision is not None
+            and score.precision >= min_precision
+            and score.least_precision >= sure_precision
+        ]
 
     def rules(self) -> DataFrame:
         """What was learned: the score of each rule, and whether it is trusted."""
         return local_frame(
             self._records.sparkSession,
             [(*score, score.rule in self._trusted) for score in self._scores],
-            "rule string, link_count bigint, confirmed_count bigint, precision double, is_trusted boolean",
+            "rule string, link_count bigint, confirmed_count bigint, precision double, least_precision double, "
+            "is_trusted boolean",
         )
 
     def masters(self) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Accounts that have shared a customer number are known duplicates, but only some duplicates have. So this is learning
 from positive and unlabelled examples (Elkan and Noto, 2008): a rule's precision is how often shared numbers confirm
-its links, relative to the strict rule, whose links are taken to be right.
+its links, relative to the strict rule, whose links are taken to be right. Where the strict rule itself is hardly ever
+confirmed, nothing can be said about the others.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -26,14 +28,23 @@ LOOSE_RULES = {
 }
 RULES = (STRICT_RULE, TYPO_RULE, *LOOSE_RULES)
 
+# With fewer confirmed strict links, their rate is too uncertain to divide by.
+_FEWEST_CONFIRMED = 10
+# The normal quantile for a one-sided confidence of 95%.
+_Z = 1.645
+
 
 class RuleScore(NamedTuple):
-    """A rule's links beyond those of stricter rules, how many of them are confirmed, and its estimated precision."""
+    """A rule's links beyond those of stricter rules, how many of them are confirmed, and its precision.
+
+    `precision` is the estimate, and `least_precision` what the evidence makes 95% sure. Both are None without evidence.
+    """
 
     rule: str
     link_count: int
     confirmed_count: int
-    precision: float
+    precision: float | None
+    least_precision: float | None
 
 
 def propose_links(accounts: DataFrame) -> DataFrame:
@@ -57,11 +68,15 @@ def score_rules(links: DataFrame) -> list[RuleScore]:
     """Score every rule from its links, given with their `rule` and whether each `is_confirmed`."""
     found = links.groupBy("rule").agg(F.count("*"), F.count_if("is_confirmed")).collect()
     counts = dict.fromkeys(RULES, (0, 0)) | {rule: (total, confirmed) for rule, total, confirmed in found}
-
-    def confirmation_rate(rule: str) -> float:
-        # One imagined link of each kind keeps a rule with very few links from looking perfect.
-        total, confirmed = counts[rule]
-        return (confirmed + 1) / (total + 2) if confirmed or rule == STRICT_RULE else 0.0
-
-    best = confirmation_rate(STRICT_RULE)
-    return [RuleScore(rule, *counts[rule], min(confirmation_rate(rule) / best, 1.0)) for rule in RULES]
+    strict = counts.pop(STRICT_RULE)
+    others = [RuleScore(rule, *own, *_relative_rate(*own, *strict)) for rule, own in counts.items()]
+    return [RuleScore(STRICT_RULE, *strict, 1.0, 1.0), *others]
+
+
+def _relative_rate(links: int, confirmed: int, strict_links: int, strict_confirmed: int) -> tuple[float | None, ...]:
+    """The ratio of two confirmation rates, and its lower confidence bound by Katz's method with half a link added."""
+    if not links or strict_confirmed < _FEWEST_CONFIRMED:
+        return None, None
+    ratio = confirmed / links * strict_links / strict_confirmed
+    variance = 1 / (confirmed + 0.5) - 1 / (links + 1) + 1 / (strict_confirmed + 0.5) - 1 / (strict_links + 1)
+    return min(ratio, 1.0), min(ratio * math.exp(-_Z * math.sqrt(variance)), 1.0)

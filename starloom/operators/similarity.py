@@ -7,9 +7,11 @@ same position from both makes them equal (Bocek, Hunt and Stiller, "Fast Similar
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.operators.joins import enrich
+from starloom.operators.skew import find_hot_keys
 from starloom.scratch import pin
 from starloom.session import shuffle_partitions
 
@@ -20,15 +22,12 @@ LANE_SIZE = 1_000
 def spelling_variants(spellings: DataFrame) -> DataFrame:
     """Given one row per (`block`, `text`) with an `id`, the pairs `id_a` < `id_b` of a block that are one edit apart.
 
-    Only two hashes of each deletion are shuffled, so a long text doesn't cost the square of its length in bytes.
+    Only two hashes of each deletion are made, so neither time nor bytes grow with the square of a text's length.
     The texts that share a deletion are few: at most one for each way of inserting a character into it.
     """
-    text, gap, same_hash = F.col("text"), F.col("gap"), Window.partitionBy("hash")
-    shortened = F.when(gap == 0, text).otherwise(F.overlay(text, F.lit(""), gap, 1))
-    deletion = ["block", "hash", "second_hash"]
+    gap, same_hash, deletion = F.col("gap"), Window.partitionBy("hash"), ["block", "hash", "second_hash"]
     shared = (
-        spellings.withColumn("gap", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .withColumns({"hash": F.xxhash64("block", shortened), "second_hash": F.xxhash64(shortened)})
+        _deletions(spellings)
         .withColumn("is_shared", F.min("id").over(same_hash) < F.max("id").over(same_hash))
         .where("is_shared")
         .select(*deletion, "gap", "id")
@@ -45,6 +44,27 @@ def spelling_variants(spellings: DataFrame) -> DataFrame:
     )
 
 
+def _deletions(spellings: DataFrame) -> DataFrame:
+    """Two hashes of each text without its character number `gap`, and of the whole text as gap 0.
+
+    A text's hash is the XOR of one hash per character and place. A deletion keeps those before the gap and moves those
+    after it by one place, so two running XORs give all of them.
+    """
+    gap, text = F.col("gap"), Window.partitionBy("block", "id").orderBy("gap")
+    so_far = text.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole = text.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def without_gap(seed: int) -> Column:
+        in_place, moved = (F.xxhash64(F.lit(seed), "block", "character", place) for place in (gap, gap - 1))
+        before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+        after = F.bit_xor(moved).over(whole).bitwiseXOR(F.bit_xor(moved).over(so_far))
+        return F.when(gap == 0, F.bit_xor(in_place).over(whole)).otherwise(before.bitwiseXOR(after))
+
+    characters = F.array_prepend(F.regexp_extract_all("text", F.lit("(?s)."), 0), "")
+    spelled = spellings.repartition("block", "id").select("block", "id", F.posexplode(characters).alias("gap", "character"))
+    return spelled.withColumns({"hash": without_gap(0), "second_hash": without_gap(1)})
+
+
 def pairs_within_one_edit(rows: DataFrame, lane_size: int = LANE_SIZE) -> DataFrame:
     """Given distinct (`block`, `text`, `id`), the pairs `id_a` < `id_b` of a block whose `distance` is 0 or 1.
 
@@ -61,10 +81,17 @@ def pairs_within_one_edit(rows: DataFrame, lane_size: int = LANE_SIZE) -> DataFr
     second = spellings.select("block", "id", "text").toDF("block", "second", "second_text")
     matches = pin(matches.join(first, ["block", "first"]).join(second, ["block", "second"]), "matches")
 
-    members, lane = rows.select("block", "text", "id"), ["block", "first", "second", "lane"]
+    members = rows.select(F.to_json(F.struct("block", "text")).alias("spelling"), "id")
+    hot = find_hot_keys(members, "spelling")
+
+    def with_members(text: str, name: str) -> DataFrame:
+        sought = matches.withColumn("spelling", F.to_json(F.struct("block", F.col(text).alias("text"))))
+        found = enrich(members, sought, "spelling", "spelling", ["block", "first", "second", "lanes"], hot=hot)
+        return found.where(F.isnotnull("lanes")).withColumnRenamed("id", name)
+
+    lane = ["block", "first", "second", "lane"]
     own_lane, every_lane = F.pmod(F.xxhash64("one"), "lanes"), F.explode(F.sequence(F.lit(0), F.col("lanes") - 1))
-    ones = matches.join(members.toDF("block", "first_text", "one"), ["block", "first_text"])
-    others = matches.join(members.toDF("block", "second_text", "other"), ["block", "second_text"])
+    ones, others = with_members("first_text", "one"), with_members("second_text", "other")
     return (
         ones.withColumn("lane", own_lane)
         # A fixed number of tasks, because adaptive execution would merge partitions whose rows are few but costly.

@@ -4,11 +4,14 @@ from collections import defaultdict
 from datetime import timedelta
 from unicodedata import normalize
 
+import pytest
+
 from starloom.clock import TODAY
 from starloom.identity import queries
 from starloom.identity.linkage import Linkage
-from starloom.identity.rules import STRICT_RULE, TYPO_RULE
+from starloom.identity.rules import STRICT_RULE, TYPO_RULE, score_rules
 from starloom.plans.silver import silver_demographics, silver_locations
+from starloom.session import local_frame
 from starloom.sources.feeds import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from tests.support import bag, day, extract, run_sql
 
@@ -55,6 +58,17 @@ def test_misspellings_are_linked_and_namesakes_and_twins_are_not(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, people.values()))
 
 
+@pytest.mark.parametrize(
+    ("strict", "loose", "precision"), [((1_000, 0), (1_000, 1), None), ((1_000, 1), (1_000, 1), None), ((1_000, 100), (10, 1), 1)]
+)
+def test_one_confirmed_link_makes_no_rule_sure(spark, strict, loose, precision):
+    counts = {STRICT_RULE: strict, "name and country": loose}
+    links = [(rule, n < confirmed) for rule, (total, confirmed) in counts.items() for n in range(total)]
+    score = score_rules(local_frame(spark, links, "rule string, is_confirmed boolean"))[-1]
+    assert score.precision == precision and (score.least_precision is None) == (precision is None)
+    assert (score.least_precision or 0) < 0.7
+
+
 def test_case_padding_and_the_form_of_accents_make_no_other_name(spark):
     names = ["Zoë-Léa", normalize("NFD", "ZOË-LÉA"), "\tzoe lea "]
     crm = [(n, f"CU{n}", name, "Müller", "S", "F", SAVED) for n, name in enumerate(names, start=1)]
