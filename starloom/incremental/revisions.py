@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
+from starloom.operators.skew import PLACE_IN_FILE
 from starloom.sources.snapshots import Change, Snapshot, TableSet
 
 
@@ -43,7 +44,7 @@ def read_revised(stored: Snapshot, name: str) -> DataFrame:
         return rows
     newest = stored.read(_replaced(name)).groupBy("key").agg(F.max("revision").alias("_newest"))
     keyed = rows.withColumn("_revised", F.expr(stored.notes[_note(name)]["key"]))
-    marked = enrich(keyed, newest, "_revised", "key", ["_newest"])
+    marked = enrich(keyed, newest, "_revised", "key", ["_newest"], spread_by=[F.expr(PLACE_IN_FILE)])
     return marked.where(F.col("revision") >= F.zeroifnull("_newest")).select(*rows.columns)
 
 

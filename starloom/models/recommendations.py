@@ -86,7 +86,7 @@ def _normalised(rows: DataFrame, weights: dict[str, Column]) -> DataFrame:
 
 
 def _first_memberships(purchases: _Purchases, names: list[str]) -> DataFrame:
-    """The best sellers are dealt to the tastes in turn, and customers start out with the tastes of those that they own."""
+    """The best sellers are dealt to the tastes in turn, and customers start with the tastes of those they own."""
     dealt_to = (F.col("item") - 1) % len(names)
     pulls = [F.sum(F.when(dealt_to == index, F.col("buyers"))).alias(name) for index, name in enumerate(names)]
     return _normalised(purchases.owned.groupBy("customer_id").agg(*pulls), {name: F.zeroifnull(name) for name in names})
@@ -124,7 +124,8 @@ def _first_unowned(purchases: _Purchases, customers: DataFrame, scores: DataFram
     lists = assign_surrogate_key(named, ["taste", "unlikeliness", "item"], "entry")
     listing = {"listing": taste * products + F.col("item")}
     places = lists.withColumns(listing | {"place": F.col("entry") - taste * products})
-    owned = enrich(purchases.joined(customers, "customer_id").withColumns(listing), places, "listing", "listing", ["place"])
+    owned = purchases.joined(customers, "customer_id").withColumns(listing)
+    owned = enrich(owned, places, "listing", "listing", ["place"])
 
     near_top = owned.where(place < F.col("history") + count).select("customer_id", "taste", "place")
     # Every customer is taken to own place 0, which the head of the list follows.

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.skew import repeatable_columns, salt
+from starloom.session import shuffle_partitions
 
-# A hot key is cut into this many shares, and one finalist of each meets the others in a single task.
-_SHARES = 256
+# A hot key is cut into shares, and one finalist of each meets the others in a single task.
+_SHARES_PER_TASK, _MOST_SHARES = 4, 256
 
 
 def latest_per_key(
@@ -70,7 +71,8 @@ def current_rows(rows: DataFrame, end: str) -> DataFrame:
 
 def _share(rows: DataFrame) -> Column:
     """Splits different rows of one input partition, and identical rows of different ones."""
-    return salt(_SHARES, *repeatable_columns(rows), F.spark_partition_id())
+    shares = min(_SHARES_PER_TASK * shuffle_partitions(rows.sparkSession), _MOST_SHARES)
+    return salt(shares, *repeatable_columns(rows), F.spark_partition_id())
 
 
 def _tie_break(rows: DataFrame, given: Sequence[str] | None, settled: Sequence[str]) -> Sequence[str]:

@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starloom.operators.rows import drop_null_keys
-from starloom.operators.skew import find_hot_keys, is_small, repeatable_columns, salt, salts_for
+from starloom.operators.skew import PLACE_IN_FILE, find_hot_keys, is_small, repeatable_columns, salt, salts_for
+from starloom.scratch import is_pinned
 
 # The rows that a key is taken to have if a caller only says that it is hot.
 _ASSUMED_ROWS = 4096
@@ -23,7 +24,7 @@ def enrich(
     columns: Sequence[str],
     *,
     hot: Mapping[str, Collection] | None = None,
-    spread_by: Sequence[str] | None = None,
+    spread_by: Sequence[str | Column] | None = None,
     require_unique: bool = False,
 ) -> DataFrame:
     """Add `columns` of the matching `right` rows to `left`; nulls where nothing matches.
@@ -31,12 +32,13 @@ def enrich(
     Null keys never match. A key that `right` holds several times multiplies its rows, unless `require_unique`
     turns that into a `ValueError`.
 
-    A side's n rows with a hot key are dealt into about √n salts, and only the other side's rows with that key are
-    copied to meet them. So the copies stay fewer than the joined rows, however many tasks there are. Nothing is forced
-    into a broadcast: Spark picks one when `right` measures small enough, and splits whatever skew remains.
+    A side's rows with a hot key are dealt into as many salts as they need, and only the other side's rows with that key
+    are copied to meet them. So the copies stay fewer than the joined rows, however many tasks there are. Nothing is
+    forced into a broadcast: Spark picks one when `right` measures small enough, and splits whatever skew remains.
 
-    The salt of a `left` row is a hash of `spread_by`, by default all its columns, so later filters still reach the
-    scan. Name a few columns to spare reading the others, or none to spread identical rows by their input partition.
+    The salt of a `left` row is a hash of `spread_by`, so later filters still reach the scan. By default that is its
+    place in a pinned table, or else all its columns. Name a few columns to spare reading the others, or none to spread
+    identical rows by their input partition.
 
     `left` is probed for hot keys unless `right` is that small. A caller can pass `hot` instead: the hot keys of
     either side, found on a cheaper plan or known beforehand. The rows are the same whatever it says.
@@ -55,9 +57,10 @@ def enrich(
     if not hot_left and not hot_right:
         return left.join(lookup, key == found, "left").drop("_key")
 
-    left_by = repeatable_columns(left.drop(left_on)) if spread_by is None else spread_by
+    if spread_by is None:
+        spread_by = [F.expr(PLACE_IN_FILE)] if is_pinned(left) else repeatable_columns(left.drop(left_on))
     right_by = [*repeatable_columns(lookup), F.spark_partition_id()]
-    left = left.withColumn("_salt", _salt_for(key, left_by, spread=hot_left, copied=hot_right))
+    left = left.withColumn("_salt", _salt_for(key, spread_by, spread=hot_left, copied=hot_right))
     lookup = lookup.withColumn("_lookup_salt", _salt_for(found, right_by, spread=hot_right, copied=hot_left))
     joined = left.join(lookup, (key == found) & (F.col("_salt") == F.col("_lookup_salt")), "left")
     if hot_right:

@@ -61,7 +61,8 @@ def _deletions(spellings: DataFrame) -> DataFrame:
         return F.when(gap == 0, F.bit_xor(in_place).over(whole)).otherwise(before.bitwiseXOR(after))
 
     characters = F.array_prepend(F.regexp_extract_all("text", F.lit("(?s)."), 0), "")
-    spelled = spellings.repartition("block", "id").select("block", "id", F.posexplode(characters).alias("gap", "character"))
+    by_text = spellings.repartition("block", "id")
+    spelled = by_text.select("block", "id", F.posexplode(characters).alias("gap", "character"))
     return spelled.withColumns({"hash": without_gap(0), "second_hash": without_gap(1)})
 
 

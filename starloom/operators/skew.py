@@ -13,6 +13,9 @@ from starloom.session import broadcast_threshold, input_bytes, shuffle_partition
 # For each column that was looked at, its hot values and about how many rows each has.
 HotKeys = dict[str, dict[object, int]]
 
+# SQL for a number that tells even identical rows of a Parquet scan apart, without reading any column.
+PLACE_IN_FILE = "xxhash64(_metadata.file_name, _metadata.row_index)"
+
 # A key is hot from one row in so many: twice the shuffle partitions, within these bounds. Rarer keys are left to
 # adaptive execution, which bounds the list of hot keys.
 _FEWEST_PARTS, _MOST_PARTS = 16, 500
@@ -30,8 +33,12 @@ def salt(salts: int | Column, *by: str | Column) -> Column:
 
 
 def salts_for(rows: int) -> int:
-    """The salts for a key with so many rows: the power of two next to their root, so neither side's share is large."""
-    return 1 << math.isqrt(rows - 1).bit_length()
+    """The salts for a key with so many rows, as a power of two.
+
+    About their root keeps both a salt's rows and the other side's copies few. A smaller key gets more, because a
+    handful of salts would fall unevenly on the tasks.
+    """
+    return 1 << max(math.isqrt(rows - 1), min(rows // 8, 127)).bit_length()
 
 
 def repeatable_columns(rows: DataFrame) -> list[str]:
@@ -57,7 +64,8 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
     column = F.coalesce(*[F.when(F.grouping(name) == 0, name) for name in columns]).alias("_column")
     for fraction in (_PROBE_FRACTION, 1.0) if input_bytes(keys) > _EXACT_PROBE_BYTES else (1.0,):
         groups = keys.sample(fraction, seed=0).groupingSets([[], *[[name] for name in columns]], *columns)
-        largest = groups.agg(column, F.count("*").alias("_rows")).orderBy(F.desc("_rows")).take(1 + parts * len(columns))
+        counted = groups.agg(column, F.count("*").alias("_rows"))
+        largest = counted.orderBy(F.desc("_rows")).take(1 + parts * len(columns))
         # The first group is as large as the grand total.
         probed = largest[0]["_rows"] if largest else 0
         if probed >= _ENOUGH_PROBED_ROWS:

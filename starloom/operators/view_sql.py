@@ -9,9 +9,6 @@ from pyspark.sql import functions as F
 
 from starloom.operators.skew import find_hot_keys, salts_for
 
-# A number that tells even identical rows of a Parquet table apart.
-PLACE_IN_FILE = "xxhash64(_metadata.file_name, _metadata.row_index)"
-
 
 class JoinKey(NamedTuple):
     """One side's key column, the salts for the hash of each hot value, and SQL for a number that tells rows apart."""
@@ -52,7 +49,8 @@ def lookup(table: str, alias: str, ours: JoinKey, theirs: JoinKey) -> str:
     copies = f"sequence({their_salt}, {their_salt} + {_salts(theirs, only_ours)} - 1)"
     return f"""
         {occurring}
-        LEFT JOIN (SELECT *, explode({copies}) AS salt FROM {table}) AS {alias} ON {matches} AND {alias}.salt = {our_salt}
+        LEFT JOIN (SELECT *, explode({copies}) AS salt FROM {table}) AS {alias}
+        ON {matches} AND {alias}.salt = {our_salt}
     """
 
 

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from starloom.operators.view_sql import PLACE_IN_FILE, JoinKey, hot_hashes, lookup
+from starloom.operators.skew import PLACE_IN_FILE
+from starloom.operators.view_sql import JoinKey, hot_hashes, lookup
 from starloom.plans import gold
 from starloom.plans.star import DerivedStar
 from starloom.sources.catalog import scan_table
@@ -33,7 +34,7 @@ _LOOKUPS = (
 
 
 def publish_gold_views(spark: SparkSession, silver: str, schema: str) -> None:
-    """Create or replace the three views in `schema`, over the sales and the stored dimensions of the schema `silver`."""
+    """Create or replace the three views in `schema`, over the sales and dimensions of the schema `silver`."""
     for name in DIMENSIONS:
         spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT * FROM `{silver}`.{name}")
 

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,8 @@ from starloom.filesystem import SharedPath
 _OWN_FOLDER = f"starloom-{uuid.uuid4().hex}"
 # Where `pin` wrote each table that is still in use.
 _PINNED: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+# The paths that the innermost `temporary_pins` of this thread will delete.
+_TEMPORARY: ContextVar[set[str]] = ContextVar("temporary_pins")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
@@ -41,15 +46,40 @@ def pin(rows: DataFrame, label: str) -> DataFrame:
     rows.write.parquet(path)
     pinned = spark.read.schema(rows.schema).parquet(path)
     _PINNED[pinned] = path
+    _TEMPORARY.get(set()).add(path)
     return pinned
 
 
+def is_pinned(rows: DataFrame) -> bool:
+    """Whether `rows` is the very scan that `pin` returned."""
+    return rows in _PINNED
+
+
 def release(*pinned: DataFrame) -> None:
     """Delete tables that `pin` returned, once nothing will read them again."""
     for table in pinned:
         SharedPath(table.sparkSession, _PINNED.pop(table)).remove()
 
 
+@contextmanager
+def temporary_pins(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Delete what this thread pins within the block when it ends. The function that it yields spares a table."""
+    outer, paths = _TEMPORARY.get(set()), set()
+
+    def keep(pinned: DataFrame) -> DataFrame:
+        paths.remove(_PINNED[pinned])
+        outer.add(_PINNED[pinned])
+        return pinned
+
+    token = _TEMPORARY.set(paths)
+    try:
+        yield keep
+    finally:
+        _TEMPORARY.reset(token)
+        for path in paths:
+            SharedPath(spark, path).remove()
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

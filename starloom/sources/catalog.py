@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starloom.filesystem import SharedPath
+from starloom.scratch import temporary_pins
 from starloom.session import side_by_side
 from starloom.sources.feeds import Columns, Tables, ddl
 from starloom.sources.snapshots import Change, Snapshot, StoredTable, TableSet
@@ -122,7 +123,8 @@ class Layer:
         sources = Tables(self._with_declared(change).read)
 
         def renew(name: str) -> None:
-            change.replace(name, self.derived[name](sources))
+            with temporary_pins(self.spark):
+                change.replace(name, self.derived[name](sources))
 
         if names:
             side_by_side(self.spark, *[partial(renew, name) for name in names])

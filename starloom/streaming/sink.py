@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from starloom.scratch import temporary_pins
 from starloom.sources.snapshots import Change, TableSet
 
 
@@ -24,7 +25,7 @@ def start_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if batch_id > target.current().notes.get("batch_id", -1):
-            with target.change() as change:
+            with temporary_pins(target.spark), target.change() as change:
                 apply(change, batch)
                 change.notes["batch_id"] = batch_id
 

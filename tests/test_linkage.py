@@ -59,7 +59,8 @@ def test_misspellings_are_linked_and_namesakes_and_twins_are_not(spark):
 
 
 @pytest.mark.parametrize(
-    ("strict", "loose", "precision"), [((1_000, 0), (1_000, 1), None), ((1_000, 1), (1_000, 1), None), ((1_000, 100), (10, 1), 1)]
+    ("strict", "loose", "precision"),
+    [((1_000, 0), (1_000, 1), None), ((1_000, 1), (1_000, 1), None), ((1_000, 100), (10, 1), 1)],
 )
 def test_one_confirmed_link_makes_no_rule_sure(spark, strict, loose, precision):
     counts = {STRICT_RULE: strict, "name and country": loose}

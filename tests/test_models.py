@@ -231,9 +231,10 @@ def test_planted_anomalies_rank_first_for_the_right_reason(spark, sample_dir):
 def test_the_rarest_of_many_categories_are_told_apart(spark):
     # Category n is ordered 2n + 1 times, each time by another customer.
     orders = [(n, copy) for n in range(20) for copy in range(2 * n + 1)]
-    raw = extract(spark, SALES, [(f"{n}-{copy}", f"P{n}", 100 * n + copy, 20250101, 0, 0, 1, 1, 1) for n, copy in orders])
+    rows = [(f"{n}-{copy}", f"P{n}", 100 * n + copy, 20250101, 0, 0, 1, 1, 1) for n, copy in orders]
     products = local_frame(spark, [(f"P{n}", f"C{n}") for n in range(20)], "product_number string, category string")
-    ranked = sales_anomaly_scores(silver_sales(raw), products, local_frame(spark, [], "customer_id long, country string"))
+    customers = local_frame(spark, [], "customer_id long, country string")
+    ranked = sales_anomaly_scores(silver_sales(extract(spark, SALES, rows)), products, customers)
     expected = {f"{n}-{copy}": -np.log((2 * n + 1) / len(orders)) for n, copy in orders}
     assert dict(ranked.select("order_number", "mix_surprise").collect()) == pytest.approx(expected)
 
@@ -250,7 +251,7 @@ def test_long_promises_are_told_apart(spark):
         "1 quantity",
         "1 price",
     )
-    dimensions = [spark.sql(f"SELECT 1L {key}_key, 'A' {name}") for key, name in [("customer", "country"), ("product", "category")]]
+    dimensions = spark.sql("SELECT 1L customer_key, 'A' country"), spark.sql("SELECT 1L product_key, 'A' category")
     scores = dict(late_shipment_scores(StoredStar(*dimensions, fact), MID_2024).select("is_late", "score").collect())
     assert scores[False] < 0.1 and scores[True] > 0.9
 
