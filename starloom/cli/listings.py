@@ -58,6 +58,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "top_products_per_country": lambda on: products.top_products_per_country(on.star),
     "product_abc_classes": lambda on: products.product_abc_classes(on.star),
     "margin_by_product_line": lambda on: products.margin_by_product_line(on.star),
+    "price_volume_split": lambda on: products.price_volume_split(on.star),
     "sales_at_product_version": lambda on: history.sales_at_product_version(on.sales, on.silver[PRODUCTS]),
     # Customers and orders
     "customer_report": lambda on: customers.customer_report(on.star, on.today),

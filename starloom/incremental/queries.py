@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from starloom.clock import TODAY
-from starloom.incremental import history
+from starloom.incremental import history, restatement
 from starloom.incremental.customers import CustomerTable
 from starloom.incremental.keys import KeyedSales, customer_keys, product_keys
 from starloom.incremental.products import ProductHistory, apply_corrections
@@ -22,6 +22,7 @@ from starloom.sources.feeds import (
     CUSTOMER_DELTA,
     CUSTOMERS,
     DELTAS,
+    ERP_FEEDS,
     PRODUCT_DELTA,
     PRODUCTS,
     SALES,
@@ -29,7 +30,7 @@ from starloom.sources.feeds import (
     Tables,
     read_extracts,
 )
-from starloom.sources.snapshots import scratch_tables
+from starloom.sources.snapshots import TableSet, scratch_tables
 
 
 def merge_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,10 +61,14 @@ def update_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_star(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each sale, with its lasting keys and what they lead to, after a stored star has taken in the next extract."""
-    extracts, star = read_extracts(spark, data_dir), IncrementalStar(scratch_tables(spark))
-    star.load(extracts, today)
-    star.merge(Tables(lambda feed: extracts[DELTAS[feed]]))
-    return star.read().lines("customer_key", "customer_id", "country", "product_key", "product_number", "category")
+    star = IncrementalStar(_merged_star(spark, data_dir, today)).read()
+    return star.lines("customer_key", "customer_id", "country", "product_key", "product_number", "category")
+
+
+def revenue_restatement(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
+    """How the next extract changes a stored star's revenue by month, country and category, and why."""
+    store = _merged_star(spark, data_dir, today)
+    return restatement.revenue_restatement(store.at(1), store.current())
 
 
 def stable_customer_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,6 +128,13 @@ def sales_at_product_version(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.sales_at_product_version(silver[SALES], silver[PRODUCTS])
 
 
+def _merged_star(spark: SparkSession, data_dir: str, today: date) -> TableSet:
+    extracts, store = read_extracts(spark, data_dir), scratch_tables(spark)
+    IncrementalStar(store).load(extracts, today)
+    IncrementalStar(store).merge(Tables(lambda feed: extracts[DELTAS[feed]]), erp_feeds=ERP_FEEDS, as_of=today)
+    return store
+
+
 def _merged_sales(spark: SparkSession, data_dir: str, with_summary: bool) -> SalesTable:
     extracts, table = read_extracts(spark, data_dir), SalesTable(scratch_tables(spark))
     table.load(extracts[SALES], with_summary)

@@ -12,11 +12,14 @@ customer_ids (customer_id, late) AS (
 ), product_keys AS (
     SELECT product_number, row_number() OVER (ORDER BY min(late), product_number) AS product_key
     FROM product_numbers WHERE product_number NOTNULL GROUP BY product_number
-), countries AS (
-    SELECT cst_id, min(cntry) AS country FROM customers JOIN $silver_locations ON cid = cst_key GROUP BY ALL
+), new_locations AS (WITH erp_loc_a101 AS (FROM erp_loc_delta) FROM $silver_locations),
+locations AS (FROM $silver_locations ANTI JOIN new_locations USING (cid) UNION ALL FROM new_locations),
+category_names AS (FROM erp_px_cat_g1v2 ANTI JOIN erp_px_cat_delta USING (id) UNION ALL FROM erp_px_cat_delta),
+countries AS (
+    SELECT cst_id, min(cntry) AS country FROM customers JOIN locations ON cid = cst_key GROUP BY ALL
 ), categories AS (
     SELECT DISTINCT ON (prd_key) prd_key, cat AS category
-    FROM $merged_product_versions LEFT JOIN erp_px_cat_g1v2 ON id = cat_id
+    FROM $merged_product_versions LEFT JOIN category_names ON id = cat_id
     WHERE prd_end_dt ISNULL
     ORDER BY prd_start_dt DESC NULLS FIRST, prd_id, prd_nm, cat_id, cat
 )

@@ -1,4 +1,4 @@
-"""A star schema that absorbs each CRM extract, for warehouses that are too large to reload every day.
+"""A star schema that absorbs each extract, for warehouses that are too large to reload every day.
 
 It differs from the gold layer where a stored fact needs it to:
 
@@ -10,11 +10,11 @@ It differs from the gold layer where a stored fact needs it to:
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.incremental.customers import CustomerTable
@@ -24,14 +24,24 @@ from starloom.incremental.revisions import read_revised, revise, start_revisions
 from starloom.incremental.sales import MONTH, SalesTable
 from starloom.operators.history import latest_per_key
 from starloom.operators.joins import split_by_key
-from starloom.operators.rows import select_rename
+from starloom.operators.rows import drop_null_keys, select_rename, union_all
 from starloom.plans import gold
 from starloom.plans.silver import cleanse, tidy_products
 from starloom.plans.star import StoredStar
 from starloom.scratch import pin, release
 from starloom.session import side_by_side
 from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, ERP_FEEDS, LOCATIONS, PRODUCTS, SALES, Tables
-from starloom.sources.snapshots import Change, NotStoredError, Store, TableSet
+from starloom.sources.snapshots import Change, NotStoredError, Snapshot, Store, TableSet
+
+# The column in which a stored sales line has the version of the tables that added it.
+ADDED_IN = "added_in_version"
+
+# Each ERP feed's id, the CRM feed and column that refer to it, and the natural key of the dimension that it feeds.
+_ERP_LINKS = {
+    DEMOGRAPHICS: ("cid", CUSTOMERS, "cst_key", "cst_id"),
+    LOCATIONS: ("cid", CUSTOMERS, "cst_key", "cst_id"),
+    CATEGORIES: ("id", PRODUCTS, "cat_id", "prd_key"),
+}
 
 
 class IncrementalStar:
@@ -49,47 +59,70 @@ class IncrementalStar:
                 lambda: _keyed_sales(change, bronze).load(bronze[SALES], forgiving=True),
                 lambda: CustomerTable(change).load(bronze[CUSTOMERS]),
                 lambda: ProductHistory(change).load(bronze[PRODUCTS]),
-                *[partial(change.replace, feed, silver[feed]) for feed in ERP_FEEDS],
+                *[partial(_load_erp, change, feed, silver[feed]) for feed in ERP_FEEDS],
             )
             _store_dimensions(change)
 
-    def merge(self, delta: Tables, delivery: str | None = None) -> list[str]:
-        """Take in the next raw extract of the three CRM feeds, writing only the dimension rows that it touches.
+    def merge(
+        self, delta: Tables, delivery: str | None = None, erp_feeds: Collection[str] = (), as_of: date | None = None
+    ) -> list[str]:
+        """Take in the next raw extract of the three CRM feeds and of any `erp_feeds`. `as_of` defaults to today.
 
-        Merging it again changes nothing. Returns the feeds whose extract was skipped as merged before, which is told
+        An ERP extract's rows replace all stored ones with their cleansed id; those without an id are ignored. Only the
+        dimension rows that the extracts touch are written.
+
+        Merging them again changes nothing. Returns the feeds whose extract was skipped as merged before, which is told
         by the id of the `delivery` or else by the rows.
         """
         if SALES not in self._store.current().tables:
             raise NotStoredError(f"No star has been loaded under {self._store.root}, so there is nothing to merge into")
+        cleansed = cleanse(delta, as_of or date.today())
         with self._store.change() as change:
-            touched_products = tidy_products(ProductHistory(change).touched_by(delta[PRODUCTS])).select("prd_key")
-            sales_merged, products_merged, _ = side_by_side(
+            touched = {
+                CUSTOMERS: [delta[CUSTOMERS].select("cst_id")],
+                PRODUCTS: [tidy_products(ProductHistory(change).touched_by(delta[PRODUCTS])).select("prd_key")],
+            }
+            sales_merged, products_merged, *_ = side_by_side(
                 change.spark,
                 lambda: _keyed_sales(change, delta).merge(delta[SALES], delivery),
                 lambda: ProductHistory(change).merge(delta[PRODUCTS], delivery),
                 lambda: CustomerTable(change).merge(delta[CUSTOMERS]),
+                *[partial(_merge_erp, change, feed, cleansed[feed]) for feed in erp_feeds],
             )
-            _store_dimensions(change, delta[CUSTOMERS].select("cst_id"), touched_products)
+            silver = _silver(change)
+            for feed in erp_feeds:
+                own_id, crm_feed, reference, natural_key = _ERP_LINKS[feed]
+                listed = cleansed[feed].withColumnRenamed(own_id, reference)
+                touched[crm_feed].append(split_by_key(silver[crm_feed], listed, reference)[0].select(natural_key))
+            _store_dimensions(change, union_all(touched[CUSTOMERS]), union_all(touched[PRODUCTS]))
         return [feed for feed, merged in {PRODUCTS: products_merged, SALES: sales_merged}.items() if not merged]
 
     def read(self) -> StoredStar:
         """The dimensions and the fact as of one moment, ready for any report."""
-        stored = self._store.current()
-        dimensions = [read_revised(stored, name).drop("revision") for name in ("dim_customers", "dim_products")]
-        return StoredStar(*dimensions, select_rename(stored.read(SALES), gold.FACT_COLUMNS | {MONTH: MONTH}))
+        return stored_star(self._store.current(), F.lit(True))
 
     def silver(self) -> Tables:
         """The six cleansed tables, with every merged extract in them."""
         return _silver(self._store)
 
 
+def stored_star(stored: Snapshot, lines: Column) -> StoredStar:
+    """The star in one version of the tables, with the stored sales that meet the condition `lines`."""
+    dimensions = [read_revised(stored, name).drop("revision") for name in ("dim_customers", "dim_products")]
+    return StoredStar(*dimensions, select_rename(stored.read(SALES).where(lines), gold.FACT_COLUMNS | {MONTH: MONTH}))
+
+
 def _silver(store: Store) -> Tables:
     merged: dict[str, Callable[[], DataFrame]] = {
         CUSTOMERS: lambda: CustomerTable(store).read().drop("merge_action"),
         PRODUCTS: lambda: ProductHistory(store).read(),
-        SALES: lambda: SalesTable(store).lines().drop("product_key", "customer_key"),
+        SALES: lambda: SalesTable(store).lines().drop("product_key", "customer_key", ADDED_IN),
     }
-    return Tables(lambda feed: merged[feed]() if feed in merged else store.read(feed))
+
+    def read(feed: str) -> DataFrame:
+        return merged[feed]() if feed in merged else read_revised(store.current(), feed).drop("revision")
+
+    return Tables(read)
 
 
 def _keyed_sales(change: Change, raw: Tables) -> SalesTable:
@@ -100,7 +133,21 @@ def _keyed_sales(change: Change, raw: Tables) -> SalesTable:
         lambda: customers.extend(raw[CUSTOMERS].select("cst_id"), sales.select("sls_cust_id")),
         lambda: products.extend(tidy_products(raw[PRODUCTS]).select("prd_key"), sales.select("sls_prd_key")),
     )
-    return SalesTable(change, lambda lines: gold.lookup_keys(lines, products.read(), customers.read()))
+
+    def add_columns(lines: DataFrame) -> DataFrame:
+        return gold.lookup_keys(lines, products.read(), customers.read()).withColumn(ADDED_IN, F.lit(change.version))
+
+    return SalesTable(change, add_columns)
+
+
+def _load_erp(change: Change, feed: str, rows: DataFrame) -> None:
+    own_id, *_ = _ERP_LINKS[feed]
+    start_revisions(change, feed, rows, key=f"coalesce('+' || {own_id}, '-')")
+
+
+def _merge_erp(change: Change, feed: str, rows: DataFrame) -> None:
+    own_id, *_ = _ERP_LINKS[feed]
+    revise(change, feed, drop_null_keys(rows, [own_id]))
 
 
 def _store_dimensions(change: Change, customers: DataFrame | None = None, products: DataFrame | None = None) -> None:
@@ -114,7 +161,7 @@ def _store_dimensions(change: Change, customers: DataFrame | None = None, produc
     def product_rows(versions: DataFrame) -> DataFrame:
         return latest_per_key(gold.product_attributes(versions, silver[CATEGORIES]), ["product_number"], "start_date")
 
-    def store(name: str, keys: KeyMap, feed: str, build: Callable[[DataFrame], DataFrame], only: DataFrame | None) -> None:
+    def store(name: str, keys: KeyMap, feed: str, build: Callable, only: DataFrame | None) -> None:
         if only is None:
             start_revisions(change, name, _keyed_rows(keys, keys.read(), build(silver[feed])), keys.key)
             return

@@ -6,6 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from starloom.filesystem import SharedPath
 from starloom.incremental.star import IncrementalStar
 from starloom.jobs.load_log import LoadReport, TableLoad, timed
 from starloom.jobs.loads import require_files
@@ -13,11 +14,11 @@ from starloom.jobs.warehouse import Warehouse
 from starloom.scratch import pin
 from starloom.session import side_by_side
 from starloom.sources.csv_files import read_typed_csv
-from starloom.sources.feeds import BRONZE_COLUMNS, CRM_FEEDS, FEED_FILES, Tables
+from starloom.sources.feeds import BRONZE_COLUMNS, CRM_FEEDS, ERP_FEEDS, FEED_FILES, Tables
 
 
 def merge_delivery(warehouse: Warehouse, source_dir: str, delivery: str | None = None) -> LoadReport:
-    """Merge the three CRM files in `source_dir`, and log how many rows each held.
+    """Merge the three CRM files in `source_dir` and any ERP files there, and log how many rows each held.
 
     A file that was merged before, by the id of its `delivery` or else by its rows, is logged as skipped.
     Any error leaves the star as it was, and is raised as a `LoadError`.
@@ -31,8 +32,10 @@ def merge_delivery(warehouse: Warehouse, source_dir: str, delivery: str | None =
             table.row_count = rows.count()
         return rows
 
-    with warehouse.log.record("incremental", CRM_FEEDS) as report:
+    erp_feeds = [feed for feed in ERP_FEEDS if SharedPath(spark, f"{source_dir}/{FEED_FILES[feed]}").exists()]
+    feeds = [*CRM_FEEDS, *erp_feeds]
+    with warehouse.log.record("incremental", feeds) as report:
         require_files(spark, source_dir, [FEED_FILES[feed] for feed in CRM_FEEDS])
-        delta = dict(zip(CRM_FEEDS, side_by_side(spark, *[partial(read, table) for table in report.tables])))
-        report.skipped = IncrementalStar(warehouse.incremental).merge(Tables(delta.get), delivery)
+        delta = dict(zip(feeds, side_by_side(spark, *[partial(read, table) for table in report.tables])))
+        report.skipped = IncrementalStar(warehouse.incremental).merge(Tables(delta.get), delivery, erp_feeds)
     return report

@@ -137,3 +137,34 @@ def margin_by_product_line(star: Star) -> DataFrame:
             F.count_if(F.col("cost") <= 0).alias("uncosted_lines"),
         )
     )
+
+
+def price_volume_split(star: Star) -> DataFrame:
+    """Each category's revenue per quarter against a year earlier, split into price, volume and the range sold.
+
+    A product is comparable if it has positive revenue and units in both quarters. For those, this year's units at last
+    year's prices separate the `price_index` from the `volume_index`. The others' change is the `range_effect`.
+    """
+    lines = star.lines("product_key", "category")
+    lines = drop_null_keys(lines, ["product_key", "order_date", "sales_amount", "quantity"])
+    sold = lines.groupBy("category", "product_key", F.trunc("order_date", "quarter").alias("quarter")).agg(
+        F.struct(F.sum("sales_amount").alias("revenue"), F.sum("quantity").alias("units")).alias("sold")
+    )
+    # Each quarter's figures also stand beside those of a year later.
+    twice = "stack(2, quarter, sold, NULL, add_months(quarter, 12), NULL, sold) AS (order_quarter, now, before)"
+    paired = sold.selectExpr("category", "product_key", twice).groupBy("category", "product_key", "order_quarter")
+    paired = paired.agg(F.max("now").alias("now"), F.max("before").alias("before"))
+
+    now, before = F.col("now"), F.col("before")
+    comparable = (now["revenue"] > 0) & (now["units"] > 0) & (before["revenue"] > 0) & (before["units"] > 0)
+    at_old_prices = F.sum(F.when(comparable, now["units"] * (before["revenue"] / before["units"])))
+    change = F.zeroifnull(now["revenue"]) - F.zeroifnull(before["revenue"])
+    quarters = paired.groupBy("category", "order_quarter").agg(
+        F.sum(now["revenue"]).alias("revenue"),
+        F.sum(before["revenue"]).alias("previous_revenue"),
+        F.count_if(comparable).alias("comparable_products"),
+        (F.sum(F.when(comparable, now["revenue"])) / at_old_prices).alias("price_index"),
+        (at_old_prices / F.sum(F.when(comparable, before["revenue"]))).alias("volume_index"),
+        F.sum(F.when(comparable, 0).otherwise(change)).alias("range_effect"),
+    )
+    return drop_null_keys(quarters, ["revenue", "previous_revenue"])

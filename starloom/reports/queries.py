@@ -63,6 +63,11 @@ def margin_by_product_line(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.margin_by_product_line(star_of(spark, data_dir))
 
 
+def price_volume_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's quarterly growth over the year before, split into price, volume and the range sold."""
+    return products.price_volume_split(star_of(spark, data_dir))
+
+
 def customer_report(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each customer's purchases and rank within the country."""
     return customers.customer_report(star_of(spark, data_dir, today), today)

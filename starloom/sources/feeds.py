@@ -19,6 +19,9 @@ CATEGORIES = "erp_px_cat_g1v2"
 CUSTOMER_DELTA = "crm_cust_delta"
 PRODUCT_DELTA = "crm_prd_delta"
 SALES_DELTA = "crm_sales_delta"
+DEMOGRAPHICS_DELTA = "erp_cust_delta"
+LOCATION_DELTA = "erp_loc_delta"
+CATEGORY_DELTA = "erp_px_cat_delta"
 CSV_RECORDS = "csv_records"
 
 # The table in which a forgiving load keeps the rows that it sets aside.
@@ -37,8 +40,15 @@ CRM_FEEDS = (CUSTOMERS, PRODUCTS, SALES)
 ERP_FEEDS = (DEMOGRAPHICS, LOCATIONS, CATEGORIES)
 FEEDS = CRM_FEEDS + ERP_FEEDS
 
-# The table that holds the next extract of each CRM feed.
-DELTAS = {CUSTOMERS: CUSTOMER_DELTA, PRODUCTS: PRODUCT_DELTA, SALES: SALES_DELTA}
+# The table that holds the next extract of each feed.
+DELTAS = {
+    CUSTOMERS: CUSTOMER_DELTA,
+    PRODUCTS: PRODUCT_DELTA,
+    SALES: SALES_DELTA,
+    DEMOGRAPHICS: DEMOGRAPHICS_DELTA,
+    LOCATIONS: LOCATION_DELTA,
+    CATEGORIES: CATEGORY_DELTA,
+}
 
 Columns = dict[str, str]
 

@@ -71,6 +71,8 @@ _RECIPES = {
     ),
 }
 
+_ERP_DELTA_ROWS = {feeds.DEMOGRAPHICS: 15, feeds.LOCATIONS: 25, feeds.CATEGORIES: 3}
+
 # Deliberately damaged CSV, made up for the tests: each type's sound spellings, then its unsound ones.
 _FIELDS = {
     "string": (["a", "", '""', '" a, ""b"" "', 'x"y,z"', "NULL", "\\", '"two\nlines"', "é"], ['"open', "a,b"]),
@@ -87,6 +89,9 @@ def write_messy_extracts(folder: Path, seed: int, scale: float = 1.0) -> str:
         rows = [tuple(_pick(draw, values) for values in choices) for _ in range(int(size * scale))]
         write_extract(folder, name, rows + draw.sample(rows, len(rows) // 8))
     write_extract(folder, feeds.CSV_RECORDS, _records(draw) if scale else [])
+    for feed, size in _ERP_DELTA_ROWS.items():
+        rows = [tuple(_pick(draw, values) for values in _RECIPES[feed][1]) for _ in range(int(size * scale))]
+        write_extract(folder, feeds.DELTAS[feed], rows)
     return str(folder)
 
 

@@ -69,6 +69,7 @@ SELF_NAMED = [
     incremental.stable_customer_keys,
     incremental.stable_product_keys,
     incremental.product_dimension_diff,
+    incremental.revenue_restatement,
     incremental.customer_history,
     incremental.sales_at_customer_version,
     incremental.sales_at_product_version,
@@ -82,6 +83,7 @@ SELF_NAMED = [
     reports.top_products_per_country,
     reports.product_abc_classes,
     reports.margin_by_product_line,
+    reports.price_volume_split,
     reports.customer_report,
     reports.rfm_scores,
     reports.cohort_retention,

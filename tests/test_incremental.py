@@ -15,7 +15,7 @@ from starloom.incremental.sales import SalesTable
 from starloom.incremental.star import IncrementalStar
 from starloom.jobs.merges import merge_delivery
 from starloom.plans.silver import silver_sales
-from starloom.sources.feeds import CUSTOMERS, LOCATIONS, PRODUCTS, QUARANTINE, SALES, Tables
+from starloom.sources.feeds import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, QUARANTINE, SALES, Tables
 from starloom.sources.snapshots import Change, TableSet
 from tests.golden import write_delivery
 from tests.support import bag, day, extract
@@ -234,6 +234,18 @@ def test_late_records_fill_in_their_dimension_rows_and_leave_the_fact_alone(star
     assert len(before_march) == 2 and before_march < set(star.read().fact_sales.inputFiles())
 
 
+def test_erp_extracts_reach_the_dimensions_of_untouched_customers_and_products(spark, star):
+    feeds = {
+        DEMOGRAPHICS: [("NASC", day("1980-01-01"), "F")],
+        LOCATIONS: [("-C", "Peru"), (None, "Chile")],
+        CATEGORIES: [("AA_BB", "Camp", "Tents", "No")],
+    }
+    star.merge(Tables(lambda feed: extract(spark, feed, feeds.get(feed, []))), erp_feeds=feeds, as_of=TODAY)
+    stored = star.read()
+    assert bag(stored.dim_customers.select("country", "birthdate")) == bag([(None, None), ("Peru", day("1980-01-01"))])
+    assert bag(stored.dim_products.select("product_number", "category")) == bag([("P", None), ("X", "Camp")])
+
+
 def test_compaction_drops_replaced_rows_and_changes_nothing_for_readers(star, star_delta, store):
     star.merge(star_delta)
     before = contents(star), bag(CustomerTable(store).read()), bag(ProductHistory(store).read())
