@@ -14,7 +14,7 @@ from starloom.llm.exact_dedup import drop_exact_duplicates
 from starloom.llm.importance import resample
 from starloom.llm.jaccard import drop_near_duplicates
 from starloom.llm.queries import packing_plan, quality_model, weighted_mix
-from starloom.scratch import release
+from starloom.scratch import release, temporary_pins
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to the checkpoint folder and read back."""
     source = docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        previous, docs = docs, settle(stage(spark, docs, sf_dir), name)
+        with temporary_pins(spark) as keep:
+            previous, docs = docs, keep(settle(stage(spark, docs, sf_dir), name))
         if previous is not source:
             release(previous)
     return docs

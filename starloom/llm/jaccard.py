@@ -1,8 +1,8 @@
 """Grouping documents whose word shingles overlap, exactly, by a grouped prefix join.
 
-The join is that of Bouros, Ge and Mamoulis, "Spatio-textual similarity joins" (2012). With shingles ordered from rare to
-common, two similar sets share one of their first few: the prefix. Sets with the same prefix and size form a group, pairs
-of groups are filtered, and only then are their members paired and verified.
+The join is that of Bouros, Ge and Mamoulis, "Spatio-textual similarity joins" (2012). With shingles ordered from rare
+to common, two similar sets share one of their first few: the prefix. Sets with the same prefix and size form a group,
+pairs of groups are filtered, and only then are their members paired and verified.
 
 Only the connected components are wanted, so the join runs twice to avoid all pairs within a crowd of near copies. First
 each group meets one typical set per prefix shingle, which is linear and connects most of a crowd. Then all remaining
@@ -21,7 +21,7 @@ from starloom.llm.documents import keyed_texts, rows_for, settle
 from starloom.llm.shingles import screen, whole_sets
 from starloom.operators.components import connected_components, replace_by_root
 from starloom.operators.joins import enrich
-from starloom.scratch import release
+from starloom.scratch import release, temporary_pins
 
 _BITMAP_WORDS = 8
 
@@ -39,20 +39,8 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     """
     if shingle_words < 1 or not 0 < percent <= 100:
         raise ValueError("shingle_words must be positive, and percent from 1 to 100")
-    texts = keyed_texts(docs)
-    screened = screen(texts, shingle_words, percent)
-    sets, rows = _distinct_sets(whole_sets(texts, screened, shingle_words))
-
-    members = settle(_with_prefixes(sets, percent), "prefixes")
-    first = connected_components(_verified(_pairs_with_typical_sets(members, percent), sets, percent))
-    members = settle(replace_by_root(members.withColumn("part", F.col("node")), "part", first), "prefixes")
-    second = connected_components(_verified(_pairs_across_parts(members, percent), sets, percent))
-    rows = settle(replace_by_root(replace_by_root(rows, "node", first), "node", second), "components")
-    release(sets, members)
-
-    # A row that the screen ruled out is a component of its own.
-    placed = screened.join(rows, "row_key", "left").withColumn("node", F.coalesce("node", "row"))
-    placed = settle(placed.select("row_key", "row_key.doc_id", "row", "size", "node"), "components")
+    with temporary_pins(docs.sparkSession) as keep:
+        placed = keep(settle(_components(keyed_texts(docs), shingle_words, percent), "components"))
     preference = F.struct(F.isnull("doc_id"), "doc_id", "row_key", "row")
     leaders = placed.groupBy("node").agg(F.min(preference).alias("leader"))
     return enrich(placed, leaders, "node", "node", ["leader"]).select(
@@ -69,6 +57,22 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
     return rows_for(docs, similar_groups(docs, shingle_words, percent).where("kept"))
 
 
+def _components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Every `row` with the `node` that stands for its component."""
+    screened = screen(texts, shingle_words, percent)
+    sets, rows = _distinct_sets(whole_sets(texts, screened, shingle_words))
+
+    members = settle(_with_prefixes(sets, percent), "prefixes")
+    first = connected_components(_verified(_pairs_with_typical_sets(members, percent), sets, percent))
+    members = settle(replace_by_root(members.withColumn("part", F.col("node")), "part", first), "prefixes")
+    second = connected_components(_verified(_pairs_across_parts(members, percent), sets, percent))
+    rows = settle(replace_by_root(replace_by_root(rows, "node", first), "node", second), "roots")
+
+    # A row that the screen ruled out is a component of its own.
+    placed = screened.join(rows, "row_key", "left")
+    return placed.select("row_key", "row_key.doc_id", "row", "size", F.coalesce("node", "row").alias("node"))
+
+
 def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `shingles` of each different set, numbered as `node`; and the node of each `row_key`."""
     every = settle(sets, "shingle-sets")
@@ -81,7 +85,7 @@ def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """For each `node` that can still link: its `group`, `size`, `prefix`, number of `shared` shingles, and their `bitmap`.
+    """For each `node` that can still link: its `group`, `size` and `prefix`, and its `shared` shingles' `bitmap`.
 
     A shingle that no other set holds is the rarest and takes a place in the prefix, but can't match and isn't listed.
     So near copies that differ in words of their own still fall into one group.
@@ -106,7 +110,7 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _postings(members: DataFrame, *unit: str) -> DataFrame:
-    """One row per `unit` of members and prefix `shingle`, with how many shingles of each set are `left` from there on."""
+    """One row per `unit` of members and prefix `shingle`, with the number of shingles `left` from there on."""
     units = members.groupBy(*unit, "size", "shared", "prefix").agg(
         F.count("*").alias("members"), F.min("node").alias("leader")
     )

@@ -1,7 +1,7 @@
 """An n-gram language model whose counts live in a log-frequency Bloom filter, at about one byte per n-gram.
 
-Every n-gram of the training text is entered, however rare, so the filter grows with the corpus. It is broadcast while it
-measures small enough. Beyond that the probes travel to its shards instead, and the scores are the same.
+Every n-gram of the training text is entered, however rare, so the filter grows with the corpus. It is broadcast while
+it measures small enough. Beyond that the probes travel to its shards instead, and the scores are the same.
 """
 
 from __future__ import annotations
@@ -90,8 +90,8 @@ def score_documents(
 ) -> DataFrame:
     """For every row: `row_key`, `doc_id`, `n_tokens`, and as `score` the log10 probability of its whole text.
 
-    The tokens are the words with A-Z in lower case, and then one end. Counts are rounded and the filter errs upwards, so
-    probabilities sum to 1 only roughly; an n-gram is never taken to be more common than its parts.
+    The tokens are the words with A-Z in lower case, and then one end. Counts are rounded and the filter errs upwards,
+    so probabilities sum to 1 only roughly; an n-gram is never taken to be more common than its parts.
 
     A null or empty text is one end token. Rows are scored one by one, whatever their id and however often they occur.
     Other columns are ignored. A model without training rows scores 0. No rows give no rows.
@@ -203,7 +203,8 @@ def _score_at_shards(texts: DataFrame, model: BloomModel, scorer: _Scorer) -> Da
     bundles = settle(texts.mapInArrow(bundle, lists).withColumn("block", F.monotonically_increasing_id()), "blocks")
     questions = bundles.select("block", "text").mapInArrow(ask, "shard long, keys binary, block long")
     # A shard's own words have no block, and so come before the questions in its task.
-    meeting = questions.unionByName(model.shards.select("shard", F.col("words").alias("keys")), allowMissingColumns=True)
+    stored = model.shards.select("shard", F.col("words").alias("keys"))
+    meeting = questions.unionByName(stored, allowMissingColumns=True)
     meeting = meeting.repartitionById(shard_count, F.col("shard").cast("int")).sortWithinPartitions("block")
     answers = meeting.mapInArrow(answer, "shard long, block long, levels binary").groupBy("block")
     in_order = answers.agg(F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"].alias("levels"))

@@ -23,7 +23,7 @@ from starloom.session import local_frame
 
 Source = str | None
 
-# Sources are what a person assigns weights to. More than this is an error, which bounds what is collected and broadcast.
+# Sources are what a person assigns weights to. More than this is an error, which bounds what is collected.
 MOST_SOURCES = 100_000
 
 

@@ -57,9 +57,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
     sequences = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
-    return sequences.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.length").alias("lengths")
-    )
+    columns = {"ids": ids, "doc_ids": F.col("pieces.doc_id"), "lengths": F.col("pieces.length")}
+    return sequences.withColumns(columns).drop("pieces")
 
 
 def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int]]:

@@ -120,8 +120,8 @@ def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     training = docs.where(~held_out)
     scores = score_documents(docs, train_bloom_model(training, order=2)).select("row_key", "doc_id", "score")
     scores = settle(scores.dropDuplicates(["row_key"]), "scores")
-    both = unigram_scores(docs, training).join(scores, "row_key")
-    return both.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    both = unigram_scores(docs, training).join(scores, "row_key").withColumn("held_out", held_out)
+    return both.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,12 @@
 """Removing every long string of bytes that occurs more than once in a corpus, found with suffix arrays.
 
 One suffix array of the whole corpus fits no machine, but suffixes with a long common prefix only have to meet each
-other. So the texts are cut into stretches (see `stretches`) and dealt out by anchor. Each task sorts the suffixes of its
-stretches, and neighbours with a long enough common prefix mark each other.
+other. So the texts are cut into stretches (see `stretches`) and dealt out by anchor. Each task sorts the suffixes of
+its stretches, and neighbours with a long enough common prefix mark each other.
 
-Three steps keep that small and even, and none changes the result. A stretch whose anchor occurs nowhere else has nothing
-to meet and stays behind. Identical stretches, by a 128-bit digest, are sorted once and carry their number. And the
-stretches of an anchor that is too crowded for one task are cut again by longer anchors.
+Three steps keep that small and even, and none changes the result. A stretch whose anchor occurs nowhere else has
+nothing to meet and stays behind. Identical stretches, by a 128-bit digest, are sorted once and carry their number. And
+the stretches of an anchor that is too crowded for one task are cut again by longer anchors.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from starloom.llm.documents import keyed_texts, settle
 from starloom.llm.stretches import Stretches, find_stretches
 from starloom.llm.suffix_array import common_prefixes, suffix_array
 from starloom.operators.joins import enrich
-from starloom.scratch import release
+from starloom.scratch import release, temporary_pins
 
 _STRETCH_FIELDS = "copies long, start int, windows int, anchor long, echoes boolean, digest binary"
 _SPAN = pa.struct([("start", pa.int32()), ("stop", pa.int32())])
@@ -50,7 +50,8 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, anchor_limit: i
         F.col("row_key").alias("key"), F.col("text").cast("binary").alias("data"), F.lit(1).cast("long").alias("copies")
     )
     anchor_lengths = sorted({-(-min_bytes // 3), min_bytes - min_bytes // 16, min_bytes})
-    runs = settle(_per_text(_repeated_windows(texts, min_bytes, anchor_lengths, anchor_limit)), "repeated-windows")
+    with temporary_pins(docs.sparkSession) as keep:
+        runs = keep(settle(_per_text(_repeated_windows(texts, min_bytes, anchor_lengths, anchor_limit)), "repeats"))
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
         for block in blocks(batches, "data"):
@@ -70,7 +71,7 @@ def remove_repeated_spans(docs: DataFrame, min_bytes: int = 200, anchor_limit: i
 
 
 def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int], limit: int) -> DataFrame:
-    """Runs of repeated windows as `key`, `start` and number of `windows`, in `texts` that each stand for some `copies`."""
+    """Runs of repeated windows as `key`, `start` and number of `windows`, in `texts` that count `copies` times."""
     places = _places_with_shared_anchor(texts, width, anchor_lengths[0])
     distinct = settle(_distinct_stretches(places, texts, width), "stretches")
     load = distinct.groupBy("anchor").agg(F.sum(F.col("windows") + width).alias("crowd"))
@@ -130,7 +131,7 @@ def _places_with_shared_anchor(texts: DataFrame, width: int, anchor_bytes: int)
 
 
 def _distinct_stretches(places: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Each different stretch once: its digest as `key`, its `anchor`, `windows` and `copies`, and its bytes as `data`."""
+    """Each different stretch once: its digest as `key`, its `anchor`, `windows`, `copies` and `data`."""
     distinct = places.groupBy("digest", "anchor", "windows").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "start")).alias("first")
     )

@@ -94,9 +94,8 @@ def _expressions(addresses: DataFrame, rules: DataFrame) -> DataFrame:
 def _winning_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.concat("host", "path")
     precedence = [F.length(rule), F.length("host"), F.col("verdict") == BLOCK]
-    entries = _hashed(rules.distinct(), rule).select(
-        "prefix", F.col("digest").alias("rule_digest"), F.struct(*precedence, rule.alias("rule"), "verdict").alias("hit")
-    )
+    hit = F.struct(*precedence, rule.alias("rule"), "verdict")
+    entries = _hashed(rules.distinct(), rule).select("prefix", F.col("digest").alias("rule_digest"), hit.alias("hit"))
     hits = enrich(_expressions(addresses, rules), entries, "prefix", "prefix", ["rule_digest", "hit"])
     best = hits.where(F.col("digest") == F.col("rule_digest")).groupBy("address").agg(F.max("hit").alias("hit"))
     return best.select("address", "hit.rule", "hit.verdict")

@@ -39,7 +39,7 @@ def interpolated_scores(rows, training, order, given=Smoothing()):
 
     counts = Counter(gram for row in training for grams in grams_at(row) for gram in grams)
     unigrams = [count for gram, count in counts.items() if len(gram) == 1]
-    normaliser = sum(unigrams) + given.alpha * (len(unigrams) + 1)
+    normaliser, halfway = sum(unigrams) + given.alpha * (len(unigrams) + 1), given.trust_count
 
     def rounded(gram):
         return COUNT_OF_LEVEL[counts[gram].bit_length()]
@@ -50,7 +50,7 @@ def interpolated_scores(rows, training, order, given=Smoothing()):
             probability = (rounded(unigram) + given.alpha) / normaliser
             for gram in longer:
                 if seen := rounded(gram[:-1]):
-                    trust = given.least_trust + (given.most_trust - given.least_trust) * seen / (seen + given.trust_count)
+                    trust = (given.least_trust * halfway + given.most_trust * seen) / (halfway + seen)
                     probability = trust * rounded(gram) / seen + (1 - trust) * probability
             score += math.log10(probability)
         yield row[0], len(tokens_of(row)), score

@@ -94,7 +94,8 @@ def test_odd_rows_come_back_from_their_sequences(spark, tokenizer_file):
 
 def test_leftovers_merge_up_the_tree(spark):
     chance = random.Random(0)
-    pieces = local_frame(spark, [(chance.randint(1, 9), "x", 0) for _ in range(800)], "length long, item string, offset int")
+    rows = [(chance.randint(1, 9), "x", 0) for _ in range(800)]
+    pieces = local_frame(spark, rows, "length long, item string, offset int")
     packed = pack(pieces, 1000, group_items=25, fan_in=4)
     assert packed.columns == ["length", "item", "sequence_id", "offset"]
     # Each of the 32 groups fills about an eighth of a bin.

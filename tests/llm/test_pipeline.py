@@ -23,11 +23,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, sample_dir):
     # Made up for this test: a new clean text, its copy, a near copy, and spam.
     clean = " ".join(reversed(good.text.split()))
     texts = {-4: clean, -3: clean, -2: clean + " the end", -1: "!! ".join(clean.upper().split())}
-    planted = local_frame(spark, [(doc_id, text, "en", "new", len(text)) for doc_id, text in texts.items()], docs.schema)
+    planted = local_frame(spark, [(id_, text, "en", "new", len(text)) for id_, text in texts.items()], docs.schema)
 
     results = results_of_stages(spark, docs.union(planted), sample_dir)
     ids = [[row.doc_id for row in result.collect()] for result in results.values()]
-    assert [sorted(doc_id for doc_id in kept if doc_id < 0) for kept in ids[:4]] == [[-4, -3, -2], [-3, -2], [-3], [-3] * 3]
+    assert [sorted(id_ for id_ in kept if id_ < 0) for kept in ids[:4]] == [[-4, -3, -2], [-3, -2], [-3], [-3] * 3]
     assert set(ids[0]) > set(ids[1]) > set(ids[2]) > set(ids[3]) == set(ids[4])
     assert all(result.dtypes == docs.dtypes for result in list(results.values())[:4])
     assert results["best_fit_packing"].where("piece = 0").count() == len(ids[3])

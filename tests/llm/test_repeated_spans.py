@@ -75,8 +75,8 @@ def test_the_sample(spark, sample_dir):
 
 def test_odd_rows_and_the_exact_length(spark):
     one, other, split = prose(20, 100), prose(21, 100), prose(22, 100)
-    texts = [f"<{one[:200]}>", f"({one[:200]})", f"<{other[:199]}>", f"({other[:199]})", split, split[:150], split[150:300]]
-    texts += ["x" * 200, "y" * 201, "é😀" * 40_000, "\0" * 700]
+    texts = [f"<{one[:200]}>", f"({one[:200]})", f"<{other[:199]}>", f"({other[:199]})"]
+    texts += [split, split[:150], split[150:300], "x" * 200, "y" * 201, "é😀" * 40_000, "\0" * 700]
     assert_removes_repeats(spark, odd_rows() + list(enumerate(texts, 10)), 200)
 
 
@@ -88,7 +88,8 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, cluster_li
         return "".join(chance.choices("ab", k=chance.randrange(60)))
 
     passage = prose(0, 10)
-    assert_removes_repeats(spark, [(n, noise() + passage * (n % 3) + noise()) for n in range(200)], width, anchor_limit=200)
+    rows = [(n, noise() + passage * (n % 3) + noise()) for n in range(200)]
+    assert_removes_repeats(spark, rows, width, anchor_limit=200)
 
 
 def test_no_rows(spark):
