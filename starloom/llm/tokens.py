@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -20,7 +21,8 @@ _ID = np.dtype("<u4")
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 # The first bytes of the UTF-8 forms of white space beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
-_REMEMBERED_WORDS = 1 << 19
+_BLOCK_BYTES = 1 << 22
+_REMEMBERED_WORDS = 1 << 20
 _WORDS_PER_CALL = 128
 
 
@@ -34,12 +36,14 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, max_length:
     A null or empty text is the one id `end_id`. Null ids and repeated rows are documents of their own. Other columns
     are ignored. No rows give no rows.
     """
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": Path(tokenizer_file).read_text(encoding="utf-8")})
 
     def cut(batches: Batches) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(definition.value)
-        for block in blocks(batches, "text"):
-            ids, offsets = encoder.encode(block["text"])
+        # A worker keeps a broadcast value between its tasks, and with it the words that its encoder has learned.
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["definition"])
+        for block in blocks(batches, "text", _BLOCK_BYTES):
+            ids, offsets = shared.value["encoder"].encode(block["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             doc, piece = enumerate_lists(-(-sizes // max_length))
             first = (sizes[doc] - 1) % max_length + 1
@@ -70,13 +74,14 @@ class Encoder:
         self._tokenizer.no_padding()
         settings = json.loads(definition)
         self._by_word = _splits_at_spaces(settings)
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._word_ids = pa.array([], pa.binary())
 
         vocabulary = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
         self._opens_word = np.arange(256) > 0x20
-        self._opens_word[_WIDE_SPACE_LEADS + [token["content"].encode()[0] for token in settings["added_tokens"]]] = False
+        self._opens_word[_WIDE_SPACE_LEADS] = False
+        self._opens_word[[token["content"].encode()[0] for token in settings["added_tokens"]]] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and the offsets of each text's."""
@@ -94,27 +99,31 @@ class Encoder:
         bounds = np.flatnonzero(cuts)
 
         words = binaries(data, bounds).dictionary_encode()
-        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        self._learn([word for word in different if word not in self._known])
-        encoded = pa.array([self._known[word] for word in different], pa.large_binary())
-        ids, id_offsets = byte_view(encoded.take(words.indices))
+        ids, id_offsets = byte_view(self._look_up(words.dictionary).take(words.indices))
         return ids.view(_ID), id_offsets[np.searchsorted(bounds, offsets)] // _ID.itemsize
 
-    def _learn(self, words: list[bytes]) -> None:
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        """The ids of different words, as raw bytes. A full memory keeps the words it met first: the common ones."""
+        if len(self._words) > _REMEMBERED_WORDS:
+            self._words = self._words[: _REMEMBERED_WORDS // 2]
+            self._word_ids = self._word_ids[: len(self._words)]
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._word_ids = pa.concat_arrays([self._word_ids, self._encode_words(new)])
+        self._words = pa.concat_arrays([self._words, new])
+        return self._word_ids.take(places)
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
         """Encode many words per call, and tell their ids apart by the bytes that each token covers."""
-        joinable, alone = [], []
-        for word in words:
-            (joinable if len(word) > 1 and word[0] == 0x20 and self._opens_word[word[1]] else alone).append(word)
-        runs = [b"".join(joinable[at : at + _WORDS_PER_CALL]) for at in range(0, len(joinable), _WORDS_PER_CALL)]
-        ids = np.fromiter(chain.from_iterable(self._ids_of([text.decode() for text in runs + alone])), _ID)
-
-        words = joinable + alone
-        word_offsets = offsets_of(np.fromiter(map(len, words), np.int64))
-        bounds = (np.searchsorted(offsets_of(self._token_bytes[ids]), word_offsets) * _ID.itemsize).tolist()
-        raw = ids.tobytes()
-        self._known.update(zip(words, [raw[start:stop] for start, stop in zip(bounds, bounds[1:])]))
+        data, offsets = byte_view(words)
+        starts, second_bytes = offsets[:-1], data.take(offsets[:-1] + 1, mode="clip")
+        joinable = (np.diff(offsets) > 1) & (data[starts] == 0x20) & self._opens_word[second_bytes]
+        joinable[::_WORDS_PER_CALL] = False
+        bounds, whole = [*starts[~joinable].tolist(), len(data)], data.tobytes()
+        runs = [whole[start:stop].decode() for start, stop in zip(bounds, bounds[1:])]
+        ids = np.fromiter(chain.from_iterable(self._ids_of(runs)), _ID)
+        return binaries(ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets))
 
     def _ids_of(self, texts: list[str]) -> list[list[int]]:
         return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
