@@ -19,7 +19,7 @@ from pyspark.sql.types import ArrayType, StructField, StructType
 from starloom.llm.batches import Batches, binaries, blocks, enumerate_lists, extend, offsets_of, run_offsets
 from starloom.llm.bloom import COUNT_OF_LEVEL, build_shard, read_levels, shard_of
 from starloom.llm.documents import keyed_texts, settle, whole_text
-from starloom.llm.unigrams import END, token_hashes
+from starloom.llm.unigrams import token_hashes
 
 # Text that is counted or looked up together, so that a common n-gram is one entry per block rather than a hot key.
 _BLOCK_BYTES = 1 << 22
