@@ -17,9 +17,8 @@ from pyspark.sql.types import ArrayType
 from starloom.llm.documents import let, settle
 from starloom.session import shuffle_partitions
 
-# Together these bound the sample at two million keys.
-_SAMPLES_PER_RANGE, _MOST_RANGES = 16, 1 << 17
-_FEWEST_ROWS_PER_RANGE = 128
+_SAMPLES_PER_RANGE, _MOST_SAMPLES = 128, 1 << 21
+_MOST_RANGES = 1 << 17
 
 
 def long_array(values: Iterable[int]) -> Column:
@@ -46,9 +45,10 @@ def with_range(rows: DataFrame, key: Column) -> tuple[DataFrame, int]:
     The sample only decides how evenly the ranges are filled.
     """
     total = rows.count()
-    wanted = min(shuffle_partitions(rows.sparkSession), total // _FEWEST_ROWS_PER_RANGE, _MOST_RANGES)
-    sample = rows.sample(wanted * _SAMPLES_PER_RANGE / max(total, 1), seed=0).select(key.alias("key"))
-    chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % _SAMPLES_PER_RANGE == 0)
+    wanted = min(shuffle_partitions(rows.sparkSession), total // _SAMPLES_PER_RANGE, _MOST_RANGES)
+    spacing = min(_SAMPLES_PER_RANGE, _MOST_SAMPLES // max(wanted, 1))
+    sample = rows.sample(wanted * spacing / max(total, 1), seed=0).select(key.alias("key"))
+    chosen = F.filter(F.sort_array(F.collect_list("key")), lambda _, place: (place + 1) % spacing == 0)
     text, count = sample.agg(chosen.alias("keys")).select(F.to_json("keys"), F.size("keys")).first()
     splitters = F.from_json(F.lit(text), ArrayType(sample.schema["key"].dataType))
     return rows.withColumn("range", bisect(splitters, count, key)), count + 1
