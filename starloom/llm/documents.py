@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from starloom.scratch import pin
 
@@ -40,7 +41,9 @@ def row_key(docs: DataFrame) -> Column:
     """
     others = [f"`{name.replace('`', '``')}`" for name in docs.columns if name != "text"]
     row_hash = F.xxhash64("text", F.to_json(F.struct(F.isnull("text"), *others)))
-    return F.struct("doc_id", row_hash.alias("row_hash")).alias("row_key")
+    # This is the type that the key has once it is stored. With any other, a join would cast it and shuffle again.
+    as_stored = StructType().add("doc_id", docs.schema["doc_id"].dataType).add("row_hash", "long")
+    return F.struct("doc_id", row_hash).cast(as_stored).alias("row_key")
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -6,9 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starloom.llm import queries
+from starloom.llm.documents import read_table, row_key, rows_for, settle
 from starloom.llm.exact_dedup import drop_exact_duplicates, duplicate_groups
 from tests.llm.support import documents, odd_rows, sql_rows
-from tests.support import bag
+from tests.support import bag, plan_of
 
 
 def expected_groups(rows, pick):
@@ -47,5 +48,10 @@ def test_dropping_keeps_whole_rows_and_can_normalise(spark):
     assert bag(kept) == bag(docs.where("NOT doc_id <=> 3").distinct())
 
 
+def test_fetching_the_kept_rows_shuffles_them_once(spark, sample_dir, cluster_like):
+    docs = read_table(spark, sample_dir, "documents")
+    assert plan_of(rows_for(docs, settle(docs.select(row_key(docs)), "keys"))).count("Exchange") == 2
+
+
 def test_no_rows(spark):
     assert drop_exact_duplicates(documents(spark, [])).count() == 0
