@@ -6,7 +6,7 @@ pairs of groups are filtered, and only then are their members paired and verifie
 
 Only the connected components are wanted, so the join runs twice to avoid all pairs within a crowd of near copies. First
 each group meets one typical set per prefix shingle, which is linear and connects most of a crowd. Then all remaining
-candidates are tried, except those that are already connected.
+candidates are tried, except those that are already connected. A crowded shingle or group is cut into tiles for that.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from starloom.llm.documents import keyed_texts, rows_for, settle
 from starloom.llm.shingles import screen, whole_sets
+from starloom.llm.tiles import tiled_join
 from starloom.operators.components import connected_components, replace_by_root
 from starloom.operators.joins import enrich
 from starloom.scratch import release, temporary_pins
@@ -85,7 +86,7 @@ def _distinct_sets(sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """For each `node` that can still link: its `group`, `size` and `prefix`, and its `shared` shingles' `bitmap`.
+    """For each `node` that can still link: `group`, `size`, `prefix`, and its `shared` shingles' `bitmap` and hash.
 
     A shingle that no other set holds is the rarest and takes a place in the prefix, but can't match and isn't listed.
     So near copies that differ in words of their own still fall into one group.
@@ -105,8 +106,9 @@ def _with_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     )
 
     length = (F.col("shared") - F.expr(f"({percent} * size + 99) div 100") + 1).cast("int")
-    members = ordered.where(length > 0).withColumn("prefix", F.slice("ordered", 1, length)).drop("ordered")
-    return members.withColumn("group", F.xxhash64("size", "prefix"))
+    members = ordered.where(length > 0).withColumn("prefix", F.slice("ordered", 1, length))
+    hashes = {"group": F.xxhash64("size", "prefix"), "shared_hash": F.xxhash64("ordered")}
+    return members.withColumns(hashes).drop("ordered")
 
 
 def _postings(members: DataFrame, *unit: str) -> DataFrame:
@@ -158,25 +160,64 @@ def _pairs_with_typical_sets(members: DataFrame, percent: int) -> DataFrame:
 
 
 def _pairs_across_parts(members: DataFrame, percent: int) -> DataFrame:
-    """All candidates whose sets lie in different parts. A shingle's largest part is only probed, and never probes."""
-    postings = settle(_postings(members, "group", "part"), "postings")
-    weights = postings.groupBy("shingle", "part").agg(F.sum("members").alias("members"))
-    largest = F.max(F.struct("members", "part"))["part"].alias("largest")
-    contested = weights.groupBy("shingle").agg(largest, F.count("*").alias("parts")).where("parts > 1")
-    entry = F.struct("group", "part", "left", "size", (F.col("part") == F.col("largest")).alias("in_largest"))
-    entries = enrich(postings, contested, "shingle", "shingle", ["largest"]).where(F.isnotnull("largest"))
-    entries = settle(entries.select("shingle", entry.alias("other")), "postings")
+    """All candidates whose sets lie in different parts. The members of one group and part are filtered as a `unit`.
 
-    one, other = F.col("one"), F.col("other")
-    probes = entries.where(~other["in_largest"]).withColumnRenamed("other", "one")
-    met = probes.join(entries, "shingle").where(other["in_largest"] | (one["part"] < other["part"]))
-    group_pairs = met.where(_positions_allow(one, other, percent)).select(
-        F.struct("one.group", "one.part").alias("unit"), F.struct("other.group", "other.part").alias("other_unit")
+    Sets of one size that differ only in shingles of their own have the same links, so one of them stands for its part.
+    """
+    members = members.dropDuplicates(["part", "group", "shared_hash"]).withColumn("unit", F.xxhash64("group", "part"))
+    members = settle(members, "prefixes")
+    unit_pairs = settle(_unit_pairs(_contested_postings(members, percent), percent), "group-pairs")
+
+    summaries = members.select("unit", _summary("part"))
+    expanded = tiled_join(unit_pairs, summaries.toDF("unit", "one"), "unit", "other_unit", "one.node")
+    pairs = tiled_join(expanded, summaries.toDF("other_unit", "other"), "other_unit", "one.node", "other.node")
+    return pairs.where(_bitmaps_allow(F.col("one"), F.col("other"), percent))
+
+
+def _can_be_smaller(percent: int) -> Column:
+    """Whether a posting has enough shingles left for a partner of its own size, and so perhaps for a larger one."""
+    return _enough(F.col("left"), F.col("size"), F.col("size"), percent)
+
+
+def _contested_postings(members: DataFrame, percent: int) -> DataFrame:
+    """The postings of shingles that could link two parts, with the `largest` of those and their leader's `bitmap`.
+
+    Documents that fill one template with too many words of their own end here: none can be the smaller of a pair.
+    """
+    postings = settle(_postings(members, "unit", "part"), "postings")
+    parts = postings.groupBy("shingle", "part").agg(
+        F.count("*").alias("units"), F.bool_or(_can_be_smaller(percent)).alias("open")
+    )
+    shingles = parts.groupBy("shingle").agg(
+        F.max(F.struct("units", "part"))["part"].alias("largest"),
+        ((F.count("*") > 1) & F.bool_or("open")).alias("contested"),
     )
+    marked = enrich(postings, shingles.where("contested"), "shingle", "shingle", ["largest"])
+    # A leader has no more postings than its prefix is long, so none is hot.
+    contested = enrich(marked.where(F.isnotnull("largest")), members, "leader", "node", ["bitmap"], hot={})
+    return settle(contested, "postings")
+
+
+def _unit_pairs(postings: DataFrame, percent: int) -> DataFrame:
+    """Each `unit` and no smaller `other_unit` of another part that share a prefix shingle and pass the filters.
 
-    summaries = members.select(F.struct("group", "part"), _summary("part"))
-    expanded = group_pairs.distinct().join(summaries.toDF("unit", "one"), "unit")
-    return expanded.join(summaries.toDF("other_unit", "other"), "other_unit").where(_bitmaps_allow(one, other, percent))
+    A shingle has two meetings: one with its largest part, which that part itself stays away from, and one with the rest.
+    """
+    posting = F.struct("unit", "part", "members", "left", "size", "shared", "bitmap")
+    in_largest = F.col("part") == F.col("largest")
+    visited = F.explode(F.array_distinct(F.array(F.lit(False), ~in_largest)))
+    meeting = F.xxhash64("shingle", "with_largest").alias("meeting")
+    hosts = postings.where(_can_be_smaller(percent)).withColumn("with_largest", in_largest)
+    guests = postings.withColumn("with_largest", visited)
+    hosts, guests = hosts.select(meeting, posting.alias("one")), guests.select(meeting, posting.alias("other"))
+    met = tiled_join(hosts, guests, "meeting", "one.unit", "other.unit")
+
+    one, other = F.col("one"), F.col("other")
+    in_order = (one["size"] < other["size"]) | (one["size"] == other["size"]) & (one["part"] < other["part"])
+    close = met.where((one["part"] != other["part"]) & in_order & _positions_allow(one, other, percent))
+    # A leader's bitmap speaks for its unit only if it is the sole member.
+    close = close.where((one["members"] + other["members"] > 2) | _bitmaps_allow(one, other, percent))
+    return close.select("one.unit", other["unit"].alias("other_unit")).distinct()
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

@@ -68,6 +68,19 @@ def test_drifting_and_odd_texts(spark, width, percent):
     assert bag(groups.select("doc_id", "n_shingles", "component_id")) == bag(expected_components(rows, width, percent))
 
 
+def test_crowds_that_fill_one_template(spark, cluster_like):
+    """Slots from a small vocabulary put hundreds of groups behind each prefix shingle, and few of them link."""
+    chance = random.Random(0)
+    form, letter = " ".join(f"f{n}" for n in range(20)), " ".join(f"l{n}" for n in range(100))
+    texts = [" ".join([form, *[f"s{slot}v{chance.randrange(2)}" for slot in range(14)]]) for _ in range(900)]
+    texts += [" ".join([letter, *[f"own{n}x{word}" for word in range(4 + n % 9)]]) for n in range(300)]
+    rows = list(enumerate(texts))
+    expected = list(expected_components(rows, 1, 90))
+    assert 300 < len({component for *_, component in expected}) < 900
+    groups = similar_groups(documents(spark, rows), 1, 90)
+    assert bag(groups.select("doc_id", "n_shingles", "component_id")) == bag(expected)
+
+
 def test_the_threshold_is_inclusive(spark, cluster_like):
     def numbers(first, count):
         return " ".join(map(str, range(first, first + count)))
