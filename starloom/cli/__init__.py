@@ -86,6 +86,9 @@ def _parser() -> argparse.ArgumentParser:
     add("superseded", commands.superseded, stored).add_argument("--keep-versions", type=int, default=2)
     add("sql", commands.sql, stored, result).add_argument("statement")
 
+    erase = add("erase", commands.erase, stored, clock, silver)
+    erase.add_argument("--cutoff", type=date.fromisoformat, required=True, help="who was active from this day on stays")
+
     report = add("report", commands.report, stored, star, result)
     report.add_argument("name", choices=REPORTS, metavar="name", help=", ".join(REPORTS))
     report.add_argument("--today", type=date.fromisoformat, default=date.today(), help="also the cutoff of a model")

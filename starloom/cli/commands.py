@@ -10,6 +10,7 @@ from starloom.cli.listings import REPORTS, STREAMS, Inputs, ready_made_queries
 from starloom.incremental.revisions import compact_tables
 from starloom.incremental.star import IncrementalStar
 from starloom.jobs import loads
+from starloom.jobs.erasure import erase_inactive
 from starloom.jobs.export import export_star, read_star
 from starloom.jobs.merges import merge_delivery
 from starloom.jobs.warehouse import Warehouse
@@ -107,6 +108,15 @@ def superseded(spark: SparkSession, arguments: Namespace) -> None:
             print(folder)
 
 
+def erase(spark: SparkSession, arguments: Namespace) -> int:
+    """Erase long-inactive customers. Print the folders of earlier loads that still hold them, and fail while any do."""
+    options = loads.LoadOptions(forgiving=arguments.forgiving)
+    remaining = erase_inactive(_warehouse(spark, arguments), arguments.cutoff, arguments.loaded_at, options)
+    for folder in remaining:
+        print(folder)
+    return 1 if remaining else 0
+
+
 def sql(spark: SparkSession, arguments: Namespace) -> None:
     """Run SQL on the bronze, silver and gold schemas."""
     warehouse = _warehouse(spark, arguments)

@@ -7,3 +7,5 @@ from datetime import datetime
 
 LOAD_TIME = datetime(2025, 6, 15, 12)
 TODAY = LOAD_TIME.date()
+# Customers are kept for three years after their last record or order.
+RETENTION_CUTOFF = TODAY.replace(year=TODAY.year - 3)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starloom.clock import TODAY
 from starloom.incremental import history, restatement
+from starloom.incremental.compaction import compact_merged_tables
 from starloom.incremental.customers import CustomerTable
 from starloom.incremental.keys import KeyedSales, customer_keys, product_keys
 from starloom.incremental.products import ProductHistory, apply_corrections
@@ -59,6 +60,16 @@ def update_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return _merged_sales(spark, data_dir, with_summary=True).summary()
 
 
+def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and files of the merged customers, products and sales, after a compaction that keeps no earlier state."""
+    extracts, store = read_extracts(spark, data_dir), scratch_tables(spark)
+    tables = {CUSTOMERS: CustomerTable(store), PRODUCTS: ProductHistory(store), SALES: SalesTable(store)}
+    for feed, table in tables.items():
+        table.load(extracts[feed])
+        table.merge(extracts[DELTAS[feed]])
+    return compact_merged_tables(TableSet(spark, store.root))
+
+
 def merge_star(spark: SparkSession, data_dir: str, today: date = TODAY) -> DataFrame:
     """Each sale, with its lasting keys and what they lead to, after a stored star has taken in the next extract."""
     star = IncrementalStar(_merged_star(spark, data_dir, today)).read()

@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import enrich
 from starloom.operators.skew import PLACE_IN_FILE
+from starloom.session import input_bytes
 from starloom.sources.snapshots import Change, Snapshot, TableSet
 
+# The stored bytes that a compaction combines into one file.
+_FILE_BYTES = 1 << 28
+
 
 def start_revisions(change: Change, name: str, rows: DataFrame, key: str) -> None:
     """Make `rows` the whole table. `key` is SQL for a value that is never null; any number of rows may share it."""
@@ -55,7 +59,8 @@ def compact_tables(store: TableSet) -> None:
             store.compact(name)
         elif store.current().tables[_replaced(name)].folders:
             with store.change() as change:
-                change.replace(name, read_revised(change, name).hint("rebalance"))
+                files = input_bytes(change.read(name)) // _FILE_BYTES + 1
+                change.replace(name, read_revised(change, name).repartition(files))
                 change.create(_replaced(name), change.tables[_replaced(name)].columns)
 
 

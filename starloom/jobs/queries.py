@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.clock import LOAD_TIME
+from starloom.clock import LOAD_TIME, RETENTION_CUTOFF
 from starloom.jobs import export, loads, records
 from starloom.jobs.deliveries import load_deliveries
+from starloom.jobs.erasure import erase_inactive
 from starloom.jobs.quarantine import load_sales_with_quarantine
 from starloom.jobs.warehouse import scratch_warehouse
 from starloom.operators.rows import with_load_timestamp
 from starloom.plans.extracts import silver_of, star_of
+from starloom.scratch import pin
 from starloom.sources import catalog
 from starloom.sources.feeds import (
     CATEGORIES,
@@ -149,6 +151,19 @@ def export_star(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.yearly_coverage(export.read_star(target))
 
 
+def erase_inactive_customers(
+    spark: SparkSession, data_dir: str, cutoff: date = RETENTION_CUTOFF, loaded_at: datetime = LOAD_TIME
+) -> DataFrame:
+    """Load a warehouse, erase its long-inactive customers, and give each table's control totals and earlier rows."""
+    warehouse, extracts = scratch_warehouse(spark), read_extracts(spark, data_dir)
+    warehouse.bronze.full_refresh({feed: extracts[feed] for feed in FEEDS})
+    loads.load_silver(warehouse, loaded_at)
+    warehouse.publish_gold_views()
+    before = pin(warehouse.row_counts("bronze", "silver", "gold"), "row-counts")
+    erase_inactive(warehouse, cutoff, loaded_at)
+    return before.withColumnRenamed("row_count", "rows_before").join(warehouse.control_totals(), ["layer", "table_name"])
+
+
 def _reload_silver_table(spark: SparkSession, data_dir: str, feed: str, loaded_at: datetime) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     cleansed = silver_of(spark, data_dir, loaded_at.date())[feed]

@@ -16,6 +16,8 @@ from starloom.sources.catalog import Layer, create_schema, describe_tables, scan
 from starloom.sources.feeds import BRONZE_COLUMNS, FEEDS, SALES, SILVER_COLUMNS
 from starloom.sources.snapshots import TableSet
 
+_TABLES = {"bronze": FEEDS, "silver": FEEDS, "gold": GOLD_VIEWS}
+
 
 class Warehouse:
     """Everything durable lies under `root`; the catalog only points there, and `attach` restores it.
@@ -68,12 +70,12 @@ class Warehouse:
         return scan_table(self.spark, self.schema(layer), name)
 
     def row_counts(self, *layers: str) -> DataFrame:
-        """The rows that each table of bronze or silver has now. Later loads don't alter the result."""
+        """The rows that each table or view of these layers has now. Later loads don't alter the result."""
         return union_all(
             [
-                self.scan(layer, feed).selectExpr(f"'{layer}' layer", f"'{feed}' table_name", "count(*) row_count")
+                self.scan(layer, name).selectExpr(f"'{layer}' layer", f"'{name}' table_name", "count(*) row_count")
                 for layer in layers
-                for feed in FEEDS
+                for name in _TABLES[layer]
             ]
         )
 
@@ -105,7 +107,7 @@ class Warehouse:
                 table_totals(self.scan(layer, name), amounts.get(name)).select(
                     F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*"
                 )
-                for layer, names in {"bronze": FEEDS, "silver": FEEDS, "gold": GOLD_VIEWS}.items()
+                for layer, names in _TABLES.items()
                 for name in names
             ]
         )

@@ -30,6 +30,9 @@ from starloom.sources.feeds import Columns, ddl
 
 PartitionValue = int | date | None
 
+# The data folders that this process has written. It deletes no others.
+_OWN_FOLDERS: set[str] = set()
+
 
 class NotStoredError(LookupError):
     """A table was asked for before the job that stores it has run."""
@@ -130,6 +133,7 @@ class Change(Snapshot):
         else:
             rows.write.parquet(str(target))
             folders = [load]
+        _OWN_FOLDERS.update([f"{self.root}/{name}/{folder}" for folder in folders])
         self.tables[name] = StoredTable(table.columns, [*table.folders, *folders], table.partition_by)
 
 
@@ -175,16 +179,25 @@ class TableSet:
                 change.replace_folders(name, rows, scattered)
 
     def superseded_folders(self, keep_versions: int = 2) -> list[str]:
-        """The data folders that only versions older than the last `keep_versions` use.
-
-        Nothing here deletes published data. When it is safe to is for the warehouse's retention policy to say.
-        """
+        """The data folders still on storage that only versions older than the last `keep_versions` use."""
         kept, superseded = set(), set()
         for age, version in enumerate(range(self.current().version, 0, -1)):
             tables = self.at(version).tables
             folders = {f"{self.root}/{name}/{folder}" for name, table in tables.items() for folder in table.folders}
             (kept if age < max(keep_versions, 1) else superseded).update(folders)
-        return sorted(superseded - kept)
+        return [folder for folder in sorted(superseded - kept) if SharedPath(self.spark, folder).exists()]
+
+    def discard_superseded(self, keep_versions: int = 2) -> list[str]:
+        """Delete the superseded folders that this process wrote. Readers of those versions must have finished.
+
+        Returns the others, which are for the warehouse's retention policy to remove.
+        """
+        superseded = self.superseded_folders(keep_versions)
+        own = _OWN_FOLDERS.intersection(superseded)
+        for folder in own:
+            SharedPath(self.spark, folder).remove()
+            _OWN_FOLDERS.discard(folder)
+        return [folder for folder in superseded if folder not in own]
 
     @contextmanager
     def change(self) -> Iterator[Change]:
