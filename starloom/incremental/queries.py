@@ -61,7 +61,7 @@ def update_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def compact_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and files of the merged customers, products and sales, after a compaction that keeps no earlier state."""
+    """The rows and files of the merged customers, products and sales, once compacted to their newest state alone."""
     extracts, store = read_extracts(spark, data_dir), scratch_tables(spark)
     tables = {CUSTOMERS: CustomerTable(store), PRODUCTS: ProductHistory(store), SALES: SalesTable(store)}
     for feed, table in tables.items():

@@ -161,7 +161,8 @@ def erase_inactive_customers(
     warehouse.publish_gold_views()
     before = pin(warehouse.row_counts("bronze", "silver", "gold"), "row-counts")
     erase_inactive(warehouse, cutoff, loaded_at)
-    return before.withColumnRenamed("row_count", "rows_before").join(warehouse.control_totals(), ["layer", "table_name"])
+    after = warehouse.control_totals()
+    return before.withColumnRenamed("row_count", "rows_before").join(after, ["layer", "table_name"])
 
 
 def _reload_silver_table(spark: SparkSession, data_dir: str, feed: str, loaded_at: datetime) -> DataFrame:

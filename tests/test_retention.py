@@ -84,11 +84,12 @@ def test_an_erasure_equals_a_fresh_load_of_what_is_retained(spark, sample_dir):
 
 def test_a_stopped_erasure_is_finished_and_leaves_no_copy(spark, warehouse, monkeypatch):
     # Made-up people: 1 and 2 have expired, 3 shares the number of 2, 4 has no date, and 5 ordered on the cutoff.
-    old = date(2020, 1, 1)
-    people = [(1, "A", old), (None, "A", None), (2, "B", old), (3, "B", RETENTION_CUTOFF), (4, "C", None), (5, "D", old)]
+    old, recent = date(2020, 1, 1), RETENTION_CUTOFF
+    people = [(1, "A", old), (None, "A", None), (2, "B", old), (3, "B", recent), (4, "C", None), (5, "D", old)]
+    orders = [(1, 20220614), (5, 20220615), (9, 20200101)]
     rows = {
         CUSTOMERS: [(cst_id, key, "Ann", "Lee", "S", "F", saved) for cst_id, key, saved in [*people, (None, "B", old)]],
-        SALES: [("SO1", "P", buyer, day, 0, 0, 5, 1, 5) for buyer, day in [(1, 20220614), (5, 20220615), (9, 20200101)]],
+        SALES: [("SO1", "P", buyer, day, 0, 0, 5, 1, 5) for buyer, day in orders],
         DEMOGRAPHICS: [(cid, old, "F") for cid in ("NASA", "A", "nasA", "B", None)],
         LOCATIONS: [(cid, "DE") for cid in ("-A-", "a", "B")],
     }
