@@ -201,7 +201,7 @@ def _contested_postings(members: DataFrame, percent: int) -> DataFrame:
 def _unit_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each `unit` and no smaller `other_unit` of another part that share a prefix shingle and pass the filters.
 
-    A shingle has two meetings: one with its largest part, which that part itself stays away from, and one with the rest.
+    A shingle has two meetings: one hosted by its largest part, which is no guest there, and one by the other parts.
     """
     posting = F.struct("unit", "part", "members", "left", "size", "shared", "bitmap")
     in_largest = F.col("part") == F.col("largest")

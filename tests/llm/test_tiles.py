@@ -18,7 +18,8 @@ def test_every_pair_is_made_once(spark, tile_rows):
 
 
 def test_no_task_makes_most_pairs_of_a_key(spark):
-    left, right = [spark.range(1000, numPartitions=1).selectExpr("id div 1000 AS key", f"id AS {name}") for name in "ab"]
+    numbers = spark.range(1000, numPartitions=1)
+    left, right = [numbers.selectExpr("id div 1000 AS key", f"id AS {name}") for name in "ab"]
     joined = tiled_join(left, right, "key", "a", "b", tile_rows=50)
     pairs = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(pairs) == 1000**2 and max(pairs) < sum(pairs) / 4
