@@ -51,12 +51,6 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key(docs), whole_text().alias("text"))
 
 
-def rows_for(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """For each row of `chosen`, the unchanged row of `docs` that its `row_key` names."""
-    distinct = docs.select(row_key(docs), F.struct("*").alias("row")).dropDuplicates(["row_key"])
-    return distinct.join(chosen.select("row_key"), "row_key").select("row.*")
-
-
 def settle(rows: DataFrame, label: str) -> DataFrame:
     """Pin `rows`, and have Spark free the shuffle files behind them at once rather than at some garbage collection.
 

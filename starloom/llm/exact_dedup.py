@@ -15,7 +15,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import row_key, rows_for, settle, whole_text
+from starloom.llm.decisions import rows_for
+from starloom.llm.documents import row_key, settle, whole_text
 from starloom.llm.ranges import with_range
 
 Keep = Literal["smallest", "largest"]
@@ -59,7 +60,7 @@ def duplicate_groups(
 
 def drop_exact_duplicates(docs: DataFrame, keep: Keep = "smallest", normalise: Normaliser | None = None) -> DataFrame:
     """The rows that `duplicate_groups` keeps, with all their columns unchanged."""
-    return rows_for(docs, duplicate_groups(docs, keep, normalise).where("kept"))
+    return rows_for(docs, duplicate_groups(docs, keep, normalise), F.col("kept"))
 
 
 def _runs_of_equals(texts: DataFrame, preferred: Callable[[str], Column]) -> DataFrame:

@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import let, row_key, rows_for, settle, whole_text
+from starloom.llm.decisions import rows_for
+from starloom.llm.documents import let, row_key, settle, whole_text
 from starloom.llm.ngram_ratio import NgramRatio, mean_log_ratio
 from starloom.llm.ranges import prefix_sums
 from starloom.scratch import release
@@ -46,7 +47,7 @@ def importance_sample(
 
 def resample(docs: DataFrame, model: NgramRatio, k: int | None = None, seed: int = 0) -> DataFrame:
     """The rows that `importance_sample` keeps, with all their columns unchanged."""
-    return rows_for(docs, importance_sample(docs, model, k, seed=seed).where("kept"))
+    return rows_for(docs, importance_sample(docs, model, k, seed=seed), F.col("kept"))
 
 
 def _gumbel(bits: Column) -> Column:

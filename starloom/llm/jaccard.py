@@ -17,7 +17,8 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import keyed_texts, rows_for, settle
+from starloom.llm.decisions import rows_for
+from starloom.llm.documents import keyed_texts, settle
 from starloom.llm.shingles import screen, whole_sets
 from starloom.llm.tiles import tiled_join
 from starloom.operators.components import connected_components, replace_by_root
@@ -55,7 +56,7 @@ def similar_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The rows that `similar_groups` keeps, with all their columns unchanged."""
-    return rows_for(docs, similar_groups(docs, shingle_words, percent).where("kept"))
+    return rows_for(docs, similar_groups(docs, shingle_words, percent), F.col("kept"))
 
 
 def _components(texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:

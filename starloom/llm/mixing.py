@@ -16,7 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm.documents import WORD, row_key, rows_for, settle, whole_text
+from starloom.llm.decisions import rows_for
+from starloom.llm.documents import WORD, row_key, settle, whole_text
 from starloom.llm.ranges import bisect, long_array, prefix_sums
 from starloom.scratch import release
 from starloom.session import local_frame
@@ -49,8 +50,7 @@ class Mix:
 
         Only the last document of each source can be taken in part.
         """
-        passes = self.pieces.groupBy("position", "epoch").agg(F.sum("length").alias("taken"))
-        return rows_for(docs, self.documents.join(passes, "position").where(2 * F.col("taken") >= F.col("size")))
+        return rows_for(docs, self.usage(), F.round(F.try_divide("taken", "size")))
 
 
 def mix_sources(
