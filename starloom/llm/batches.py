@@ -6,6 +6,7 @@ Lists of different lengths are held as one flat array and `offsets`: list i runs
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +46,13 @@ def blocks(batches: Batches, column: str, size: int = 1 << 21) -> Iterator[pa.Re
             yield from (batch[start:stop] for start, stop in zip(bounds, bounds[1:]))
 
 
+def groups(batches: Batches, column: str) -> Iterator[pa.RecordBatch]:
+    """One batch for each run of rows that have the same number in `column`."""
+    runs = (batch[start:stop] for batch in batches for start, stop in pairwise(run_offsets(batch[column].to_numpy())))
+    for _, parts in groupby(runs, lambda run: run[column][0].as_py()):
+        yield pa.concat_batches(list(parts))
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 

@@ -12,11 +12,22 @@ from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructField, StructType
-
-from starloom.llm.batches import Batches, binaries, blocks, enumerate_lists, extend, offsets_of, run_offsets
+from pyspark.sql.types import StructType
+
+from starloom.llm.batches import (
+    Batches,
+    binaries,
+    blocks,
+    byte_view,
+    enumerate_lists,
+    extend,
+    groups,
+    offsets_of,
+    run_offsets,
+)
 from starloom.llm.bloom import COUNT_OF_LEVEL, build_shard, read_levels, shard_of
 from starloom.llm.documents import keyed_texts, settle, whole_text
 from starloom.llm.unigrams import token_hashes
@@ -166,49 +177,56 @@ def _score_by_broadcast(texts: DataFrame, model: BloomModel, scorer: _Scorer) ->
 
 
 def _score_at_shards(texts: DataFrame, model: BloomModel, scorer: _Scorer) -> DataFrame:
-    """Each block of documents asks every shard once, and gets the answers back in the order of its sorted keys."""
-    shard_count = model.shard_count
+    """Each block of documents asks every shard once, and gets the answers back in the order of its sorted keys.
 
-    def bundle(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for block in blocks(batches, "text", _BLOCK_BYTES):
-            columns = {name: pa.ListArray.from_arrays([0, len(block)], block[name]) for name in ("row_key", "text")}
-            yield pa.record_batch(columns)
+    A block is only a number on its documents. Parquet and Spark buffer by counts of rows, so with a whole block in one
+    row a task would hold all of its text several times over.
+    """
+    shard_count = model.shard_count
 
-    def grams_of(batch: pa.RecordBatch, row: int) -> _Grams:
-        return _Grams(*token_hashes(batch["text"][row].values), scorer.order)
+    def number(batches: Batches) -> Iterator[pa.RecordBatch]:
+        for index, block in enumerate(blocks(batches, "data", _BLOCK_BYTES), TaskContext.get().partitionId() << 32):
+            yield block.append_column("block", pa.array(np.full(len(block), index)))
 
     def ask(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row, block in enumerate(batch["block"].to_pylist()):
-                parcels = _by_shard(grams_of(batch, row).distinct()[0], shard_count)
-                yield parcels.append_column("block", pa.array(np.full(len(parcels), block)))
+        for block in groups(batches, "block"):
+            keys = np.sort(np.concatenate(_Grams(*token_hashes(block["data"]), scorer.order).keys))
+            parcels = _by_shard(keys[run_offsets(keys)[:-1]], shard_count)
+            for name in ("block", "row"):
+                parcels = parcels.append_column(name, pa.repeat(block[name][0], len(parcels)))
+            yield parcels
 
     def answer(batches: Batches) -> Iterator[pa.RecordBatch]:
         words = np.zeros(0, np.uint64)
-        for row in _rows(batches, "keys"):
-            values = np.frombuffer(row.pop("keys"), np.uint64)
-            if row["block"] is None:
-                words = values
-            else:
-                levels = read_levels(words, np.array([0, len(words)]), values)
-                yield pa.RecordBatch.from_pylist([row | {"levels": levels.tobytes()}])
+        for asked in blocks(batches, "keys"):
+            if asked["block"].null_count:
+                words, asked = np.frombuffer(asked["keys"][0].as_py(), np.uint64), asked[1:]
+            if len(asked):
+                keys, offsets = byte_view(asked["keys"])
+                levels = read_levels(words, np.array([0, len(words)]), keys.view(np.uint64))
+                yield asked.drop_columns("keys").append_column("data", binaries(levels, offsets // 8))
 
     def score(batches: Batches) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(len(batch)):
-                grams, levels = grams_of(batch, row), np.frombuffer(b"".join(batch["levels"][row].as_py()), np.uint8)
-                yield scorer.scores(batch["row_key"][row].values, grams, levels[grams.distinct()[1]])
-
-    lists = StructType([StructField(field.name, ArrayType(field.dataType)) for field in texts.schema])
-    bundles = settle(texts.mapInArrow(bundle, lists).withColumn("block", F.monotonically_increasing_id()), "blocks")
-    questions = bundles.select("block", "text").mapInArrow(ask, "shard long, keys binary, block long")
+        for block in groups(batches, "block"):
+            bounds = run_offsets(block["shard"].is_null().to_numpy(zero_copy_only=False))
+            for start, middle, stop in zip(bounds[::2], bounds[1::2], bounds[2::2]):
+                (levels, _), own = byte_view(block["data"][start:middle]), block[middle:stop]
+                grams = _Grams(*token_hashes(own["data"]), scorer.order)
+                yield scorer.scores(own["row_key"], grams, levels[grams.distinct()[1]])
+
+    raw = texts.select("row_key", F.col("text").cast("binary").alias("data"))
+    numbered = raw.mapInArrow(number, StructType([*raw.schema, *StructType.fromDDL("block long")]).toNullable())
+    numbered = settle(numbered.withColumn("row", F.monotonically_increasing_id()), "blocks")
+    questions = numbered.drop("row_key").mapInArrow(ask, "shard long, keys binary, block long, row long")
     # A shard's own words have no block, and so come before the questions in its task.
     stored = model.shards.select("shard", F.col("words").alias("keys"))
     meeting = questions.unionByName(stored, allowMissingColumns=True)
     meeting = meeting.repartitionById(shard_count, F.col("shard").cast("int")).sortWithinPartitions("block")
-    answers = meeting.mapInArrow(answer, "shard long, block long, levels binary").groupBy("block")
-    in_order = answers.agg(F.sort_array(F.collect_list(F.struct("shard", "levels")))["levels"].alias("levels"))
-    return bundles.join(in_order, "block").mapInArrow(score, _score_schema(texts))
+    answers = settle(meeting.mapInArrow(answer, "shard long, block long, row long, data binary"), "levels")
+    # A scan may cut a block in parts. Each asks under its first row, so its answers come just before its documents.
+    together = numbered.unionByName(answers, allowMissingColumns=True).repartition("block")
+    in_order = together.sortWithinPartitions("block", "row", F.asc_nulls_last("shard"))
+    return in_order.mapInArrow(score, _score_schema(texts))
 
 
 def _by_shard(keys: np.ndarray, shard_count: int, **values: np.ndarray) -> pa.RecordBatch:

@@ -13,7 +13,7 @@ from starloom.llm.bloom import COUNT_OF_LEVEL, build_shard, read_levels
 from starloom.llm.language_model import Smoothing, score_documents, train_bloom_model
 from starloom.llm.unigrams import unigram_scores
 from tests.llm.support import documents, odd_rows, prose, sample_rows, words_of
-from tests.support import bag
+from tests.support import bag, session_settings
 
 END = None
 
@@ -105,6 +105,22 @@ def test_a_filter_too_large_to_broadcast_gives_the_same_scores(spark, monkeypatc
     assert bag(score_documents(docs, model, max_broadcast_bytes=0)) == bag(score_documents(docs, model))
 
 
+def test_scoring_at_the_shards_stores_short_rows_and_survives_any_split(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "_SHARD_BYTES", 100_000)
+    docs = documents(spark, [(n, prose(n, 60)) for n in range(900)], partitions=1)
+    model = train_bloom_model(docs)
+    small = {"spark.sql.files.maxPartitionBytes": "32k", "spark.sql.execution.arrow.maxRecordsPerBatch": "700"}
+    spark.conf.set("parquet.block.size", "16384")
+    try:
+        with session_settings(spark, small):
+            scores = score_documents(docs, model, max_broadcast_bytes=0)
+            assert bag(scores) == bag(score_documents(docs, model))
+    finally:
+        spark.conf.unset("parquet.block.size")
+    for table in {file.rpartition("/")[0] for file in scores.inputFiles()}:
+        assert spark.read.parquet(table).selectExpr("max(length(to_json(struct(*))))").first()[0] < 20_000
+
+
 def test_no_rows(spark):
     nothing, docs = documents(spark, []), documents(spark, [(1, "a b")])
     model = train_bloom_model(nothing)
