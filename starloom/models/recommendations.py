@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import whole_quotient
 from starloom.operators.joins import enrich
 from starloom.operators.numbering import assign_surrogate_key
 from starloom.operators.rows import drop_null_keys, union_all
@@ -23,6 +24,8 @@ from starloom.scratch import pin, release
 _COMMON_WEIGHT = 0.3
 # The purchases of a larger account, such as a reseller's, count less each, so that it can't make a taste by itself.
 _ORDINARY_HISTORY = 20
+# The places of a list whose ownership one number holds, a bit for each.
+_PAGE_PLACES = 32
 
 
 def product_recommendations(
@@ -51,7 +54,9 @@ def unbought_best_sellers(sales: DataFrame, cutoff: date, count: int = 10) -> Da
     """The same lists without a model: the products with the most buyers that each customer hadn't bought."""
     purchases, taste = _Purchases(sales, cutoff), F.lit(0).alias("taste")
     scores = purchases.products.select("item", taste, F.col("buyers").cast("double").alias("score"))
-    return _first_unowned(purchases, purchases.owned.select("customer_id", taste).distinct(), scores, count)
+    # Unless they are stored, Spark merges these narrow rows into one task where they meet the larger purchases.
+    customers = pin(purchases.owned.select("customer_id", taste).distinct(), "buyers")
+    return _first_unowned(purchases, customers, scores, count)
 
 
 class _Purchases:
@@ -118,6 +123,7 @@ def _first_unowned(purchases: _Purchases, customers: DataFrame, scores: DataFram
     """Given each customer's `taste` and every item's `score` in every taste, each customer's best unowned products.
 
     Those lie within the first `count` places of the list, or within `count` after an owned item that is near the top.
+    Owned places are marked by the page, so most customers are a single row until their products are chosen.
     """
     products, taste, place = purchases.products.count(), F.col("taste").cast("long"), F.col("place")
     named = scores.join(purchases.products, "item").withColumn("unlikeliness", -F.col("score"))
@@ -130,13 +136,22 @@ def _first_unowned(purchases: _Purchases, customers: DataFrame, scores: DataFram
     near_top = owned.where(place < F.col("history") + count).select("customer_id", "taste", "place")
     # Every customer is taken to own place 0, which the head of the list follows.
     barred = union_all([near_top, customers.withColumn("place", F.lit(0))])
-    list_rank = F.row_number().over(Window.partitionBy("customer_id").orderBy("place"))
+    page, marks = F.col("page"), F.col("marks")
+    reached = F.sequence(*[whole_quotient(end, F.lit(_PAGE_PLACES)) for end in (place, place + count)])
+    mark = F.when(F.col("step") == 0, F.expr(f"shiftleft(1L, int(place % {_PAGE_PLACES}))")).otherwise(0)
+    on_page = F.sequence(page * _PAGE_PLACES, (page + 1) * _PAGE_PLACES - 1)
+    free = F.filter(on_page, lambda at: (F.bit_get(marks, (at % _PAGE_PLACES).cast("int")) == 0) & (at <= products))
+    first_free = F.slice(F.sort_array(F.flatten(F.collect_list(F.slice(free, 1, count)))), 1, count)
     chosen = (
-        barred.select("customer_id", "taste", F.posexplode(F.sequence(place, place + count)).alias("step", "place"))
-        .groupBy("customer_id", "taste", "place")
-        .agg(F.min("step").alias("step"))
-        .where((F.col("step") > 0) & (place <= products))
-        .select("customer_id", list_rank.alias("list_rank"), (taste * products + place).alias("entry"))
-        .where(F.col("list_rank") <= count)
+        barred.select("*", F.posexplode(reached).alias("step", "page"))
+        .groupBy("customer_id", "taste", "page")
+        .agg(F.bit_or(mark).alias("marks"))
+        .where(F.bit_count(marks) < _PAGE_PLACES)
+        .withColumn("page_rank", F.row_number().over(Window.partitionBy("customer_id").orderBy(page)))
+        .where(F.col("page_rank") <= count)
+        .groupBy("customer_id", "taste")
+        .agg(first_free.alias("places"))
+        .select("customer_id", "taste", F.posexplode("places").alias("index", "place"))
+        .select("customer_id", (F.col("index") + 1).alias("list_rank"), (taste * products + place).alias("entry"))
     )
     return enrich(pin(chosen, "recommended"), lists, "entry", "entry", ["product_number", "score"]).drop("entry")

@@ -39,10 +39,17 @@ class EventLog:
 
     def shuffled_rows(self) -> list[list[int]]:
         """For each stage, the rows that each of its tasks read from shuffles."""
-        self._events.waitUntilEmpty()
         stages = defaultdict(list)
+        for task in self._tasks():
+            stages[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
+        return list(stages.values())
+
+    def sent(self, unit: str) -> list[int]:
+        """The `Records` or `Bytes` that each task wrote to a shuffle."""
+        return [task["Task Metrics"]["Shuffle Write Metrics"][f"Shuffle {unit} Written"] for task in self._tasks()]
+
+    def _tasks(self) -> list[dict]:
+        self._events.waitUntilEmpty()
         with self._file.open("rb") as lines:
             lines.seek(self._start)
-            for task in [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]:
-                stages[task["Stage ID"]].append(task["Task Metrics"]["Shuffle Read Metrics"]["Total Records Read"])
-        return list(stages.values())
+            return [json.loads(line) for line in lines if line.startswith(b'{"Event":"SparkListenerTaskEnd"')]
