@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from starloom.functions.codes import UNKNOWN
 from starloom.functions.measures import default_if_null, total
 from starloom.operators.joins import enrich
-from starloom.operators.numbering import rank_from_top
+from starloom.operators.numbering import running_totals
 from starloom.operators.rows import drop_null_keys
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import HotKeys, find_hot_keys, is_among
 from starloom.scratch import pin
 
 # The ways in which an order can be unusual. Each is a column of the result.
@@ -35,10 +35,11 @@ def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataF
     The score is the Mahalanobis distance of the signals, which discounts those that usually rise together.
     """
     lines = drop_null_keys(sales, ["sls_ord_num"])
-    parts = pin(_parts(_compare_with_products(lines, _product_norms(lines, products))), "order-parts")
-    orders = pin(_orders(parts), "orders")
+    norms, hot = _product_norms(lines, products), find_hot_keys(lines, "sls_prd_key", "sls_ord_num")
+    orders = pin(_orders(_compare_with_products(lines, norms, hot), hot), "orders")
+    all_lines = norms.agg(total("lines")).first()[0]
     compared = _compare_with_habits(orders, _habits(orders, customers))
-    signals = compared.join(_mix_surprise(parts, orders), "sls_ord_num").select(
+    signals = compared.withColumn("mix_surprise", _mix_surprise(all_lines)).select(
         F.col("sls_ord_num").alias("order_number"),
         F.col("sls_cust_id").alias("customer_id"),
         F.col("sls_order_dt").alias("order_date"),
@@ -46,7 +47,7 @@ def sales_anomaly_scores(sales: DataFrame, products: DataFrame, customers: DataF
         "revenue",
         *SIGNALS,
     )
-    return rank_from_top(_with_distance(pin(signals, "signals")), [], "anomaly_score", "anomaly_rank")
+    return _ranked(pin(signals, "signals"))
 
 
 def _price_and_quantity() -> tuple[Column, Column]:
@@ -63,36 +64,53 @@ def _others_mean(all_sum: Column, all_count: Column, own: Column, prior: Column
 
 
 def _product_norms(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Each sold product's sums of prices and quantities, and its `category`."""
+    """Each sold product's sums of prices and quantities, its `lines`, `kind_no` and all lines `in_category`."""
     price, quantity = _price_and_quantity()
     norms = lines.groupBy("sls_prd_key").agg(
         F.sum(price).alias("price_sum"),
         F.count(price).alias("prices"),
         F.sum(quantity).alias("quantity_sum"),
         F.count(quantity).alias("quantities"),
+        F.count("*").alias("lines"),
     )
     categories = products.groupBy(F.col("product_number").alias("sls_prd_key")).agg(F.min("category").alias("category"))
-    return pin(norms.join(categories, "sls_prd_key", "left"), "product-norms")
+    # Unlike the category itself, its kind is never null and so can be looked up.
+    kind = F.coalesce(F.concat(F.lit("+"), "category"), F.lit("-"))
+    norms = pin(norms.join(categories, "sls_prd_key", "left").select(*norms.columns, kind.alias("kind")), "norms")
+    kinds = norms.groupBy("kind").agg(F.sum("lines").alias("in_category"))
+    # A number is shorter than a name on every line and order that carries it.
+    kinds = pin(kinds.withColumn("kind_no", F.monotonically_increasing_id()), "kinds")
+    return enrich(norms, kinds, "kind", "kind", ["kind_no", "in_category"]).drop("kind")
 
 
-def _compare_with_products(lines: DataFrame, norms: DataFrame) -> DataFrame:
-    """Add each line's `category`, `price_gap` and `quantity_gap`."""
+def _compare_with_products(lines: DataFrame, norms: DataFrame, hot: HotKeys) -> DataFrame:
+    """Add each line's `kind_no`, `in_category`, `price_gap` and `quantity_gap`."""
     price, quantity = _price_and_quantity()
     usual_price = _others_mean(F.col("price_sum"), F.col("prices"), price, prior=price, weight=0)
     usual_quantity = _others_mean(F.col("quantity_sum"), F.col("quantities"), quantity, np.arcsinh(1), _PRIOR_WEIGHT)
-    return enrich(lines, norms, "sls_prd_key", "sls_prd_key", norms.drop("sls_prd_key").columns).withColumns(
-        {"price_gap": F.abs(price - usual_price), "quantity_gap": F.abs(quantity - usual_quantity)}
-    )
+    compared = enrich(lines, norms, "sls_prd_key", "sls_prd_key", norms.drop("sls_prd_key").columns, hot=hot)
+    # A line without a product matches no norm, but counts among those without a category.
+    if keyless := norms.where(F.isnull("sls_prd_key")).select("kind_no", "in_category").collect():
+        compared = compared.fillna(keyless[0].asDict())
+    gaps = {"price_gap": F.abs(price - usual_price), "quantity_gap": F.abs(quantity - usual_quantity)}
+    return compared.withColumns(gaps)
 
 
-def _parts(lines: DataFrame) -> DataFrame:
-    """One row per order and category. The products without a category are one more."""
-    counted = lines.withColumns({"line_count": F.lit(1), "revenue": F.col("sls_sales")})
-    return counted.groupBy("sls_ord_num", "category").agg(*_summaries())
+def _orders(lines: DataFrame, hot: HotKeys) -> DataFrame:
+    """One row per order, whose `mix` has its lines in each category. The products without a category are one more.
 
+    An ordinary order is shuffled once for both groupings. A huge one is first totalled wherever its lines lie.
+    """
 
-def _orders(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("sls_ord_num").agg(*_summaries())
+    def summarize(rows: DataFrame) -> DataFrame:
+        counted = rows.withColumns({"line_count": F.lit(1), "revenue": F.col("sls_sales")})
+        parts = counted.groupBy("sls_ord_num", "kind_no", "in_category").agg(*_summaries())
+        mix = F.collect_list(F.struct("in_category", F.col("line_count").alias("lines"), "kind_no"))
+        return parts.groupBy("sls_ord_num").agg(*_summaries(), F.sort_array(mix).alias("mix"))
+
+    is_huge = is_among(F.col("sls_ord_num"), hot["sls_ord_num"])
+    ordinary = summarize(lines.where(~is_huge).repartition("sls_ord_num"))
+    return ordinary.union(summarize(lines.where(is_huge))) if hot["sls_ord_num"] else ordinary
 
 
 def _summaries() -> list[Column]:
@@ -104,14 +122,20 @@ def _summaries() -> list[Column]:
 
 
 def _habits(orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """Each buyer's sums over all of their orders, and the means of their country's orders."""
+    """Each buyer's sums over all of their orders, their lines `by_kind`, and the means of their country's orders."""
     value, size = _value_and_size()
     habits = orders.groupBy("sls_cust_id").agg(
         F.count("*").alias("orders"),
         F.sum(value).alias("value_sum"),
         F.sum(size).alias("size_sum"),
+        F.sum("line_count").alias("of_customer"),
     )
     countries = customers.groupBy(F.col("customer_id").alias("sls_cust_id")).agg(F.min("country").alias("country"))
+    parts = drop_null_keys(orders, ["sls_cust_id"]).select("sls_cust_id", F.inline("mix"))
+    kinds = parts.groupBy("sls_cust_id", "kind_no").agg(F.sum("lines").alias("lines"))
+    # The map can't outgrow the category list, however many orders a customer has.
+    by_kind = F.map_from_entries(F.collect_list(F.struct("kind_no", "lines"))).alias("by_kind")
+    habits = habits.join(kinds.groupBy("sls_cust_id").agg(by_kind), "sls_cust_id", "left")
     habits = pin(habits.join(countries, "sls_cust_id", "left").fillna(UNKNOWN, ["country"]), "habits")
     means = {f"market_{name}": F.sum(f"{name}_sum") / F.sum("orders") for name in ("value", "size")}
     markets = pin(habits.groupBy("country").agg(*[mean.alias(name) for name, mean in means.items()]), "markets")
@@ -132,26 +156,31 @@ def _compare_with_habits(orders: DataFrame, habits: DataFrame) -> DataFrame:
     )
 
 
-def _mix_surprise(parts: DataFrame, orders: DataFrame) -> DataFrame:
-    """The mean negative log probability of each order's lines, by the categories of its customer's other orders."""
-    # Unlike the category itself, its kind is never null and so can be joined on.
-    kind = F.coalesce(F.concat(F.lit("+"), "category"), F.lit("-"))
-    own = parts.select("sls_ord_num", kind.alias("kind"), F.col("line_count").alias("lines"))
-    own = enrich(own, orders, "sls_ord_num", "sls_ord_num", ["sls_cust_id", "line_count"])
-    counted = own = pin(own.withColumn("habit", F.concat("sls_cust_id", "kind")), "order-mixes")
-    hot = find_hot_keys(own, "kind", "sls_cust_id", "habit")
-    for key, name in {"kind": "in_category", "sls_cust_id": "of_customer", "habit": "of_customer_in_category"}.items():
-        counted = enrich(counted, own.groupBy(key).agg(F.sum("lines").alias(name)), key, key, [name], hot=hot)
-
-    lines, common_share = F.col("lines"), F.col("in_category") / own.agg(total("lines")).first()[0]
-    in_other_orders = F.col("of_customer_in_category") - lines + _PRIOR_WEIGHT * common_share
+def _mix_surprise(all_lines: int) -> Column:
+    """The mean negative log probability of an order's lines, by the categories of its customer's other orders."""
     other_lines = F.col("of_customer") - F.col("line_count") + _PRIOR_WEIGHT
-    log_probability = F.log(F.coalesce(in_other_orders / other_lines, common_share))
-    return counted.groupBy("sls_ord_num").agg((-F.sum(lines * log_probability) / F.sum(lines)).alias("mix_surprise"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        lines, common_share = part["lines"], part["in_category"] / all_lines
+        in_other_orders = F.try_element_at("by_kind", part["kind_no"]) - lines + _PRIOR_WEIGHT * common_share
+        return so_far + lines * F.log(F.coalesce(in_other_orders / other_lines, common_share))
+
+    return -F.aggregate("mix", F.lit(0.0), add) / F.col("line_count")
+
+
+def _ranked(orders: DataFrame) -> DataFrame:
+    """Add the score, its main reason and its rank. Only the different scores are sorted, not the orders."""
+    score, reason = _distance(orders)
+    scored = orders.withColumn("anomaly_score", score)
+    ties = scored.groupBy("anomaly_score").agg(F.count("*").alias("tied"))
+    ranks = running_totals(ties, [], [F.desc("anomaly_score")], {"so_far": F.col("tied")})
+    ranks = ranks.withColumn("anomaly_rank", F.col("so_far") - F.col("tied") + 1)
+    ranked = enrich(scored, ranks, "anomaly_score", "anomaly_score", ["anomaly_rank"], spread_by=["order_number"])
+    return ranked.select(*scored.columns, reason.alias("main_reason"), "anomaly_rank")
 
 
-def _with_distance(orders: DataFrame) -> DataFrame:
-    """Add the score and its main reason. Only the signals' means and covariances leave the executors."""
+def _distance(orders: DataFrame) -> tuple[Column, Column]:
+    """The score and its main reason. Only the signals' means and covariances leave the executors."""
     means = F.array(*[F.zeroifnull(F.avg(name)) for name in SIGNALS])
     covariances = F.array(*[F.zeroifnull(F.covar_pop(one, other)) for one in SIGNALS for other in SIGNALS])
     means, covariances = orders.agg(means, covariances).first()
@@ -166,4 +195,4 @@ def _with_distance(orders: DataFrame) -> DataFrame:
         for name, signal, spread in zip(SIGNALS, centred, np.sqrt(np.diag(covariance)).tolist())
     ]
     distance = F.sqrt(sum(F.pow(part, 2) for part in whitened))
-    return orders.withColumns({"anomaly_score": F.round(distance, 6), "main_reason": F.greatest(*deviations)["signal"]})
+    return F.round(distance, 6), F.greatest(*deviations)["signal"]

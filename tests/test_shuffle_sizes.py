@@ -1,6 +1,6 @@
 """Jobs move no more rows or bytes than they need. All sales here are made up."""
 
-from starloom.models import recommendations
+from starloom.models import anomalies, recommendations
 from tests.event_log import EventLog
 from tests.support import bag, day
 
@@ -28,3 +28,13 @@ def test_lists_are_chosen_without_shuffling_every_candidate(spark):
     wanted = {-1: [70, *range(100, 139)], 0: range(1, 41)}
     expected = [(buyer, rank, f"P{n:03}") for buyer, items in wanted.items() for rank, n in enumerate(items, 1)]
     assert bag(lists.where("customer_id <= 0").drop("score")) == bag(expected)
+
+
+def test_anomaly_scores_shuffle_the_lines_only_to_their_product_and_their_order(spark, cluster_like):
+    products = spark.range(10).selectExpr("format_string('P%03d', id) AS product_number", "'C' || id AS category")
+    customers = spark.range(20).selectExpr("id AS customer_id", "'Peru' AS country")
+    log = EventLog(spark)
+    lines = sales(spark, 20_000, "id div 1000", "id % 10", order="id div 10")
+    ranked = anomalies.sales_anomaly_scores(lines, products, customers)
+    assert bag(ranked.select("line_count", "anomaly_rank")) == {(10, 1): 2_000}
+    assert sum(log.sent("Records")) < 3 * 20_000
