@@ -1,6 +1,11 @@
 """Jobs move no more rows or bytes than they need. All sales here are made up."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from starloom.models import anomalies, recommendations
+from starloom.operators import profiling
+from starloom.scratch import pin
 from tests.event_log import EventLog
 from tests.support import bag, day
 
@@ -38,3 +43,18 @@ def test_anomaly_scores_shuffle_the_lines_only_to_their_product_and_their_order(
     ranked = anomalies.sales_anomaly_scores(lines, products, customers)
     assert bag(ranked.select("line_count", "anomaly_rank")) == {(10, 1): 2_000}
     assert sum(log.sent("Records")) < 3 * 20_000
+
+
+def test_control_totals_shuffle_only_the_rows_that_may_be_copies(spark, cluster_like):
+    rows = pin(spark.range(10_000).selectExpr("sha2(string(id % 9900), 512) AS text", "2 AS amount"), "rows")
+    log = EventLog(spark)
+    assert profiling.table_totals(rows, "amount").collect() == [(10_000, 9_900, 0, 20_000)]
+    assert sum(log.sent("Bytes")) < 10_000 * 32
+
+
+@pytest.mark.parametrize("most_hashes", [0, 10])
+def test_control_totals_tell_apart_rows_with_one_hash(spark, cluster_like, monkeypatch, most_hashes):
+    monkeypatch.setattr(profiling, "_MOST_REPEATED_HASHES", most_hashes)
+    rows = spark.sql("VALUES (1, NULL), (NULL, 1), (NULL, 1), (NULL, NULL) AS rows(a, b)")
+    assert rows.select(F.xxhash64("a", "b")).distinct().count() == 2
+    assert profiling.table_totals(rows).collect() == [(4, 3, 5, None)]
