@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total
+from starloom.operators.skew import in_small_tasks
 from starloom.plans.star import DerivedStar, Star, StoredStar
 from starloom.session import side_by_side
 from starloom.sources.feeds import Tables
@@ -37,7 +38,7 @@ def read_star(source: TableSet) -> StoredStar:
 def yearly_coverage(star: Star) -> DataFrame:
     """Lines and revenue of each order year, with the customers and products that its keys lead to."""
     return (
-        star.lines("customer_id", "product_number")
+        in_small_tasks(star.lines("customer_id", "product_number"), "customer_id", "order_date")
         .groupBy(F.year("order_date").alias("order_year"))
         .agg(
             F.count("*").alias("line_count"),

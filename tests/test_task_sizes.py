@@ -2,6 +2,7 @@
 
 import pytest
 
+from starloom.jobs.export import yearly_coverage
 from starloom.operators import skew
 from starloom.operators.profiling import table_totals
 from starloom.plans.star import StoredStar
@@ -45,3 +46,7 @@ def assert_small_tasks(spark, monkeypatch):
 
 def test_control_totals(star, assert_small_tasks):
     assert_small_tasks(lambda: table_totals(star.fact_sales, "sales_amount"))
+
+
+def test_yearly_coverage(star, assert_small_tasks):
+    assert_small_tasks(lambda: yearly_coverage(star))
