@@ -38,16 +38,17 @@ def product_recommendations(
     purchases, names = _Purchases(sales, cutoff), [f"taste_{index}" for index in range(tastes)]
     memberships, probabilities = _first_memberships(purchases, names), None
     for _ in range(passes):
-        replaced = [table for table in (memberships, probabilities) if table is not None]
+        replaced = probabilities
         probabilities, sizes = _fit_tastes(purchases, memberships, names)
         memberships = _fit_memberships(purchases, probabilities, sizes)
-        release(*replaced)
+        if replaced is not None:
+            release(replaced)
 
     # Sums of doubles vary in their last digits with the order of the terms, which must not decide a tie.
     shares = F.array(*[F.round(name, 6) for name in names])
     customers = memberships.select("customer_id", (F.array_position(shares, F.array_max(shares)) - 1).alias("taste"))
     scores = F.posexplode(F.array(*[F.round(name, 9) for name in names])).alias("taste", "score")
-    return _first_unowned(purchases, customers, probabilities.select("item", scores), count)
+    return _first_unowned(purchases, pin(customers, "buyers"), probabilities.select("item", scores), count)
 
 
 def unbought_best_sellers(sales: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
@@ -84,10 +85,22 @@ class _Purchases:
         """Every purchase with the columns that `table` has for its customer or item."""
         return enrich(self.owned, table, key, key, table.drop(key).columns, hot=self._hot)
 
+    def with_totals(self, totals: DataFrame) -> DataFrame:
+        """Every purchase with its customer's row of an aggregate by customer, in the task that computes that row.
+
+        Only the rows of the few hot accounts, which are computed again, travel to their purchases instead.
+        """
+        hot = self._hot["customer_id"]
+        if not hot:
+            return self.owned.join(totals, "customer_id")
+        is_hot = F.col("customer_id").isin(list(hot))
+        ordinary = self.owned.where(~is_hot).join(totals, "customer_id")
+        return ordinary.union(self.owned.join(F.broadcast(totals.where(is_hot)), "customer_id"))
+
 
 def _normalised(rows: DataFrame, weights: dict[str, Column]) -> DataFrame:
     whole = sum(F.col(name) for name in weights)
-    return pin(rows.withColumns(weights).withColumns({name: F.col(name) / whole for name in weights}), "memberships")
+    return rows.withColumns(weights).withColumns({name: F.col(name) / whole for name in weights})
 
 
 def _first_memberships(purchases: _Purchases, names: list[str]) -> DataFrame:
@@ -100,7 +113,7 @@ def _first_memberships(purchases: _Purchases, names: list[str]) -> DataFrame:
 def _fit_tastes(purchases: _Purchases, memberships: DataFrame, names: list[str]) -> tuple[DataFrame, dict[str, float]]:
     """Each item's probability in each taste, and the weight of purchases that each taste has."""
     weight = F.least(F.sqrt(_ORDINARY_HISTORY / F.col("history")), F.lit(1.0))
-    by_item = purchases.joined(memberships, "customer_id").groupBy("item")
+    by_item = purchases.with_totals(memberships).groupBy("item")
     counts = pin(by_item.agg(*[F.sum(weight * F.col(name)).alias(name) for name in names]), "taste-counts")
     totals = counts.agg(*[F.coalesce(F.sum(name), F.lit(1.0)) for name in names]).first()
 

@@ -58,3 +58,12 @@ def test_control_totals_tell_apart_rows_with_one_hash(spark, cluster_like, monke
     rows = spark.sql("VALUES (1, NULL), (NULL, 1), (NULL, 1), (NULL, NULL) AS rows(a, b)")
     assert rows.select(F.xxhash64("a", "b")).distinct().count() == 2
     assert profiling.table_totals(rows).collect() == [(4, 3, 5, None)]
+
+
+def test_training_stores_no_share_of_each_taste_for_each_customer(spark, cluster_like, monkeypatch):
+    stored = []
+    monkeypatch.setattr(recommendations, "pin", lambda rows, label: stored.append(rows.columns) or pin(rows, label))
+    lines = sales(spark, 600, "id div 3", "id % 50").union(sales(spark, 45, "-1", "id"))
+    lists = recommendations.product_recommendations(lines, CUTOFF, tastes=2, passes=2)
+    assert lists.count() == 200 * 10 + 5
+    assert not any({"customer_id", "taste_0"} <= set(columns) for columns in stored)
