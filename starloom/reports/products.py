@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import total
 from starloom.operators.numbering import running_totals
 from starloom.operators.rows import drop_null_keys
+from starloom.operators.skew import in_small_tasks
 from starloom.plans.star import Star
 from starloom.reports.revenue import revenue_and_units
 from starloom.scratch import pin
@@ -20,7 +21,7 @@ def category_rollup(star: Star) -> DataFrame:
     """Sales in total and per category, subcategory and product, each with its share of the group above it."""
     hierarchy = ["category", "subcategory", "product_number"]
     groups = (
-        star.lines(*hierarchy)
+        in_small_tasks(star.lines(*hierarchy), "order_number", "order_date")
         .rollup(*hierarchy)
         .agg(
             (len(hierarchy) - F.bit_count(F.grouping_id())).alias("depth"),

@@ -6,6 +6,7 @@ from starloom.jobs.export import yearly_coverage
 from starloom.operators import skew
 from starloom.operators.profiling import table_totals
 from starloom.plans.star import StoredStar
+from starloom.reports.products import category_rollup
 from starloom.scratch import pin
 from tests.event_log import EventLog
 from tests.support import bag
@@ -50,3 +51,7 @@ def test_control_totals(star, assert_small_tasks):
 
 def test_yearly_coverage(star, assert_small_tasks):
     assert_small_tasks(lambda: yearly_coverage(star))
+
+
+def test_category_rollup(star, assert_small_tasks):
+    assert_small_tasks(lambda: category_rollup(star))
