@@ -9,6 +9,7 @@ from starloom.functions.codes import UNKNOWN
 from starloom.functions.dates import age_on
 from starloom.functions.measures import default_if_null, total
 from starloom.operators.calendar import fill_calendar
+from starloom.operators.skew import in_small_tasks
 from starloom.plans.star import Star
 
 
@@ -34,7 +35,7 @@ def revenue_by_country_year(star: Star) -> DataFrame:
 
 def business_totals(star: Star) -> DataFrame:
     """The headline figures of the whole business, in one row."""
-    sold = star.fact_sales.agg(
+    sold = in_small_tasks(star.fact_sales, "order_number", "order_date").agg(
         F.count("*").alias("line_count"),
         *revenue_and_units(),
         F.avg("price").alias("mean_price"),

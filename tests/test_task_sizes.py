@@ -7,6 +7,7 @@ from starloom.operators import skew
 from starloom.operators.profiling import table_totals
 from starloom.plans.star import StoredStar
 from starloom.reports.products import category_rollup
+from starloom.reports.revenue import business_totals
 from starloom.scratch import pin
 from tests.event_log import EventLog
 from tests.support import bag
@@ -55,3 +56,7 @@ def test_yearly_coverage(star, assert_small_tasks):
 
 def test_category_rollup(star, assert_small_tasks):
     assert_small_tasks(lambda: category_rollup(star))
+
+
+def test_business_totals(star, assert_small_tasks):
+    assert_small_tasks(lambda: business_totals(star))
