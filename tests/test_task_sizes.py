@@ -6,7 +6,7 @@ from starloom.jobs.export import yearly_coverage
 from starloom.operators import skew
 from starloom.operators.profiling import table_totals
 from starloom.plans.star import StoredStar
-from starloom.reports.products import category_rollup
+from starloom.reports.products import category_rollup, product_report
 from starloom.reports.revenue import business_totals
 from starloom.scratch import pin
 from tests.event_log import EventLog
@@ -60,3 +60,7 @@ def test_category_rollup(star, assert_small_tasks):
 
 def test_business_totals(star, assert_small_tasks):
     assert_small_tasks(lambda: business_totals(star))
+
+
+def test_product_report(star, assert_small_tasks):
+    assert_small_tasks(lambda: product_report(star))
