@@ -2,10 +2,12 @@
 
 import pytest
 
+from starloom.clock import TODAY
 from starloom.jobs.export import yearly_coverage
 from starloom.operators import skew
 from starloom.operators.profiling import table_totals
 from starloom.plans.star import StoredStar
+from starloom.reports.customers import customer_report
 from starloom.reports.products import category_rollup, product_report
 from starloom.reports.revenue import business_totals
 from starloom.scratch import pin
@@ -64,3 +66,7 @@ def test_business_totals(star, assert_small_tasks):
 
 def test_product_report(star, assert_small_tasks):
     assert_small_tasks(lambda: product_report(star))
+
+
+def test_customer_report(star, assert_small_tasks):
+    assert_small_tasks(lambda: customer_report(star, TODAY))
