@@ -16,7 +16,7 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -94,8 +94,21 @@ def _repeated_windows(texts: DataFrame, width: int, anchor_lengths: Sequence[int
 
 
 def _per_text(runs: DataFrame) -> DataFrame:
-    """A text has fewer runs than bytes, so its list is no larger than the text itself in order of magnitude."""
-    return runs.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "windows"))).alias("runs"))
+    """Each text's runs in order, with those that touch joined, so that a repeat is one run however it was cut up.
+
+    A text has fewer runs than bytes, so its list is no larger than the text itself in order of magnitude.
+    """
+    piece = F.struct("start", (F.col("start") + F.col("windows")).alias("stop"))
+    texts = runs.groupBy("key").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+
+    def is_gap(before: Column) -> Column:
+        return F.coalesce(F.get("pieces", before)["stop"] < F.get("pieces", before + 1)["start"], F.lit(True))
+
+    def joined(first: Column, last: Column) -> Column:
+        return F.struct(first["start"].alias("start"), (last["stop"] - first["start"]).alias("windows"))
+
+    firsts, lasts = F.filter("pieces", lambda _, at: is_gap(at - 1)), F.filter("pieces", lambda _, at: is_gap(at))
+    return texts.select("key", F.zip_with(firsts, lasts, joined).alias("runs"))
 
 
 def _places_with_shared_anchor(texts: DataFrame, width: int, anchor_bytes: int) -> DataFrame:

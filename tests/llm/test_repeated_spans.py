@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starloom.llm import queries, stretches
+from starloom.llm import queries, repeated_spans, stretches
 from starloom.llm.batches import offsets_of
 from starloom.llm.repeated_spans import remove_repeated_spans
 from starloom.llm.suffix_array import common_prefixes, suffix_array
@@ -92,5 +92,10 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, cluster_li
     assert_removes_repeats(spark, rows, width, anchor_limit=200)
 
 
+def test_a_repeat_that_was_found_in_pieces_is_handed_on_as_one_run(spark):
+    pieces = spark.range(100).where("id != 60").selectExpr("'a' AS key", "int(id) AS start", "1 AS windows")
+    assert repeated_spans._per_text(pieces).collect() == [("a", [(0, 60), (61, 39)])]
+
+
 def test_no_rows(spark):
     assert remove_repeated_spans(documents(spark, [])).count() == 0
