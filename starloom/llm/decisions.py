@@ -1,7 +1,7 @@
 """Carrying out an operator's decisions: leaving out and repeating documents, with little movement of their text.
 
 Most documents stay as they are, so only the exceptions are joined to the corpus. Where those measure small enough for
-Spark to broadcast, no text is shuffled.
+Spark to broadcast, no text is shuffled. Where at least their hashes can be, only their own text is.
 """
 
 from __future__ import annotations
@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from starloom.llm.documents import row_key, settle
 from starloom.operators.joins import enrich
-from starloom.operators.skew import find_hot_keys
+from starloom.operators.skew import find_hot_keys, is_small
 from starloom.scratch import release
-from starloom.session import shuffle_partitions
+from starloom.session import broadcast_threshold, shuffle_partitions
+
+# The most hashes that are broadcast, and the share of exceptions up to which they are worth a second scan.
+_MOST_HASHES, _MOST_SHARE = 2_000_000, 0.25
 
 
 def rows_for(docs: DataFrame, decisions: DataFrame, times: Column) -> DataFrame:
@@ -29,11 +32,18 @@ def rows_for(docs: DataFrame, decisions: DataFrame, times: Column) -> DataFrame:
         key, F.expr("wanted div present").alias("each"), F.expr("wanted % present").alias("left_over")
     )
     hot = find_hot_keys(decided.select(key), "key")
+    may_screen = broadcast_threshold(docs.sparkSession) >= 0 and not is_small(changes)
+    screened = may_screen and changes.count() <= min(_MOST_HASHES, _MOST_SHARE * decided.count())
     release(decided)
 
     rows = docs.select(row_key(docs), F.struct("*").alias("row")).select(key, "row")
-    marked = enrich(rows, changes, "key", "key", ["each", "left_over"], hot=hot, spread_by=[])
+    hashes = F.broadcast(changes.select(F.xxhash64("key").alias("hash")))
+    is_listed = F.xxhash64("key") == F.col("hash")
+    affected = rows.join(hashes, is_listed, "left_semi") if screened else rows
+    marked = enrich(affected, changes, "key", "key", ["each", "left_over"], hot=hot, spread_by=[])
     evenly = _repeated(marked, F.coalesce("each", F.lit(1)))
+    if screened:
+        evenly = evenly.union(rows.join(hashes, is_listed, "left_anti").select("row.*"))
     if changes.where("left_over > 0").isEmpty():
         return evenly
     return evenly.union(_left_over_copies(marked.where("left_over > 0").dropDuplicates(["key"])))
