@@ -12,6 +12,7 @@ from starloom.incremental.extracts import forget_extracts, new_extract, remember
 from starloom.incremental.partitions import partitions_of
 from starloom.operators.joins import split_by_key
 from starloom.operators.rows import union_all
+from starloom.operators.skew import is_small
 from starloom.plans.silver import screen_sales, silver_sales
 from starloom.scratch import pin, release
 from starloom.session import side_by_side
@@ -29,11 +30,20 @@ class SalesTable:
 
     A merge rewrites only the months that lose lines. A month that merely gains some, however long ago it was, gets
     further files. `add_columns` can extend the cleansed lines before they are stored, for instance with keys.
+
+    If that takes a shuffle, `add_and_gather` can spare a full load another: it adds the same columns and the month, and
+    leaves each month's lines together.
     """
 
-    def __init__(self, store: Store, add_columns: Callable[[DataFrame], DataFrame] = lambda lines: lines):
+    def __init__(
+        self,
+        store: Store,
+        add_columns: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+        add_and_gather: Callable[[DataFrame], DataFrame] | None = None,
+    ):
         self._store = store
         self._add_columns = add_columns
+        self._add_and_gather = add_and_gather
 
     def load(self, raw: DataFrame, with_summary: bool = False, forgiving: bool = False) -> None:
         """Start afresh from a full extract. Unless `forgiving`, a line that can't be cleansed fails the load.
@@ -42,7 +52,7 @@ class SalesTable:
         """
         lines = screen_sales(raw).accepted if forgiving else silver_sales(raw)
         with self._store.change() as change:
-            change.replace(SALES, _by_month(self._as_stored(lines)), MONTH)
+            change.replace(SALES, self._in_months(lines), MONTH)
             if with_summary or SUMMARY in change.tables:
                 change.replace(SUMMARY, _by_month(_summarize(change.read(SALES))), MONTH)
             change.create(QUARANTINE, REJECTED_SALES_COLUMNS)
@@ -62,11 +72,13 @@ class SalesTable:
             return False
         accepted, rejected = screen_sales(raw)
         added = pin(self._as_stored(accepted), "added")
+        # Stored on their own, the order numbers may measure small enough to broadcast although their lines don't.
+        orders = added if is_small(added) else pin(added.select("sls_ord_num").distinct(), "sent-orders")
         with self._store.change() as change:
             # Of the months that lose nothing, only the order numbers are read.
-            restated, _ = split_by_key(change.read(SALES), added, "sls_ord_num")
+            restated, _ = split_by_key(change.read(SALES), orders, "sls_ord_num")
             losing = partitions_of(restated, MONTH)
-            removed, staying = split_by_key(change.read(SALES, losing), added, "sls_ord_num")
+            removed, staying = split_by_key(change.read(SALES, losing), orders, "sls_ord_num")
             side_by_side(
                 change.spark,
                 lambda: change.replace_partitions(SALES, _by_month(staying.unionByName(added)), losing),
@@ -74,7 +86,7 @@ class SalesTable:
                 lambda: _update_summary(change, added, removed, losing),
             )
             remember_extract(change, SALES, extract)
-        release(added)
+        release(*{added, orders})
         return True
 
     def lines(self) -> DataFrame:
@@ -90,7 +102,15 @@ class SalesTable:
         return self._store.read(SUMMARY)
 
     def _as_stored(self, lines: DataFrame) -> DataFrame:
-        return self._add_columns(lines).withColumn(MONTH, F.trunc("sls_order_dt", "month"))
+        return with_month(self._add_columns(lines))
+
+    def _in_months(self, lines: DataFrame) -> DataFrame:
+        return self._add_and_gather(lines) if self._add_and_gather else _by_month(self._as_stored(lines))
+
+
+def with_month(lines: DataFrame) -> DataFrame:
+    """Add the month in whose folder each cleansed line is stored."""
+    return lines.withColumn(MONTH, F.trunc("sls_order_dt", "month"))
 
 
 def _by_month(rows: DataFrame) -> DataFrame:

@@ -21,10 +21,11 @@ from starloom.incremental.customers import CustomerTable
 from starloom.incremental.keys import KeyMap, customer_keys, product_keys
 from starloom.incremental.products import ProductHistory
 from starloom.incremental.revisions import read_revised, revise, start_revisions
-from starloom.incremental.sales import MONTH, SalesTable
+from starloom.incremental.sales import MONTH, SalesTable, with_month
 from starloom.operators.history import latest_per_key
 from starloom.operators.joins import split_by_key
 from starloom.operators.rows import drop_null_keys, select_rename, union_all
+from starloom.operators.skew import is_small
 from starloom.plans import gold
 from starloom.plans.silver import cleanse, tidy_products
 from starloom.plans.star import StoredStar
@@ -137,7 +138,11 @@ def _keyed_sales(change: Change, raw: Tables) -> SalesTable:
     def add_columns(lines: DataFrame) -> DataFrame:
         return gold.lookup_keys(lines, products.read(), customers.read()).withColumn(ADDED_IN, F.lit(change.version))
 
-    return SalesTable(change, add_columns)
+    def add_and_gather(lines: DataFrame) -> DataFrame:
+        keyed = gold.lookup_keys_and_gather(with_month(lines), products.read(), customers.read(), MONTH)
+        return keyed.select(*lines.columns, products.key, customers.key, F.lit(change.version).alias(ADDED_IN), MONTH)
+
+    return SalesTable(change, add_columns, None if is_small(customers.read()) else add_and_gather)
 
 
 def _load_erp(change: Change, feed: str, rows: DataFrame) -> None:
