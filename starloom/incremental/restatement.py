@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from starloom.functions.measures import total
 from starloom.incremental.star import ADDED_IN, stored_star
 from starloom.operators.joins import enrich
-from starloom.operators.rows import union_all
+from starloom.operators.rows import select_rename, union_all
+from starloom.plans.gold import FACT_COLUMNS
 from starloom.scratch import pin
 from starloom.sources.feeds import SALES
 from starloom.sources.snapshots import Snapshot
 
 _MEASURES = ("old_revenue", "new_order_effect", "restated_effect", "reclassified_effect", "new_revenue")
+_NEEDED = ("order_number", "order_date", "product_key", "customer_key", "sales_amount")
+_LINE_COLUMNS = {name: FACT_COLUMNS[name] for name in _NEEDED} | {ADDED_IN: ADDED_IN}
 
 
 def revenue_restatement(before: Snapshot, after: Snapshot) -> DataFrame:
@@ -26,22 +29,27 @@ def revenue_restatement(before: Snapshot, after: Snapshot) -> DataFrame:
     The three add up to the change in revenue, and the last to 0 within each month.
     """
     is_added = F.col(ADDED_IN) > before.version
-    sent = after.read(SALES).where(is_added).select("sls_ord_num").distinct()
-    restated = sent.join(before.read(SALES).select("sls_ord_num").distinct(), "sls_ord_num", "left_semi")
-    restated = pin(restated.withColumn("restated", F.lit(1)), "restated-orders")
+    # A merge replaces every folder that loses a line, so the others hold no restated order.
+    folders, remaining = set(before.tables[SALES].folders), set(after.tables[SALES].folders)
+    kept, replaced = [before.read_folders(SALES, sorted(part)) for part in (folders & remaining, folders - remaining)]
+    added, surviving = after.read(SALES).where(is_added), after.read(SALES).where(~is_added)
 
-    def lines(stored: Snapshot, condition: Column) -> DataFrame:
-        return stored_star(stored, condition).lines("country", "category")
+    sent = added.select("sls_ord_num").distinct()
+    restated = sent.join(replaced.select("sls_ord_num").distinct(), "sls_ord_num", "left_semi")
+    restated = pin(restated.withColumn("restated", F.lit(1)), "restated-orders")
 
-    def marked(rows: DataFrame) -> DataFrame:
-        needed = rows.select("order_number", "order_date", "country", "category", "sales_amount")
-        return enrich(needed, restated, "order_number", "sls_ord_num", ["restated"])
+    def lines(stored: Snapshot, changed: DataFrame, others: DataFrame) -> DataFrame:
+        """All lines of one star with their groups. Only the `changed` ones are looked up by their order."""
+        changed, others = [select_rename(rows, _LINE_COLUMNS) for rows in (changed, others)]
+        marked = enrich(changed, restated, "order_number", "sls_ord_num", ["restated"])
+        rows = union_all([marked, others], fill_missing=True)
+        return stored_star(stored, F.lit(True)).with_attributes(rows, "country", "category")
 
-    old, added, again = marked(lines(before, F.lit(True))), marked(lines(after, is_added)), F.zeroifnull("restated")
+    new, again = is_added.cast("int"), F.zeroifnull("restated")
+    effects = {"restated_effect": again, "new_order_effect": new - again, "reclassified_effect": 1 - new}
     parts = [
-        _counted(old, old_revenue=1, restated_effect=-again, reclassified_effect=again - 1),
-        _counted(added, new_revenue=1, restated_effect=again, new_order_effect=1 - again),
-        _counted(lines(after, ~is_added), new_revenue=1, reclassified_effect=1),
+        _counted(lines(before, replaced, kept), old_revenue=1, restated_effect=-again, reclassified_effect=again - 1),
+        _counted(lines(after, added, surviving), new_revenue=1, **effects),
     ]
     groups = union_all(parts).groupBy("order_month", "country", "category")
     return groups.agg(*[total(name).alias(name) for name in _MEASURES])

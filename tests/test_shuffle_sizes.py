@@ -3,13 +3,19 @@
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.clock import LOAD_TIME, TODAY
+from starloom.incremental.restatement import revenue_restatement
+from starloom.incremental.star import IncrementalStar
+from starloom.jobs.loads import load_silver
 from starloom.models import anomalies, recommendations
 from starloom.operators import profiling
 from starloom.scratch import pin
+from starloom.sources.feeds import CUSTOMERS, LOCATIONS, SALES, Tables
 from tests.event_log import EventLog
-from tests.support import bag, day
+from tests.support import bag, day, extract, session_settings
 
 CUTOFF = day("2024-07-01")
+LINES = 40_000
 
 
 def sales(spark, lines, customer, product, order="id"):
@@ -67,3 +73,67 @@ def test_training_stores_no_share_of_each_taste_for_each_customer(spark, cluster
     lists = recommendations.product_recommendations(lines, CUTOFF, tastes=2, passes=2)
     assert lists.count() == 200 * 10 + 5
     assert not any({"customer_id", "taste_0"} <= set(columns) for columns in stored)
+
+
+def feeds_of(spark, tables):
+    """Raw feeds with the given rows; the others are empty."""
+    pinned = {feed: pin(extract(spark, feed, rows).coalesce(2), feed) for feed, rows in tables.items()}
+    return Tables(lambda feed: pinned[feed] if feed in pinned else extract(spark, feed, []))
+
+
+@pytest.fixture
+def raw_feeds(spark):
+    """A hundred customers in Peru, of whom the first has a fifth of the lines. Only order 0 is from February."""
+    buyers = [0 if n < LINES / 5 else n % 100 for n in range(LINES)]
+    tables = {
+        CUSTOMERS: [(n, f"C{n}", "Ann", "Lee", "S", "F", None) for n in range(100)],
+        LOCATIONS: [(f"C{n}", "Peru") for n in range(100)],
+        SALES: [(f"SO{n}", "P", buyer, 20240105 if n else 20240205, 0, 0, 1, 1, 1) for n, buyer in enumerate(buyers)],
+    }
+    return feeds_of(spark, tables)
+
+
+@pytest.fixture
+def no_small_files(spark):
+    """Broadcasts are allowed, but every stored table measures too large for Spark to choose one."""
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "100"}):
+        yield
+
+
+def test_a_star_load_shuffles_the_lines_only_to_their_product_and_their_month(store, raw_feeds, no_small_files):
+    log = EventLog(store.spark)
+    IncrementalStar(store).load(raw_feeds, TODAY)
+    assert sum(log.sent("Records")) < 2.5 * LINES
+    assert store.read(SALES).where("customer_key = sls_cust_id + 1 AND product_key = 1").count() == LINES
+
+
+def test_stored_lines_get_their_attributes_without_a_shuffle(store, raw_feeds, no_small_files):
+    IncrementalStar(store).load(raw_feeds, TODAY)
+    log = EventLog(store.spark)
+    lines = IncrementalStar(store).read().lines("country", "product_number")
+    assert bag(lines.select("country", "product_number")) == {("Peru", "P"): LINES}
+    assert sum(log.sent("Records")) < LINES / 10
+
+
+def test_the_views_shuffle_a_line_once_per_dimension_and_without_a_whole_hash(warehouse, raw_feeds, no_small_files):
+    load_silver(warehouse, LOAD_TIME, bronze=raw_feeds)
+    warehouse.publish_gold_views()
+    log = EventLog(warehouse.spark)
+    assert bag(warehouse.gold_star().lines("country").select("country")) == {("Peru",): LINES}
+    assert sum(log.sent("Records")) < 2.5 * LINES
+    assert sum(log.sent("Bytes")) < 2 * 8 * LINES
+
+
+def test_a_restatement_shuffles_no_line_of_an_untouched_month(spark, store, raw_feeds, no_small_files):
+    sent = [("SO0", "P", 0, 20240205, 0, 0, 5, 1, 5), ("late", "P", 2, 20240120, 0, 0, 7, 1, 7)]
+    IncrementalStar(store).load(raw_feeds, TODAY)
+    IncrementalStar(store).merge(feeds_of(spark, {SALES: sent, LOCATIONS: [("C1", "Chile")]}), erp_feeds=[LOCATIONS])
+    log = EventLog(spark)
+    assert bag(revenue_restatement(store.at(1), store.current()).drop("category")) == bag(
+        [
+            (day("2024-01-01"), "Peru", LINES - 1, 7, 0, -320, LINES - 1 + 7 - 320),
+            (day("2024-01-01"), "Chile", 0, 0, 0, 320, 320),
+            (day("2024-02-01"), "Peru", 1, 0, 4, 0, 5),
+        ]
+    )
+    assert sum(log.sent("Records")) < LINES / 10
